@@ -1,4 +1,8 @@
-SELECT detector, line AS anomaly_label, count(*) FILTER (machine_failure = 0) AS normal_machines,
-       count(*) FILTER (machine_failure = 1) AS failure_events, count(machine_failure) AS total_rows
-FROM (SELECT *, unnest([anomaly_label, 'All']) AS line FROM flagged_scores) LEFT JOIN outcomes USING (udi)
+SELECT detector, line AS anomaly_label, count(*) FILTER (counted AND machine_failure = 0) AS normal_machines,
+       count(*) FILTER (counted AND machine_failure = 1) AS failure_events,
+       normal_machines + failure_events AS total_rows
+FROM (SELECT udi, detector, unnest(['Anomaly', 'Normal', 'All']) AS line,
+             unnest([is_anomaly, NOT is_anomaly, true]) AS counted
+      FROM flagged_scores)
+LEFT JOIN outcomes USING (udi)
 GROUP BY detector, line

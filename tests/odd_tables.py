@@ -61,12 +61,12 @@ _FILES = {
         '102,"a,""b""", l ,25.0,24.0,1500.5,1e999, 12 ,3000000000,+1,-0.0,1d,0x1,one',
         "99999999999999999999,L1,L,Infinity,310,99,600,1001,1,0,0,0,0,0",
     ],
-    2: ["﻿" + _REVERSED_HEADER + ",note,UDI", '0,0,0,0,0,1,5,60,1300,311,302,M,M7,7,"x, y",555', "1,0"],
+    2: ["\ufeff" + _REVERSED_HEADER + ",note,UDI", '0,0,0,0,0,1,5,60,1300,311,302,M,M7,7,"x, y",555', "1,0"],
     3: [HEADER.replace(",", ";"), "1;L1;L;300;310;1500;40;10;0;0;0;0;0;0", ""],
     4: [HEADER],
     5: ["", "8,L8,L,300,310,1500,40,10,0,0,0,0,0,0"],
     6: [HEADER.replace("Type", "type").replace("RNF", "RNF ") + ",,x,x", "9"],
-    8: ["﻿"],
+    8: ["\ufeff"],
 }
 EXPORT_LINES = [
     *((file_id, line_no, text) for file_id, lines in _FILES.items() for line_no, text in enumerate(lines, 1)),
