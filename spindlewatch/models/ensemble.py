@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import sigmoid
-from spindlewatch.models.trees import BatchFunction, feature_lines, from_stored, leaf_sums, shapley_sums
+from spindlewatch.models.trees import BatchFunction, feature_lines, from_stored, leaf_sums, shapley_sums, to_stored
 from spindlewatch.session import run_together
 from spindlewatch.sources.storage import exists, materialize
 
@@ -74,6 +74,11 @@ class TreeTable:
             self._id_ranges[-1][1] = tree_id
             room -= size
 
+    @classmethod
+    def of(cls, spark: SparkSession, trees: Sequence[np.ndarray]) -> "TreeTable":
+        """The table of freshly fitted trees."""
+        return cls(spark.createDataFrame(to_stored(trees), TREES_SCHEMA))
+
     @cached_property
     def _parts(self) -> list[Broadcast]:
         context = self.rows.sparkSession.sparkContext

@@ -1,51 +1,61 @@
-"""Growing many decision trees at once, one level for each pass over the training rows.
+"""The distributed passes over the training rows from which decision trees are grown.
 
 A grid search fits hundreds of ensembles to the same rows. MLlib would scan them once per level of each
-fit; here all trees of all candidates and folds share every scan. Tasks sum their rows into histograms per
-open node, Spark shuffles those by tree, and only the chosen splits come back. Rows never move.
+fit, and has neither class weights per bootstrap sample nor a minimum size for a split. Here all candidates
+and folds share every scan: tasks sum their rows into histograms, Spark shuffles and adds those, and only
+the chosen splits come back. No task sees more than its own share of the rows.
 
 A row adds two numbers to a histogram cell: class counts for forests, gradient and curvature for boosting.
 They travel as one complex number, so that NumPy sums both in a single step.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
+from functools import partial
+from itertools import islice
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.models.ensemble import TREES_SCHEMA, ModelConstants, TreeClassifier, TreeEnsemble, TreeTable
+from spindlewatch.models.ensemble import ModelConstants, TreeClassifier, TreeEnsemble, TreeTable
 from spindlewatch.models.preprocessing import PreprocessorModel
-from spindlewatch.models.trees import NODE, feature_lines, is_leaf, reach, to_stored
+from spindlewatch.models.trees import feature_lines, is_leaf
 from spindlewatch.operators.distribution import SKETCH_ACCURACY
 from spindlewatch.operators.sampling import DRAW, Split
-from spindlewatch.schema import FEATURES, LABEL
+from spindlewatch.schema import FEATURES, INPUTS, LABEL
+from spindlewatch.session import run_together
 
 BINS = 64
+NO_FOLD = -1
+MIN_GAIN = 1e-9
 
 # Failures lie in the tails, so bin edges are the quantiles at evenly spaced log odds.
 _EDGE_RANKS = (1 / (1 + np.exp(-np.linspace(-6.5, 6.5, BINS - 1)))).tolist()
 
+# A block fits the processor's cache, and a task holds only so many blocks at a time.
+_BLOCK_ROWS = 10_000
+_BLOCKS_AT_ONCE = 32
 _MIN_TASK_ROWS = 2_000
 _MAX_TASK_ROWS = 250_000
-_BLOCK_ROWS = 60_000
 
-# Partial histograms that cannot exceed this size are summed without a shuffle.
-_MAX_FETCHED_BYTES = 8 << 20
-_BYTES_PER_CELL = 12
-_MIN_GAIN = 1e-12
+# Partial sums that cannot exceed this size in all are added without a shuffle.
+_MAX_FETCHED_BYTES = 64 << 20
+# The number of tasks whose partial sums are added in one place; more are added in several rounds.
+_FAN_IN = 64
 
-_BINNED_NODE = np.dtype([("feature", "i1"), ("threshold", "u1"), ("left", "i4"), ("level", "u1")])
-_SPLIT = np.dtype([("gain", "f8"), ("choice", "i1"), ("threshold", "u1"), ("sums", "c16", 2)])
+# The best split of a node: which line of its histogram, up to which bin, and the sums on either side.
+SPLIT = np.dtype([("gain", "f8"), ("line", "i1"), ("threshold", "u1"), ("sums", "c16", 2)])
+
+State = TypeVar("State")
 
 
 class Block(NamedTuple):
-    """Some of a task's training rows. ``bins`` has a line per feature, ``margins`` one per boosted model."""
+    """Some training rows. ``bins`` has a line per feature, and ``margins`` one per model being boosted."""
 
     bins: np.ndarray
     failed: np.ndarray
@@ -54,144 +64,68 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
-def pack(lines: np.ndarray) -> pa.Array:
-    """A matrix as one binary value per row, which Spark moves and caches without looking inside."""
-    width, rows = len(lines) * lines.itemsize, lines.shape[1]
-    offsets = np.arange(rows + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(lines.T.tobytes())])
+_BLOCK_TYPES = Block(bins="u1", failed="?", fold="i2", draw="u4", margins="f4")
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
+_PARTIAL_SCHEMA = "part int, filled binary, sums binary"
 
 
-def _unpack(column: pa.Array, dtype: str) -> np.ndarray:
-    _, offsets, data = column.buffers()
-    first, last = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
-    return np.frombuffer(data[first:last], dtype).reshape(len(column), -1).T.copy()
+def block_row(block: Block) -> pa.RecordBatch:
+    """A block as a single row of binary values, which Spark caches and moves without looking inside."""
+    values = ([np.asarray(array).astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES))
+    return pa.record_batch(dict(zip(Block._fields, values)))
 
 
-def to_block(batch: pa.RecordBatch) -> Block:
-    """Open a batch of ``TrainingRows.rows``."""
-    return Block(
-        bins=_unpack(batch["bins"].cast(pa.binary()), "u1"),
-        failed=batch[LABEL].to_numpy() == 1,
-        fold=batch["fold_no"].to_numpy(),
-        draw=batch[DRAW].to_numpy().view(np.uint64),
-        margins=_unpack(batch["margins"].cast(pa.binary()), "f4"),
-    )
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The inverse of ``block_row``."""
+    for values in (row for batch in batches for row in zip(*batch.columns)):
+        block = Block(*(np.frombuffer(value.as_py(), kind) for value, kind in zip(values, _BLOCK_TYPES)))
+        rows = len(block.failed)
+        yield block._replace(bins=block.bins.reshape(-1, rows), margins=block.margins.reshape(-1, rows))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    gathered: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= _BLOCK_ROWS:
-            yield to_block(pa.concat_batches(gathered))
-            gathered = []
-    if gathered:
-        yield to_block(pa.concat_batches(gathered))
+def tree_multipliers(seed: int, trees: int) -> np.ndarray:
+    """A random odd number per tree. Times a row's draw it is the row's 32-bit lot for that tree's sample.
 
+    So a sample needs no storage, and is the same in every pass and in a repeated task.
+    """
+    return np.random.default_rng(seed).integers(0, 2**32, trees, np.uint32) | np.uint32(1)
 
-def tree_multipliers(seed: int, trees: int) -> np.ndarray:
-    """A random odd number per tree, for ``row_chances``."""
-    return np.random.default_rng(seed).integers(0, 2**64, trees, np.uint64) | np.uint64(1)
-
-
-def row_chances(draws: np.ndarray, multiplier: np.uint64) -> np.ndarray:
-    """A uniform 16-bit number per row and tree. It is the same in every pass and in a repeated task."""
-    return ((draws * multiplier) >> np.uint64(48)).view(np.intp)
-
-
-def _new_leaves(first: int, count: int, level: int) -> np.ndarray:
-    leaves = np.zeros(count, _BINNED_NODE)
-    leaves["threshold"], leaves["left"], leaves["level"] = BINS, np.arange(first, first + count), level
-    return leaves
-
-
-class Sapling:
-    """A tree being grown. Its thresholds are bin numbers, and ``sums`` holds each node's two totals."""
-
-    def __init__(self, max_leaves: int):
-        self.nodes = _new_leaves(0, 1, 0)
-        self.sums = np.zeros(1, complex)
-        self.gains = np.zeros(len(FEATURES))
-        self.level = 0
-        self.splits_left = max_leaves - 1
-        self.open_nodes = np.zeros(1, np.int32)
-        self.candidates: np.ndarray | None = None
-
-    def grow(self, splits: np.ndarray) -> None:
-        """Take the best split of each open node if it gains; the highest gains first if leaves run out."""
-        self.level += 1
-        if not len(splits):
-            return
-        self.sums[self.open_nodes] = splits["sums"].sum(axis=1)
-        taken = np.flatnonzero(splits["gain"] > _MIN_GAIN)
-        if len(taken) > self.splits_left:
-            taken = taken[np.argsort(-splits["gain"][taken], kind="stable")[: self.splits_left]]
-        self.splits_left -= len(taken)
-
-        parents, splits, first = self.open_nodes[taken], splits[taken], len(self.nodes)
-        features = splits["choice"] if self.candidates is None else self.candidates[splits["choice"], taken]
-        self.nodes["feature"][parents] = features
-        self.nodes["threshold"][parents] = splits["threshold"]
-        self.nodes["left"][parents] = first + 2 * np.arange(len(parents))
-        children = _new_leaves(first, 2 * len(parents), self.level)
-        self.nodes = np.concatenate([self.nodes, children], dtype=_BINNED_NODE)
-        self.sums = np.concatenate([self.sums, splits["sums"].ravel()])
-        self.gains += np.bincount(features, splits["gain"], len(FEATURES))
-
-
-def _histogram(
-    block: Block,
-    nodes: np.ndarray,
-    open_nodes: np.ndarray,
-    candidates: np.ndarray | None,
-    rows: np.ndarray,
-    amounts: np.ndarray,
-) -> np.ndarray:
-    """Sum the rows' amounts by candidate feature, open node and bin. No candidates means all features."""
-    slot_of_node = np.full(len(nodes), -1)
-    slot_of_node[open_nodes] = np.arange(len(open_nodes))
-    slots = slot_of_node.take(reach(nodes, block.bins, rows))
-    if candidates is None and len(nodes) < 2 * len(open_nodes):
-        bins = block.bins.take(rows, axis=1)
-    else:
-        inside = np.flatnonzero(slots >= 0)
-        slots, rows, amounts = slots.take(inside), rows.take(inside), amounts.take(inside)
-        lines = np.arange(len(block.bins))[:, None] if candidates is None else candidates.take(slots, axis=1)
-        bins = block.bins.ravel().take(lines * np.intp(block.bins.shape[1]) + rows)
-
-    histogram, first_cell = np.zeros((len(bins), len(open_nodes) * BINS), complex), slots * BINS
-    for cells, of_feature in zip(histogram, bins):
-        np.add.at(cells, first_cell + of_feature, amounts)
-    return histogram
-
-
-def _best_splits(histogram: np.ndarray, gain: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each node of a histogram by feature, node and bin, the split that gains most."""
-    left = histogram.transpose(1, 0, 2).cumsum(axis=2)
+
+def best_splits(histogram: np.ndarray, gain: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each node of a histogram by node, line and bin, the split with the best ``gain(whole, left, right)``."""
+    left = histogram.cumsum(axis=2)
     right = left[:, :, -1:] - left
-    gains = gain(left, right).reshape(len(left), -1)
+    gains = gain(left[:, :1, -1:], left, right).reshape(len(left), -1)
     node, best = np.arange(len(left)), gains.argmax(axis=1)
-    choice, threshold = np.divmod(best, BINS)
+    line, threshold = np.divmod(best, BINS)
     # Where empty bins follow, the threshold goes to the middle of the gap.
-    gap = (left[node, choice] == left[node, choice, threshold, None]).sum(axis=1)
+    gap = (left[node, line] == left[node, line, threshold, None]).sum(axis=1)
 
-    splits = np.zeros(len(left), _SPLIT)
-    splits["gain"], splits["choice"], splits["threshold"] = gains[node, best], choice, threshold + (gap - 1) // 2
-    splits["sums"][:, 0], splits["sums"][:, 1] = left[node, choice, threshold], right[node, choice, threshold]
+    splits = np.zeros(len(left), SPLIT)
+    splits["gain"], splits["line"], splits["threshold"] = gains[node, best], line, threshold + (gap - 1) // 2
+    splits["sums"][:, 0], splits["sums"][:, 1] = left[node, line, threshold], right[node, line, threshold]
     return splits
 
 
-# Given a block, the rows that each tree learns from and what they add, tree after tree.
-Statistics = Callable[[Block], Iterator[tuple[np.ndarray, np.ndarray]]]
-# Given a tree's position and the sums left and right of possible splits, what these would gain.
-Gain = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-
-_PARTIAL_COLUMNS = ("tree", "features", "nodes", "cells", "sums")
-_PARTIAL_SCHEMA = "tree bigint, features bigint, nodes bigint, cells binary, sums binary"
+def _partial_row(part: int, sums: np.ndarray) -> pa.RecordBatch:
+    """Most cells are empty, so only the others are sent, with a bitmap of where they belong."""
+    sums = sums.astype(np.complex64, copy=False).ravel()
+    filled = sums.view(np.uint64) != 0
+    return pa.record_batch(
+        {
+            "part": pa.array([part], pa.int32()),
+            "filled": [np.packbits(filled).tobytes()],
+            "sums": [sums.take(np.flatnonzero(filled)).tobytes()],
+        }
+    )
 
 
-def _record_batch(rows: list[tuple], names: Sequence[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*rows)], names=list(names))
+def _add_partials(partials: Iterable[tuple[bytes, bytes]], cells: int) -> np.ndarray:
+    total = np.zeros(cells, complex)
+    for filled, sums in partials:
+        places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+        np.add.at(total, places, np.frombuffer(sums, np.complex64).astype(complex))
+    return total
 
 
 @dataclass(frozen=True)
@@ -203,141 +137,136 @@ class FittedTrees:
 
 
 class TrainingRows:
-    """The training rows of a split with their features binned, cached while used as a context manager."""
+    """The training rows of a split in blocks with binned features, cached while used as a context manager."""
 
     def __init__(self, split: Split):
         self.spark, self.folds, self.seed = split.rows.sparkSession, split.folds, split.seed
         self.size = split.train_normals + split.train_failures
-        prepared = PreprocessorModel().transform(split.train).select("features", LABEL, "fold_no", DRAW)
+        self._fold_counts = np.array(split.fold_counts)
+        cores = self.spark.sparkContext.defaultParallelism
+        self._tasks = max(1, min(cores, self.size // _MIN_TASK_ROWS), math.ceil(self.size / _MAX_TASK_ROWS))
 
-        edges = (F.percentile_approx(f"features.{name}", _EDGE_RANKS, SKETCH_ACCURACY) for name in FEATURES)
-        counts = (
-            F.array(*(F.count_if((F.col("fold_no") == fold) & (F.col(LABEL) == label)) for label in (0, 1)))
-            for fold in range(self.folds)
-        )
-        found, counted = prepared.agg(F.array(*edges), F.array(*counts)).first()
-        self._fold_counts = np.array(counted)
-        self._edges = bin_edges = np.full((len(FEATURES), BINS + 1), np.inf)
-        for line, values in zip(bin_edges, found):
-            distinct = np.unique(values or [])
-            line[: len(distinct)] = distinct
-
-        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.edges = edges = np.full((len(FEATURES), BINS), np.inf)
+        values = PreprocessorModel().transform(split.train).select(F.posexplode(F.array("features.*")))
+        ranks = ", ".join(f"{rank}D" for rank in _EDGE_RANKS)
+        quantiles = F.percentile_approx("col", F.expr(f"array({ranks})"), SKETCH_ACCURACY)
+        for feature, found in values.groupBy("pos").agg(F.array_distinct(quantiles)).collect():
+            edges[feature, : len(found)] = found
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bins = list(map(np.searchsorted, bin_edges, feature_lines(batch["features"])))
-                yield batch.set_column(0, "bins", pack(np.array(bins, np.uint8)))
+                for start in range(0, len(batch), _BLOCK_ROWS):
+                    features, *others = batch.slice(start, _BLOCK_ROWS).columns
+                    bins = np.array(list(map(np.searchsorted, edges, feature_lines(features))))
+                    yield block_row(Block(bins, *(column.to_numpy() for column in others), margins=np.zeros(0)))
 
-        cores = self.spark.sparkContext.defaultParallelism
-        self._tasks = max(1, min(cores, self.size // _MIN_TASK_ROWS), math.ceil(self.size / _MAX_TASK_ROWS))
-        self.rows = (
-            prepared.mapInArrow(to_bins, f"bins binary, {LABEL} int, fold_no int, {DRAW} bigint")
-            .repartition(self._tasks, DRAW)
-            .sortWithinPartitions(DRAW)
-            .withColumn("margins", F.lit(b""))
-        )
+        dealt = split.train.select(*INPUTS, LABEL, "fold_no", DRAW).repartition(self._tasks, DRAW)
+        prepared = PreprocessorModel().transform(dealt.sortWithinPartitions(DRAW))
+        self.blocks = prepared.select("features", LABEL, "fold_no", DRAW).mapInArrow(to_blocks, _BLOCK_SCHEMA)
 
     def __enter__(self) -> "TrainingRows":
-        self.rows.persist().count()
+        self.blocks.persist().count()
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
+        self.blocks.unpersist()
 
-    def class_counts(self, held_out_fold: int = -1) -> np.ndarray:
+    def class_counts(self, held_out_fold: int = NO_FOLD) -> np.ndarray:
         """The normals and the failures outside a fold; by default, all of them."""
         return self._fold_counts[np.arange(self.folds) != held_out_fold].sum(axis=0)
 
-    def grow_level(
-        self, saplings: Sequence[Sapling], statistics: Statistics, gain: Gain, rows: DataFrame | None = None
-    ) -> None:
-        """Split the open nodes of all saplings, in one pass over ``rows``, by default ``self.rows``."""
-        # Every sapling has a leaf limit, which bounds this broadcast whatever the number of rows.
-        fronts = self.spark.sparkContext.broadcast([(s.nodes, s.open_nodes, s.candidates) for s in saplings])
-
-        def partial_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                partials, size = [], 0
-                for tree, (front, learned) in enumerate(zip(fronts.value, statistics(block), strict=True)):
-                    histogram = _histogram(block, *front, *learned)
-                    cells = np.flatnonzero(histogram != 0)
-                    sums = histogram.ravel().take(cells).astype(np.complex64)
-                    partials.append(
-                        (tree, len(histogram), len(front[1]), cells.astype(np.int32).tobytes(), sums.tobytes())
-                    )
-                    size += len(cells) * _BYTES_PER_CELL
-                    if size > _MAX_FETCHED_BYTES or tree == len(fronts.value) - 1:
-                        yield _record_batch(partials, _PARTIAL_COLUMNS)
-                        partials, size = [], 0
-
-        def choose_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partials = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            chosen = []
-            for (tree, features, nodes), of_tree in groupby(partials, key=lambda partial: partial[:3]):
-                histogram = np.zeros((features, nodes, BINS), complex)
-                for *_, cells, sums in of_tree:
-                    amounts = np.frombuffer(sums, np.complex64).astype(complex)
-                    np.add.at(histogram.ravel(), np.frombuffer(cells, np.int32), amounts)
-                splits = _best_splits(histogram, lambda left, right, tree=tree: gain(tree, left, right))
-                chosen.append((tree, splits.tobytes()))
-            if chosen:
-                yield _record_batch(chosen, ("tree", "splits"))
-
-        partials = (self.rows if rows is None else rows).mapInArrow(partial_histograms, _PARTIAL_SCHEMA)
-        if self._most_partial_bytes(saplings) <= _MAX_FETCHED_BYTES:
-            results = list(choose_splits(partials.toArrow().sort_by("tree").to_batches()))
-        else:
-            by_tree = partials.repartition(min(self._tasks, len(saplings)), "tree").sortWithinPartitions("tree")
-            results = by_tree.mapInArrow(choose_splits, "tree bigint, splits binary").toArrow().to_batches()
-        fronts.destroy()
-
-        chosen = {tree: splits for batch in results for tree, splits in zip(*batch.to_pydict().values())}
-        for tree, sapling in enumerate(saplings):
-            sapling.grow(np.frombuffer(chosen.get(tree, b""), _SPLIT))
-
-    def _most_partial_bytes(self, saplings: Sequence[Sapling]) -> int:
-        lines = sum(len(s.open_nodes) * len(FEATURES if s.candidates is None else s.candidates) for s in saplings)
-        return lines * BINS * _BYTES_PER_CELL * (self._tasks + self.size // _BLOCK_ROWS)
-
-    def tally(self, count: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Add up, over all rows, an integer array of fixed shape that ``count`` computes for each block."""
-
-        def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = sum(map(count, _blocks(batches)), np.zeros(shape, np.int64)).ravel()
-            yield pa.record_batch({"position": np.flatnonzero(counts), "count": counts[counts != 0]})
-
-        partials = self.rows.mapInArrow(partial_counts, "position bigint, count bigint")
-        summed = partials.groupBy("position").agg(F.sum("count").alias("count")).toArrow()
-        totals = np.zeros(shape, np.int64)
-        totals.ravel()[summed["position"].to_numpy()] = summed["count"].to_numpy()
-        return totals
-
-    def validate(self, alerts: Callable[[Block, int, np.ndarray], np.ndarray], candidates: int) -> list[float]:
-        """Each candidate's mean F1 over the folds, from its ``alerts`` on a fold's rows of a block."""
-        folds = self.folds
-
-        def count(block: Block) -> np.ndarray:
-            counts = []
-            for fold in range(folds):
-                rows = np.flatnonzero(block.fold == fold)
-                alerted, failed = alerts(block, fold, rows), block.failed[rows]
-                counts.append([2 * (alerted & failed).sum(axis=1), alerted.sum(axis=1) + failed.sum()])
-            return np.array(counts)
-
-        totals = self.tally(count, (folds, 2, candidates))
-        return (totals[:, 0] / np.maximum(totals[:, 1], 1)).mean(axis=0).tolist()
-
-    def finish(
-        self, constants: ModelConstants, grown: Sequence[tuple[Sapling, np.ndarray, np.ndarray]]
-    ) -> FittedTrees:
-        """Make a classifier of saplings with their nodes' values and covers; thresholds regain their units."""
-        trees = []
-        for sapling, values, covers in grown:
-            nodes, tree = sapling.nodes, np.zeros(len(sapling.nodes), NODE)
-            tree["feature"], tree["left"], tree["level"] = nodes["feature"], nodes["left"], nodes["level"]
-            tree["threshold"] = np.where(is_leaf(nodes), np.inf, self._edges[nodes["feature"], nodes["threshold"]])
-            tree["value"], tree["cover"] = values, np.maximum(covers, 1)
-            trees.append(tree)
-        table = TreeTable(self.spark.createDataFrame(to_stored(trees), TREES_SCHEMA))
-        gains = sum(sapling.gains for sapling, _, _ in grown)
+    def scan(
+        self,
+        state: State,
+        cells: Sequence[int],
+        partial_sums: Callable[[State, list[Block]], Iterable[np.ndarray]],
+        conclude: Callable[[State, int, np.ndarray], np.ndarray],
+        result_type: np.dtype = SPLIT,
+        blocks: DataFrame | None = None,
+    ) -> list[np.ndarray]:
+        """Sum several arrays over all rows in one pass, and return what ``conclude`` makes of each total.
+
+        ``partial_sums`` gives the arrays, of sizes ``cells``, for some of the blocks. ``state`` is broadcast,
+        so its size must be bounded by the models' settings.
+        """
+        shared = self.spark.sparkContext.broadcast(state)
+
+        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            remaining = read_blocks(batches)
+            while held := list(islice(remaining, _BLOCKS_AT_ONCE)):
+                for part, sums in enumerate(partial_sums(shared.value, held)):
+                    yield _partial_row(part, sums)
+
+        def total_of(group: pa.Table) -> tuple[int, np.ndarray]:
+            part = group["part"][0].as_py()
+            return part, _add_partials(zip(group["filled"].to_pylist(), group["sums"].to_pylist()), cells[part])
+
+        def add_group(group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_partial_row(*total_of(group))]).append_column("source", group["source"][:1])
+
+        def conclude_group(group: pa.Table) -> pa.Table:
+            result = conclude(shared.value, *total_of(group))
+            return pa.table({"part": group["part"][:1], "result": [result.tobytes()]})
+
+        partials = (self.blocks if blocks is None else blocks).mapInArrow(sum_blocks, _PARTIAL_SCHEMA)
+        sources = self._tasks
+        try:
+            if sources <= _FAN_IN and sources * sum(cells) * np.complex64().itemsize <= _MAX_FETCHED_BYTES:
+                fetched = defaultdict(list)
+                for part, *encoded in partials.collect():
+                    fetched[part].append(encoded)
+                results = {
+                    part: conclude(state, part, _add_partials(fetched[part], size)).tobytes()
+                    for part, size in enumerate(cells)
+                }
+            else:
+                partials = partials.withColumn("source", F.spark_partition_id())
+                while sources > _FAN_IN:
+                    sources = math.ceil(sources / _FAN_IN)
+                    merged = partials.withColumn("source", F.col("source") % sources).groupBy("part", "source")
+                    partials = merged.applyInArrow(add_group, f"{_PARTIAL_SCHEMA}, source int")
+                by_part = partials.repartitionById(min(self._tasks, len(cells)), "part").groupBy("part")
+                results = dict(by_part.applyInArrow(conclude_group, "part int, result binary").collect())
+        finally:
+            shared.destroy()
+        return [np.frombuffer(results[part], result_type) for part in range(len(cells))]
+
+    def tally(self, state: State, shape: Sequence[int], count: Callable[[State, list[Block]], np.ndarray]) -> np.ndarray:
+        """Add up, over all rows, an array of counts that ``count`` gives for some of the blocks."""
+        (totals,) = self.scan(
+            state,
+            [math.prod(shape)],
+            lambda shared, blocks: [count(shared, blocks)],
+            lambda _state, _part, total: total.real,
+            np.dtype(float),
+        )
+        return totals.reshape(shape)
+
+    def validate(
+        self, models: Callable[[int], State], alerts: Callable[[State, np.ndarray], np.ndarray], candidates: int
+    ) -> list[float]:
+        """Each candidate's mean F1 over the folds, from the ``alerts`` of a fold's ``models`` on its binned rows."""
+
+        def f1_scores(fold: int) -> np.ndarray:
+            def count(state: State, blocks: list[Block]) -> np.ndarray:
+                failed = np.concatenate([block.failed[block.fold == fold] for block in blocks])
+                bins = np.concatenate([block.bins.compress(block.fold == fold, axis=1) for block in blocks], axis=1)
+                alerted = alerts(state, bins)
+                return np.array([2 * (alerted & failed).sum(axis=1), alerted.sum(axis=1) + failed.sum()])
+
+            doubled_hits, alerts_and_failures = self.tally(models(fold), (2, candidates), count)
+            return doubled_hits / np.maximum(alerts_and_failures, 1)
+
+        by_fold = run_together(self.spark, *(partial(f1_scores, fold) for fold in range(self.folds)))
+        return np.mean(by_fold, axis=0).tolist()
+
+    def finish(self, constants: ModelConstants, trees: Sequence[np.ndarray], gains: np.ndarray) -> FittedTrees:
+        """Make a classifier of trees whose thresholds are bin numbers, given the gains per feature."""
+        for tree in trees:
+            splits = ~is_leaf(tree)
+            tree["threshold"][splits] = self.edges[tree["feature"][splits], tree["threshold"][splits].astype(int)]
+            tree["threshold"][~splits] = np.inf
+            tree["cover"] = np.maximum(tree["cover"], 1)
         shares = gains / gains.sum() if gains.any() else gains
-        return FittedTrees(TreeClassifier(TreeEnsemble(constants, table)), dict(zip(FEATURES, shares.tolist())))
+        classifier = TreeClassifier(TreeEnsemble(constants, TreeTable.of(self.spark, trees)))
+        return FittedTrees(classifier, dict(zip(FEATURES, shares.tolist())))

@@ -28,6 +28,8 @@ STORED_NODE = pa.struct(
 
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
+_STEPS_TOGETHER = 5
+
 
 def is_leaf(tree: np.ndarray) -> np.ndarray:
     """Per node, whether it is a leaf."""
@@ -77,14 +79,19 @@ def feature_lines(features: pa.StructArray) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in features.flatten()])
 
 
-def reach(tree: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of ``rows`` ends in."""
-    start = tree["feature"].astype(np.intp) * matrix.shape[1]
-    threshold, left, cells = tree["threshold"].copy(), tree["left"].astype(np.intp), matrix.ravel()
-    node = left[0] + (cells[start[0] :].take(rows) > threshold[0])
-    for _ in range(1, tree["level"][-1]):
-        node = left.take(node) + (cells.take(start.take(node) + rows) > threshold.take(node))
-    return node
+def reach(nodes: np.ndarray, matrix: np.ndarray, rows: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
+    """The leaf that each of ``rows`` ends in. Every few steps, the rows that have arrived drop out."""
+    start = nodes["feature"].astype(np.intp) * matrix.shape[1]
+    threshold, left, cells = nodes["threshold"].copy(), nodes["left"].astype(np.intp), matrix.ravel()
+
+    def descend(rows: np.ndarray, at: np.ndarray, steps: int) -> np.ndarray:
+        for _ in range(min(steps, _STEPS_TOGETHER)):
+            at = left.take(at) + (cells.take(start.take(at) + rows) > threshold.take(at))
+        if steps > _STEPS_TOGETHER and len(moving := np.flatnonzero(left.take(at) != at)):
+            at[moving] = descend(rows.take(moving), at.take(moving), steps - _STEPS_TOGETHER)
+        return at
+
+    return descend(rows, roots, max(1, nodes["level"][-1]))
 
 
 def leaf_sums(trees: Sequence[np.ndarray]) -> BatchFunction:

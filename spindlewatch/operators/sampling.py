@@ -112,6 +112,12 @@ class Split:
     seed: int
     test_share: float
 
+    @property
+    def fold_counts(self) -> list[tuple[int, ...]]:
+        """The normals and the failures of each fold."""
+        sizes, folds = (self.train_normals, self.train_failures), self.folds
+        return [tuple(size * (fold + 1) // folds - size * fold // folds for size in sizes) for fold in range(folds)]
+
     @property
     def train(self) -> DataFrame:
         """The rows to fit on."""

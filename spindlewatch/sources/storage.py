@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,11 +78,27 @@ class OwnFolders:
             file_system.delete(location, True)
 
 
-@contextmanager
-def scratch_folders(spark: SparkSession) -> Iterator[OwnFolders]:
-    """Folders that are needed only while the block runs."""
-    folders = OwnFolders(spark)
-    try:
-        yield folders
-    finally:
-        folders.keep_latest(0)
+class RollingTable:
+    """The state of an iteration: written to the shared folder and cached, and removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, OwnFolders(spark)
+        self._current: DataFrame | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the previous state, and return a reader of them."""
+        written = self._folders.write(rows, new_run_path(self._spark)).persist()
+        self._release(keep=1)
+        self._current = written
+        return written
+
+    def _release(self, keep: int) -> None:
+        if self._current is not None:
+            self._current.unpersist()
+        self._folders.keep_latest(keep)
+
+    def __enter__(self) -> "RollingTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release(keep=0)
