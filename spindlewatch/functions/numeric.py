@@ -15,8 +15,8 @@ MIN_SCORE_RANGE = 1e-6
 
 
 def as_column(value: Operand) -> Column:
-    """Text names a column; a number is a literal."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+    """Text is a column name or a SQL expression; a number is a literal."""
+    return F.expr(value) if isinstance(value, str) else F.lit(value)
 
 
 def is_finite(value: Operand) -> Column:
@@ -26,7 +26,8 @@ def is_finite(value: Operand) -> Column:
 
 def finite(value: Operand) -> Column:
     """The value as a double, or null unless it is finite."""
-    return F.when(is_finite(value), as_column(value).cast("double"))
+    number = as_column(value).cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def round_even(value: Operand, decimals: int) -> Column:

@@ -1,6 +1,8 @@
 """Physical quantities derived from the five sensors, and the operating envelope."""
 
 import math
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,12 +17,14 @@ MAX_POWER_W = 9000.0
 MAX_OVERSTRAIN = 9000.0
 
 
-def sensor_values() -> dict[str, Column]:
+@cache
+def sensor_values() -> Mapping[str, Column]:
     """The five sensors as doubles, null unless finite."""
     return {name: finite(name) for name in SENSORS}
 
 
-def engineered_features() -> dict[str, Column]:
+@cache
+def engineered_features() -> Mapping[str, Column]:
     """Heat gradient, thermal ratio, spindle power and load on a worn tool.
 
     Each is null if a sensor that it uses is not finite; the ratio also if the air temperature is 0.
@@ -36,13 +40,14 @@ def engineered_features() -> dict[str, Column]:
 
 def numeric_features() -> dict[str, Column]:
     """The sensors, then the engineered features."""
-    return sensor_values() | engineered_features()
+    return {**sensor_values(), **engineered_features()}
 
 
-def type_features() -> dict[str, Column]:
-    """One indicator per quality variant; a missing or unknown variant gives three zeros."""
-    variant = F.col("product_type")
-    return {name: variant.eqNullSafe(letter).cast("double") for name, letter in TYPE_FEATURES.items()}
+@cache
+def model_features() -> Mapping[str, Column]:
+    """An indicator per quality variant, then the numeric features. An unknown variant gives three zeros."""
+    indicators = {name: F.expr(f"double(product_type <=> '{letter}')") for name, letter in TYPE_FEATURES.items()}
+    return indicators | numeric_features()
 
 
 def envelope_breaches() -> dict[str, Column]:

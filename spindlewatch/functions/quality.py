@@ -4,7 +4,8 @@ These expect NaN to be null already, as ``sources.tables.conform_telemetry`` lea
 """
 
 import operator
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,42 +30,50 @@ def is_bad(name: str, value: Column | None = None) -> Column:
     return ~is_usable(name, value).eqNullSafe(True)
 
 
+@cache
 def is_complete() -> Column:
     """All nine numeric features can be computed, whatever the type."""
     return reduce(operator.and_, (is_usable(name) for name in SENSORS))
 
 
+@cache
 def is_labelled() -> Column:
     """The reading is known to be normal or a failure."""
     return F.col(LABEL).isin(0, 1)
 
 
+@cache
 def is_failure() -> Column:
     """The reading is labelled as a failure."""
     return F.col(LABEL) == 1
 
 
+@cache
 def is_normal() -> Column:
     """The reading is labelled as normal."""
     return F.col(LABEL) == 0
 
 
-def out_of_bounds() -> dict[str, Column]:
+@cache
+def out_of_bounds() -> Mapping[str, Column]:
     """Per sensor, whether it lies strictly outside its plausible range."""
-    return {name: ~F.col(name).between(low, high) for name, (low, high) in PHYSICAL_BOUNDS.items()}
+    return {name: F.expr(f"{name} < {low}D OR {name} > {high}D") for name, (low, high) in PHYSICAL_BOUNDS.items()}
 
 
+@cache
 def is_inverted() -> Column:
     """A running process is always warmer than the air around it."""
     return F.col("process_temp_k") <= F.col("air_temp_k")
 
 
+@cache
 def modes_set() -> Column:
     """How many failure modes are flagged."""
-    return count_true(F.col(mode) == 1 for mode in MODES)
+    return F.expr(" + ".join(f"int({mode} <=> 1)" for mode in MODES))
 
 
-def label_discrepancies() -> dict[str, Column]:
+@cache
+def label_discrepancies() -> Mapping[str, Column]:
     """The two ways in which the failure label and the mode flags disagree."""
     modes = modes_set()
     return {
@@ -77,17 +86,14 @@ def quality_counters(copies: Operand = 1) -> list[Column]:
     """Aggregates of gaps, failures and physical contradictions; each row counts ``copies`` times."""
     per_row = {
         "total_rows": F.lit(1),
-        "missing_cells": count_true(F.col(name).isNull() for name in TELEMETRY_COLUMNS),
+        "missing_cells": F.expr(" + ".join(f"int({name} IS NULL)" for name in TELEMETRY_COLUMNS)),
         "failures": count_true([is_failure()]),
         "bound_violations": count_true(out_of_bounds().values()),
         "inversions": count_true([is_inverted()]),
     }
-    return [
-        F.coalesce(F.sum(amount * as_column(copies)), F.lit(0)).alias(name)
-        for name, amount in per_row.items()
-    ]
+    return [F.coalesce(F.sum(amount * as_column(copies)), F.lit(0)).alias(name) for name, amount in per_row.items()]
 
 
 def physics_passed() -> Column:
     """The verdict on the result of ``quality_counters``."""
-    return (F.col("bound_violations") == 0) & (F.col("inversions") == 0)
+    return F.expr("bound_violations = 0 AND inversions = 0")

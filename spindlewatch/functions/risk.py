@@ -1,7 +1,8 @@
 """From model scores to tiers, status words and a physical diagnosis."""
 
 import operator
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,9 +58,10 @@ def _band_findings(in_band: Column, causes: dict[str, Column], otherwise: str) -
     return {code: in_band & holds for code, holds in (causes | {otherwise: unexplained}).items()}
 
 
-def diagnosis(probability: Column, is_anomaly: Column) -> dict[str, Column]:
-    """Explain a reading's shown probability: its severity, finding codes, and one sentence for each."""
-    features = engineered_features()
+@cache
+def diagnosis() -> Mapping[str, Column]:
+    """Explain a reading's shown ``failure_probability`` and ``is_anomaly``: severity, findings, sentences."""
+    probability, features = F.col("failure_probability"), engineered_features()
     power, difference = features["power_w"], features["temp_difference_k"]
     air, torque, wear = F.col("air_temp_k"), F.col("torque_nm"), F.col("tool_wear_min")
     high, normal = probability >= WARNING_FROM, probability < ELEVATED_FROM
@@ -74,7 +76,7 @@ def diagnosis(probability: Column, is_anomaly: Column) -> dict[str, Column]:
         **_band_findings(high, failure_causes, otherwise="multivariate"),
         **_band_findings(~high & ~normal, early_signs, otherwise="marginal"),
         "nominal": normal,
-        "outlier": is_anomaly,
+        "outlier": F.col("is_anomaly"),
     }
     sentences = {
         "overstrain": "A worn tool is cutting under heavy torque and may be overstrained.",

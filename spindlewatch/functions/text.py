@@ -1,31 +1,45 @@
 """Reading numbers and CSV fields out of text."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spindlewatch.schema import TELEMETRY_TYPES
-
 # Field values that exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # Stricter than Spark's cast, which also takes "1d", "0x1p3", "Infinity" and outer tabs.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_INTEGER = r"\A-?[0-9]{1,18}(?:\.0*+)?\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# So many digits fit a bigint whatever they are.
+_SAFE_DIGITS = 18
+
+
+def _is_plain(text: Column, *separators: str) -> Column:
+    """A short run of digits with at most one of ``separators``. Most values are, and need no regex."""
+    is_short = F.octet_length(text).between(1, _SAFE_DIGITS)
+    return is_short & F.btrim(text, F.lit("0123456789")).isin("", *separators)
+
+
+def parse_text(text: Column) -> Column:
+    """The text unchanged, or null if it stands for a missing value."""
+    return F.when(~text.isin(*MISSING_MARKERS), text)
+
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a finite double, else null. Outer spaces, a sign and an exponent are fine."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(_is_plain(text, "."), number).when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def _significant_digits(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
 
 
-def parse_integer(text: Column, integer_type: str = "bigint") -> Column:
-    """A number as an integer: "1500.0" and "1.5e3" are 1500; fractions and overflows are null.
+def parse_integer(text: Column) -> Column:
+    """A number as a bigint: "1500.0" and "1.5e3" are 1500; fractions and overflows are null.
 
     Doubles cannot tell large integers apart, so the text is rounded as a decimal and counts as whole
     only if rounding changed none of its significant digits.
@@ -33,13 +47,11 @@ def parse_integer(text: Column, integer_type: str = "bigint") -> Column:
     size = F.abs(parse_number(text))
     digits = _significant_digits(text)
     rounded = text.try_cast("decimal(20,0)")
+    is_whole = size.between(1, 1e19) & (digits == _significant_digits(rounded.cast("string")))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast(integer_type))
+        F.when(_is_plain(text), text.try_cast("bigint"))
+        .when(is_whole, rounded.try_cast("bigint"))
         .when((digits == "") & size.isNotNull(), 0)
-        .when(
-            size.between(1, 1e19) & (digits == _significant_digits(rounded.cast("string"))),
-            rounded.try_cast(integer_type),
-        )
     )
 
 
@@ -58,20 +70,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_telemetry_field(text: Column, name: str) -> Column:
-    """The text of an export field as a value of the telemetry column ``name``."""
-    kind = TELEMETRY_TYPES[name]
-    if kind == "string":
-        return F.when(~text.isin(*MISSING_MARKERS), text)
-    return parse_number(text) if kind == "double" else parse_integer(text, kind)
-
-
-def names_where(conditions: dict[str, Column], separator: str = ",") -> Column:
+def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The names whose condition holds, joined in order; empty text if none does."""
     return F.concat_ws(separator, *(F.when(holds, name) for name, holds in conditions.items()))
 
 
-def first_name_where(conditions: dict[str, Column]) -> Column:
+def first_name_where(conditions: Mapping[str, Column]) -> Column:
     """The first name whose condition holds, else null."""
     return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
 

@@ -6,51 +6,54 @@ the training and detection jobs published. Where it is both, the published model
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
 from spindlewatch.models.ensemble import FAILURE_BOOSTER, FAILURE_FOREST, OUTLIER_FOREST, TreeClassifier, TreeEnsemble
 from spindlewatch.models.isolation import OutlierDetector
-from spindlewatch.models.preprocessing import PreprocessorModel
 from spindlewatch.session import run_together
 from spindlewatch.sources.storage import exists
 
 # Names under which jobs publish their models.
 CLASSIFIER = "failure_classifier"
+FOREST = "random_forest"
 BOOSTER = "boosted_trees"
 DETECTOR = "outlier_detector"
 
 
-def on_raw_records(classifier: TreeClassifier) -> PipelineModel:
-    """A tree classifier together with its feature preparation."""
-    return PipelineModel([PreprocessorModel(), classifier])
+def _load_ensemble(spark: SparkSession, model_dir: str, published: str, name: str) -> TreeEnsemble:
+    folder = f"{model_dir}/{published}"
+    return TreeEnsemble.load(spark, folder if exists(spark, folder) else model_dir, name)
 
 
-def load_classifier(spark: SparkSession, model_dir: str) -> PipelineModel:
+def load_classifier(spark: SparkSession, model_dir: str) -> Transformer:
     """The deployed classifier, which adds ``probability`` and ``predicted_failure`` to six-field records."""
     if exists(spark, f"{model_dir}/{CLASSIFIER}"):
-        return PipelineModel.load(f"{model_dir}/{CLASSIFIER}")
-    return on_raw_records(TreeClassifier(TreeEnsemble.load(spark, model_dir, FAILURE_FOREST)))
+        return DefaultParamsReader.loadParamsInstance(f"{model_dir}/{CLASSIFIER}", spark)
+    return TreeClassifier(load_forest(spark, model_dir))
+
+
+def load_forest(spark: SparkSession, model_dir: str) -> TreeEnsemble:
+    """The random forest, whether or not it is the deployed classifier."""
+    return _load_ensemble(spark, model_dir, FOREST, FAILURE_FOREST)
 
 
 def load_booster(spark: SparkSession, model_dir: str) -> TreeEnsemble:
     """The boosted model, whose predictions are the ones explained."""
-    if exists(spark, f"{model_dir}/{BOOSTER}"):
-        return PipelineModel.load(f"{model_dir}/{BOOSTER}").stages[-1].ensemble
-    return TreeEnsemble.load(spark, model_dir, FAILURE_BOOSTER)
+    return _load_ensemble(spark, model_dir, BOOSTER, FAILURE_BOOSTER)
 
 
 def load_detector(spark: SparkSession, model_dir: str) -> OutlierDetector:
     """The deployed outlier detector."""
-    folder = f"{model_dir}/{DETECTOR}" if exists(spark, f"{model_dir}/{DETECTOR}") else model_dir
-    return OutlierDetector(TreeEnsemble.load(spark, folder, OUTLIER_FOREST))
+    return OutlierDetector(_load_ensemble(spark, model_dir, DETECTOR, OUTLIER_FOREST))
 
 
 @dataclass(frozen=True)
 class DeployedModels:
     """The two layers of scoring. Load them once and use them for any number of batches."""
 
-    classifier: PipelineModel
+    classifier: Transformer
     detector: OutlierDetector
 
     @classmethod

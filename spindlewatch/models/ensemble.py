@@ -1,19 +1,22 @@
 """Tree ensembles in their deployed form: a row of ``saved_models`` and their rows of ``model_trees``."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import sigmoid
-from spindlewatch.models.trees import BatchFunction, feature_lines, from_stored, leaf_sums, shapley_sums, to_stored
+from spindlewatch.models.persistence import SavedStage
+from spindlewatch.models.preprocessing import PreprocessorModel
+from spindlewatch.models.shapley import expected_sum, shapley_sums
+from spindlewatch.models.trees import BatchFunction, feature_lines, from_stored, leaf_sums, to_stored
+from spindlewatch.operators.reshape import small_frame
 from spindlewatch.session import run_together
 from spindlewatch.sources.storage import exists, materialize
 
@@ -22,8 +25,10 @@ FAILURE_FOREST = "failure_forest"
 FAILURE_BOOSTER = "failure_booster"
 OUTLIER_FOREST = "outlier_forest"
 
-# About 110 MB of nodes. A larger ensemble is applied in parts, one pass over the rows for each.
+# About 170 MB of nodes. A larger ensemble is applied in parts, one pass over the rows for each.
 MAX_BROADCAST_NODES = 1 << 22
+# A tree counts as at least this many nodes, for the lookup tables that tasks build from it.
+_MIN_TREE_NODES = MAX_BROADCAST_NODES // 256
 
 _CONSTANTS_SCHEMA = (
     "model_name string, intercept double, path_norm double, cutoff double, score_min double, score_max double"
@@ -33,13 +38,45 @@ TREES_SCHEMA = (
     "cover bigint, leaf_value double>>"
 )
 
-Kernel = Callable[[Sequence[np.ndarray]], BatchFunction]
+Kernel = Callable[[np.ndarray], BatchFunction]
 
 
 class ModelNotFoundError(FileNotFoundError):
     """A saved model is not where it should be."""
 
 
+@dataclass(frozen=True)
+class ModelConstants:
+    """A row of ``saved_models``. Scores strictly above ``cutoff`` are flagged."""
+
+    model_name: str
+    intercept: float = 0.0
+    path_norm: float = 1.0
+    cutoff: float | None = 0.5
+    score_min: float | None = 0.0
+    score_max: float | None = 1.0
+
+
+def _part_ranges(sizes: Iterable[tuple[int, int]], max_nodes: int) -> list[list[int]]:
+    """From ascending tree ids and their node counts, the first and last id of each part."""
+    ranges, room = [], 0
+    for tree_id, size in sizes:
+        size = max(size, _MIN_TREE_NODES)
+        if size > room:
+            ranges.append([tree_id, tree_id])
+            room = max_nodes
+        ranges[-1][1] = tree_id
+        room -= size
+    return ranges
+
+
+def _read_model_table(spark: SparkSession, path: str, schema: str, name: str | None) -> DataFrame:
+    if not exists(spark, path):
+        raise ModelNotFoundError(f"Cannot load {name or 'a model'}: {path} does not exist")
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col("model_name") == name) if name else rows
+
+
 def _apply_kernel(kernel: Kernel, part: Broadcast, per_feature: bool) -> Column:
     """Run a kernel of some trees over the ``features`` column. Rows with a null feature give null."""
 
@@ -51,99 +88,65 @@ def _apply_kernel(kernel: Kernel, part: Broadcast, per_feature: bool) -> Column:
             result, gaps = of_batch(matrix), np.isnan(matrix).any(axis=0)
             if per_feature:
                 offsets = np.arange(len(gaps) + 1, dtype=np.int32) * len(matrix)
-                yield pa.ListArray.from_arrays(offsets, result.T.ravel(), mask=pa.array(gaps))
+                yield pa.ListArray.from_arrays(offsets, result.ravel(), mask=pa.array(gaps))
             else:
                 yield pa.array(result, mask=gaps)
 
     return over_trees("features")
 
 
-class TreeTable:
-    """Trees as rows of ``tree_id, nodes``, sent to the executors in parts of checked size."""
-
-    def __init__(self, rows: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES):
-        self.rows = rows
-        sizes = sorted(rows.select("tree_id", F.size("nodes")).collect())
-        self.count = len(sizes)
-        self._id_ranges: list[list[int]] = []
-        room = 0
-        for tree_id, size in sizes:
-            if size > room:
-                self._id_ranges.append([tree_id, tree_id])
-                room = max_broadcast_nodes
-            self._id_ranges[-1][1] = tree_id
-            room -= size
-
-    @classmethod
-    def of(cls, spark: SparkSession, trees: Sequence[np.ndarray]) -> "TreeTable":
-        """The table of freshly fitted trees."""
-        return cls(spark.createDataFrame(to_stored(trees), TREES_SCHEMA))
-
-    @cached_property
-    def _parts(self) -> list[Broadcast]:
-        context = self.rows.sparkSession.sparkContext
-        return [context.broadcast(self._fetch(*ids)) for ids in self._id_ranges] or [context.broadcast([])]
-
-    def _fetch(self, first_id: int, last_id: int) -> list[np.ndarray]:
-        stored = self.rows.where(F.col("tree_id").between(first_id, last_id)).toArrow().sort_by("tree_id")
-        return [from_stored(nodes.values) for nodes in stored["nodes"]]
-
-    def with_sum(self, rows: DataFrame, name: str, kernel: Kernel, per_feature: bool = False) -> DataFrame:
-        """Add a kernel's result, one number or one per feature, summed over all trees."""
-        first, *others = (_apply_kernel(kernel, part, per_feature) for part in self._parts)
-        rows = rows.withColumn(name, first)
-        for more in others:
-            rows = rows if rows.isStreaming else materialize(rows)
-            total = F.zip_with(name, more, lambda a, b: a + b) if per_feature else F.col(name) + more
-            rows = rows.withColumn(name, total)
-        return rows
-
-
-@dataclass(frozen=True)
-class ModelConstants:
-    """A row of ``saved_models``. Scores strictly above ``cutoff`` are flagged."""
-
-    model_name: str
-    intercept: float = 0.0
-    path_norm: float = 1.0
-    cutoff: float | None = 0.5
-    score_min: float | None = 0.0
-    score_max: float | None = 1.0
-
-
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Scores and explains rows that have a ``features`` struct. Rows are never shuffled for it."""
+    """Scores and explains rows that have a ``features`` struct, without shuffling them.
+
+    The trees are broadcast in ``parts`` of checked size.
+    """
 
     constants: ModelConstants
-    trees: TreeTable
+    tree_count: int
+    parts: tuple[Broadcast, ...]
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str, name: str) -> "TreeEnsemble":
-        """Load one of the models in a folder's ``saved_models`` and ``model_trees`` tables."""
-
-        def rows_of_model(table: str, schema: str) -> DataFrame:
-            path = f"{model_dir}/{table}.parquet"
-            if not exists(spark, path):
-                raise ModelNotFoundError(f"Cannot load model {name}: {path} does not exist")
-            return spark.read.schema(schema).parquet(path).where(F.col("model_name") == name)
-
-        constants = rows_of_model("saved_models", _CONSTANTS_SCHEMA).first()
-        trees = TreeTable(rows_of_model("model_trees", f"model_name string, {TREES_SCHEMA}").drop("model_name"))
-        if constants is None or trees.count == 0:
-            raise ModelNotFoundError(f"Model {name} is not among those saved in {model_dir}")
-        return cls(ModelConstants(**constants.asDict()), trees)
-
-    def save(self, model_dir: str) -> None:
+    def of(
+        cls, spark: SparkSession, constants: ModelConstants, trees: pa.ListArray, max_nodes: int = MAX_BROADCAST_NODES
+    ) -> "TreeEnsemble":
+        """The ensemble of freshly fitted trees, given in their stored form."""
+        ranges = _part_ranges(enumerate(trees.value_lengths().to_pylist()), max_nodes)
+        parts = (from_stored(trees[first : last + 1]) for first, last in ranges)
+        return cls(constants, len(trees), tuple(map(spark.sparkContext.broadcast, parts)))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, model_dir: str, name: str | None = None, max_nodes: int = MAX_BROADCAST_NODES
+    ) -> "TreeEnsemble":
+        """Load a model from a folder's ``saved_models`` and ``model_trees``; a lone model needs no name."""
+        models = _read_model_table(spark, f"{model_dir}/saved_models.parquet", _CONSTANTS_SCHEMA, name)
+        trees = _read_model_table(spark, f"{model_dir}/model_trees.parquet", f"model_name string, {TREES_SCHEMA}", name)
+        constants, sizes = run_together(spark, models.first, trees.selectExpr("tree_id", "size(nodes)").collect)
+        if constants is None or not sizes:
+            raise ModelNotFoundError(f"Cannot load {name or 'a model'}: it is not saved in {model_dir}")
+
+        def fetch(first: int, last: int) -> Broadcast:
+            stored = trees.where(f"tree_id BETWEEN {first} AND {last}").toArrow().sort_by("tree_id")
+            return spark.sparkContext.broadcast(from_stored(stored["nodes"].combine_chunks()))
+
+        parts = tuple(fetch(first, last) for first, last in _part_ranges(sorted(sizes), max_nodes))
+        return cls(ModelConstants(*constants), len(sizes), parts)
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write this model as the two tables that ``load`` reads. They must not exist yet."""
-        spark = self.trees.rows.sparkSession
-        constants = spark.createDataFrame(pa.Table.from_pylist([asdict(self.constants)]), _CONSTANTS_SCHEMA)
-        trees = self.trees.rows.select("tree_id", F.lit(self.constants.model_name).alias("model_name"), "nodes")
-        run_together(
-            spark,
-            lambda: constants.write.parquet(f"{model_dir}/saved_models.parquet"),
-            lambda: trees.write.parquet(f"{model_dir}/model_trees.parquet"),
-        )
+
+        def write_trees() -> None:
+            first_id, name = 1, F.lit(self.constants.model_name)
+            for part in self.parts:
+                trees = to_stored(part.value)
+                table = pa.table({"tree_id": np.arange(len(trees)) + first_id, "nodes": trees})
+                rows = spark.createDataFrame(table, TREES_SCHEMA).withColumn("model_name", name).coalesce(1)
+                rows.select("tree_id", "model_name", "nodes").write.parquet(f"{model_dir}/model_trees.parquet", "append")
+                first_id += len(trees)
+
+        constants = small_frame(spark, [astuple(self.constants)], _CONSTANTS_SCHEMA)
+        run_together(spark, write_trees, lambda: constants.write.parquet(f"{model_dir}/saved_models.parquet"))
 
     def with_constants(self, **changes: float | None) -> "TreeEnsemble":
         """The same trees with some constants changed."""
@@ -151,67 +154,63 @@ class TreeEnsemble:
 
     def with_score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's score: a failure probability or an outlier score, by the kind of model."""
-        total, constants = F.col(name), self.constants
-        mean = total / max(self.trees.count, 1)
-        formulas = {
-            FAILURE_FOREST: mean,
-            FAILURE_BOOSTER: sigmoid(constants.intercept + total),
-            OUTLIER_FOREST: F.pow(2.0, -mean / constants.path_norm),
-        }
-        return self.trees.with_sum(rows, name, leaf_sums).withColumn(name, formulas[constants.model_name])
+        total, constants, trees = F.col(name), self.constants, max(self.tree_count, 1)
+        if constants.model_name == FAILURE_BOOSTER:
+            score = sigmoid(constants.intercept + total)
+        elif constants.model_name == OUTLIER_FOREST:
+            score = F.pow(2.0, total / -trees / constants.path_norm)
+        else:
+            score = total / trees
+        return self._with_sum(rows, name, leaf_sums).withColumn(name, score)
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``contributions``: each feature's exact Shapley value for the sum of leaf values."""
-        return self.trees.with_sum(rows, "contributions", shapley_sums, per_feature=True)
+        return self._with_sum(rows, "contributions", shapley_sums, per_feature=True)
 
     def base_value(self) -> float:
         """The margin expected when no feature is known; adding the contributions gives the row's margin."""
-        leaves = F.filter("nodes", lambda node: node["feature"] < 0)
-        mass = F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + leaf["cover"] * leaf["leaf_value"])
-        expected = self.trees.rows.agg(F.sum(mass / F.col("nodes")[0]["cover"])).first()[0]
-        return self.constants.intercept + (expected or 0.0)
-
-
-class _StageWriter(MLWriter):
-    def __init__(self, stage: "EnsembleStage"):
-        super().__init__()
-        self._stage = stage
+        return self.constants.intercept + sum(expected_sum(part.value) for part in self.parts)
 
-    def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
-        self._stage.ensemble.save(path)
+    def _with_sum(self, rows: DataFrame, name: str, kernel: Kernel, per_feature: bool = False) -> DataFrame:
+        """Add a kernel's result, one number or one per feature, summed over all parts; null without trees."""
+        if not self.parts:
+            return rows.withColumn(name, F.lit(None).cast("array<double>" if per_feature else "double"))
+        first, *others = (_apply_kernel(kernel, part, per_feature) for part in self.parts)
+        rows = rows.withColumn(name, first)
+        for more in others:
+            rows = rows if rows.isStreaming else materialize(rows)
+            total = F.zip_with(name, more, lambda a, b: a + b) if per_feature else F.col(name) + more
+            rows = rows.withColumn(name, total)
+        return rows
 
 
-class _StageReader(MLReader):
+class _EnsembleReader(MLReader):
     def __init__(self, stage_class: type["EnsembleStage"]):
         super().__init__()
         self._stage_class = stage_class
 
     def load(self, path: str) -> "EnsembleStage":
-        spark = self.sparkSession
-        name = spark.read.schema(_CONSTANTS_SCHEMA).parquet(f"{path}/saved_models.parquet").first().model_name
-        stage = self._stage_class(TreeEnsemble.load(spark, path, name))
-        return stage._resetUid(DefaultParamsReader.loadMetadata(path, spark)["uid"])
+        return self._stage_class(TreeEnsemble.load(self.sparkSession, path))
 
 
-class EnsembleStage(Model, MLReadable, MLWritable):
+class EnsembleStage(Model, SavedStage):
     """A Spark ML stage around an ensemble. Its saved folder is also a folder of deployed models."""
 
     def __init__(self, ensemble: TreeEnsemble):
         super().__init__()
         self.ensemble = ensemble
 
-    def write(self) -> MLWriter:
-        return _StageWriter(self)
+    def save_tables(self, spark: SparkSession, path: str) -> None:
+        self.ensemble.save(spark, path)
 
     @classmethod
     def read(cls) -> MLReader:
-        return _StageReader(cls)
+        return _EnsembleReader(cls)
 
 
 class TreeClassifier(EnsembleStage):
-    """Adds the unrounded ``probability`` of failure and ``predicted_failure`` to rows with ``features``."""
+    """Adds the unrounded ``probability`` of failure and ``predicted_failure`` to six-field records."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predicted = (F.col("probability") > self.ensemble.constants.cutoff).cast("int")
-        return self.ensemble.with_score(dataset, "probability").withColumn("predicted_failure", predicted)
+        scored = self.ensemble.with_score(PreprocessorModel().transform(dataset), "probability").drop("features")
+        return scored.withColumn("predicted_failure", (F.col("probability") > self.ensemble.constants.cutoff).cast("int"))

@@ -10,25 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.physics import numeric_features
-from spindlewatch.models.ensemble import (
-    OUTLIER_FOREST,
-    TREES_SCHEMA,
-    EnsembleStage,
-    ModelConstants,
-    TreeEnsemble,
-    TreeTable,
-)
-from spindlewatch.models.trees import NODE, to_stored
-from spindlewatch.operators.anomalies import CONTAMINATION, calibrate, usable_scores, verdict
+from spindlewatch.models.ensemble import OUTLIER_FOREST, TREES_SCHEMA, EnsembleStage, ModelConstants, TreeEnsemble
+from spindlewatch.models.persistence import SavedStage
+from spindlewatch.models.trees import STORED_NODE
+from spindlewatch.operators.anomalies import CONTAMINATION, calibrate, check_contamination, usable_scores, verdict
 from spindlewatch.operators.reshape import record, spread
-from spindlewatch.operators.sampling import SEED, sample_rows
+from spindlewatch.operators.sampling import SEED
 from spindlewatch.schema import ENGINEERED_FEATURES, NUMERIC_FEATURES, SENSORS, TYPE_FEATURES, require_columns
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import store
 
 _CALIBRATION = ("cutoff", "score_min", "score_max")
 
@@ -40,24 +33,37 @@ def expected_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def grow_isolation_tree(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Split a sample, with a column per numeric feature, at random down to depth log2 of its size."""
+def grow_isolation_tree(sample: np.ndarray, random: np.random.Generator) -> list[tuple]:
+    """Split a sample, with a column per numeric feature, at random down to depth log2 of its size.
+
+    The nodes have the fields of ``STORED_NODE``, and a leaf's value is its expected path length.
+    """
     max_depth = math.ceil(math.log2(max(len(sample), 2)))
     nodes, parts = [], [(sample, 0)]
-    for index, (part, depth) in enumerate(parts):
+    for part, depth in parts:
         low, high = part.min(axis=0), part.max(axis=0)
         varying = np.flatnonzero(low < high)
         if depth == max_depth or not len(varying):
-            nodes.append((0, np.inf, index, depth, len(part), depth + expected_path_length(len(part))))
+            nodes.append((-1, 0.0, -1, -1, len(part), depth + expected_path_length(len(part))))
             continue
         column, share = varying[random.integers(len(varying))], random.random()
         threshold = (1 - share) * low[column] + share * high[column]
         if not low[column] <= threshold < high[column]:
             threshold = low[column]
-        nodes.append((len(TYPE_FEATURES) + column, threshold, len(parts), depth, len(part), 0.0))
+        nodes.append((len(TYPE_FEATURES) + column, threshold, len(parts), len(parts) + 1, len(part), 0.0))
         goes_left = part[:, column] <= threshold
         parts += [(part[goes_left], depth + 1), (part[~goes_left], depth + 1)]
-    return np.array(nodes, NODE)
+    return nodes
+
+
+def _offer_to_trees(values: DataFrame, trees: int, chance: float, seed: int) -> DataFrame:
+    """Give every row the same chance to be a candidate of each ``tree_id``, without forming all pairs.
+
+    The trees stand in a circle, and a row goes to those within an arc that starts at a random place.
+    """
+    first, last = F.floor("arc_start"), F.floor(F.col("arc_start") + trees * chance) - 1
+    offered = values.withColumn("arc_start", F.rand(seed) * trees).where(first <= last)
+    return offered.withColumn("place", F.explode(F.sequence(first, last))).withColumn("tree_id", F.pmod("place", trees))
 
 
 def _with_numeric_features(readings: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ class OutlierDetector(EnsembleStage):
         return self.with_verdict(self.with_raw_score(dataset))
 
 
-class IsolationForest(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+class IsolationForest(Estimator, SavedStage):
     """Fits an ``OutlierDetector`` to the nine numeric features. Type, label and modes are never read."""
 
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
@@ -107,35 +113,35 @@ class IsolationForest(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         self, *, numTrees: int = 150, sampleSize: int = 256, contamination: float = CONTAMINATION, seed: int = SEED
     ):
         super().__init__()
-        self._set(numTrees=numTrees, sampleSize=sampleSize, contamination=contamination, seed=seed)
+        self._set(numTrees=numTrees, sampleSize=sampleSize, contamination=check_contamination(contamination), seed=seed)
 
-    def fit_and_score(self, readings: DataFrame) -> tuple[OutlierDetector, DataFrame]:
-        """The detector and its results on ``readings``, which fitting has to score anyway."""
+    def fit_and_score(self, readings: DataFrame, keep: list[str]) -> tuple[OutlierDetector, DataFrame]:
+        """The detector, and its results beside the ``keep`` columns: fitting has to score every row anyway."""
         grown = OutlierDetector(self._grow(readings))
-        scored = materialize(grown.with_raw_score(spread(readings)))
+        scored = store(grown.with_raw_score(spread(readings)).select(*keep, "raw_score"))
         detector = grown.calibrated(scored, self.getOrDefault("contamination"))
         return detector, detector.with_verdict(scored)
 
     def _fit(self, dataset: DataFrame) -> OutlierDetector:
-        return self.fit_and_score(dataset.select(*(set(NUMERIC_FEATURES) & set(dataset.columns))))[0]
+        return self.fit_and_score(dataset, keep=[])[0]
 
     def _grow(self, readings: DataFrame) -> TreeEnsemble:
         trees, size, seed = (self.getOrDefault(name) for name in ("numTrees", "sampleSize", "seed"))
         values = _with_numeric_features(readings).select("features.*").select(*NUMERIC_FEATURES).dropna()
-        pool = materialize(sample_rows(values, trees * size, seed))
-        pool_size = pool.count()
-        size = max(1, min(size, pool_size))
-
-        # The shuffled pool is dealt out in runs of one sample, starting over when it is used up.
-        places = F.sequence(F.col("sample_no") - 1, F.lit(trees * size - 1), F.lit(max(pool_size, 1)))
-        dealt = pool.withColumn("place", F.explode(places)).withColumn("tree_id", F.floor(F.col("place") / size) + 1)
-
-        def grow(sample: pa.Table) -> pa.Table:
-            tree_id, ordered = sample["tree_id"][0].as_py(), sample.sort_by("place")
-            matrix = np.column_stack([ordered[name].to_numpy() for name in NUMERIC_FEATURES])
-            return to_stored([grow_isolation_tree(matrix, np.random.default_rng([seed, tree_id]))], tree_id)
-
-        tasks = min(trees, readings.sparkSession.sparkContext.defaultParallelism)
-        grown = dealt.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow, TREES_SCHEMA)
+        rows = max(1, values.count())
+        size = min(size, rows)
+
+        def grow(offered: pa.Table) -> pa.Table:
+            tree_id, ordered = offered["tree_id"][0].as_py(), offered.sort_by("arc_start")
+            candidates = np.column_stack([ordered[name].to_numpy() for name in NUMERIC_FEATURES])
+            random = np.random.default_rng([seed, tree_id])
+            nodes = grow_isolation_tree(random.permutation(candidates)[:size], random)
+            return pa.table({"tree_id": [tree_id], "nodes": pa.array([nodes], pa.list_(STORED_NODE))})
+
+        # A tree is offered over twice its sample; the chance that these rows are too few is below 1e-40.
+        offered = _offer_to_trees(values, trees, min(1.0, (2 * size + 200) / rows), seed)
+        spark = readings.sparkSession
+        by_tree = offered.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id").groupBy("tree_id")
+        grown = by_tree.applyInArrow(grow, TREES_SCHEMA).toArrow().sort_by("tree_id")
         constants = ModelConstants(OUTLIER_FOREST, path_norm=max(expected_path_length(size), 1.0))
-        return TreeEnsemble(constants, TreeTable(materialize(grown)))
+        return TreeEnsemble.of(spark, constants, grown["nodes"].combine_chunks())

@@ -2,23 +2,25 @@
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import add_up, sigmoid
 from spindlewatch.functions.quality import is_failure, is_normal
-from spindlewatch.schema import FEATURES, LABEL
+from spindlewatch.models.persistence import SavedStage
+from spindlewatch.models.preprocessing import PreprocessorModel, feature_matrix
+from spindlewatch.schema import FEATURES, INPUTS, LABEL, require_columns
 
 MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9
 
 
-class LogisticClassifier(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the unrounded ``probability`` of failure and ``predicted_failure`` to rows with ``features``."""
+class LogisticClassifier(Model, SavedStage):
+    """Adds the unrounded ``probability`` of failure and ``predicted_failure`` to six-field records."""
 
+    scales = Param(Params._dummy(), "scales", "mean and deviation of each standardised feature")
     coefficients = Param(Params._dummy(), "coefficients", "one per feature", TypeConverters.toListFloat)
     intercept = Param(Params._dummy(), "intercept", "the log odds at all zeros", TypeConverters.toFloat)
     objective = Param(Params._dummy(), "objective", "the minimised sum", TypeConverters.toFloat)
@@ -29,39 +31,39 @@ class LogisticClassifier(Model, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
     def terms(self) -> dict[str, float]:
-        """The coefficient of each feature, then the intercept."""
+        """The coefficient of each standardised feature, then the intercept."""
         return dict(zip(FEATURES, self.getOrDefault("coefficients")), intercept=self.getOrDefault("intercept"))
 
-    def _margin(self) -> Column:
-        terms = self.terms()
-        return terms["intercept"] + add_up(F.col("features")[name] * terms[name] for name in FEATURES)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("probability", sigmoid(self._margin()))
+        features, terms = PreprocessorModel(scales=self.getOrDefault("scales")).features(), self.terms()
+        margin = terms["intercept"] + add_up(features[name] * terms[name] for name in FEATURES)
+        scored = require_columns(dataset, INPUTS, "feature input").withColumn("probability", sigmoid(margin))
         return scored.withColumn("predicted_failure", (F.col("probability") > 0.5).cast("int"))
 
 
-def fit_logistic(prepared: DataFrame, balanced: bool) -> LogisticClassifier | None:
+def fit_logistic(rows: DataFrame, scaler: PreprocessorModel, balanced: bool) -> LogisticClassifier | None:
     """Minimise the sum of log losses plus half the squared coefficients; None unless both classes occur.
 
-    ``prepared`` holds labelled rows with standardised ``features``. If ``balanced``, the rows are weighted
-    so that both classes have the same total weight.
+    ``rows`` are complete and labelled. If ``balanced``, both classes get the same total weight.
     """
-    normals, failures = prepared.agg(F.count_if(is_normal()), F.count_if(is_failure())).first()
+    normals, failures = rows.agg(F.count_if(is_normal()), F.count_if(is_failure())).first()
     if not normals or not failures:
         return None
     total = normals + failures
-    weight = F.when(is_failure(), total / (2 * failures)).otherwise(total / (2 * normals))
-    examples = prepared.select(
-        F.col(LABEL).alias("label"),
-        array_to_vector(F.array("features.*")).alias("features"),
-        (weight if balanced else F.lit(1.0)).alias("weight"),
-    )
+    weight = F.when(is_failure(), total / (2 * failures)).otherwise(total / (2 * normals)) if balanced else F.lit(1.0)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    examples = assembler.transform(feature_matrix(rows, scaler, keep=[LABEL])).withColumn("weight", weight)
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
     fitted = LogisticRegression(
-        weightCol="weight", regParam=1 / total, standardization=False, maxIter=MAX_ITERATIONS, tol=_TOLERANCE
+        labelCol=LABEL,
+        weightCol="weight",
+        regParam=1 / total,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
     ).fit(examples)
     return LogisticClassifier(
+        scales=scaler.getOrDefault("scales"),
         coefficients=fitted.coefficients.toArray(),
         intercept=fitted.intercept,
         objective=fitted.summary.objectiveHistory[-1] * total,

@@ -2,25 +2,17 @@
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.physics import engineered_features, numeric_features, type_features
+from spindlewatch.functions.physics import engineered_features, model_features, numeric_features
 from spindlewatch.functions.quality import is_complete
-from spindlewatch.operators.reshape import record
-from spindlewatch.schema import (
-    ENGINEERED_FEATURES,
-    FEATURES,
-    IDENTIFIERS,
-    INPUTS,
-    LABEL,
-    MODES,
-    require_columns,
-)
-
-
-class FeatureEngineer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+from spindlewatch.models.persistence import SavedStage
+from spindlewatch.operators.reshape import named, record
+from spindlewatch.schema import ENGINEERED_FEATURES, FEATURES, IDENTIFIERS, INPUTS, LABEL, MODES, require_columns
+
+
+class FeatureEngineer(Transformer, SavedStage):
     """Adds the four physics features and removes what would leak the outcome into a model.
 
     The label always goes; identifiers and failure modes go unless ``keepIdentifiers`` is set.
@@ -49,7 +41,7 @@ def engineer_features(readings: DataFrame, keep_identifiers: bool = False) -> Da
     return FeatureEngineer(keepIdentifiers=keep_identifiers).transform(readings)
 
 
-class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+class PreprocessorModel(Model, SavedStage):
     """Adds ``features``, a struct of the twelve model features, and leaves the input columns as they are."""
 
     feature_names = FEATURES
@@ -64,16 +56,18 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         scales = self.getOrDefault("scales")
         if name not in scales:
             return value
-        mean, deviation = (F.lit(constant).cast("double") for constant in scales[name])
-        return (value - mean) / deviation
+        mean, deviation = scales[name]
+        return (value - F.lit(mean)) / F.lit(deviation)
+
+    def features(self) -> dict[str, Column]:
+        """The twelve features of a record, in their order."""
+        return {name: self.standardise(name, value) for name, value in model_features().items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        raw = type_features() | numeric_features()
-        features = record(**{name: self.standardise(name, raw[name]) for name in FEATURES})
-        return require_columns(dataset, INPUTS, "feature input").withColumn("features", features)
+        return require_columns(dataset, INPUTS, "feature input").withColumn("features", record(**self.features()))
 
 
-class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+class Preprocessor(Estimator, SavedStage):
     """Fits the plain preprocessor for trees or, with ``standardise``, the scaling one for linear models.
 
     Scaling divides by the population deviation, whereas Spark's ``StandardScaler`` uses the sample's.
@@ -89,14 +83,12 @@ class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         require_columns(dataset, INPUTS, "feature input")
         if not self.getOrDefault("standardise"):
             return PreprocessorModel()
-
-        def scale(name: str) -> Column:
-            varying = F.array(F.avg(name), F.stddev_pop(name))
-            return F.when(F.min(name) == F.max(name), F.array(F.min(name), F.lit(1.0))).otherwise(varying)
-
-        values = dataset.where(is_complete()).select(record(**numeric_features()).alias("row")).select("row.*")
-        scales = values.agg(*(scale(name).alias(name) for name in values.columns)).first()
-        return PreprocessorModel(scales=scales.asDict())
+        values = dataset.where(is_complete()).select(*named(**numeric_features()))
+        scales = {
+            name: f"if(min({name}) = max({name}), array(min({name}), 1D), array(avg({name}), stddev_pop({name})))"
+            for name in values.columns
+        }
+        return PreprocessorModel(scales=values.agg(*named(**scales)).first().asDict())
 
 
 def feature_matrix(rows: DataFrame, preprocessor: PreprocessorModel, keep: list[str]) -> DataFrame:

@@ -1,17 +1,28 @@
-"""Decision trees as NumPy arrays, for use on Arrow batches inside tasks.
+"""Tree ensembles as NumPy arrays, for use on Arrow batches inside tasks.
 
-A tree is an array of nodes in level order. A row goes to ``left`` if its feature is at most the
-threshold, else to ``left + 1``. A leaf points to itself and has the highest threshold, so all rows of a
-batch can take the same number of steps. Batches are matrices with one line per feature.
+An ensemble is one array of nodes in level order, so it starts with its roots. A row goes to ``left`` if its
+feature is at most the threshold, else to ``left + 1``. A leaf points to itself and has an infinite threshold.
+A batch of rows is a matrix with one line per feature.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 
+from spindlewatch.models.boxes import WORD_BITS, BoxIndex, lookup, ranks_within, split_boxes, whole_boxes
+from spindlewatch.schema import FEATURES
+
 NODE = np.dtype(
-    [("feature", "i1"), ("threshold", "f8"), ("left", "i4"), ("level", "i2"), ("cover", "i8"), ("value", "f8")]
+    [
+        ("tree", "i4"),
+        ("level", "i2"),
+        ("feature", "i2"),
+        ("threshold", "f8"),
+        ("left", "i8"),
+        ("cover", "i8"),
+        ("value", "f8"),
+    ]
 )
 
 # A node as the model_trees table stores it. Leaves have feature -1.
@@ -28,50 +39,66 @@ STORED_NODE = pa.struct(
 
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
-_STEPS_TOGETHER = 5
-
 
-def is_leaf(tree: np.ndarray) -> np.ndarray:
+def is_leaf(nodes: np.ndarray) -> np.ndarray:
     """Per node, whether it is a leaf."""
-    return tree["left"] == np.arange(len(tree))
+    return nodes["left"] == np.arange(len(nodes))
+
+
+def count_trees(nodes: np.ndarray) -> int:
+    """The number of roots."""
+    return int(np.count_nonzero(nodes["level"] == 0))
 
 
-def from_stored(nodes: pa.StructArray) -> np.ndarray:
-    """Read a stored tree, whose nodes may be in any order after the root."""
-    stored = {field.name: nodes.field(field.name).to_numpy() for field in STORED_NODE}
-    levels = [np.zeros(1, int)]
-    while len(parents := levels[-1][stored["feature"][levels[-1]] >= 0]):
-        levels.append(np.column_stack([stored["left_child"][parents], stored["right_child"][parents]]).ravel())
-        if sum(map(len, levels)) > len(nodes):
-            raise ValueError("A stored tree reaches one of its nodes twice.")
+def arrange(roots: np.ndarray, linked: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The ensemble below ``roots``, from the fields of ``STORED_NODE`` for nodes in any order."""
+    levels, trees = [roots], [np.arange(len(roots))]
+    while (inner := linked["feature"][levels[-1]] >= 0).any():
+        parents = levels[-1][inner]
+        levels.append(np.column_stack([linked["left_child"][parents], linked["right_child"][parents]]).ravel())
+        trees.append(trees[-1][inner].repeat(2))
+        if sum(map(len, levels)) > len(linked["feature"]):
+            raise ValueError("A tree reaches one of its nodes twice.")
     order = np.concatenate(levels)
-    splits = stored["feature"][order] >= 0
-
-    tree = np.zeros(len(order), NODE)
-    tree["feature"] = np.where(splits, stored["feature"][order], 0)
-    tree["threshold"] = np.where(splits, stored["threshold"][order], np.inf)
-    tree["left"] = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(order)))
-    tree["level"] = np.repeat(np.arange(len(levels)), [len(level) for level in levels])
-    tree["cover"], tree["value"] = stored["cover"][order], stored["leaf_value"][order]
-    return tree
-
-
-def to_stored(trees: Sequence[np.ndarray], first_id: int = 1) -> pa.Table:
-    """Trees as rows of ``tree_id, nodes``."""
-    nodes = np.concatenate(trees)
-    leaf = np.concatenate([is_leaf(tree) for tree in trees])
-    columns = [
-        np.where(leaf, -1, nodes["feature"]),
-        np.where(leaf, 0.0, nodes["threshold"]),
-        np.where(leaf, -1, nodes["left"]),
-        np.where(leaf, -1, nodes["left"] + 1),
-        nodes["cover"].copy(),
-        np.where(leaf, nodes["value"], 0.0),
-    ]
-    arrays = [pa.array(column, field.type) for column, field in zip(columns, STORED_NODE)]
-    offsets = np.cumsum([0, *map(len, trees)], dtype=np.int32)
-    lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, fields=list(STORED_NODE)))
-    return pa.table({"tree_id": np.arange(len(trees)) + first_id, "nodes": lists})
+    inner = linked["feature"][order] >= 0
+
+    nodes = np.zeros(len(order), NODE)
+    nodes["tree"] = np.concatenate(trees)
+    nodes["level"] = np.repeat(np.arange(len(levels)), [len(level) for level in levels])
+    nodes["feature"] = np.where(inner, linked["feature"][order], 0)
+    nodes["threshold"] = np.where(inner, linked["threshold"][order], np.inf)
+    nodes["left"] = np.where(inner, len(roots) + 2 * (np.cumsum(inner) - 1), np.arange(len(order)))
+    nodes["cover"], nodes["value"] = linked["cover"][order], linked["leaf_value"][order]
+    return nodes
+
+
+def from_stored(trees: pa.ListArray) -> np.ndarray:
+    """Read stored trees: each a list of nodes that starts with its root."""
+    flat, sizes = trees.flatten(), trees.value_lengths().to_numpy()
+    roots = np.cumsum(sizes) - sizes
+    linked = {field.name: flat.field(field.name).to_numpy() for field in STORED_NODE}
+    for side in ("left_child", "right_child"):
+        linked[side] = linked[side] + roots.repeat(sizes)
+    return arrange(roots, linked)
+
+
+def to_stored(nodes: np.ndarray) -> pa.ListArray:
+    """The inverse of ``from_stored``."""
+    order = np.argsort(nodes["tree"], kind="stable")
+    position = np.empty(len(nodes), int)
+    position[order] = ranks_within(nodes["tree"][order])
+    leaf, left = is_leaf(nodes), position[nodes["left"]]
+    columns = {
+        "feature": np.where(leaf, -1, nodes["feature"]),
+        "threshold": np.where(leaf, 0.0, nodes["threshold"]),
+        "left_child": np.where(leaf, -1, left),
+        "right_child": np.where(leaf, -1, left + 1),
+        "cover": nodes["cover"],
+        "leaf_value": np.where(leaf, nodes["value"], 0.0),
+    }
+    arrays = [pa.array(columns[field.name][order], field.type) for field in STORED_NODE]
+    offsets = np.cumsum([0, *np.bincount(nodes["tree"])], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, fields=list(STORED_NODE)))
 
 
 def feature_lines(features: pa.StructArray) -> np.ndarray:
@@ -79,75 +106,64 @@ def feature_lines(features: pa.StructArray) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in features.flatten()])
 
 
-def reach(nodes: np.ndarray, matrix: np.ndarray, rows: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
-    """The leaf that each of ``rows`` ends in. Every few steps, the rows that have arrived drop out."""
-    start = nodes["feature"].astype(np.intp) * matrix.shape[1]
-    threshold, left, cells = nodes["threshold"].copy(), nodes["left"].astype(np.intp), matrix.ravel()
-
-    def descend(rows: np.ndarray, at: np.ndarray, steps: int) -> np.ndarray:
-        for _ in range(min(steps, _STEPS_TOGETHER)):
-            at = left.take(at) + (cells.take(start.take(at) + rows) > threshold.take(at))
-        if steps > _STEPS_TOGETHER and len(moving := np.flatnonzero(left.take(at) != at)):
-            at[moving] = descend(rows.take(moving), at.take(moving), steps - _STEPS_TOGETHER)
-        return at
-
-    return descend(rows, roots, max(1, nodes["level"][-1]))
-
+class LeafFinder:
+    """Finds the leaves that rows reach.
 
-def leaf_sums(trees: Sequence[np.ndarray]) -> BatchFunction:
-    """Sum each row's leaf values, always in tree order, so that equal leaves give equal sums."""
-
-    def of_batch(matrix: np.ndarray) -> np.ndarray:
-        rows, total = np.arange(matrix.shape[1]), np.zeros(matrix.shape[1])
-        for tree in trees:
-            total += tree["value"].take(reach(tree, matrix, rows))
-        return total
-
-    return of_batch
-
-
-def _leaf_paths(tree: np.ndarray) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
-    """Each leaf's value and, per feature on its path, the range (low, high] and the share of cover kept."""
-    nodes, pending = tree.tolist(), [(0, {})]
-    while pending:
-        index, path = pending.pop()
-        feature, threshold, left, _, cover, value = nodes[index]
-        if left == index:
-            yield value, path
-            continue
-        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
-        for child, ends in ((left, (low, min(high, threshold))), (left + 1, (max(low, threshold), high))):
-            pending.append((child, path | {feature: (*ends, share * tree["cover"][child] / cover)}))
-
-
-def shapley_sums(trees: Sequence[np.ndarray]) -> BatchFunction:
-    """Exact Shapley values of the summed leaf values, unknown features following the trees' covers.
-
-    A leaf's part in the prediction is a product with one factor per feature on its path: the share of
-    cover if the feature is unknown, else 1 or 0 for whether the row is in range. The Shapley value of such
-    a product is a polynomial integral (Owen, 1972), which Gauss-Legendre quadrature gives exactly. It is
-    tabulated once for every pattern of ranges met, so a row needs just one lookup per leaf.
+    The 63 splits of each tree that most training rows passed are decided at once by a ``BoxIndex``. The
+    rows that are not in a leaf by then walk the rest of the way.
     """
-    roots, weights = np.polynomial.legendre.leggauss(7)
-    points, weights = (roots[:, None, None] + 1) / 2, weights[:, None, None] / 2
-    leaves = []
-    for value, path in (leaf for tree in trees for leaf in _leaf_paths(tree)):
-        shares = np.array([share for _, _, share in path.values()]).reshape(-1, 1)
-        met = np.arange(1 << len(path)) >> np.arange(len(path)).reshape(-1, 1) & 1
-        factors = shares + points * (met - shares)
-        others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-        leaves.append((path, value * (met - shares) * others))
+
+    def __init__(self, nodes: np.ndarray):
+        self._left, self._threshold = nodes["left"].copy(), nodes["threshold"].copy()
+        self._feature, self._is_inner = nodes["feature"].astype(np.intp), ~is_leaf(nodes)
+
+        inner = np.flatnonzero(self._is_inner)
+        inner = inner[np.lexsort((-nodes["cover"][inner], nodes["tree"][inner]))]
+        busiest = inner[ranks_within(nodes["tree"][inner]) < WORD_BITS - 1]
+        features, thresholds = self._feature[busiest], self._threshold[busiest]
+        self._edges = [np.unique(thresholds[features == feature]) for feature in range(len(FEATURES))]
+        split_bins = np.full(len(nodes), -1)
+        for feature, edges in enumerate(self._edges):
+            split_bins[busiest[features == feature]] = np.searchsorted(edges, thresholds[features == feature])
+
+        bin_counts = [len(edges) + 1 for edges in self._edges]
+        exits, boxes = self._below(whole_boxes(count_trees(nodes), bin_counts), split_bins)
+        by_tree = np.argsort(nodes["tree"][exits], kind="stable")
+        self._exits = exits[by_tree]
+        self._index = BoxIndex(boxes[by_tree], nodes["tree"][self._exits], bin_counts)
+
+    def _below(self, root_boxes: np.ndarray, split_bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes right below the splits that have a bin, and their boxes."""
+        at, boxes, exits, exit_boxes = np.arange(len(root_boxes)), root_boxes, [], []
+        while len(at):
+            indexed = split_bins[at] >= 0
+            exits.append(at[~indexed])
+            exit_boxes.append(boxes[~indexed])
+            at = at[indexed]
+            boxes = split_boxes(boxes[indexed], self._feature[at], split_bins[at])
+            at = (self._left[at, None] + (0, 1)).ravel()
+        return np.concatenate(exits), np.concatenate(exit_boxes)
+
+    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For one chunk of the batch after the other, the leaves by row and tree."""
+        bins = np.stack([np.searchsorted(edges, line) for edges, line in zip(self._edges, matrix)])
+        cells = matrix.T.ravel()
+        for first_row, boxes in self._index.box_per_tree(bins):
+            reached = lookup(self._exits, boxes.ravel())
+            walking = np.flatnonzero(lookup(self._is_inner, reached))
+            while len(walking):
+                at, row = lookup(reached, walking), first_row + walking // boxes.shape[1]
+                values = lookup(cells, row * len(matrix) + lookup(self._feature, at))
+                reached[walking] = at = lookup(self._left, at) + (values > lookup(self._threshold, at))
+                walking = walking.compress(lookup(self._is_inner, at))
+            yield reached.reshape(boxes.shape)
+
+
+def leaf_sums(nodes: np.ndarray) -> BatchFunction:
+    """Sum each row's leaf values, always in the same order, so that equal leaves give equal sums."""
+    finder, values = LeafFinder(nodes), nodes["value"].copy()
 
     def of_batch(matrix: np.ndarray) -> np.ndarray:
-        matrix = np.maximum(matrix, np.finfo(float).min)
-        total = np.zeros(matrix.shape)
-        for path, table in leaves:
-            pattern = np.zeros(matrix.shape[1], np.int16)
-            for bit, (feature, (low, high, _)) in enumerate(path.items()):
-                pattern += ((matrix[feature] > low) & (matrix[feature] <= high)) * np.int16(1 << bit)
-            pattern = pattern.astype(np.intp)
-            for feature, by_pattern in zip(path, table):
-                total[feature] += by_pattern.take(pattern)
-        return total
+        return np.concatenate([[], *(lookup(values, leaves).sum(axis=1) for leaves in finder.leaves(matrix))])
 
     return of_batch

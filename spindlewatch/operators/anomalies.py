@@ -5,15 +5,15 @@ Scores are rows of ``detector, raw_score``, where higher is odder. Detectors nev
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions import quality, risk
-from spindlewatch.functions.numeric import Operand, as_column, is_finite, normalise, percent, ratio, score_range
-from spindlewatch.operators.distribution import SKETCH_ACCURACY, continuous_summary, density_curves
+from spindlewatch.functions.numeric import Operand, as_column, is_finite, normalise, percent, score_range
+from spindlewatch.operators.distribution import continuous_summary, density_curves, sketched_quantiles
 from spindlewatch.operators.exploration import grid_cells
 from spindlewatch.operators.joins import Lookup, join_skewed
-from spindlewatch.operators.reshape import aggregate_to_rows, as_rows, named, record
+from spindlewatch.operators.reshape import aggregate_to_rows, for_sketching, named, record, with_columns
 from spindlewatch.schema import LABEL, SENSORS
 
 # The share of readings that a detector is set to flag.
@@ -31,6 +31,13 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(is_finite("raw_score"))
 
 
+def check_contamination(contamination: float) -> float:
+    """Return the share if a detector can be set to it: outliers are a minority."""
+    if not 0 < contamination <= 0.5:
+        raise ValueError("contamination must lie in (0, 0.5]")
+    return contamination
+
+
 def _score_summary(scores: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     values = scores.select("detector", F.col("raw_score").alias("value"))
     return continuous_summary(values, ["detector"], quantiles)
@@ -38,21 +45,18 @@ def _score_summary(scores: DataFrame, quantiles: dict[str, float]) -> DataFrame:
 
 def calibrate(scores: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Each detector's exact ``cutoff`` for a contamination, with ``score_min`` and ``score_max``."""
-    if not 0 < contamination <= 0.5:
-        raise ValueError("contamination must lie in (0, 0.5]")
-    return _score_summary(scores, {"cutoff": 1 - contamination}).select(
-        "detector", "cutoff", F.col("min_value").alias("score_min"), F.col("max_value").alias("score_max")
-    )
+    summary = _score_summary(scores, {"cutoff": 1 - check_contamination(contamination)})
+    return summary.selectExpr("detector", "cutoff", "min_value AS score_min", "max_value AS score_max")
 
 
 def _extremes() -> list[Column]:
-    return [F.min("raw_score").alias("score_min"), F.max("raw_score").alias("score_max")]
+    return named(score_min="min(raw_score)", score_max="max(raw_score)")
 
 
 def calibrate_approximately(scores: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Like ``calibrate`` in a single scan, with a cutoff that is off by at most 0.01% of the rows."""
-    cutoff = F.percentile_approx("raw_score", 1 - contamination, SKETCH_ACCURACY)
-    return scores.groupBy("detector").agg(cutoff.alias("cutoff"), *_extremes())
+    """Like ``calibrate`` in a single scan, with a cutoff that is off by less than 0.1% of the rows."""
+    cutoff = F.get(sketched_quantiles("raw_score", [1 - check_contamination(contamination)]), 0)
+    return for_sketching(scores).groupBy("detector").agg(cutoff.alias("cutoff"), *_extremes())
 
 
 def verdict(cutoff: Operand, score_min: Operand, score_max: Operand) -> dict[str, Column]:
@@ -137,30 +141,30 @@ def overlap_by_contamination(
 def score_histograms(flagged: DataFrame) -> DataFrame:
     """Histograms of the normal and of the anomalous scores of each detector, on the normalised scale."""
     group = ["detector", "is_anomaly"]
-    scores, detector = flagged.select(*group, "raw_score"), Window.partitionBy("detector")
-    spans = (
-        scores.groupBy(*group)
-        .agg(F.min("raw_score").alias("low"), F.max("raw_score").alias("high"), F.count("*").alias("group_rows"))
-        .withColumns({"score_min": F.min("low").over(detector), "score_max": F.max("high").over(detector)})
+    scores = flagged.select(*group, "raw_score")
+    spans = with_columns(
+        scores.groupBy(*group).agg(*named(low="min(raw_score)", high="max(raw_score)", group_rows="count(*)")),
+        bins=f"if(is_anomaly, {_ANOMALY_BINS}, {_NORMAL_BINS})",
+        score_min="min(low) OVER (PARTITION BY detector)",
+        score_max="max(high) OVER (PARTITION BY detector)",
     )
-    bins = F.when(F.col("is_anomaly"), _ANOMALY_BINS).otherwise(_NORMAL_BINS)
-    low, span = F.col("low"), F.col("high") - F.col("low")
-    bin_no = F.when(span > 0, F.least(bins - 1, F.floor(bins * (F.col("raw_score") - low) / span))).otherwise(0)
-    scale = score_range("score_min", "score_max")
-    width = span / bins / scale
+    bin_no = "int(if(high > low, least(bins - 1, floor(bins * (raw_score - low) / (high - low))), 0))"
     return (
         Lookup(spans, group)
         .attach_to(scores)
-        .groupBy(*spans.columns, bin_no.cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("row_count"))
-        .select(
+        .groupBy(*spans.columns, *named(bin_no=bin_no))
+        .agg(*named(row_count="count(*)"))
+        .withColumn("anomaly_label", risk.anomaly_label(F.col("is_anomaly")))
+        .withColumn("scale", score_range("score_min", "score_max"))
+        .withColumn("bin_width", F.expr("(high - low) / bins / scale"))
+        .selectExpr(
             "detector",
-            risk.anomaly_label(F.col("is_anomaly")).alias("anomaly_label"),
+            "anomaly_label",
             "bin_no",
-            ((low - F.col("score_min")) / scale + F.col("bin_no") * width).alias("bin_start"),
-            width.alias("bin_width"),
+            "(low - score_min) / scale + bin_no * bin_width AS bin_start",
+            "bin_width",
             "row_count",
-            ratio("row_count", F.col("group_rows") * width).alias("density"),
+            "try_divide(row_count, group_rows * bin_width) AS density",
         )
     )
 
@@ -201,14 +205,13 @@ def flags_on_readings(flagged: DataFrame, telemetry: DataFrame) -> DataFrame:
 def dual_layer_coverage(decided: DataFrame, flagged: DataFrame) -> DataFrame:
     """What the outlier flags add to each classifier, over the predictions whose udi was scored."""
     udis = flagged.groupBy("udi").agg(F.bool_or("is_anomaly").alias("flagged"))
-    failed, alerted, odd = F.col("actual") == 1, F.col("predicted") == 1, F.col("flagged")
-    outcomes = {
-        "caught_by_both": failed & alerted & odd,
-        "classifier_only": failed & alerted & ~odd,
-        "detector_only": failed & ~alerted & odd,
-        "missed_by_both": failed & ~alerted & ~odd,
-        "classifier_false_alarms": ~failed & alerted,
-        "added_false_alarms": ~failed & ~alerted & odd,
-    }
-    counts = {"total_rows": F.count("*")} | {name: F.count_if(holds) for name, holds in outcomes.items()}
-    return join_skewed(decided, udis, ["udi"]).groupBy("model_name").agg(*named(counts))
+    outcomes = named(
+        total_rows="count(*)",
+        caught_by_both="count_if(actual = 1 AND predicted = 1 AND flagged)",
+        classifier_only="count_if(actual = 1 AND predicted = 1 AND NOT flagged)",
+        detector_only="count_if(actual = 1 AND predicted = 0 AND flagged)",
+        missed_by_both="count_if(actual = 1 AND predicted = 0 AND NOT flagged)",
+        classifier_false_alarms="count_if(actual = 0 AND predicted = 1)",
+        added_false_alarms="count_if(actual = 0 AND predicted = 0 AND flagged)",
+    )
+    return join_skewed(decided, udis, ["udi"]).groupBy("model_name").agg(*outcomes)

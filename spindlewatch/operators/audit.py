@@ -13,6 +13,7 @@ from spindlewatch.operators.ordered import OrderedGroups
 from spindlewatch.operators.reshape import (
     aggregate_to_rows,
     collect_map,
+    for_sketching,
     long_values,
     record,
     side_by_side,
@@ -33,7 +34,7 @@ def preview(telemetry: DataFrame, size: int = 5) -> DataFrame:
 
 
 def _missing_count(name: str) -> Column:
-    return F.count("*") - F.count(name)
+    return F.expr(f"count(*) - count({name})")
 
 
 def missing_values(telemetry: DataFrame) -> DataFrame:
@@ -74,10 +75,8 @@ def category_shares(telemetry: DataFrame) -> DataFrame:
         .groupBy("column_name", F.col("value").alias("category"))
         .agg(F.count("*").alias("row_count"), (-F.count("*")).alias("largest_first"))
     )
-    ranked = OrderedGroups.of(counts, ["column_name"], ["largest_first", "category"]).with_running_sums(
-        size_rank=F.lit(1), known=F.col("row_count")
-    )
-    return ranked.rows.select(
+    by_size = OrderedGroups.of(counts, ["column_name"], ["largest_first", "category"])
+    return by_size.with_running_sums(size_rank="1", known="row_count").rows.select(
         "column_name",
         "category",
         "row_count",
@@ -87,13 +86,13 @@ def category_shares(telemetry: DataFrame) -> DataFrame:
 
 
 def _mode_counts(mode: str) -> dict[str, Column]:
-    flagged = F.col(mode) == 1
+    flagged = F.expr(f"count_if({mode} = 1)")
     return {
         "known_rows": F.count(mode),
-        "flagged_rows": F.count_if(flagged),
-        "rate_pct": percent(F.count_if(flagged), F.count(mode)),
-        "with_failure": F.count_if(flagged & quality.is_failure()),
-        "without_failure": F.count_if(flagged & quality.is_normal()),
+        "flagged_rows": flagged,
+        "rate_pct": percent(flagged, F.count(mode)),
+        "with_failure": F.expr(f"count_if({mode} = 1 AND {LABEL} = 1)"),
+        "without_failure": F.expr(f"count_if({mode} = 1 AND {LABEL} = 0)"),
     }
 
 
@@ -117,8 +116,8 @@ def physical_bounds(telemetry: DataFrame) -> DataFrame:
             lower_bound=low,
             upper_bound=high,
             checked=F.count(name),
-            too_low=F.count_if(F.col(name) < low),
-            too_high=F.count_if(F.col(name) > high),
+            too_low=F.expr(f"count_if({name} < {low}D)"),
+            too_high=F.expr(f"count_if({name} > {high}D)"),
             violations=F.count_if(outside[name]),
         )
         for name, (low, high) in PHYSICAL_BOUNDS.items()
@@ -163,7 +162,7 @@ def approximate_distinct_counts(telemetry: DataFrame) -> DataFrame:
     """Distinct cycles, products and whole rows from sketches: one scan and no shuffle of rows."""
 
     def estimate(subject: str, names: Sequence[str]) -> Column:
-        fingerprint = F.xxhash64(*names, *(F.col(name).isNull() for name in names))
+        fingerprint = F.xxhash64(*names, *map(F.isnull, names))
         distinct = F.least(F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS)), F.count("*"))
         return record(
             subject=subject,
@@ -173,7 +172,7 @@ def approximate_distinct_counts(telemetry: DataFrame) -> DataFrame:
         )
 
     subjects = {"udi": ["udi"], "product_id": ["product_id"], "whole_row": TELEMETRY_COLUMNS}
-    return aggregate_to_rows(telemetry, (estimate(*subject) for subject in subjects.items()))
+    return aggregate_to_rows(for_sketching(telemetry), (estimate(*subject) for subject in subjects.items()))
 
 
 def audit_files(typed: DataFrame, files: DataFrame) -> DataFrame:

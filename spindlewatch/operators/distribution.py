@@ -5,20 +5,22 @@ values before any shuffle and rank the counts across the cluster. Values must be
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import clip, ratio
 from spindlewatch.operators.joins import Lookup
 from spindlewatch.operators.ordered import OrderedGroups
+from spindlewatch.operators.reshape import for_sketching, named, with_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A quantile sketch is off by at most 1 / SKETCH_ACCURACY of the rows; brackets allow ten times that.
-SKETCH_ACCURACY = 10_000
-_BRACKET = 10 / SKETCH_ACCURACY
+# A KLL sketch of this size is typically off by 0.007% of the rows. Brackets allow fourteen times that.
+_SKETCH_SIZE = 16_384
+_BRACKET = 0.001
+# In a smaller group a bracket could be too narrow to hold both neighbours of its quantile.
+_MIN_BRACKETED_ROWS = 10_000
 
 _FENCE_IQRS = 1.5
 _FENCE_TOLERANCE = 1e-9
@@ -27,13 +29,32 @@ DENSITY_POINTS = 200
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
+_MOMENTS = {
+    "value_count": "count(*)",
+    "mean_value": "avg(value)",
+    "std_dev": "stddev_samp(value)",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+}
 
-def _quantile(probability: float) -> Column:
+
+def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct value of each group with its number of ``copies``; the input may be counted already."""
+    return values.groupBy(*keys, "value").agg(*named(copies="sum(copies)" if "copies" in values.columns else "count(*)"))
+
+
+def sketched_quantiles(value: Column | str, ranks: Iterable[float]) -> Column:
+    """Aggregate doubles to estimates of several quantiles, well within 0.1% of the rows; null without values."""
+    sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(ranks))))
+
+
+def _quantile(probability: float) -> str:
     """Aggregate ranked value counts to the value at position p x (n - 1), interpolated linearly."""
-    position = probability * (F.col("rank_total") - 1)
-    below = F.min(F.when(F.col("rank") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("rank") > F.ceil(position), F.col("value")))
-    return below + (above - below) * F.max(position - F.floor(position))
+    position = f"{probability}D * (rank_total - 1)"
+    below = f"min(if(rank > floor({position}), value, null))"
+    above = f"min(if(rank > ceil({position}), value, null))"
+    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
 class Distribution:
@@ -41,91 +62,72 @@ class Distribution:
 
     def __init__(self, values: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-        self._ordered = OrderedGroups.of(counts, keys, ["value"])
+        self._counts = OrderedGroups.of(count_values(values, keys), keys, ["value"])
 
     def summary(self, quantiles: dict[str, float]) -> DataFrame:
         """Per group: count, mean, sample deviation, minimum, the named quantiles and maximum."""
-        value, copies = F.col("value"), F.col("copies")
-        ranked = self._ordered.with_running_sums(rank=copies, mass=value * copies).rows
-        mean = F.col("mass_total") / F.col("rank_total")
-        low, high = F.min(value), F.max(value)
-        squares = F.when(low < high, F.sum(copies * (value - mean) * (value - mean))).otherwise(0.0)
-        return ranked.groupBy(*self.keys).agg(
-            F.sum(copies).alias("value_count"),
-            clip(F.max(mean), low, high).alias("mean_value"),
-            F.sqrt(ratio(squares, F.sum(copies) - 1)).alias("std_dev"),
-            low.alias("min_value"),
-            *(_quantile(probability).alias(name) for name, probability in quantiles.items()),
-            high.alias("max_value"),
+        ranked = self._counts.with_running_sums(rank="copies", mass="value * copies").rows
+        squares = "if(min(value) < max(value), sum(copies * (value - mean) * (value - mean)), 0)"
+        statistics = named(
+            value_count="sum(copies)",
+            mean_value="least(greatest(max(mean), min(value)), max(value))",
+            std_dev=f"sqrt(try_divide({squares}, sum(copies) - 1))",
+            min_value="min(value)",
+            **{name: _quantile(probability) for name, probability in quantiles.items()},
+            max_value="max(value)",
         )
+        return with_columns(ranked, mean="mass_total / rank_total").groupBy(*self.keys).agg(*statistics)
 
     def histogram(self) -> DataFrame:
         """The non-empty bins of a density histogram whose bin width follows Freedman and Diaconis."""
-        span = F.col("max_value") - F.col("min_value")
-        ideal_width = 2 * (F.col("p75") - F.col("p25")) * F.pow("value_count", -1 / 3)
-        layout = (
+        ideal_width = "2 * (p75 - p25) * pow(value_count, -1 / 3)"
+        layouts = (
             self.summary(QUARTILES)
-            .withColumn("bins", F.coalesce(F.ceil(ratio(span, ideal_width)), F.lit(1)))
-            .withColumn("bin_width", F.when(span > 0, span / F.col("bins")).otherwise(1.0))
-            .select(*self.keys, F.col("value_count").alias("total"), "min_value", "bins", "bin_width")
+            .withColumn("bins", F.expr(f"coalesce(ceil(try_divide(max_value - min_value, {ideal_width})), 1)"))
+            .withColumn("bin_width", F.expr("if(max_value > min_value, (max_value - min_value) / bins, 1)"))
+            .selectExpr(*self.keys, "value_count AS total", "min_value", "bins", "bin_width")
         )
-        low, width = F.col("min_value"), F.col("bin_width")
-        bin_no = F.least(F.col("bins") - 1, F.floor((F.col("value") - low) / width))
         return (
-            Lookup(layout, self.keys)
-            .attach_to(self._ordered.rows)
-            .groupBy(*self.keys, "total", "min_value", "bin_width", bin_no.alias("bin_no"))
-            .agg(F.sum("copies").alias("value_count"))
-            .select(
+            Lookup(layouts, self.keys)
+            .attach_to(self._counts.rows)
+            .withColumn("bin_no", F.expr("least(bins - 1, floor((value - min_value) / bin_width))"))
+            .groupBy(*self.keys, "total", "min_value", "bin_width", "bin_no")
+            .agg(*named(value_count="sum(copies)"))
+            .selectExpr(
                 *self.keys,
                 "bin_no",
-                (low + F.col("bin_no") * width).alias("bin_start"),
+                "min_value + bin_no * bin_width AS bin_start",
                 "bin_width",
                 "value_count",
-                (F.col("value_count") / (F.col("total") * width)).alias("density"),
+                "value_count / (total * bin_width) AS density",
             )
         )
 
     def box_stats(self) -> DataFrame:
         """Quartiles, whiskers at the last values inside the fences, and the counts outside them."""
         quartiles = self.summary(QUARTILES).select(*self.keys, "value_count", *QUARTILES)
-        value, copies = F.col("value"), F.col("copies")
-        reach = _FENCE_IQRS * (F.col("p75") - F.col("p25"))
-        too_low = value < F.col("p25") - reach - _FENCE_TOLERANCE
-        too_high = value > F.col("p75") + reach + _FENCE_TOLERANCE
-        return (
-            Lookup(quartiles, self.keys)
-            .attach_to(self._ordered.rows)
-            .groupBy(*quartiles.columns)
-            .agg(
-                F.least(F.min(F.when(~too_low, value)), "p25").alias("whisker_low"),
-                F.greatest(F.max(F.when(~too_high, value)), "p75").alias("whisker_high"),
-                F.sum(F.when(too_low, copies).otherwise(0)).alias("low_outliers"),
-                F.sum(F.when(too_high, copies).otherwise(0)).alias("high_outliers"),
-            )
+        too_low = f"value < p25 - {_FENCE_IQRS}D * (p75 - p25) - {_FENCE_TOLERANCE}D"
+        too_high = f"value > p75 + {_FENCE_IQRS}D * (p75 - p25) + {_FENCE_TOLERANCE}D"
+        statistics = named(
+            whisker_low=f"least(min(if({too_low}, null, value)), p25)",
+            whisker_high=f"greatest(max(if({too_high}, null, value)), p75)",
+            low_outliers=f"sum(if({too_low}, copies, 0))",
+            high_outliers=f"sum(if({too_high}, copies, 0))",
         )
+        return Lookup(quartiles, self.keys).attach_to(self._counts.rows).groupBy(*quartiles.columns).agg(*statistics)
 
+    def density_curves(self) -> DataFrame:
+        """The ``density_curves`` of the values, from their lowest to their highest."""
+        return _kernel_density(self._counts.rows, self.summary({}), self.keys, margin_bandwidths=0)
 
-def _moments() -> list[Column]:
-    return [
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
 
-
-def _narrowed_value(brackets: int) -> Column:
+def _narrowed_value(brackets: int) -> str:
     """The value itself inside a bracket, else the edge of a bracket next to it. Order is preserved."""
-    value, edges = F.col("value"), F.col("edges")
-    lows, highs = [edges[2 * i] for i in range(brackets)], [edges[2 * i + 1] for i in range(brackets)]
-    # In a small group a bracket could be too narrow to hold both neighbours of its quantile.
-    narrowed = F.when(F.col("value_count") < SKETCH_ACCURACY, value)
-    for low, high in zip(lows, highs):
-        narrowed = narrowed.when(value < low, low).when(value <= high, value)
-    return narrowed.otherwise(highs[-1])
+    cases = " ".join(
+        f"WHEN value < edges[{low}] THEN edges[{low}] WHEN value <= edges[{low + 1}] THEN value"
+        for low in range(0, 2 * brackets, 2)
+    )
+    return f"CASE WHEN value_count < {_MIN_BRACKETED_ROWS} THEN value {cases} ELSE edges[{2 * brackets - 1}] END"
 
 
 def continuous_summary(values: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
@@ -134,64 +136,50 @@ def continuous_summary(values: DataFrame, keys: Sequence[str], quantiles: dict[s
     A sketch brackets each quantile. A second scan moves the values outside the brackets onto their edges,
     which leaves every rank inside as it is, so only about 0.2% per quantile remain to be sorted.
     """
-    edge_ranks = [
-        min(1.0, max(0.0, probability + side * _BRACKET))
-        for probability in sorted(quantiles.values())
-        for side in (-1, 1)
-    ]
-    edges = F.percentile_approx("value", edge_ranks, SKETCH_ACCURACY).alias("edges")
-    sketches = Lookup(values.groupBy(*keys).agg(*_moments(), edges), keys)
-    narrowed = sketches.attach_to(values).select(*keys, _narrowed_value(len(quantiles)).alias("value"))
+    edge_ranks = [min(1.0, max(0.0, rank + side * _BRACKET)) for rank in sorted(quantiles.values()) for side in (-1, 1)]
+    statistics = named(**_MOMENTS, edges=sketched_quantiles("value", edge_ranks))
+    sketches = Lookup(for_sketching(values).groupBy(*keys).agg(*statistics), keys)
+    narrowed = with_columns(sketches.attach_to(values), value=_narrowed_value(len(quantiles)))
     exact = Distribution(narrowed, keys).summary(quantiles).select(*keys, *quantiles)
     return sketches.attach_to(exact).select(
         *keys, "value_count", "mean_value", "std_dev", "min_value", *quantiles, "max_value"
     )
 
 
-def density_curves(values: DataFrame, keys: Sequence[str], margin_bandwidths: float = 0) -> DataFrame:
-    """Gaussian kernel density with Scott's bandwidth at 200 even points, for groups that are not constant.
+def density_curves(values: DataFrame, keys: Sequence[str], margin_bandwidths: int = 0) -> DataFrame:
+    """Gaussian kernel density with Scott's bandwidth at 200 even points, for groups that are not constant."""
+    moments = values.groupBy(*keys).agg(*named(**_MOMENTS))
+    return _kernel_density(values.withColumn("copies", F.lit(1)), moments, keys, margin_bandwidths)
+
+
+def _kernel_density(counts: DataFrame, moments: DataFrame, keys: Sequence[str], margin_bandwidths: int) -> DataFrame:
+    """Pool the values in cells of 1/64 bandwidth, and let a cell add to the points within nine bandwidths.
 
-    Values are first pooled in cells of 1/64 bandwidth, and a cell adds only to the points within nine
-    bandwidths. That keeps the error below 0.3% of the curve's peak.
+    That keeps the error below 0.3% of the curve's peak.
     """
-    bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
-    margin = margin_bandwidths * bandwidth
-    curve = [*keys, "value_count", "bandwidth", "start", "step"]
+    curve, last_point = [*keys, "value_count", "bandwidth", "start", "step"], DENSITY_POINTS - 1
     layouts = Lookup(
-        values.groupBy(*keys)
-        .agg(*_moments())
-        .where(F.col("min_value") < F.col("max_value"))
-        .withColumn("bandwidth", F.col("std_dev") * F.pow("value_count", -1 / 5))
-        .withColumn("start", F.col("min_value") - margin)
-        .withColumn("step", (F.col("max_value") + margin - start) / (DENSITY_POINTS - 1))
+        moments.where("min_value < max_value")
+        .withColumn("bandwidth", F.expr("std_dev * pow(value_count, -1 / 5)"))
+        .withColumn("start", F.expr(f"min_value - {margin_bandwidths} * bandwidth"))
+        .withColumn("step", F.expr(f"(max_value + {margin_bandwidths} * bandwidth - start) / {last_point}"))
         .select(*curve),
         keys,
     )
     cells = (
-        layouts.attach_to(values)
-        .groupBy(*curve, F.floor((F.col("value") - start) / bandwidth * _CELLS_PER_BANDWIDTH))
-        .agg(F.avg("value").alias("centre"), F.count("*").alias("copies"))
+        layouts.attach_to(counts)
+        .groupBy(*curve, F.expr(f"floor((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})"))
+        .agg(*named(centre="sum((value - start) * copies) / sum(copies)", weight="sum(copies)"))
     )
-
-    offset, reach = F.col("centre") - start, _KERNEL_REACH * bandwidth
-    first_point = clip(F.floor((offset - reach) / step), 0, DENSITY_POINTS - 1).cast("int")
-    last_point = clip(F.ceil((offset + reach) / step), 0, DENSITY_POINTS - 1).cast("int")
-    distance = (F.col("point_no") * step - offset) / bandwidth
-    shares = cells.withColumn("point_no", F.explode(F.sequence(first_point, last_point))).select(
-        *curve, "point_no", (F.col("copies") * F.exp(-distance * distance / 2)).alias("mass")
-    )
-    every_point = layouts.rows.select(
-        *curve, F.explode(F.sequence(F.lit(0), F.lit(DENSITY_POINTS - 1))).alias("point_no")
+    first_in_reach = f"int(least(greatest(floor((centre - {_KERNEL_REACH} * bandwidth) / step), 0), {last_point}))"
+    last_in_reach = f"int(least(ceil((centre + {_KERNEL_REACH} * bandwidth) / step), {last_point}))"
+    shares = cells.selectExpr("*", f"explode(sequence({first_in_reach}, {last_in_reach})) AS point_no").selectExpr(
+        *curve, "point_no", "weight * exp(-pow((point_no * step - centre) / bandwidth, 2) / 2) AS mass"
     )
+    every_point = layouts.rows.selectExpr(*curve, f"explode(sequence(0, {last_point})) AS point_no", "0D AS mass")
     return (
-        shares.unionByName(every_point.withColumn("mass", F.lit(0.0)))
+        shares.unionByName(every_point)
         .groupBy(*curve, "point_no")
-        .agg(F.sum("mass").alias("mass"))
-        .select(
-            *keys,
-            "point_no",
-            (start + F.col("point_no") * step).alias("x_value"),
-            "bandwidth",
-            (F.col("mass") / (F.col("value_count") * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
-        )
+        .agg(*named(density=f"sum(mass) / (value_count * bandwidth * {math.sqrt(2 * math.pi)}D)"))
+        .selectExpr(*keys, "point_no", "start + point_no * step AS x_value", "bandwidth", "density")
     )

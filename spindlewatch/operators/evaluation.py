@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.functions import risk
-from spindlewatch.functions.numeric import Operand, clip, count_true, is_finite, ratio, ratio_or_zero, round_even
+from spindlewatch.functions.numeric import is_finite, ratio, ratio_or_zero, round_even
+from spindlewatch.functions.quality import is_usable, modes_set
 from spindlewatch.operators.joins import Lookup, join_skewed
 from spindlewatch.operators.ordered import OrderedGroups
-from spindlewatch.operators.reshape import as_rows, collect_map, named, record
-from spindlewatch.schema import MODES, PRODUCT_TYPES
+from spindlewatch.operators.reshape import named, record, with_columns
+from spindlewatch.schema import MODES
 from spindlewatch.sources.storage import materialize
 
 # The models that may be deployed, in the order that breaks ties. The unweighted baseline is not one.
@@ -28,10 +29,18 @@ _BUCKETS_PER_LOGIT = 128
 _ROC_TOLERANCE = 0.002
 _PR_TOLERANCE = 0.01
 
+_CLASS_COUNTS = {"normals": "count_if(actual = 0)", "failures": "count_if(actual = 1)"}
+
+# From the steps of a ranking: the ROC area by trapezoids, and the precision averaged over recall.
+_AREAS = {
+    "roc_auc": "least(coalesce(sum(try_divide(normals, fp_total) * try_divide(tp - failures / 2, tp_total)), 0.5D), 1)",
+    "pr_auc": "least(coalesce(sum(try_divide(failures, tp_total) * tp / (tp + fp)), 0), 1)",
+}
+
 
 def is_decided() -> Column:
     """Outcome and predicted class are both known."""
-    return F.col("actual").isin(0, 1) & F.col("predicted").isin(0, 1)
+    return F.expr("actual IN (0, 1) AND predicted IN (0, 1)")
 
 
 def is_judged() -> Column:
@@ -39,29 +48,28 @@ def is_judged() -> Column:
     return is_decided() & is_finite("probability")
 
 
-def confusion_counts(counted: Column | bool = True) -> list[Column]:
+def confusion_counts(counted: str = "true") -> list[Column]:
     """Aggregates for the four cells of the confusion matrix, over the rows where ``counted`` holds."""
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     return [
-        F.count_if((F.col("actual") == actual) & (F.col("predicted") == predicted) & counted).alias(name)
+        F.expr(f"count_if(actual = {actual} AND predicted = {predicted} AND {counted}) AS {name}")
         for name, (actual, predicted) in cells.items()
     ]
 
 
-def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+def _class_measures(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
     return {
-        "precision": ratio_or_zero(hits, hits + false_alarms),
-        "recall": ratio_or_zero(hits, hits + misses),
-        "f1_score": ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses),
+        "precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
+        "recall": ratio_or_zero(hits, f"{hits} + {misses}"),
+        "f1_score": ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
     }
 
 
 def measures(*names: str) -> dict[str, Column]:
     """The named measures of the failure class, from the columns of ``confusion_counts``."""
-    tn, fp, fn, tp = (F.col(name) for name in CONFUSION)
-    known = _class_measures(tp, fp, fn) | {
-        "accuracy": ratio_or_zero(tn + tp, tn + fp + fn + tp),
-        "false_alarm_rate": ratio_or_zero(fp, fp + tn),
+    known = _class_measures("tp", "fp", "fn") | {
+        "accuracy": ratio_or_zero("tn + tp", "tn + fp + fn + tp"),
+        "false_alarm_rate": ratio_or_zero("fp", "fp + tn"),
     }
     return {name: known[name] for name in names}
 
@@ -71,106 +79,77 @@ def confusion(predictions: DataFrame, keys: Sequence[str] = ("model_name",)) ->
     return predictions.where(is_judged()).groupBy(*keys).agg(*confusion_counts())
 
 
-def class_report(counts: DataFrame) -> DataFrame:
-    """From confusion counts, the measures of either class and their plain and weighted means."""
-    tn, fp, fn, tp = (F.col(name) for name in CONFUSION)
-    normal, failure = _class_measures(tn, fn, fp), _class_measures(tp, fp, fn)
-    normals, failures, total = tn + fp, fn + tp, tn + fp + fn + tp
+def _report_lines() -> Column:
+    normal, failure = _class_measures("tn", "fn", "fp"), _class_measures("tp", "fp", "fn")
+    normals, failures, total = F.expr("tn + fp"), F.expr("fn + tp"), F.expr("tn + fp + fn + tp")
     macro = {name: (normal[name] + failure[name]) / 2 for name in normal}
     weighted = {name: (normal[name] * normals + failure[name] * failures) / total for name in normal}
-    lines = [
+    return F.array(
         record(report_line="0", **normal, support=normals),
         record(report_line="1", **failure, support=failures),
         record(report_line="macro avg", **macro, support=total),
         record(report_line="weighted avg", **weighted, support=total),
-    ]
-    return counts.select("model_name", as_rows(lines), *named(measures("accuracy")))
-
-
-def _class_counts() -> list[Column]:
-    actual = F.col("actual")
-    return [F.count_if(actual == 0).alias("normals"), F.count_if(actual == 1).alias("failures")]
+    )
 
 
-def _areas() -> list[Column]:
-    """Aggregate the steps of a ranking to its ROC area and its average precision."""
-    normals, failures, fp, tp = F.col("normals"), F.col("failures"), F.col("fp"), F.col("tp")
-    roc_strip = ratio(normals, "fp_total") * ratio(tp - failures / 2, "tp_total")
-    pr_strip = ratio(failures, "tp_total") * tp / (tp + fp)
-    return [
-        F.coalesce(clip(F.sum(roc_strip), 0.0, 1.0), F.lit(0.5)).alias("roc_auc"),
-        F.coalesce(clip(F.sum(pr_strip), 0.0, 1.0), F.lit(0.0)).alias("pr_auc"),
-    ]
+def class_report(counts: DataFrame) -> DataFrame:
+    """From confusion counts, the measures of either class and their plain and weighted means."""
+    return counts.select("model_name", F.inline(_report_lines()), *named(**measures("accuracy")))
 
 
 class Ranking:
     """Each model's distinct probabilities from the top, with the alerts raised down to each of them."""
 
     def __init__(self, predictions: DataFrame):
+        logged = {"caught": "count_if(actual = 1 AND predicted = 1)", "predicted_failures": "count_if(predicted = 1)"}
         steps = (
             predictions.where(is_judged())
-            .groupBy("model_name", F.col("probability").alias("threshold"))
-            .agg(*_class_counts())
-            .withColumn("highest_first", -F.col("threshold"))
+            .groupBy("model_name", F.expr("-probability AS highest_first"))
+            .agg(*named(**_CLASS_COUNTS, **logged))
         )
         self._steps = OrderedGroups.of(steps, ["model_name"], ["highest_first"])
 
-    def _alerts(self, steps: OrderedGroups) -> OrderedGroups:
-        return steps.with_running_sums(fp=F.col("normals"), tp=F.col("failures"), step_no=F.lit(1))
-
-    def areas(self) -> DataFrame:
-        """The exact ROC area, ties counting half, and the exact average precision of each model."""
-        return self._alerts(self._steps).rows.groupBy("model_name").agg(*_areas())
+    def metrics(self) -> DataFrame:
+        """Each model's confusion counts and six headline measures, exact and unrounded; ties count half."""
+        steps = self._steps.with_running_sums(fp="normals", tp="failures").rows
+        sums = {name: f"sum({name})" for name in ("normals", "failures", "caught", "predicted_failures")}
+        cells = named(
+            tn="normals - predicted_failures + caught", fp="predicted_failures - caught", fn="failures - caught", tp="caught"
+        )
+        counts = steps.groupBy("model_name").agg(*named(**sums, **_AREAS)).select("model_name", *cells, *_AREAS)
+        measured = counts.withColumns(measures("accuracy", "precision", "recall", "f1_score"))
+        return measured.select("model_name", *CONFUSION, *MEASURES)
 
     def roc_points(self) -> DataFrame:
         """The ROC curves from their origin, without the points between two equal steps."""
-        steps = self._alerts(self._steps.with_next("normals", "failures"))
-        turns = F.struct("normals", "failures") != F.struct("next_normals", "next_failures")
-        corners = steps.where(turns | (F.col("step_no") == 1)).with_running_sums(corner_no=F.lit(1)).rows
-
-        def point(number: Operand, threshold: Column, fp: Column, tp: Column) -> Column:
-            rates = {"fpr": ratio(fp, "fp_total"), "tpr": ratio(tp, "tp_total")}
-            return record(point_no=number, threshold=threshold, fp=fp, tp=tp, **rates)
-
-        zero = F.lit(0).cast("bigint")
-        return _with_start(
-            corners,
-            point(F.col("corner_no"), F.col("threshold"), F.col("fp"), F.col("tp")),
-            start=point(zero, F.lit(None).cast("double"), zero, zero),
-        )
+        is_corner = "is_first OR NOT (normals <=> next_normals AND failures <=> next_failures)"
+        steps = self._steps.with_neighbours("normals", "failures")
+        corners = steps.with_running_sums(fp="normals", tp="failures", point_no=f"int({is_corner})").rows.where(is_corner)
+        rates = named(fpr=ratio("fp", "fp_total"), tpr=ratio("tp", "tp_total"))
+        return _curve_points(corners).select("model_name", "point_no", "threshold", "fp", "tp", *rates)
 
     def precision_recall_points(self) -> DataFrame:
         """The precision-recall curves from recall 0, with the share of failures as their baseline."""
-        fp, tp = F.col("fp"), F.col("tp")
-        prevalence = F.col("tp_total") / (F.col("tp_total") + F.col("fp_total"))
-        return _with_start(
-            self._alerts(self._steps).rows,
-            record(
-                point_no=F.col("step_no"),
-                threshold=F.col("threshold"),
-                precision=tp / (tp + fp),
-                recall=F.coalesce(ratio(tp, "tp_total"), F.lit(1.0)),
-                prevalence=prevalence,
-            ),
-            start=record(point_no=0, threshold=None, precision=1.0, recall=0.0, prevalence=prevalence),
+        steps = self._steps.with_running_sums(fp="normals", tp="failures", point_no="1").rows
+        return _curve_points(steps).selectExpr(
+            "model_name",
+            "point_no",
+            "threshold",
+            "coalesce(try_divide(tp, tp + fp), 1) AS precision",
+            "if(point_no = 0, 0, coalesce(try_divide(tp, tp_total), 1)) AS recall",
+            "tp_total / (tp_total + fp_total) AS prevalence",
         )
 
 
-def _with_start(steps: DataFrame, point: Column, start: Column) -> DataFrame:
-    """One point per step; a model's first step also brings the curve's starting point."""
-    points = F.when(F.col("step_no") == 1, F.array(start, point)).otherwise(F.array(point))
-    return steps.select("model_name", F.inline(points))
-
-
-def model_metrics(predictions: DataFrame, ranking: Ranking | None = None) -> DataFrame:
-    """Confusion counts and the six headline measures of each model, unrounded."""
-    areas = (ranking or Ranking(predictions)).areas()
-    counts = confusion(predictions).withColumns(measures("accuracy", "precision", "recall", "f1_score"))
-    return counts.join(areas, "model_name")
+def _curve_points(steps: DataFrame) -> DataFrame:
+    """One point per step. A model's first step also brings point 0, at which nothing alerts."""
+    points = steps.selectExpr("*", "explode(if(point_no = 1, array(true, false), array(false))) AS is_start")
+    counts = {name: f"if(is_start, 0, {name})" for name in ("point_no", "fp", "tp")}
+    return with_columns(points, threshold="if(is_start, null, 0 - highest_first)", **counts)
 
 
 def comparison(metrics: DataFrame) -> DataFrame:
-    """Round ``model_metrics``, which has one row per model, rank by F1 and select the best candidate."""
+    """Round ``Ranking.metrics``, which has one row per model, rank by F1 and select the best candidate."""
     rounded = metrics.withColumns({name: round_even(name, 4) for name in MEASURES})
     preference = F.array_position(F.lit(list(CANDIDATES)), F.col("model_name"))
     by_f1 = Window.orderBy(F.desc("f1_score"), "model_name")
@@ -185,16 +164,8 @@ def comparison(metrics: DataFrame) -> DataFrame:
 
 def comparison_report(compared: DataFrame) -> DataFrame:
     """One nested document per model of a ``comparison``, with its report per class."""
-    line = F.struct("precision", "recall", "f1_score", "support")
-    per_class = class_report(compared.select("model_name", *CONFUSION)).groupBy("model_name")
-    return compared.join(per_class.agg(collect_map("report_line", line).alias("class_report")), "model_name").select(
-        "model_name",
-        "f1_rank",
-        "selected",
-        F.struct(*MEASURES).alias("measures"),
-        F.struct(*CONFUSION).alias("confusion_matrix"),
-        "class_report",
-    )
+    nested = named(measures=F.struct(*MEASURES), confusion_matrix=F.struct(*CONFUSION), class_report=_report_lines())
+    return compared.select("model_name", "f1_rank", "selected", *nested)
 
 
 def approximate_areas(predictions: DataFrame) -> DataFrame:
@@ -203,59 +174,50 @@ def approximate_areas(predictions: DataFrame) -> DataFrame:
     Probabilities are pooled in narrow buckets of log odds, under 100,000 per model. The order inside the
     buckets bounds the error; a model whose scores crowd so much that this bound fails is ranked exactly.
     """
-    probability = clip("probability", 1e-300, 1 - 1e-16)
-    bucket = F.floor(F.log(probability / (1 - probability)) * _BUCKETS_PER_LOGIT)
-    model = Window.partitionBy("model_name")
-    from_top = model.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = (
+    probability = "least(greatest(probability, 1e-300), 1 - 1e-16)"
+    bucket = f"-floor(ln({probability} / (1 - {probability})) * {_BUCKETS_PER_LOGIT}) AS highest_first"
+    buckets = (
         predictions.where(is_judged())
-        .groupBy("model_name", bucket.alias("bucket"))
-        .agg(*_class_counts(), (F.min("probability") < F.max("probability")).alias("pooled"))
-        .withColumns({"fp": F.sum("normals").over(from_top), "tp": F.sum("failures").over(from_top)})
-        .withColumns({"fp_total": F.sum("normals").over(model), "tp_total": F.sum("failures").over(model)})
+        .groupBy("model_name", F.expr(bucket))
+        .agg(*named(**_CLASS_COUNTS, pooled="min(probability) < max(probability)"))
     )
-
-    normals, failures, fp, tp = F.col("normals"), F.col("failures"), F.col("fp"), F.col("tp")
-    unsure_recall = F.when(F.col("pooled"), ratio(failures, "tp_total"))
-    best_precision = ratio(tp, tp + fp - normals)
-    worst_precision = ratio(tp - failures + 1, tp - failures + 1 + fp)
-    roc_error = F.sum(unsure_recall * ratio(normals, "fp_total") / 2)
-    pr_error = F.sum(unsure_recall * (best_precision - worst_precision))
-    estimates = materialize(
-        steps.groupBy("model_name").agg(
-            F.sum(normals + failures).alias("total_rows"),
-            F.sum(failures).alias("failures"),
-            *_areas(),
-            ((roc_error > _ROC_TOLERANCE) | (pr_error > _PR_TOLERANCE)).eqNullSafe(True).alias("crowded"),
-        )
+    steps = OrderedGroups(buckets, ["model_name"], ["highest_first"]).with_running_sums(fp="normals", tp="failures").rows
+
+    unsure_recall = "if(pooled, try_divide(failures, tp_total), 0)"
+    best_precision = "try_divide(tp, tp + fp - normals)"
+    worst_precision = "(tp - failures + 1) / (tp - failures + 1 + fp)"
+    roc_error = f"sum({unsure_recall} * try_divide(normals, fp_total) / 2)"
+    pr_error = f"sum({unsure_recall} * ({best_precision} - {worst_precision}))"
+    estimate = named(
+        total_rows="sum(normals + failures)",
+        failures="sum(failures)",
+        **_AREAS,
+        crowded=f"({roc_error} > {_ROC_TOLERANCE} OR {pr_error} > {_PR_TOLERANCE}) IS TRUE",
     )
-    close_enough = estimates.where(~F.col("crowded")).drop("crowded")
+    estimates = materialize(steps.groupBy("model_name").agg(*estimate))
+    close_enough = estimates.where("NOT crowded").drop("crowded")
     crowded = estimates.where("crowded").select("model_name", "total_rows", "failures")
     if crowded.isEmpty():
         return close_enough
-    exact = Ranking(Lookup(crowded.select("model_name"), ["model_name"]).attach_to(predictions)).areas()
-    return close_enough.unionByName(crowded.join(exact, "model_name"))
+    exact = Ranking(Lookup(crowded.select("model_name"), ["model_name"]).attach_to(predictions)).metrics()
+    return close_enough.unionByName(crowded.join(exact.select("model_name", *_AREAS), "model_name"))
 
 
 def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
     """Each model's measures if it alerted from each of the ascending thresholds, and its best threshold."""
-    reached = count_true(F.col("probability") >= pct / 100 for pct in percents)
-    bands = predictions.where(is_judged()).groupBy("model_name", reached.alias("reached")).agg(*_class_counts())
-    alerts = F.col("reached") > F.col("position")
-
-    def total(rows: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(rows)).otherwise(0))
-
+    reached = " + ".join(f"int(probability >= {pct / 100}D)" for pct in percents)
+    bands = predictions.where(is_judged()).groupBy("model_name", *named(reached=reached)).agg(*named(**_CLASS_COUNTS))
+    cells = named(
+        tn="sum(if(reached > place, 0, normals))",
+        fp="sum(if(reached > place, normals, 0))",
+        fn="sum(if(reached > place, 0, failures))",
+        tp="sum(if(reached > place, failures, 0))",
+    )
     best_first = Window.partitionBy("model_name").orderBy(F.desc("f1_score"), "threshold_pct")
     return (
-        bands.select("*", F.posexplode(F.lit(list(percents))).alias("position", "threshold_pct"))
+        bands.select("*", F.posexplode(F.lit(list(percents))).alias("place", "threshold_pct"))
         .groupBy("model_name", "threshold_pct")
-        .agg(
-            total("normals", ~alerts).alias("tn"),
-            total("normals", alerts).alias("fp"),
-            total("failures", ~alerts).alias("fn"),
-            total("failures", alerts).alias("tp"),
-        )
+        .agg(*cells)
         .withColumns(measures("precision", "recall", "f1_score", "false_alarm_rate"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
@@ -264,7 +226,7 @@ def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = SWEEP_PERC
 def metrics_by_product_type(predictions: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Measures per quality variant. A udi logged with several variants has the alphabetically first."""
     variants = (
-        telemetry.where(F.col("product_type").isin(*PRODUCT_TYPES))
+        telemetry.where(is_usable("product_type"))
         .groupBy("udi")
         # The minimum of a number is a hash aggregate, while that of a text needs a sort.
         .agg(F.char(F.min(F.ascii("product_type"))).alias("product_type"))
@@ -276,8 +238,8 @@ def metrics_by_product_type(predictions: DataFrame, telemetry: DataFrame) -> Dat
 
 def recall_by_failure_mode(predictions: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Caught and missed failures per mode; a failure counts once for each mode of its udi."""
-    flagged = telemetry.where(count_true(F.col(mode) == 1 for mode in MODES) > 0)
-    set_modes = F.array_compact(F.array(*(F.when(F.bool_or(F.col(mode) == 1), mode) for mode in MODES)))
+    flagged = telemetry.where(modes_set() > 0)
+    set_modes = F.array_compact(F.array(*(F.when(F.expr(f"bool_or({mode} = 1)"), mode) for mode in MODES)))
     modes = flagged.groupBy("udi").agg(set_modes.alias("modes"))
     failures = predictions.where(is_decided() & (F.col("actual") == 1))
     caught = F.count_if(F.col("predicted") == 1)

@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions import physics, quality
-from spindlewatch.functions.numeric import clip, finite, is_finite, percent, ratio, round_even
-from spindlewatch.operators.distribution import SKETCH_ACCURACY, Distribution, continuous_summary
+from spindlewatch.functions.numeric import finite, is_finite, percent, round_even
+from spindlewatch.operators.distribution import Distribution, continuous_summary, sketched_quantiles
 from spindlewatch.operators.reshape import (
     aggregate_to_rows,
     as_rows,
-    collect_map,
+    for_sketching,
     long_values,
     named,
     record,
+    small_frame,
+    with_columns,
     with_every_key,
 )
-from spindlewatch.schema import ENGINEERED_FEATURES, LABEL, PRODUCT_TYPES, SENSORS, SOURCE_NAMES
+from spindlewatch.schema import ENGINEERED_FEATURES, LABEL, NUMERIC_FEATURES, PRODUCT_TYPES, SENSORS, SOURCE_NAMES
 
 # A scatter plot of a fleet is a count per grid cell. Cell size of each feature, and each view's x and y.
 CELL_SIZES = {
@@ -40,10 +42,9 @@ SUMMARY_METRICS = ("class_count", "type_failure_pct", "normal_median", "failure_
 
 
 def charted_values(telemetry: DataFrame) -> DataFrame:
-    """The finite values of the sensors and of the temperature difference, by ``feature``."""
-    features = physics.numeric_features()
-    charted = {name: finite(features[name]) for name in (*SENSORS, "temp_difference_k")}
-    return long_values(telemetry, charted, "feature")
+    """The finite values of the sensors and of the temperature difference, by ``feature``, with their label."""
+    difference = finite(physics.engineered_features()["temp_difference_k"])
+    return long_values(telemetry, {**physics.sensor_values(), "temp_difference_k": difference}, "feature", keep=[LABEL])
 
 
 def failure_rate_by_type(telemetry: DataFrame) -> DataFrame:
@@ -63,40 +64,55 @@ def failure_rate_by_type(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def sensor_box_stats(telemetry: DataFrame) -> DataFrame:
-    """Box statistics of each sensor for normal and for failed cycles."""
-    labelled = telemetry.where(quality.is_labelled())
-    values = long_values(labelled, physics.sensor_values(), "sensor", keep=[LABEL])
-    boxes = Distribution(values, ["sensor", LABEL]).box_stats()
+def sensor_box_stats(charted: DataFrame) -> DataFrame:
+    """From ``charted_values``, the box statistics of each sensor for normal and for failed cycles."""
+    values = charted.where(quality.is_labelled() & F.col("feature").isin(*SENSORS))
+    boxes = Distribution(values.withColumnRenamed("feature", "sensor"), ["sensor", LABEL]).box_stats()
     titles = [SOURCE_NAMES[name].partition("[")[0].strip() for name in SENSORS]
     title = F.map_from_arrays(F.lit(list(SENSORS)), F.lit(titles))[F.col("sensor")]
     return boxes.select("sensor", title.alias("sensor_title"), *boxes.columns[1:])
 
 
+def _moments_by_gaps(rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The moments of each pair of columns, separately for each pattern of gaps in which both have values.
+
+    Grouping by pattern lets all pairs share the per-column aggregates, in one scan that multiplies no rows.
+    """
+
+    def of_column(name: str) -> str:
+        mean, variance = f"sum({name}) / count(*)", f"var_pop({name})"
+        return f"named_struct('mean', {mean}, 'var', {variance}, 'low', min({name}), 'high', max({name}))"
+
+    def of_pair(x: str, y: str) -> Column:
+        covariance = F.var_pop(x) if x == y else F.covar_pop(x, y)
+        sides = {"x": F.expr(of_column(x)), "y": F.expr(of_column(y))}
+        return record(row_name=x, column_name=y, n=F.count("*"), covariance=covariance, **sides)
+
+    values = rows.select(*named(**{name: finite(name) for name in columns}))
+    gaps = " + ".join(f"if({name} IS NULL, {1 << bit}L, 0)" for bit, name in enumerate(columns))
+    moments = aggregate_to_rows(with_columns(values, gaps=gaps), (of_pair(*pair) for pair in pairs), ["gaps"])
+    return moments.where("covariance IS NOT NULL")
+
+
 def correlations(rows: DataFrame, columns: Sequence[str] = (*SENSORS, LABEL)) -> DataFrame:
     """The lower triangle of the Pearson matrix; each pair uses the rows where both its values are finite."""
     pairs = [(row, column) for index, row in enumerate(columns) for column in columns[: index + 1]]
-    values = rows.select(*named({name: finite(name) for name in columns}))
-    paired = values.select(
-        as_rows(record(pair=number, x=F.col(x), y=F.col(y)) for number, (x, y) in enumerate(pairs))
-    ).dropna()
-
-    # Rounding can leave a constant column a tiny variance, so its extremes decide whether it varies.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = clip(ratio(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")), -1.0, 1.0)
-    measured = paired.groupBy("pair").agg(
-        F.count("*").alias("pair_count"), F.when(both_vary, coefficient).alias("correlation")
-    )
-    every_pair = rows.sparkSession.range(1, numPartitions=1).select(
-        as_rows(record(pair=number, row_name=x, column_name=y) for number, (x, y) in enumerate(pairs))
-    )
-    on_diagonal = (F.col("row_name") == F.col("column_name")) & F.col("correlation").isNotNull()
-    return (
-        every_pair.join(measured, "pair", "left")
-        .withColumn("correlation", F.when(on_diagonal, 1.0).otherwise(F.col("correlation")))
-        .fillna({"pair_count": 0})
-        .drop("pair")
+    of_pair = "OVER (PARTITION BY row_name, column_name)"
+    patterns = with_columns(
+        _moments_by_gaps(rows, columns, pairs),
+        dx=f"x.mean - sum(n * x.mean) {of_pair} / sum(n) {of_pair}",
+        dy=f"y.mean - sum(n * y.mean) {of_pair} / sum(n) {of_pair}",
     )
+    # Rounding can leave a constant column a tiny variance, so its extremes decide whether it varies.
+    correlation = """
+        CASE WHEN min(x.low) = max(x.high) OR min(y.low) = max(y.high) THEN null
+             WHEN row_name = column_name THEN 1
+             ELSE least(greatest(try_divide(
+                 sum(n * (covariance + dx * dy)), sqrt(sum(n * (x.var + dx * dx))) * sqrt(sum(n * (y.var + dy * dy)))
+             ), -1), 1) END"""
+    measured = patterns.groupBy("row_name", "column_name").agg(*named(pair_count="sum(n)", correlation=correlation))
+    every_pair = small_frame(rows.sparkSession, pairs, "row_name string, column_name string").coalesce(1)
+    return every_pair.join(F.broadcast(measured), every_pair.columns, "left").fillna({"pair_count": 0})
 
 
 def grid_cells(rows: DataFrame, views: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -143,16 +159,12 @@ def approximate_quantiles(telemetry: DataFrame, percents: Sequence[int] = (25, 5
     """Sketched quantiles of the nine numeric features, in one scan."""
     ranks = [pct / 100 for pct in percents]
     sketches = (
-        record(
-            feature=name,
-            value_count=F.count(value),
-            estimates=F.percentile_approx(value, ranks, SKETCH_ACCURACY),
-        )
-        for name, value in physics.numeric_features().items()
+        record(feature=name, value_count=F.count(name), estimates=sketched_quantiles(name, ranks))
+        for name in NUMERIC_FEATURES
     )
     quantiles = (record(quantile_pct=pct, estimate=F.get("estimates", i)) for i, pct in enumerate(percents))
     return (
-        aggregate_to_rows(telemetry, sketches)
+        aggregate_to_rows(for_sketching(telemetry.select(*named(**physics.numeric_features()))), sketches)
         .select("feature", "value_count", as_rows(quantiles))
         .select("feature", "quantile_pct", "value_count", "estimate")
     )
@@ -163,7 +175,7 @@ def envelope_failure_rates(telemetry: DataFrame) -> DataFrame:
     failures = F.count_if(quality.is_failure())
     return (
         telemetry.where(quality.is_complete() & quality.is_labelled())
-        .groupBy(*named(physics.envelope_breaches()))
+        .groupBy(*named(**physics.envelope_breaches()))
         .agg(
             F.count("*").alias("total_rows"),
             failures.alias("failures"),
@@ -184,7 +196,7 @@ def summary_metrics(telemetry: DataFrame, boxes: DataFrame, matrix: DataFrame) -
         return percent(F.count_if(of_type & quality.is_failure()), F.count_if(of_type & quality.is_labelled()))
 
     def median(sensor: str, label: int) -> Column:
-        return round_even(F.max(F.when((F.col("sensor") == sensor) & (F.col(LABEL) == label), F.col("p50"))), 2)
+        return F.expr(f"max(p50) FILTER (WHERE sensor = '{sensor}' AND {LABEL} = {label})")
 
     counts = [metric("class_count", str(label), F.count_if(F.col(LABEL) == label)) for label in (0, 1)]
     rates = [metric("type_failure_pct", variant, failure_pct(variant)) for variant in PRODUCT_TYPES]
@@ -200,12 +212,12 @@ def summary_metrics(telemetry: DataFrame, boxes: DataFrame, matrix: DataFrame) -
     )
     return (
         aggregate_to_rows(telemetry, counts + rates)
-        .unionByName(aggregate_to_rows(boxes, medians))
+        .unionByName(aggregate_to_rows(boxes.withColumn("p50", round_even("p50", 2)), medians))
         .unionByName(with_label)
     )
 
 
 def summary_report(metrics: DataFrame) -> DataFrame:
     """Nest ``summary_metrics`` in one document: an object per metric, keyed by subject."""
-    by_metric = metrics.groupBy("metric").agg(collect_map("subject", "metric_value").alias("subjects"))
-    return by_metric.groupBy().pivot("metric", list(SUMMARY_METRICS)).agg(F.first("subjects", ignorenulls=True))
+    entries = "map_from_entries(sort_array(collect_list((subject, metric_value)) FILTER (WHERE metric = '{}')))"
+    return metrics.agg(*named(**{name: entries.format(name) for name in SUMMARY_METRICS}))

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.text import names_where, parse_telemetry_field, split_csv, unquote
+from spindlewatch.functions.text import split_csv, unquote
 from spindlewatch.operators.joins import Lookup
 from spindlewatch.operators.reshape import computed_once, named
 from spindlewatch.schema import SOURCE_NAMES, TELEMETRY_COLUMNS
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import store
+from spindlewatch.sources.tables import parse_telemetry
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -37,14 +38,14 @@ def _header_names(header: Column) -> Column:
 
 def describe_headers(headers: DataFrame) -> DataFrame:
     """Compare each header with the mandatory names; ``positions`` says where each telemetry column is."""
-    names, mandatory = F.col("names"), list(SOURCE_NAMES.values())
-    missing = names_where({source: ~F.array_contains(names, source) for source in mandatory}, "|")
+    names, mandatory = F.col("names"), F.lit(list(SOURCE_NAMES.values()))
+    missing = F.array_join(F.array_except(mandatory, names), "|")
     description = {
         "header_columns": F.size(names),
         "missing_names": missing,
-        "extra_names": F.array_join(F.filter(names, lambda name: ~name.isin(mandatory)), "|"),
+        "extra_names": F.array_join(F.filter(names, lambda name: ~F.array_contains(mandatory, name)), "|"),
         "accepted": missing == "",
-        "positions": F.array(*((F.array_position(names, source) - 1).cast("int") for source in mandatory)),
+        "positions": F.transform(mandatory, lambda name: (F.array_position(names, name) - 1).cast("int")),
     }
     with_names = headers.withColumn("names", _header_names(F.col("line_text")))
     return with_names.withColumns(description).drop("names", "line_text")
@@ -87,11 +88,11 @@ def classify_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
 
 
 def _typed_columns(classified: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    positions = {name: F.col("positions")[TELEMETRY_COLUMNS.index(name)] for name in names}
-    texts = {name: unquote(F.get("fields", position)) for name, position in positions.items()}
-    values = {name: parse_telemetry_field(F.col(name), name) for name in names}
-    loaded = classified.where(F.col("outcome") == LOADED)
-    return loaded.select(*keep, *named(texts)).select(*keep, computed_once(values))
+    positions = F.array(*(F.get("positions", TELEMETRY_COLUMNS.index(name)) for name in names))
+    texts = F.transform(positions, lambda position: unquote(F.get("fields", position)))
+    loaded = classified.where(F.col("outcome") == LOADED).withColumn("texts", texts)
+    typed = parse_telemetry(loaded.select(*keep, *named(**{name: f"texts[{at}]" for at, name in enumerate(names)})))
+    return typed.select(*keep, computed_once({name: F.expr(name) for name in names}))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("udi")
         .agg(F.max("source_file_id").alias("applied_file_id"))
     )
-    winners = materialize(
+    winners = store(
         latest.join(applied, "udi", "left")
         .where(F.col("file_id") >= F.coalesce("applied_file_id", "file_id"))
         .select(*TELEMETRY_COLUMNS, F.col("file_id").alias("source_file_id"))

@@ -5,27 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import add_up
-from spindlewatch.session import shuffle_partitions
+from spindlewatch.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, shuffle_partitions
 from spindlewatch.sources.storage import materialize
 
-MAX_BROADCAST_BYTES = 32 << 20
-
-# A key is hot from about this many rows. Beyond the largest _MAX_HOT_KEYS, none can fill a task alone.
-HOT_KEY_ROWS = 100_000
+# Beyond so many larger ones, no key can fill a task alone. All keys are joined, salted or not.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """Measure a frame of numbers, text and arrays of numbers."""
-    sizes = [F.lit(8 * (len(rows.columns) + 1)).cast("bigint")]
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
     for name, kind in rows.dtypes:
         if kind == "string":
-            sizes.append(F.coalesce(F.octet_length(name), F.lit(0)))
+            sizes.append(f"coalesce(octet_length({name}), 0)")
         elif kind.startswith("array"):
-            sizes.append(F.coalesce(F.array_size(name) * 8, F.lit(0)))
-    return rows.agg(F.sum(add_up(sizes))).first()[0] or 0
+            sizes.append(f"coalesce(array_size({name}) * 8L, 0)")
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 class Lookup:
@@ -35,10 +31,10 @@ class Lookup:
     otherwise ``join_skewed`` takes over.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = materialize(rows)
         self.keys = list(keys)
-        self.is_small = _size_in_bytes(self.rows) <= max_broadcast_bytes
+        self.is_small = _size_in_bytes(self.rows) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left or anti join of ``rows`` with this table."""
@@ -47,13 +43,7 @@ class Lookup:
         return join_skewed(rows, self.rows, self.keys, how)
 
 
-def join_skewed(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left or anti join of ``rows`` with a large lookup that has few rows per key.
 
     A sample finds the hot keys of ``rows``; it only steers the shuffle and never affects the result.
@@ -61,7 +51,7 @@ def join_skewed(
     which separates even identical rows and comes out the same when a lost task is run again.
     Adaptive execution cannot do this where the lookup is itself an aggregate on the join key.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, hot_key_rows = F.xxhash64(*keys), HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_key_rows)
     sampled = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
     hot_keys = sampled.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count"))

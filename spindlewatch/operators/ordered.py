@@ -1,16 +1,18 @@
 """Running sums and look-ahead within groups of any size.
 
-A plain window sorts a whole group in one task. Here a range shuffle cuts the ordered rows into slices,
-windows run per slice, and only one summary row per slice is passed on to the rest of its group.
+A plain window sorts a whole group in one task, so it is used only after the groups have been measured. If one
+is too large, a range shuffle cuts the ordered rows into slices, the windows run per slice, and only one
+summary row per slice is passed on to the rest of its group.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewatch.operators.reshape import named
+from spindlewatch.operators.reshape import named, with_columns
+from spindlewatch.session import MAX_WINDOW_ROWS, shuffle_partitions
 from spindlewatch.sources.storage import materialize
 
 _SLICE = "_slice"
@@ -20,71 +22,67 @@ _SLICE = "_slice"
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ascending by ``order``, which is unique within a group."""
 
-    sliced: DataFrame
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice ``rows``. Range bounds are sampled, so the slices are stored for all readers to agree."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
-
-    def where(self, condition: Column) -> "OrderedGroups":
-        """Keep some rows, in the slices where they are."""
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def with_running_sums(self, **amounts: Column) -> "OrderedGroups":
+    @staticmethod
+    def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Compute ``rows`` once, and slice them if any group is too large for a task."""
+        spark, stored = rows.sparkSession, materialize(rows)
+        if stored.groupBy(*keys).count().where(f"count > {MAX_WINDOW_ROWS.of(spark)}").isEmpty():
+            return OrderedGroups(stored, keys, order)
+        # Range bounds are sampled, so the slices are stored for all readers to agree on them.
+        ranged = stored.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+        return _SlicedGroups(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+
+    def with_running_sums(self, **amounts: str) -> "OrderedGroups":
         """Add each amount's sum up to and including the row as NAME, and over the group as NAME_total."""
-        across, within = self._across_slices(), self._within_slice()
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summary, carried, sums = {}, {}, {}
-        for name, amount in amounts.items():
-            summary[name] = F.sum(amount)
-            carried[f"_{name}_before"] = F.sum(name).over(earlier)
-            carried[f"_{name}_total"] = F.sum(name).over(_whole(across))
-            sums[name] = F.coalesce(f"_{name}_before", F.lit(0)) + F.sum(amount).over(so_far)
-            sums[f"{name}_total"] = F.coalesce(f"_{name}_total", F.sum(amount).over(_whole(within)))
-        return self._with_carried(summary, carried, sums)
-
-    def with_next(self, *names: str) -> "OrderedGroups":
-        """Add next_NAME: the following row's value of a non-null column, null on a group's last row."""
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        summary = {name: F.min_by(name, position) for name in names}
-        carried = {f"_next_{name}": F.lead(name).over(self._across_slices()) for name in names}
-        following = {
-            f"next_{name}": F.coalesce(F.lead(name).over(self._within_slice()), f"_next_{name}")
-            for name in names
-        }
-        return self._with_carried(summary, carried, following)
-
-    def _with_carried(
-        self, summary: dict[str, Column], carried: dict[str, Column], added: dict[str, Column]
-    ) -> "OrderedGroups":
-        """Summarise each slice, derive what it needs from its neighbours, and add columns using that."""
-        slices = self.sliced.groupBy(*self.keys, _SLICE).agg(*named(summary))
-        slice_count = F.count("*").over(_whole(self._across_slices()))
-        # Only a group that crosses a range bound needs anything: at most two rows per shuffle partition.
-        crossing = (
-            slices.select(*self.keys, _SLICE, *named(carried), slice_count.alias("_slices"))
-            .where(F.col("_slices") > 1)
-            .drop("_slices")
+        so_far = self._over("ROWS UNBOUNDED PRECEDING")
+        whole = self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        sums = {name: f"sum({amount}) {so_far}" for name, amount in amounts.items()}
+        totals = {f"{name}_total": f"sum({amount}) {whole}" for name, amount in amounts.items()}
+        return replace(self, rows=with_columns(self.rows, **sums, **totals))
+
+    def with_neighbours(self, *names: str) -> "OrderedGroups":
+        """Add ``is_first``, and next_NAME: the next row's value of a non-null column, null on the last row."""
+        following = {f"next_{name}": f"lead({name}) {self._over()}" for name in names}
+        return replace(self, rows=with_columns(self.rows, is_first=f"row_number() {self._over()} = 1", **following))
+
+    def _over(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)} {frame})"
+
+
+class _SlicedGroups(OrderedGroups):
+    """Does each step within the slices, then across their summaries, and corrects the one by the other."""
+
+    def with_running_sums(self, **amounts: str) -> OrderedGroups:
+        slices = self._summaries(**{f"_own_{name}": f"sum({amount})" for name, amount in amounts.items()})
+        return self._corrected(
+            self._within_slices().with_running_sums(**amounts),
+            slices.with_running_sums(**{f"_{name}": f"_own_{name}" for name in amounts}).rows,
+            **{name: f"{name} + coalesce(_{name} - _own_{name}, 0)" for name in amounts},
+            **{f"{name}_total": f"coalesce(_{name}_total, {name}_total)" for name in amounts},
         )
-        joined = self.sliced.join(F.broadcast(crossing), [*self.keys, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(added).drop(*carried))
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+    def with_neighbours(self, *names: str) -> OrderedGroups:
+        slices = self._summaries(**{f"_{name}": f"min_by({name}, ({', '.join(self.order)}))" for name in names})
+        return self._corrected(
+            self._within_slices().with_neighbours(*names),
+            slices.with_neighbours(*(f"_{name}" for name in names)).rows.withColumnRenamed("is_first", "_is_first"),
+            is_first="is_first AND coalesce(_is_first, true)",
+            **{f"next_{name}": f"coalesce(next_{name}, next__{name})" for name in names},
+        )
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+    def _within_slices(self) -> OrderedGroups:
+        by_slice = self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), _SLICE)
+        return OrderedGroups(by_slice, [_SLICE, *self.keys], self.order)
 
+    def _summaries(self, **aggregates: str) -> OrderedGroups:
+        return OrderedGroups(self.rows.groupBy(*self.keys, _SLICE).agg(*named(**aggregates)), self.keys, [_SLICE])
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _corrected(self, within: OrderedGroups, slices: DataFrame, **corrections: str) -> OrderedGroups:
+        # Only a group that crosses a range bound needs anything: at most two rows per shuffle partition.
+        slices = slices.withColumn("_slices", F.count("*").over(Window.partitionBy(*self.keys)))
+        joined = within.rows.join(F.broadcast(slices.where("_slices > 1")), [_SLICE, *self.keys], "left")
+        return replace(self, rows=with_columns(joined, **corrections).select(*within.rows.columns))

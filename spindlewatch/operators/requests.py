@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.quality import is_bad
-from spindlewatch.functions.text import first_name_where, names_where, parse_number
+from spindlewatch.functions.text import first_name_where, parse_number
 from spindlewatch.operators.reshape import computed_once, record
 from spindlewatch.schema import INPUTS, SENSORS, SOURCE_NAMES
 
 ACCEPTED = "ok"
 
+_KEYS = [SOURCE_NAMES[name] for name in INPUTS]
+_RECORD_SCHEMA = f"struct<{', '.join(f'`{key}` string' for key in _KEYS)}, seal string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,41 +24,36 @@ _STRICT_JSON = {
 
 
 def _with_objects(requests: DataFrame) -> DataFrame:
-    """Add ``objects``: the payload's records as maps of text, or null if it is not records in strict JSON.
+    """Add ``listed``, the payload as a JSON list, and ``objects``: its records, or null if it is unreadable.
 
     Spark's parser stops after the first JSON value and ignores what follows. So the payload is put into a
     list before a seal made from its own hash; the seal is found in second place only if the payload is
     exactly one value.
     """
-    payload, parsed = F.col("payload"), F.col("parsed")
-    is_list, seal = payload.rlike(r"\A[ \t\r\n]*+\["), F.md5(payload)
-    as_list = F.when(is_list, payload).otherwise(F.concat(F.lit("["), payload, F.lit("]")))
-    sealed = F.concat(F.lit("["), as_list, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
-    objects = F.get(parsed, 0)
+    is_list, seal = F.col("payload").rlike(r"\A[ \t\r\n]*+\["), F.md5("payload")
+    listed = F.when(is_list, F.col("payload")).otherwise(F.concat(F.lit("["), "payload", F.lit("]")))
+    sealed = F.concat(F.lit("["), "listed", F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
     readable = (
-        (F.size(parsed) == 2)
-        & (F.get(F.get(parsed, 1), 0)["seal"] == seal)
-        & (is_list | (F.size(objects) == 1))
-        & F.forall(objects, lambda fields: fields.isNotNull())
+        F.expr("size(parsed) = 2 AND forall(get(parsed, 0), fields -> fields IS NOT NULL)")
+        & (F.expr("get(get(parsed, 1), 0).seal") == seal)
+        & (is_list | F.expr("size(get(parsed, 0)) = 1"))
+    )
+    return (
+        requests.withColumn("listed", listed)
+        .withColumn("parsed", F.from_json(sealed, f"array<array<{_RECORD_SCHEMA}>>", _STRICT_JSON))
+        .withColumn("objects", F.when(readable, F.get("parsed", 0)))
     )
-    return requests.withColumn(
-        "parsed", F.from_json(sealed, "array<array<map<string,string>>>", _STRICT_JSON)
-    ).withColumn("objects", F.when(readable, objects))
-
-
-def _last_value(fields: Column, name: str) -> Column:
-    """A parsed map keeps repeated keys, and the last one counts."""
-    matches = F.filter(F.map_entries(fields), lambda entry: entry["key"] == SOURCE_NAMES[name])
-    return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 def _reading(fields: Column) -> Column:
-    sensors = {name: parse_number(_last_value(fields, name)) for name in SENSORS}
-    return record(product_type=_last_value(fields, "product_type"), **sensors)
+    sensors = {name: parse_number(fields[SOURCE_NAMES[name]]) for name in SENSORS}
+    return record(product_type=fields[SOURCE_NAMES["product_type"]], **sensors)
 
 
-def _is_never_sent(name: str) -> Column:
-    return ~F.exists("objects", lambda fields: F.map_contains_key(fields, SOURCE_NAMES[name]))
+def _keys_never_sent() -> Column:
+    """The input keys that occur in no record. Only a second parse can tell an absent key from a null."""
+    sent = F.flatten(F.transform(F.from_json("listed", "array<map<string,string>>", _STRICT_JSON), F.map_keys))
+    return F.array_join(F.array_except(F.lit(_KEYS), sent), "|")
 
 
 def _is_ever_bad(name: str) -> Column:
@@ -65,32 +62,24 @@ def _is_ever_bad(name: str) -> Column:
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """One row per call: its ``verdict``, number of ``records``, ``detail`` and the typed ``readings``."""
-    missing, bad_sensor = F.col("missing"), F.col("bad_sensor")
-    verdict = (
-        F.when(F.col("objects").isNull(), "bad_payload")
-        .when(missing != "", "missing_fields")
-        .when(_is_ever_bad("product_type"), "bad_type")
-        .when(bad_sensor.isNotNull(), "bad_number")
-        .otherwise(ACCEPTED)
-    )
-    faults = {
-        "missing": names_where({SOURCE_NAMES[name]: _is_never_sent(name) for name in INPUTS}, "|"),
-        "bad_sensor": first_name_where({SOURCE_NAMES[name]: _is_ever_bad(name) for name in SENSORS}),
-    }
-    detail = F.when(F.col("verdict") == "missing_fields", missing).when(
-        F.col("verdict") == "bad_number", bad_sensor
-    )
+    verdict = f"""
+        CASE WHEN objects IS NULL THEN 'bad_payload'
+             WHEN missing != '' THEN 'missing_fields'
+             WHEN first_bad = '{SOURCE_NAMES["product_type"]}' THEN 'bad_type'
+             WHEN first_bad IS NOT NULL THEN 'bad_number'
+             ELSE '{ACCEPTED}' END"""
     judged = {
         "verdict": F.col("verdict"),
         "records": F.array_size("objects"),
-        "detail": detail,
+        "detail": F.expr("CASE verdict WHEN 'missing_fields' THEN missing WHEN 'bad_number' THEN first_bad END"),
         "readings": F.col("readings"),
     }
     return (
         _with_objects(requests)
         .withColumn("readings", F.transform("objects", _reading))
-        .withColumns(faults)
-        .withColumn("verdict", verdict)
+        .withColumn("first_bad", first_name_where({SOURCE_NAMES[name]: _is_ever_bad(name) for name in INPUTS}))
+        .withColumn("missing", F.when(F.expr("first_bad IS NOT NULL OR size(objects) = 0"), _keys_never_sent()))
+        .withColumn("verdict", F.expr(verdict))
         .select("request_id", computed_once(judged))
     )
 

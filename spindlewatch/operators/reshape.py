@@ -1,20 +1,33 @@
-"""Moving between wide and long tables."""
+"""Naming columns, and moving between wide and long tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+_SKETCHES_PER_CORE = 2
 
-def named(columns: dict[str, Column]) -> list[Column]:
-    """The columns under their names, for ``select``, ``agg`` or ``struct``."""
-    return [column.alias(name) for name, column in columns.items()]
 
+def named(**columns: Column | str) -> list[Column]:
+    """Columns or SQL expressions under their names, for ``select`` or ``agg``."""
+    return [
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
-def record(**fields: Column | str | float) -> Column:
+
+def with_columns(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """``withColumns`` for columns or SQL expressions."""
+    return rows.withColumns({name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()})
+
+
+def record(**fields: Column | str | float | None) -> Column:
     """A struct of named fields; anything but a Column is a literal."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def as_rows(records: Iterable[Column]) -> Column:
@@ -22,7 +35,7 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
-def computed_once(columns: dict[str, Column]) -> Column:
+def computed_once(columns: Mapping[str, Column]) -> Column:
     """Select costly columns through a generator, so that the optimiser cannot copy them into later filters."""
     return as_rows([record(**columns)])
 
@@ -32,30 +45,42 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column], keys: Iterable
     return rows.groupBy(*keys).agg(F.array(*records).alias("records")).select(*keys, F.inline("records"))
 
 
-def long_values(rows: DataFrame, columns: dict[str, Column], key: str, keep: Iterable[str] = ()) -> DataFrame:
+def long_values(rows: DataFrame, columns: Mapping[str, Column], key: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of several columns: ``key`` holds the name and ``value`` the value."""
-    wide = rows.select(*keep, *named(columns))
-    return wide.unpivot(list(keep), list(columns), key, "value").where(F.col("value").isNotNull())
+    wide = rows.select(*keep, *named(**columns))
+    return wide.unpivot(list(keep), list(columns), key, "value").where("value IS NOT NULL")
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame. They go through Arrow, so reading them starts no Python workers."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
 
 
 def with_every_key(summary: DataFrame, key: str, values: Iterable[str]) -> DataFrame:
-    """Give each of a fixed list of keys a row, all null where the summary has none."""
-    every_key = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
-    return every_key.join(summary, key, "left")
+    """Complete a summary that has at most one row for each of a fixed list of keys; new rows are all null."""
+    every_key = small_frame(summary.sparkSession, zip(values), f"{key} string").coalesce(1)
+    return every_key.join(F.broadcast(summary), key, "left")
 
 
 def collect_map(key: Column | str, value: Column | str) -> Column:
-    """Aggregate the rows of a small summary into one map, for a nested report."""
-    return F.map_from_entries(F.array_sort(F.collect_list(F.struct(key, value))))
+    """Aggregate the rows of a summary of fixed size into one map, for a nested report."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Combine single-row frames with different columns into one row."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
-    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
+    return stacked.agg(*named(**{name: f"first(`{name}`, true)" for name in stacked.columns}))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly work per row. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+
+
+def for_sketching(scan: DataFrame) -> DataFrame:
+    """Let each task read many files, so that the sketches to merge grow with the cluster and not the data."""
+    return scan.coalesce(_SKETCHES_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism)

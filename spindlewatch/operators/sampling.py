@@ -9,11 +9,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import count_true
 from spindlewatch.functions.quality import is_labelled
+from spindlewatch.operators.reshape import with_columns
 from spindlewatch.schema import LABEL
 from spindlewatch.session import shuffle_partitions
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import store
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -21,40 +21,43 @@ FOLDS = 5
 
 DRAW = "draw"
 _DRAW_BITS = 62
-_BITS_PER_SCAN = 12
+_BITS_PER_SCAN = 13
 _COPIES_PER_TASK = 100_000
 
 
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """A hash of a row's values. The hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def with_draws(rows: DataFrame, seed: int = SEED, copies_per_task: int = _COPIES_PER_TASK) -> DataFrame:
     """Add ``draw``, a uniform 62-bit number hashed from the seed, the row, and its number among its copies.
 
     Identical rows are counted and then dealt out again, so each copy gets its own draw without a window
     over the group. Very large groups are dealt out by many tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(0).cast("bigint"))
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    few = counted.where(f"_copies <= {copies_per_task}").selectExpr("*", "0L AS _first")
     many = (
-        counted.where(copies > copies_per_task)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_task))))
+        counted.where(f"_copies > {copies_per_task}")
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {copies_per_task})) AS _first")
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
     )
-    copy_no = F.explode(F.sequence(first, F.least(first + copies_per_task, copies) - 1))
-    # The hash skips nulls, so their places are hashed as well.
-    gaps = [F.col(name).isNull() for name in rows.columns]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, *gaps, "_copy"), 64 - _DRAW_BITS)
+    copy_no = F.expr(f"explode(sequence(_first, least(_first + {copies_per_task}, _copies) - 1))")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _fingerprint(rows.columns), "_copy"), 64 - _DRAW_BITS)
     return few.unionByName(many).withColumn("_copy", copy_no).select(*rows.columns, draw.alias(DRAW))
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all if there are fewer, numbered by ``sample_no``.
+    """A small sample without replacement, numbered by ``sample_no``: ``size`` rows, or all if there are fewer.
 
-    The lowest draws win. Draws are uniform, so only about twice as many rows as wanted need to enter the
-    top-k step; the chance that these are too few is below 1e-40.
+    Only the rows' fingerprints are shuffled to find the lowest draws. A second scan fetches those rows.
     """
-    highest = ((2 * size + 200) << _DRAW_BITS) // max(rows.count(), 2 * size + 200)
-    lowest = with_draws(rows, seed).where(F.col(DRAW) < highest).orderBy(DRAW).limit(size)
-    return lowest.select(F.row_number().over(Window.orderBy(DRAW)).alias("sample_no"), *rows.columns)
+    marked = rows.withColumn("_fingerprint", _fingerprint(rows.columns))
+    lowest = with_draws(marked.select("_fingerprint"), seed).orderBy(DRAW).limit(size)
+    drawn = lowest.withColumn("sample_no", F.row_number().over(Window.orderBy(DRAW)))
+    fetched = marked.join(F.broadcast(drawn), "_fingerprint", "left_semi").dropDuplicates(["_fingerprint"])
+    return fetched.join(F.broadcast(drawn), "_fingerprint").select("sample_no", *rows.columns)
 
 
 @dataclass
@@ -65,32 +68,37 @@ class _Cut:
     rows_to_pass: int
     draw: int = 0
 
+    def advance(self, buckets: list[tuple[int, int]], bits: int) -> None:
+        """Pass whole buckets of ``2**bits`` draws, and stop at the start of the one that holds the cut."""
+        for start, rows in (bucket for bucket in buckets if bucket[0] >= self.draw):
+            if rows > self.rows_to_pass:
+                self.draw = start
+                return
+            self.rows_to_pass -= rows
+            self.draw = start + (1 << bits)
+
+
+def _count_draws(drawn: DataFrame, bits: int) -> dict[int, list[tuple[int, int]]]:
+    """Per class, the start and the number of rows of each bucket of ``2**bits`` draws, ascending."""
+    counts = drawn.groupBy(LABEL, F.shiftright(DRAW, bits)).count().toArrow()
+    buckets = defaultdict(list)
+    for label, bucket, rows in sorted(zip(*counts.to_pydict().values())):
+        buckets[label].append((bucket << bits, rows))
+    return buckets
 
-def _locate_cuts(drawn: DataFrame, cuts: Sequence[_Cut]) -> None:
-    """Advance each cut to its draw by counting rows per bucket of draws, twelve more bits per scan.
 
-    No row is shuffled or sorted, at most 4,096 counts per cut are fetched, and a trillion rows take about
+def _locate_cuts(drawn: DataFrame, cuts: Sequence[_Cut], buckets: dict[int, list[tuple[int, int]]], bits: int) -> None:
+    """Advance the cuts through ``buckets``, and then through ever finer buckets around each cut.
+
+    No row is shuffled or sorted, at most 8,192 counts per cut are fetched, and a trillion rows take about
     four scans. Only two equal 62-bit draws right at a cut could leave it one row short.
     """
-    bits = _DRAW_BITS
-    while bits > 0 and (open_cuts := [cut for cut in cuts if cut.rows_to_pass > 0]):
-        width, bits = 1 << bits, max(0, bits - _BITS_PER_SCAN)
-        near_a_cut = count_true(
-            (F.col(LABEL) == cut.label) & F.col(DRAW).between(cut.draw, cut.draw + width - 1)
-            for cut in open_cuts
-        )
-        counts = drawn.where(near_a_cut > 0).groupBy(LABEL, F.shiftright(DRAW, bits)).count()
-        buckets = defaultdict(list)
-        for label, bucket, rows in sorted(counts.collect()):
-            buckets[label].append((bucket << bits, rows))
-        for cut in open_cuts:
-            ahead = [(start, rows) for start, rows in buckets[cut.label] if start >= cut.draw]
-            for start, rows in ahead:
-                if rows > cut.rows_to_pass:
-                    cut.draw = start
-                    break
-                cut.rows_to_pass -= rows
-                cut.draw = start + (1 << bits)
+    for cut in cuts:
+        cut.advance(buckets[cut.label], bits)
+    if bits > 0 and (cuts := [cut for cut in cuts if cut.rows_to_pass > 0]):
+        near = " OR ".join(f"{LABEL} = {cut.label} AND shiftright({DRAW}, {bits}) = {cut.draw >> bits}" for cut in cuts)
+        finer = max(0, bits - _BITS_PER_SCAN)
+        _locate_cuts(drawn, cuts, _count_draws(drawn.where(near), finer), finer)
 
 
 def holdout_sizes(normals: int, failures: int, test_share: float = TEST_SHARE) -> tuple[int, int]:
@@ -137,17 +145,14 @@ def stratify(rows: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS
     """
     if not 0 <= test_share < 1 or folds < 1:
         raise ValueError("test_share must lie in [0, 1) and folds must be at least 1")
-    drawn = materialize(with_draws(rows.where(is_labelled()), seed))
-    sizes = drawn.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
+    drawn, bits = store(with_draws(rows.where(is_labelled()), seed)), _DRAW_BITS - _BITS_PER_SCAN
+    buckets = _count_draws(drawn, bits)
+    sizes = [sum(rows for _, rows in buckets[label]) for label in (0, 1)]
     held_out = holdout_sizes(*sizes, test_share)
     kept = [size - test for size, test in zip(sizes, held_out)]
-    cuts = [
-        _Cut(label, held_out[label] + kept[label] * fold // folds) for label in (0, 1) for fold in range(folds)
-    ]
-    _locate_cuts(drawn, cuts)
-
-    passed: Column = count_true((F.col(LABEL) == cut.label) & (F.col(DRAW) >= cut.draw) for cut in cuts)
-    assigned = drawn.withColumns(
-        {"split_name": F.when(passed == 0, "test").otherwise("train"), "fold_no": F.when(passed > 0, passed - 1)}
-    )
+    cuts = [_Cut(label, held_out[label] + kept[label] * fold // folds) for label in (0, 1) for fold in range(folds)]
+    _locate_cuts(drawn, cuts, buckets, bits)
+
+    passed = " + ".join(f"int({LABEL} = {cut.label} AND {DRAW} >= {cut.draw})" for cut in cuts)
+    assigned = with_columns(drawn, split_name=f"if({passed} = 0, 'test', 'train')", fold_no=f"nullif({passed}, 0) - 1")
     return Split(assigned, *kept, folds=folds, seed=seed, test_share=test_share)

@@ -62,8 +62,7 @@ def with_both_verdicts(records: DataFrame, models: DeployedModels) -> DataFrame:
 
 def with_machine_state(records: DataFrame, models: DeployedModels) -> DataFrame:
     """Add the results of both models and the diagnosis that follows from them."""
-    explained = risk.diagnosis(F.col("failure_probability"), F.col("is_anomaly"))
-    return with_both_verdicts(records, models).withColumns(explained)
+    return with_both_verdicts(records, models).withColumns(dict(risk.diagnosis()))
 
 
 def current_states(latest: DataFrame, models: DeployedModels) -> DataFrame:

@@ -1,14 +1,15 @@
 """Checking the six inputs of records before they are scored."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.numeric import count_true, finite
-from spindlewatch.functions.quality import is_bad
+from spindlewatch.functions.numeric import finite
+from spindlewatch.functions.quality import is_bad, is_complete, is_usable
 from spindlewatch.functions.text import first_name_where, names_where, parse_number
-from spindlewatch.operators.reshape import computed_once, record
+from spindlewatch.operators.reshape import computed_once, named
 from spindlewatch.schema import INPUTS, PRODUCT_TYPES, SENSORS, require_columns
 
 _QUOTED_TYPES = 10
@@ -18,13 +19,17 @@ class InvalidRecordsError(ValueError):
     """Records that had to be valid are not."""
 
 
+@cache
+def _input_value(name: str, kind: str) -> Column:
+    """An input as the models take it: sensors are doubles, whether they come as text or as numbers."""
+    if name not in SENSORS:
+        return F.col(name).cast("string")
+    return parse_number(F.col(name)) if kind == "string" else finite(name)
+
+
 def _input_values(records: DataFrame) -> dict[str, Column]:
-    """The six inputs, with sensors as doubles whether they come as text or as numbers."""
     kinds = dict(require_columns(records, INPUTS, "scoring input").dtypes)
-    sensors = {
-        name: parse_number(F.col(name)) if kinds[name] == "string" else finite(name) for name in SENSORS
-    }
-    return {"product_type": F.col("product_type").cast("string"), **sensors}
+    return {name: _input_value(name, kinds[name]) for name in INPUTS}
 
 
 def _bad_inputs(records: DataFrame) -> dict[str, Column]:
@@ -34,14 +39,13 @@ def _bad_inputs(records: DataFrame) -> dict[str, Column]:
 def valid_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records whose inputs are all usable: the ``keep`` columns, the type, and sensors as doubles."""
     typed = records.select(*keep, computed_once(_input_values(records)))
-    return typed.where(count_true(is_bad(name) for name in INPUTS) == 0)
+    return typed.where(is_usable("product_type") & is_complete())
 
 
 def invalid_records(records: DataFrame) -> DataFrame:
-    """The other records as they came, with ``bad_count`` and the names of their ``bad_fields``."""
-    bad = _bad_inputs(records)
-    verdict = {"bad_count": count_true(bad.values()), "bad_fields": names_where(bad)}
-    return records.withColumns(verdict).where(F.col("bad_count") > 0)
+    """The other records as they came, with the names of their ``bad_fields`` and their ``bad_count``."""
+    checked = records.select("*", computed_once({"bad_fields": names_where(_bad_inputs(records))}))
+    return checked.where("bad_fields != ''").withColumn("bad_count", F.size(F.split("bad_fields", ",")))
 
 
 def distinct_valid_records(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,20 +66,16 @@ def gate_batches(feed: DataFrame) -> DataFrame:
     bad = _bad_inputs(feed)
     # An array, so that a null type is told apart from a good one and counts as a value.
     bad_type = F.when(bad["product_type"], F.array("product_type"))
-    checked = feed.select("batch_id", "record_id", bad_type.alias("bad_type"), record(**bad).alias("bad"))
-    flags = {name: F.col("bad")[name] for name in INPUTS}
-    invalid = F.count_if(count_true(flags.values()) > 0)
-    return (
-        checked.distinct()
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("records"),
-            invalid.alias("invalid_records"),
-            (invalid == 0).alias("accepted"),
-            first_name_where({name: F.bool_or(flag) for name, flag in flags.items()}).alias("first_error"),
-            F.count_distinct("bad_type").alias("bad_types"),
-        )
+    invalid = f"count_if({' OR '.join(INPUTS)})"
+    verdict = named(
+        records="count(*)",
+        invalid_records=invalid,
+        accepted=f"{invalid} = 0",
+        first_error=first_name_where({name: F.bool_or(name) for name in INPUTS}),
+        bad_types="count(DISTINCT bad_type)",
     )
+    flags = feed.select("batch_id", "record_id", *named(bad_type=bad_type, **bad))
+    return flags.distinct().groupBy("batch_id").agg(*verdict)
 
 
 def require_valid(records: DataFrame) -> DataFrame:

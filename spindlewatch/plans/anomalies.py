@@ -15,7 +15,7 @@ from spindlewatch.operators.reshape import named, record, spread
 from spindlewatch.schema import LABEL, NUMERIC_FEATURES, SENSORS, TELEMETRY_COLUMNS
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import store
 from spindlewatch.sources.tables import read_detector_scores, read_predictions, read_telemetry
 
 
@@ -48,7 +48,7 @@ def detect_fleet_anomalies(
     """
     output, forest = OutputFolder(spark, output_dir), IsolationForest(contamination=contamination)
     readings = read_telemetry(spark, data_dir).where(is_complete()).select("udi", *SENSORS, LABEL)
-    detector, scored = forest.fit_and_score(readings)
+    detector, scored = forest.fit_and_score(readings, keep=readings.columns)
     flagged = scored.withColumn("detector", F.lit(OUTLIER_FOREST))
     odd = F.col("is_anomaly").cast("bigint")
     counted = flagged.withColumns({"inliers": 1 - odd, "anomalies": odd})
@@ -74,7 +74,7 @@ def fit_anomaly_detector(
     """
     telemetry = read_telemetry(spark, data_dir, required=("udi", *SENSORS)).where(is_complete())
     readings = telemetry.select("udi", *(name for name in NUMERIC_FEATURES if name in telemetry.columns))
-    detector, scored = IsolationForest(contamination=contamination).fit_and_score(readings)
+    detector, scored = IsolationForest(contamination=contamination).fit_and_score(readings, keep=["udi"])
     OutputFolder(spark, output_dir).write_model(DETECTOR, detector)
     return scored.select("udi", "raw_score", "is_anomaly", "anomaly_score")
 
@@ -92,7 +92,7 @@ def recalibrate_saved_detector(
     """
     saved = load_detector(spark, model_dir or data_dir)
     readings = spread(read_telemetry(spark, data_dir).where(is_complete()).select(*SENSORS))
-    scores = materialize(saved.with_raw_score(readings).select("raw_score"))
+    scores = store(saved.with_raw_score(readings).select("raw_score"))
     recalibrated = saved.calibrated(scores, contamination)
     OutputFolder(spark, output_dir).write_model(DETECTOR, recalibrated)
 
@@ -100,7 +100,7 @@ def recalibrate_saved_detector(
     return scores.agg(
         F.count("*").alias("scored_rows"),
         old["cutoff"].alias("old_cutoff"),
-        *named({f"new_{name}": value for name, value in new.items()}),
+        *named(**{f"new_{name}": value for name, value in new.items()}),
         F.count_if(F.col("raw_score") > old["cutoff"]).alias("old_anomalies"),
         F.count_if(F.col("raw_score") > new["cutoff"]).alias("new_anomalies"),
     )
@@ -155,7 +155,7 @@ def anomaly_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each gateway detector's scores into one curve for normal and one for failed cycles."""
     normalised = anomalies.with_normalised_scores(_gateway_scores(spark, data_dir))
     labelled = anomalies.with_outcomes(normalised, read_telemetry(spark, data_dir))
-    return anomalies.density_by_class(materialize(labelled.select("detector", LABEL, "anomaly_score")))
+    return anomalies.density_by_class(store(labelled.select("detector", LABEL, "anomaly_score")))
 
 
 def anomaly_operating_grids(spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION) -> DataFrame:

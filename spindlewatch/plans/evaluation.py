@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlewatch.models.deployed import on_raw_records
-from spindlewatch.models.ensemble import FAILURE_BOOSTER, FAILURE_FOREST, TreeClassifier, TreeEnsemble
+from spindlewatch.models.deployed import load_booster, load_forest
+from spindlewatch.models.ensemble import FAILURE_BOOSTER, FAILURE_FOREST, TreeClassifier
 from spindlewatch.operators import evaluation
 from spindlewatch.operators.preparation import trainable_rows
 from spindlewatch.operators.reshape import spread, with_every_key
 from spindlewatch.operators.scoring import prediction_log
 from spindlewatch.plans.steps import publish_comparison
+from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.sources.storage import materialize
 from spindlewatch.sources.tables import read_predictions, read_telemetry
 
 
@@ -19,7 +19,7 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Publishes ``model_comparison`` as CSV and as nested JSON.
     """
-    metrics = evaluation.model_metrics(read_predictions(spark, data_dir))
+    metrics = evaluation.Ranking(read_predictions(spark, data_dir)).metrics()
     return publish_comparison(metrics, OutputFolder(spark, output_dir))
 
 
@@ -65,9 +65,9 @@ def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Backtest the saved forest and the saved booster on every complete, labelled reading."""
-    names = (FAILURE_FOREST, FAILURE_BOOSTER)
-    saved = {name: TreeClassifier(TreeEnsemble.load(spark, model_dir or data_dir, name)) for name in names}
+    folder = model_dir or data_dir
+    forest, booster = run_together(spark, lambda: load_forest(spark, folder), lambda: load_booster(spark, folder))
+    saved = {FAILURE_FOREST: TreeClassifier(forest), FAILURE_BOOSTER: TreeClassifier(booster)}
     history = spread(trainable_rows(read_telemetry(spark, data_dir)))
-    predictions = prediction_log(history, {name: on_raw_records(saved[name]) for name in names})
-    metrics = evaluation.model_metrics(materialize(predictions.drop("udi")))
-    return with_every_key(metrics, "model_name", names).fillna({"roc_auc": 0.5}).fillna(0)
+    metrics = evaluation.Ranking(prediction_log(history, saved)).metrics()
+    return with_every_key(metrics, "model_name", saved).fillna({"roc_auc": 0.5}).fillna(0)

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.functions.physics import envelope_display
 from spindlewatch.operators import exploration
-from spindlewatch.operators.distribution import Distribution, density_curves
+from spindlewatch.operators.distribution import Distribution, count_values
 from spindlewatch.operators.reshape import named
+from spindlewatch.schema import LABEL
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
+from spindlewatch.sources.storage import materialize
 from spindlewatch.sources.tables import read_telemetry
 
 
+def _publish_distributions(telemetry: DataFrame, output: OutputFolder) -> DataFrame:
+    """Publish histograms, density curves and box statistics from one scan, and return the last."""
+    counts = materialize(count_values(exploration.charted_values(telemetry), ["feature", LABEL]))
+    boxes, *_ = run_together(
+        output.spark,
+        lambda: output.write_table("sensor_box_stats", exploration.sensor_box_stats(counts)),
+        lambda: output.write_table("sensor_histograms", Distribution(counts, ["feature"]).histogram()),
+        lambda: output.write_table("sensor_density_curves", Distribution(counts, ["feature"]).density_curves()),
+    )
+    return boxes
+
+
 def explore_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give class balance, failure rates, medians per class and correlations with failure.
 
     Publishes them as ``exploration_summary``, and a table for each chart.
     """
     output, telemetry = OutputFolder(spark, output_dir), read_telemetry(spark, data_dir)
-    charted = exploration.charted_values(telemetry)
-    boxes, matrix, *_ = run_together(
+    boxes, matrix, _ = run_together(
         spark,
-        lambda: output.write_table("sensor_box_stats", exploration.sensor_box_stats(telemetry)),
+        lambda: _publish_distributions(telemetry, output),
         lambda: output.write_table("correlation_matrix", exploration.correlations(telemetry)),
-        lambda: output.write_table("sensor_histograms", Distribution(charted, ["feature"]).histogram()),
-        lambda: output.write_table("sensor_density_curves", density_curves(charted, ["feature"])),
         lambda: output.write_table("failure_mechanism_grids", exploration.failure_mechanism_grids(telemetry)),
     )
     metrics = output.write_table("exploration_metrics", exploration.summary_metrics(telemetry, boxes, matrix))
@@ -43,12 +54,12 @@ def sensor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the distribution of each sensor and of the temperature difference into a 200-point curve."""
-    return density_curves(exploration.charted_values(read_telemetry(spark, data_dir)), ["feature"])
+    return Distribution(exploration.charted_values(read_telemetry(spark, data_dir)), ["feature"]).density_curves()
 
 
 def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contrast normal and failed cycles by each sensor's quartiles, whiskers and outlying values."""
-    return exploration.sensor_box_stats(read_telemetry(spark, data_dir))
+    return exploration.sensor_box_stats(exploration.charted_values(read_telemetry(spark, data_dir)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading the thermal, power and overstrain indicators of the operator's panel."""
-    return read_telemetry(spark, data_dir).select("udi", *named(envelope_display()))
+    return read_telemetry(spark, data_dir).select("udi", *named(**envelope_display()))
 
 
 def envelope_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

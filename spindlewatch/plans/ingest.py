@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators import audit, exports
+from spindlewatch.operators.reshape import spread
 from spindlewatch.schema import STREAM_SCHEMAS, TELEMETRY_COLUMNS
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
@@ -22,7 +23,7 @@ def ingest_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str
     Publishes ``telemetry``, ``refused_files`` and ``quarantined_lines``.
     """
     output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
-    classified = exports.classify_lines(lines, exports.file_layouts(exports.header_lines(lines)))
+    classified = exports.classify_lines(spread(lines), exports.file_layouts(exports.header_lines(lines)))
     telemetry, *_ = run_together(
         spark,
         lambda: output.write_table("telemetry", exports.typed_rows(classified)),
@@ -43,7 +44,7 @@ def audit_export_files(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: exports.file_layouts(exports.header_lines(lines)),
         lambda: OutputFolder(spark, output_dir).write_table("refused_files", exports.refused_files(lines)),
     )
-    typed = exports.typed_rows(exports.classify_lines(lines, layouts))
+    typed = exports.typed_rows(exports.classify_lines(spread(lines), layouts))
     return audit.audit_files(typed, layouts.rows.where("accepted").select("file_id"))
 
 
@@ -53,7 +54,7 @@ def upsert_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str
     Also publishes ``refused_files`` and ``quarantined_lines``. Running it again changes nothing.
     """
     output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
-    classified = exports.classify_lines(lines, exports.file_layouts(exports.header_lines(lines)))
+    classified = exports.classify_lines(spread(lines), exports.file_layouts(exports.header_lines(lines)))
     quarantined = exports.quarantined_lines(classified).unionByName(exports.lines_without_udi(classified))
 
     schema = f"{STREAM_SCHEMAS['telemetry']}, source_file_id bigint"

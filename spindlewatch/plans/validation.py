@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.operators import requests, validation
+from spindlewatch.operators.reshape import spread
 from spindlewatch.plans.steps import publish_quarantine
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
@@ -33,4 +34,4 @@ def gate_feed_batches(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def validate_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each scoring call whether it could be answered and, if not, the first thing wrong with it."""
-    return requests.judge_requests(read_requests(spark, data_dir)).drop("readings")
+    return requests.judge_requests(spread(read_requests(spark, data_dir))).drop("readings")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +18,22 @@ _SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A size beyond which operators switch plans. A session may set ``key``; results do not depend on it."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in this session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+MAX_BROADCAST_BYTES = Limit("spark.spindlewatch.maxBroadcastBytes", 32 << 20)
+MAX_WINDOW_ROWS = Limit("spark.spindlewatch.maxWindowRows", 200_000)
+HOT_KEY_ROWS = Limit("spark.spindlewatch.hotKeyRows", 100_000)
+
+
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. No job depends on these settings for its result; any session will do.
 

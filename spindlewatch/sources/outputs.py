@@ -27,12 +27,12 @@ class OutputFolder:
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Publish aggregated rows as nested JSON, one document per row, and return a reader of them."""
         path = f"{self.path}/{name}.json"
-        report.repartition(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+        report.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
         return self.spark.read.json(path, schema=report.schema)
 
     def write_csv(self, name: str, summary: DataFrame, order: str) -> None:
         """Publish aggregated rows as a single sorted CSV file with a header."""
-        one_file = summary.repartition(1).sortWithinPartitions(order)
+        one_file = summary.coalesce(1).sortWithinPartitions(order)
         one_file.write.mode("overwrite").csv(
             f"{self.path}/{name}.csv",
             header=True,

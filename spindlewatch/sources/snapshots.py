@@ -43,8 +43,10 @@ class SnapshotTable:
 
     def upsert(self, version: int, changes: DataFrame, key: str) -> None:
         """Replace or insert one row per key. Repeating a version gives the same table."""
-        untouched = self.read(before=version).join(changes.select(key), key, "left_anti")
-        self.commit(version, changes.unionByName(untouched).hint("rebalance"))
+        if self.latest_version(before=version) is not None:
+            untouched = self.read(before=version).join(changes.select(key), key, "left_anti")
+            changes = changes.unionByName(untouched).hint("rebalance")
+        self.commit(version, changes)
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/{_PREFIX}{version}"

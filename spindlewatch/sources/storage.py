@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
+    """Compute ``rows`` once and checkpoint them in the shared folder, cutting their lineage."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -32,6 +32,13 @@ def new_run_path(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/spindlewatch-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` for results as long as the input: Parquet is smaller, and readers can skip columns."""
+    path = new_run_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -57,48 +64,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class OwnFolders:
-    """Writes Parquet folders and remembers which ones it created, so that it can remove just those."""
+    """Creates folders and remembers which ones, so that it can remove just those when they are superseded."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._created: list[str] = []
 
-    def write(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write ``rows`` and return a reader of what was written."""
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write ``rows`` as Parquet. A folder that was there before does not become one of ours."""
         is_new = not exists(self._spark, path)
         rows.write.mode("overwrite").parquet(path)
         if is_new:
             self._created.append(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the state of an iteration."""
+        stored = materialize(rows)
+        self._created.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return stored
 
     def keep_latest(self, count: int) -> None:
         """Remove the folders created here, except for the ``count`` newest."""
         while len(self._created) > count:
             file_system, location = _locate(self._spark, self._created.pop(0))
             file_system.delete(location, True)
-
-
-class RollingTable:
-    """The state of an iteration: written to the shared folder and cached, and removed when the block ends."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folders = spark, OwnFolders(spark)
-        self._current: DataFrame | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the previous state, and return a reader of them."""
-        written = self._folders.write(rows, new_run_path(self._spark)).persist()
-        self._release(keep=1)
-        self._current = written
-        return written
-
-    def _release(self, keep: int) -> None:
-        if self._current is not None:
-            self._current.unpersist()
-        self._folders.keep_latest(keep)
-
-    def __enter__(self) -> "RollingTable":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._release(keep=0)

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.text import parse_telemetry_field
+from spindlewatch.functions.text import parse_integer, parse_number, parse_text
 from spindlewatch.schema import INPUTS, SOURCE_NAMES, TELEMETRY_COLUMNS, TELEMETRY_TYPES, require_columns
 from spindlewatch.sources.storage import exists
 
@@ -27,7 +27,19 @@ def conform_telemetry(rows: DataFrame, required: Iterable[str] = TELEMETRY_COLUM
     """Bring readings into the form that the operators expect: table names, and null in place of NaN."""
     rows = require_columns(with_table_names(rows), required, "telemetry")
     floats = [name for name, kind in rows.dtypes if name in TELEMETRY_TYPES and kind in ("float", "double")]
-    return rows.withColumns({name: F.nanvl(name, F.lit(None).cast("double")) for name in floats})
+    return rows.withColumns({name: F.expr(f"nanvl({name}, double(null))") for name in floats})
+
+
+def parse_telemetry(text: DataFrame) -> DataFrame:
+    """Give the telemetry columns, all still text, their types. What is not a value becomes null."""
+    kinds = {name: TELEMETRY_TYPES[name] for name in text.columns if name in TELEMETRY_TYPES}
+    parsers = {"string": parse_text, "double": parse_number}
+    typed = {name: parsers[kind](F.col(name)) for name, kind in kinds.items() if kind in parsers}
+    if integers := [name for name in kinds if name not in typed]:
+        # A copy of this parser per column would make the generated code too long for the JVM to compile.
+        text = text.withColumn("_integers", F.transform(F.array(*integers), parse_integer))
+        typed |= {name: F.expr(f"try_cast(_integers[{at}] AS {kinds[name]})") for at, name in enumerate(integers)}
+    return text.withColumns(typed).drop("_integers")
 
 
 def _telemetry_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -54,11 +66,7 @@ def read_telemetry(
         text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     else:
         text = spark.read.json(path, primitivesAsString=True)
-    text = conform_telemetry(text, required)
-    typed: dict[str, Column] = {
-        name: parse_telemetry_field(F.col(name), name) for name in text.columns if name in TELEMETRY_TYPES
-    }
-    return text.withColumns(typed)
+    return parse_telemetry(conform_telemetry(text, required))
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

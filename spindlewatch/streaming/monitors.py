@@ -36,11 +36,11 @@ def stream_model_monitor(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep ``model_monitor``: each classifier's confusion counts and measures as outcomes become known."""
-    judged = evaluation.is_judged()
     models = (
         read_stream(spark, data_dir, "holdout_scores", files_per_batch)
+        .withColumn("judged", evaluation.is_judged())
         .groupBy("model_name")
-        .agg((F.count("*") - F.count_if(judged)).alias("skipped_rows"), *evaluation.confusion_counts(judged))
+        .agg(F.expr("count(*) - count_if(judged) AS skipped_rows"), *evaluation.confusion_counts("judged"))
         .withColumns(evaluation.measures("precision", "recall", "f1_score", "false_alarm_rate"))
     )
     return keep_table_current(models, "model_monitor", "model_name", OutputFolder(spark, output_dir), interval)
