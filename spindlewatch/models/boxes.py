@@ -39,37 +39,29 @@ def split_boxes(boxes: np.ndarray, features: np.ndarray, last_left_bins: np.ndar
 
 
 class BoxIndex:
-    """Places binned rows in ``boxes``, which are sorted by tree and do not overlap within a tree."""
+    """Places binned rows in ``boxes``, which are sorted by tree and do not overlap within a tree.
+
+    Each word stands for a run of one tree's boxes that starts at its ``first_box``. Words are only as wide
+    as the largest tree needs.
+    """
 
     def __init__(self, boxes: np.ndarray, trees: np.ndarray, bin_counts: Sequence[int]):
         bit = ranks_within(trees) % WORD_BITS
-        word, masks = np.cumsum(bit == 0) - 1, np.uint64(1) << bit.astype(np.uint64)
-        self._first_box = np.flatnonzero(bit == 0)
+        word, word_type = np.cumsum(bit == 0) - 1, np.min_scalar_type(1 << int(bit.max()))
+        masks = 1 << bit.astype(word_type)
+        self.first_box = np.flatnonzero(bit == 0)
         self._tables = []
         for ranges, bins in zip(boxes.astype(np.intp).swapaxes(0, 1), bin_counts):
-            table = np.zeros((bins + 1, len(self._first_box)), np.uint64)
+            table = np.zeros((bins + 1, len(self.first_box)), word_type)
             np.add.at(table.ravel(), ranges[:, 0] * table.shape[1] + word, masks)
             np.subtract.at(table.ravel(), ranges[:, 1] * table.shape[1] + word, masks)
-            self._tables.append(table.cumsum(axis=0, out=table))
-
-    def _words(self, bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        step = max(1, _WORDS_PER_CHUNK // len(self._first_box))
-        for start in range(0, bins.shape[1], step):
-            chunk = bins[:, start : start + step]
-            words = lookup(self._tables[0], chunk[0])
-            for table, line in zip(self._tables[1:], chunk[1:]):
+            self._tables.append(table.cumsum(axis=0, dtype=word_type))
+
+    def place(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per chunk of rows: the rows, and by row and word whether one of its boxes holds the row, and which."""
+        step = max(1, _WORDS_PER_CHUNK // len(self.first_box))
+        for rows in (slice(start, start + step) for start in range(0, bins.shape[1], step)):
+            words = lookup(self._tables[0], bins[0, rows])
+            for table, line in zip(self._tables[1:], bins[1:, rows]):
                 words &= lookup(table, line)
-            yield start, words
-
-    def matches(self, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Chunks of row numbers, and of the boxes that these rows lie in. ``bins`` has a line per feature."""
-        for start, words in self._words(bins):
-            hits = np.flatnonzero(words != 0)
-            rows = hits // words.shape[1]
-            bit = np.bitwise_count(lookup(words.ravel(), hits) - 1)
-            yield start + rows, lookup(self._first_box, hits - rows * words.shape[1]) + bit
-
-    def box_per_tree(self, bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each chunk's first row, and its boxes by row and tree. A tree must cover all rows with one word."""
-        for start, words in self._words(bins):
-            yield start, self._first_box + np.bitwise_count(words - 1)
+            yield rows, words != 0, self.first_box + np.bitwise_count(words - 1)

@@ -148,11 +148,11 @@ class LeafFinder:
         """For one chunk of the batch after the other, the leaves by row and tree."""
         bins = np.stack([np.searchsorted(edges, line) for edges, line in zip(self._edges, matrix)])
         cells = matrix.T.ravel()
-        for first_row, boxes in self._index.box_per_tree(bins):
+        for rows, _, boxes in self._index.place(bins):
             reached = lookup(self._exits, boxes.ravel())
             walking = np.flatnonzero(lookup(self._is_inner, reached))
             while len(walking):
-                at, row = lookup(reached, walking), first_row + walking // boxes.shape[1]
+                at, row = lookup(reached, walking), rows.start + walking // boxes.shape[1]
                 values = lookup(cells, row * len(matrix) + lookup(self._feature, at))
                 reached[walking] = at = lookup(self._left, at) + (values > lookup(self._threshold, at))
                 walking = walking.compress(lookup(self._is_inner, at))

@@ -83,15 +83,16 @@ def _moments_by_gaps(rows: DataFrame, columns: Sequence[str], pairs: Sequence[tu
         mean, variance = f"sum({name}) / count(*)", f"var_pop({name})"
         return f"named_struct('mean', {mean}, 'var', {variance}, 'low', min({name}), 'high', max({name}))"
 
-    def of_pair(x: str, y: str) -> Column:
-        covariance = F.var_pop(x) if x == y else F.covar_pop(x, y)
-        sides = {"x": F.expr(of_column(x)), "y": F.expr(of_column(y))}
-        return record(row_name=x, column_name=y, n=F.count("*"), covariance=covariance, **sides)
+    def of_pair(number: int, x: str, y: str) -> Column:
+        covariance = F.get("covariances", number)
+        return record(row_name=x, column_name=y, n=F.expr("n"), covariance=covariance, x=F.expr(x), y=F.expr(y))
 
     values = rows.select(*named(**{name: finite(name) for name in columns}))
     gaps = " + ".join(f"if({name} IS NULL, {1 << bit}L, 0)" for bit, name in enumerate(columns))
-    moments = aggregate_to_rows(with_columns(values, gaps=gaps), (of_pair(*pair) for pair in pairs), ["gaps"])
-    return moments.where("covariance IS NOT NULL")
+    covariances = F.array(*(F.var_pop(x) if x == y else F.covar_pop(x, y) for x, y in pairs))
+    moments = named(n="count(*)", covariances=covariances, **{name: of_column(name) for name in columns})
+    by_pair = as_rows(of_pair(number, *pair) for number, pair in enumerate(pairs))
+    return values.groupBy(*named(gaps=gaps)).agg(*moments).select(by_pair).where("covariance IS NOT NULL")
 
 
 def correlations(rows: DataFrame, columns: Sequence[str] = (*SENSORS, LABEL)) -> DataFrame:

@@ -37,7 +37,8 @@ def with_draws(rows: DataFrame, seed: int = SEED, copies_per_task: int = _COPIES
     over the group. Very large groups are dealt out by many tasks.
     """
     counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    few = counted.where(f"_copies <= {copies_per_task}").selectExpr("*", "0L AS _first")
+    # Naming the columns anew keeps the union's own aliases above the shuffle, so both branches can share it.
+    few = counted.where(f"_copies <= {copies_per_task}").toDF(*counted.columns).selectExpr("*", "0L AS _first")
     many = (
         counted.where(f"_copies > {copies_per_task}")
         .selectExpr("*", f"explode(sequence(0, _copies - 1, {copies_per_task})) AS _first")

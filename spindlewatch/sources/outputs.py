@@ -44,7 +44,7 @@ class OutputFolder:
     def write_model(self, name: str, model: MLWritable) -> str:
         """Save a Spark ML stage or pipeline and return the path to load it from."""
         path = f"{self.model_dir}/{name}"
-        model.write().overwrite().save(path)
+        model.write().session(self.spark).overwrite().save(path)
         return path
 
     def read_table(self, name: str) -> DataFrame | None:

@@ -6,16 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spindlewatch.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS
 from tests import odd_tables
 from tests.support import copy_models, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -28,15 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep tiny shuffles in several partitions and joins unbroadcast, as they would be on large data."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session in which tiny tables get the plans of huge ones: sliced windows, salted and unbroadcast joins."""
+    session = spark.newSession()
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        MAX_BROADCAST_BYTES.key: 0,
+        MAX_WINDOW_ROWS.key: 2,
+        HOT_KEY_ROWS.key: 20,
+    }
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

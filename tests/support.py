@@ -1,5 +1,6 @@
 """Building small data folders and comparing results."""
 
+import json
 import math
 import shutil
 from pathlib import Path
@@ -50,6 +51,16 @@ def copy_models(source_dir, folder):
     return str(folder)
 
 
+def read_report(folder, name):
+    """The documents of a published JSON report, read without Spark."""
+    (file,) = Path(folder, f"{name}.json").glob("*.json")
+    return [json.loads(line) for line in file.read_text().splitlines()]
+
+
+def published(folder):
+    return {path.name for path in Path(folder).iterdir()}
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spindlewatch.cli import JOBS
@@ -8,21 +10,28 @@ from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = sql_statements()
 
+# The fixtures of each data folder and of the session that reads it.
+SESSIONS = {"small_dir": "spark", "odd_dir": "strained_spark", "empty_dir": "spark"}
 
-def check(spark, job, data_dir):
-    assert_same_rows(JOBS[job](spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
 
+def run_job(job, spark, data_dir):
+    return JOBS[job](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_the_fleet_tables(spark, job, small_dir):
-    check(spark, job, small_dir)
 
+@pytest.fixture(scope="module")
+def results(request):
+    """The results of the selected cases. Jobs on tiny tables mostly wait, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_odd_rows_in_many_partitions(spark, job, odd_dir, many_partitions):
-    check(spark, job, odd_dir)
+        def start(job, folder):
+            return pool.submit(run_job, job, request.getfixturevalue(SESSIONS[folder]), request.getfixturevalue(folder))
+
+        yield {(case["job"], case["folder"]): start(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", SESSIONS)
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+def test_job_equals_its_statement(request, results, job, folder):
+    assert_same_rows(results[job, folder].result(), run_sql(request.getfixturevalue(folder), STATEMENTS[job]))

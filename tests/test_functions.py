@@ -59,7 +59,7 @@ def test_numbers(spark, number_texts):
 
 @pytest.mark.parametrize(("kind", "bits"), [("bigint", 64), ("int", 32)])
 def test_integers(spark, number_texts, kind, bits):
-    parsed = evaluate(spark, number_texts, lambda x: text.parse_integer(x, kind))
+    parsed = evaluate(spark, number_texts, lambda x: text.parse_integer(x).try_cast(kind))
     assert dict(zip(number_texts, parsed)) == {value: as_integer(value, bits) for value in number_texts}
 
 
@@ -100,8 +100,8 @@ def test_normalised_scores_are_clipped_and_survive_equal_extremes(spark):
     ],
 )
 def test_diagnosis(spark, sensors, probability, is_anomaly, findings, words):
-    record = spark.createDataFrame(pa.Table.from_pylist([dict(zip(SENSORS, sensors))]))
-    found = record.select(*named(risk.diagnosis(F.lit(probability), F.lit(is_anomaly)))).first()
+    scored = dict(zip(SENSORS, sensors), failure_probability=probability, is_anomaly=is_anomaly)
+    found = spark.createDataFrame(pa.Table.from_pylist([scored])).select(*named(**risk.diagnosis())).first()
     assert found.findings == findings
     assert all(word in found.diagnostic_interpretation for word in words)
     assert len(re.findall(r"\.( |$)", found.diagnostic_interpretation)) == len(findings.split(","))

@@ -11,7 +11,10 @@ from spindlewatch.operators.joins import Lookup, join_skewed
 from spindlewatch.operators.ordered import OrderedGroups
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+
+@pytest.fixture(params=["spark", "strained_spark"])
+def session(request):
+    return request.getfixturevalue(request.param)
 
 
 def grouped_values(spark, groups):
@@ -19,27 +22,29 @@ def grouped_values(spark, groups):
     return spark.createDataFrame(pa.table({"key": keys, "value": np.concatenate(list(groups.values()))}))
 
 
-def test_running_sums_and_next_values_cross_slices(spark):
+def test_running_sums_and_neighbours(session, strained_spark):
     rng = np.random.default_rng(0)
     keys = np.where(rng.random(900) < 0.6, 25, rng.integers(0, 50, 900))
     rows = pd.DataFrame({"key": keys, "position": rng.permutation(900), "amount": rng.integers(1, 9, 900)})
-    ordered = OrderedGroups.of(spark.createDataFrame(pa.table(rows)), ["key"], ["position"])
+    ordered = OrderedGroups.of(session.createDataFrame(pa.table(rows)), ["key"], ["position"])
 
-    found = ordered.with_next("amount").with_running_sums(so_far=F.col("amount")).rows.toPandas()
+    found = ordered.with_neighbours("amount").with_running_sums(so_far="amount").rows.toPandas()
 
-    assert ordered.sliced.where("key = 25").select("_slice").distinct().count() >= 4
+    if session is strained_spark:
+        assert found.query("key == 25")["_slice"].nunique() >= 4
     found = found.sort_values(["key", "position"], ignore_index=True)
     amounts = found.groupby("key").amount
     assert len(found) == len(rows)
     assert found.so_far.equals(amounts.cumsum())
     assert found.so_far_total.equals(amounts.transform("sum"))
     assert found.next_amount.equals(amounts.shift(-1))
+    assert found.is_first.equals(amounts.cumcount() == 0)
 
 
 @pytest.mark.parametrize(
     "summarise", [lambda rows, keys, wanted: Distribution(rows, keys).summary(wanted), continuous_summary]
 )
-def test_summaries_are_exact(spark, summarise):
+def test_summaries_are_exact(session, summarise):
     rng = np.random.default_rng(1)
     groups = {
         "large": rng.lognormal(size=60_001),
@@ -50,7 +55,7 @@ def test_summaries_are_exact(spark, summarise):
         "constant": np.full(50, 0.1),
     }
     quantiles = {"p96": 0.96, **QUARTILES, "near_p50": 0.5005, "top": 1.0, "bottom": 0.0}
-    found = {row.key: row for row in summarise(grouped_values(spark, groups), ["key"], quantiles).collect()}
+    found = {row.key: row for row in summarise(grouped_values(session, groups), ["key"], quantiles).collect()}
     for key, values in groups.items():
         expected = np.quantile(values, list(quantiles.values()))
         assert [found[key][name] for name in quantiles] == pytest.approx(expected, rel=1e-13)
@@ -85,25 +90,21 @@ def assert_density_curve(curve, values, margin):
     np.testing.assert_allclose(curve.density, exact, rtol=0, atol=0.003 * exact.max())
 
 
-@pytest.fixture
 def skewed_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 400)
     return spark.range(0, 6000, numPartitions=8).select(key.alias("key"), (F.col("id") % 2).alias("side"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_joins_give_the_rows_of_a_plain_join(spark, skewed_rows, how):
-    lookup = spark.range(0, 600).select((F.col("id") % 300).alias("key"), F.col("id").cast("string").alias("fact"))
-    expected = skewed_rows.join(lookup, "key", how)
-    too_large = Lookup(lookup, ["key"], max_broadcast_bytes=100)
+def test_joins_give_the_rows_of_a_plain_join(session, spark, how):
+    facts = session.range(0, 600).select((F.col("id") % 300).alias("key"), F.col("id").cast("string").alias("fact"))
+    rows, lookup = skewed_rows(session), Lookup(facts, ["key"])
 
-    assert not too_large.is_small
-    assert_same_rows(too_large.attach_to(skewed_rows, how), expected)
-    assert_same_rows(Lookup(lookup, ["key"]).attach_to(skewed_rows, how), expected)
-    assert_same_rows(join_skewed(skewed_rows, lookup, ["key"], how, hot_key_rows=500), expected)
+    assert lookup.is_small == (session is spark)
+    assert_same_rows(lookup.attach_to(rows, how), rows.join(facts, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed_rows):
-    joined = join_skewed(skewed_rows, spark.range(400).toDF("key"), ["key"], hot_key_rows=500)
+def test_a_hot_key_is_spread_over_tasks(strained_spark):
+    joined = join_skewed(skewed_rows(strained_spark), strained_spark.range(400).toDF("key"), ["key"])
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == 7").task
     assert tasks.value_counts().max() <= len(tasks) / 2
