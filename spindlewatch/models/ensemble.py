@@ -137,12 +137,12 @@ class TreeEnsemble:
         """Write this model as the two tables that ``load`` reads. They must not exist yet."""
 
         def write_trees() -> None:
-            first_id, name = 1, F.lit(self.constants.model_name)
+            first_id, name = 1, F.lit(self.constants.model_name).alias("model_name")
             for part in self.parts:
                 trees = to_stored(part.value)
                 table = pa.table({"tree_id": np.arange(len(trees)) + first_id, "nodes": trees})
-                rows = spark.createDataFrame(table, TREES_SCHEMA).withColumn("model_name", name).coalesce(1)
-                rows.select("tree_id", "model_name", "nodes").write.parquet(f"{model_dir}/model_trees.parquet", "append")
+                rows = spark.createDataFrame(table, TREES_SCHEMA).select("tree_id", name, "nodes")
+                rows.coalesce(1).write.parquet(f"{model_dir}/model_trees.parquet", mode="append")
                 first_id += len(trees)
 
         constants = small_frame(spark, [astuple(self.constants)], _CONSTANTS_SCHEMA)
@@ -213,4 +213,5 @@ class TreeClassifier(EnsembleStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.ensemble.with_score(PreprocessorModel().transform(dataset), "probability").drop("features")
-        return scored.withColumn("predicted_failure", (F.col("probability") > self.ensemble.constants.cutoff).cast("int"))
+        alerts = F.col("probability") > self.ensemble.constants.cutoff
+        return scored.withColumn("predicted_failure", alerts.cast("int"))

@@ -1,5 +1,6 @@
 """The logistic baselines, fitted by MLlib and applied as a plain column expression."""
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -11,11 +12,15 @@ from spindlewatch.functions.numeric import add_up, sigmoid
 from spindlewatch.functions.quality import is_failure, is_normal
 from spindlewatch.models.persistence import SavedStage
 from spindlewatch.models.preprocessing import PreprocessorModel, feature_matrix
+from spindlewatch.operators.reshape import named
 from spindlewatch.schema import FEATURES, INPUTS, LABEL, require_columns
 
 MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9
 
+# Standardised features that vary less than this along an axis do so only by rounding.
+_MIN_VARIANCE = 1e-9
+
 
 class LogisticClassifier(Model, SavedStage):
     """Adds the unrounded ``probability`` of failure and ``predicted_failure`` to six-field records."""
@@ -41,18 +46,44 @@ class LogisticClassifier(Model, SavedStage):
         return scored.withColumn("predicted_failure", (F.col("probability") > 0.5).cast("int"))
 
 
+def _principal_axes(features: DataFrame, rows: int) -> np.ndarray:
+    """The orthonormal directions in which the features vary independently, one per line."""
+    upper = np.triu_indices(len(FEATURES))
+    sums = ", ".join(f"sum({name})" for name in FEATURES)
+    products = ", ".join(f"sum({FEATURES[first]} * {FEATURES[second]})" for first, second in zip(*upper))
+    found = features.agg(*named(sums=f"array({sums})", products=f"array({products})")).first()
+
+    covariance = -np.outer(found.sums, found.sums) / rows / rows
+    covariance[upper] += np.array(found.products) / rows
+    variances, axes = np.linalg.eigh(covariance, UPLO="U")
+    return axes.T[variances >= min(_MIN_VARIANCE, variances.max())]
+
+
+def _along_axes(features: DataFrame, axes: np.ndarray) -> DataFrame:
+    """The label, and as the vector ``features`` each row's position along the axes."""
+    positions = {
+        f"axis_{number}": " + ".join(f"{name} * {share}D" for name, share in zip(FEATURES, axis))
+        for number, axis in enumerate(axes)
+    }
+    rotated = features.select(LABEL, *named(**positions))
+    return VectorAssembler(inputCols=list(positions), outputCol="features").transform(rotated)
+
+
 def fit_logistic(rows: DataFrame, scaler: PreprocessorModel, balanced: bool) -> LogisticClassifier | None:
     """Minimise the sum of log losses plus half the squared coefficients; None unless both classes occur.
 
     ``rows`` are complete and labelled. If ``balanced``, both classes get the same total weight.
+
+    The engineered features are nearly collinear with the sensors, which slows L-BFGS down. Fitting along the
+    principal axes takes about a quarter of the passes, and a rotation changes neither loss nor penalty.
     """
     normals, failures = rows.agg(F.count_if(is_normal()), F.count_if(is_failure())).first()
     if not normals or not failures:
         return None
-    total = normals + failures
+    total, features = normals + failures, feature_matrix(rows, scaler, keep=[LABEL])
     weight = F.when(is_failure(), total / (2 * failures)).otherwise(total / (2 * normals)) if balanced else F.lit(1.0)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    examples = assembler.transform(feature_matrix(rows, scaler, keep=[LABEL])).withColumn("weight", weight)
+    axes = _principal_axes(features, total)
+    examples = _along_axes(features, axes).withColumn("weight", weight)
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
     fitted = LogisticRegression(
         labelCol=LABEL,
@@ -64,7 +95,7 @@ def fit_logistic(rows: DataFrame, scaler: PreprocessorModel, balanced: bool) ->
     ).fit(examples)
     return LogisticClassifier(
         scales=scaler.getOrDefault("scales"),
-        coefficients=fitted.coefficients.toArray(),
+        coefficients=fitted.coefficients.toArray() @ axes,
         intercept=fitted.intercept,
         objective=fitted.summary.objectiveHistory[-1] * total,
         trainingRows=total,

@@ -40,7 +40,8 @@ _MOMENTS = {
 
 def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct value of each group with its number of ``copies``; the input may be counted already."""
-    return values.groupBy(*keys, "value").agg(*named(copies="sum(copies)" if "copies" in values.columns else "count(*)"))
+    copies = "sum(copies)" if "copies" in values.columns else "count(*)"
+    return values.groupBy(*keys, "value").agg(*named(copies=copies))
 
 
 def sketched_quantiles(value: Column | str, ranks: Iterable[float]) -> Column:

@@ -32,10 +32,9 @@ _PR_TOLERANCE = 0.01
 _CLASS_COUNTS = {"normals": "count_if(actual = 0)", "failures": "count_if(actual = 1)"}
 
 # From the steps of a ranking: the ROC area by trapezoids, and the precision averaged over recall.
-_AREAS = {
-    "roc_auc": "least(coalesce(sum(try_divide(normals, fp_total) * try_divide(tp - failures / 2, tp_total)), 0.5D), 1)",
-    "pr_auc": "least(coalesce(sum(try_divide(failures, tp_total) * tp / (tp + fp)), 0), 1)",
-}
+_ROC_AREA = "try_divide(sum(normals * (tp - failures / 2)), double(sum(normals)) * sum(failures))"
+_PR_AREA = "try_divide(sum(failures * (tp / (tp + fp))), sum(failures))"
+_AREAS = {"roc_auc": f"least(coalesce({_ROC_AREA}, 0.5D), 1)", "pr_auc": f"least(coalesce({_PR_AREA}, 0), 1)"}
 
 
 def is_decided() -> Column:
@@ -101,7 +100,7 @@ class Ranking:
     """Each model's distinct probabilities from the top, with the alerts raised down to each of them."""
 
     def __init__(self, predictions: DataFrame):
-        logged = {"caught": "count_if(actual = 1 AND predicted = 1)", "predicted_failures": "count_if(predicted = 1)"}
+        logged = {"caught": "count_if(actual = 1 AND predicted = 1)", "alerts": "count_if(predicted = 1)"}
         steps = (
             predictions.where(is_judged())
             .groupBy("model_name", F.expr("-probability AS highest_first"))
@@ -112,10 +111,8 @@ class Ranking:
     def metrics(self) -> DataFrame:
         """Each model's confusion counts and six headline measures, exact and unrounded; ties count half."""
         steps = self._steps.with_running_sums(fp="normals", tp="failures").rows
-        sums = {name: f"sum({name})" for name in ("normals", "failures", "caught", "predicted_failures")}
-        cells = named(
-            tn="normals - predicted_failures + caught", fp="predicted_failures - caught", fn="failures - caught", tp="caught"
-        )
+        sums = {name: f"sum({name})" for name in ("normals", "failures", "caught", "alerts")}
+        cells = named(tn="normals - alerts + caught", fp="alerts - caught", fn="failures - caught", tp="caught")
         counts = steps.groupBy("model_name").agg(*named(**sums, **_AREAS)).select("model_name", *cells, *_AREAS)
         measured = counts.withColumns(measures("accuracy", "precision", "recall", "f1_score"))
         return measured.select("model_name", *CONFUSION, *MEASURES)
@@ -124,9 +121,9 @@ class Ranking:
         """The ROC curves from their origin, without the points between two equal steps."""
         is_corner = "is_first OR NOT (normals <=> next_normals AND failures <=> next_failures)"
         steps = self._steps.with_neighbours("normals", "failures")
-        corners = steps.with_running_sums(fp="normals", tp="failures", point_no=f"int({is_corner})").rows.where(is_corner)
+        counted = steps.with_running_sums(fp="normals", tp="failures", point_no=f"int({is_corner})").rows
         rates = named(fpr=ratio("fp", "fp_total"), tpr=ratio("tp", "tp_total"))
-        return _curve_points(corners).select("model_name", "point_no", "threshold", "fp", "tp", *rates)
+        return _curve_points(counted.where(is_corner)).select("model_name", "point_no", "threshold", "fp", "tp", *rates)
 
     def precision_recall_points(self) -> DataFrame:
         """The precision-recall curves from recall 0, with the share of failures as their baseline."""
@@ -181,7 +178,8 @@ def approximate_areas(predictions: DataFrame) -> DataFrame:
         .groupBy("model_name", F.expr(bucket))
         .agg(*named(**_CLASS_COUNTS, pooled="min(probability) < max(probability)"))
     )
-    steps = OrderedGroups(buckets, ["model_name"], ["highest_first"]).with_running_sums(fp="normals", tp="failures").rows
+    from_top = OrderedGroups(buckets, ["model_name"], ["highest_first"])
+    steps = from_top.with_running_sums(fp="normals", tp="failures").rows
 
     unsure_recall = "if(pooled, try_divide(failures, tp_total), 0)"
     best_precision = "try_divide(tp, tp + fp - normals)"

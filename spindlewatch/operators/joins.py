@@ -6,24 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, shuffle_partitions
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import materialize, stored_bytes
 
 # Beyond so many larger ones, no key can fill a task alone. All keys are joined, salted or not.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Measure a frame of numbers, text and arrays of numbers."""
-    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"coalesce(array_size({name}) * 8L, 0)")
-    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-
-
 class Lookup:
     """A table that is usually small, such as statistics per group, to be joined onto many rows.
 
@@ -34,7 +23,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = materialize(rows)
         self.keys = list(keys)
-        self.is_small = _size_in_bytes(self.rows) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+        self.is_small = stored_bytes(self.rows) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left or anti join of ``rows`` with this table."""

@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from spindlewatch.operators.reshape import named, with_columns
 from spindlewatch.session import MAX_WINDOW_ROWS, shuffle_partitions
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import materialize, stored_bytes
 
 _SLICE = "_slice"
 
+# Even compressed, a row that differs from all others takes this much of a checkpoint.
+_MIN_ROW_BYTES = 4
+
+
+def _fits_windows(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no group is too large for one task. In a tiny table the groups need not be counted."""
+    most = MAX_WINDOW_ROWS.of(stored.sparkSession)
+    is_tiny = stored_bytes(stored) <= most * _MIN_ROW_BYTES
+    return is_tiny or stored.groupBy(*keys).count().where(f"count > {most}").isEmpty()
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -30,10 +40,10 @@ class OrderedGroups:
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Compute ``rows`` once, and slice them if any group is too large for a task."""
         spark, stored = rows.sparkSession, materialize(rows)
-        if stored.groupBy(*keys).count().where(f"count > {MAX_WINDOW_ROWS.of(spark)}").isEmpty():
+        if _fits_windows(stored, keys):
             return OrderedGroups(stored, keys, order)
         # Range bounds are sampled, so the slices are stored for all readers to agree on them.
-        ranged = stored.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+        ranged = stored.repartitionByRange(shuffle_partitions(spark), *keys, *order).sortWithinPartitions(*order)
         return _SlicedGroups(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
     def with_running_sums(self, **amounts: str) -> "OrderedGroups":

@@ -24,9 +24,12 @@ def class_weights(trainable: DataFrame) -> DataFrame:
     classes = count_true([normals > 0, failures > 0])
 
     def weights(label: int, rows: Column, boost: Column, half_boost: Column) -> Column:
-        balanced = ratio(normals + failures, classes * rows)
         return record(
-            **{LABEL: label}, class_rows=rows, balanced_weight=balanced, boost_weight=boost, half_boost_weight=half_boost
+            machine_failure=label,
+            class_rows=rows,
+            balanced_weight=ratio(normals + failures, classes * rows),
+            boost_weight=boost,
+            half_boost_weight=half_boost,
         )
 
     rarity, one = ratio(normals, failures), F.lit(1.0)

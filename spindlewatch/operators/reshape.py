@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spindlewatch.functions.numeric import as_column
+
 _SKETCHES_PER_CORE = 2
 
 
@@ -22,7 +24,7 @@ def named(**columns: Column | str) -> list[Column]:
 
 def with_columns(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """``withColumns`` for columns or SQL expressions."""
-    return rows.withColumns({name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()})
+    return rows.withColumns({name: as_column(value) for name, value in columns.items()})
 
 
 def record(**fields: Column | str | float | None) -> Column:

@@ -12,6 +12,10 @@ from spindlewatch.sources.snapshots import SnapshotTable
 from spindlewatch.sources.tables import read_export_lines, read_telemetry
 
 
+def _classified_lines(lines: DataFrame) -> DataFrame:
+    return exports.classify_lines(spread(lines), exports.file_layouts(exports.header_lines(lines)))
+
+
 def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each delivered file whether its header has all mandatory columns, and what is missing or extra."""
     return exports.check_files(read_export_lines(spark, data_dir))
@@ -23,7 +27,7 @@ def ingest_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str
     Publishes ``telemetry``, ``refused_files`` and ``quarantined_lines``.
     """
     output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
-    classified = exports.classify_lines(spread(lines), exports.file_layouts(exports.header_lines(lines)))
+    classified = _classified_lines(lines)
     telemetry, *_ = run_together(
         spark,
         lambda: output.write_table("telemetry", exports.typed_rows(classified)),
@@ -54,7 +58,7 @@ def upsert_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str
     Also publishes ``refused_files`` and ``quarantined_lines``. Running it again changes nothing.
     """
     output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
-    classified = exports.classify_lines(spread(lines), exports.file_layouts(exports.header_lines(lines)))
+    classified = _classified_lines(lines)
     quarantined = exports.quarantined_lines(classified).unionByName(exports.lines_without_udi(classified))
 
     schema = f"{STREAM_SCHEMAS['telemetry']}, source_file_id bigint"

@@ -29,7 +29,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-MAX_BROADCAST_BYTES = Limit("spark.spindlewatch.maxBroadcastBytes", 32 << 20)
+MAX_BROADCAST_BYTES = Limit("spark.spindlewatch.maxBroadcastBytes", 10 << 20)
 MAX_WINDOW_ROWS = Limit("spark.spindlewatch.maxWindowRows", 200_000)
 HOT_KEY_ROWS = Limit("spark.spindlewatch.hotKeyRows", 100_000)
 

@@ -44,6 +44,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _checkpoint_path(materialized: DataFrame) -> str:
+    return materialized._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind a result of ``materialize``. Runs no Spark job."""
+    file_system, location = _locate(materialized.sparkSession, _checkpoint_path(materialized))
+    return file_system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
@@ -80,7 +90,7 @@ class OwnFolders:
     def checkpoint(self, rows: DataFrame) -> DataFrame:
         """``materialize`` the state of an iteration."""
         stored = materialize(rows)
-        self._created.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        self._created.append(_checkpoint_path(stored))
         return stored
 
     def keep_latest(self, count: int) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.operators import exports
 from spindlewatch.operators.joins import Lookup
+from spindlewatch.operators.reshape import spread
 from spindlewatch.schema import STREAM_SCHEMAS
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
@@ -51,10 +52,11 @@ class _ExportLoader:
 
         layouts = exports.file_layouts(headers)
         classified = exports.classify_lines(pending, layouts)
+        typed = exports.typed_rows(exports.classify_lines(spread(pending), layouts))
         set_aside, is_early = exports.quarantined_lines(classified), F.col("reason") == exports.NO_HEADER
         run_together(
             lines.sparkSession,
-            lambda: self._telemetry.append(number, exports.typed_rows(classified)),
+            lambda: self._telemetry.append(number, typed),
             lambda: self._quarantine.append(number, set_aside.where(~is_early)),
             lambda: self._early_lines.append(number, set_aside.where(is_early)),
             lambda: self._headers.append(number, new_headers),

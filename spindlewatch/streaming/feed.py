@@ -4,6 +4,10 @@ Records can be redelivered or late by weeks, and machine clocks can run ahead, s
 safe. The ids seen so far are kept in the state store, spread over the cluster by id.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,17 @@ from spindlewatch.sources.outputs import OutputFolder
 from spindlewatch.streaming.runner import AppendTable, keep_table_current, read_stream, run_stream
 
 
+def _first_arrivals(records: DataFrame) -> DataFrame:
+    """Each record once. Spark would shuffle all copies of a record to one task, so tasks first drop their own."""
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["record_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return records.mapInArrow(without_copies, records.schema).dropDuplicates(["record_id"])
+
+
 def stream_machine_state(
     spark: SparkSession,
     data_dir: str,
@@ -41,9 +56,9 @@ def stream_machine_state(
             lambda: quarantine.append(number, validation.invalid_records(records)),
         )
 
-    first_arrivals = read_stream(spark, data_dir, "scoring_feed", files_per_batch).dropDuplicates(["record_id"])
-    run_stream(first_arrivals, "machine_state", output, store, interval, large_state=True)
-    return states.read(score(first_arrivals).schema)
+    feed = _first_arrivals(read_stream(spark, data_dir, "scoring_feed", files_per_batch))
+    run_stream(feed, "machine_state", output, store, interval, large_state=True)
+    return states.read(score(feed).schema)
 
 
 def stream_latest_machine_state(
@@ -72,7 +87,7 @@ def stream_daily_alert_rates(
     """Keep ``daily_alert_rates``, the outlier and high-risk shares per measured day, to warn of drift."""
     output, models = OutputFolder(spark, output_dir), DeployedModels.load(spark, model_dir or data_dir)
     dated = read_stream(spark, data_dir, "scoring_feed", files_per_batch).dropna(subset="measured_at")
-    records = validation.valid_records(dated, ["record_id", "measured_at"]).dropDuplicates(["record_id"])
+    records = _first_arrivals(validation.valid_records(dated, ["record_id", "measured_at"]))
     rows, anomalies, high_risk = F.count("*"), F.count_if("is_anomaly"), F.count_if(F.col("risk_level") == "High")
     days = (
         scoring.with_both_verdicts(records, models)

@@ -66,7 +66,8 @@ def test_integers(spark, number_texts, kind, bits):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_fields_survive_a_round_trip(spark, quoting):
     rng = random.Random(2)
-    rows = [["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(rng.randrange(2, 6))] for _ in range(500)]
+    widths = [rng.randrange(2, 6) for _ in range(500)]
+    rows = [["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(width)] for width in widths]
     rows.append(['","' * 20_000, ""])
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(rows)

@@ -30,7 +30,9 @@ def test_scoring_shuffles_nothing_and_calls_each_model_once(spark, odd_dir, fina
     assert plan.count("over_trees(") == 2
 
 
-@pytest.mark.parametrize("job", ["build_feature_table", "envelope_indicators", "implausible_readings", "operator_status"])
+@pytest.mark.parametrize(
+    "job", ["build_feature_table", "envelope_indicators", "implausible_readings", "operator_status"]
+)
 def test_row_by_row_jobs_are_one_stage_in_the_jvm(spark, odd_dir, final_plan, job):
     assert not re.search("Exchange|Python", final_plan(JOBS[job](spark, odd_dir)))
 
