@@ -5,14 +5,14 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import add_up, sigmoid
-from spindlewatch.functions.quality import is_failure, is_normal
+from spindlewatch.functions.quality import is_failure
 from spindlewatch.models.persistence import SavedStage
 from spindlewatch.models.preprocessing import PreprocessorModel, feature_matrix
-from spindlewatch.operators.reshape import named
+from spindlewatch.operators.reshape import computed_once, named
 from spindlewatch.schema import FEATURES, INPUTS, LABEL, require_columns
 
 MAX_ITERATIONS = 1000
@@ -20,6 +20,7 @@ _TOLERANCE = 1e-9
 
 # Standardised features that vary less than this along an axis do so only by rounding.
 _MIN_VARIANCE = 1e-9
+_PAIRS = np.triu_indices(len(FEATURES))
 
 
 class LogisticClassifier(Model, SavedStage):
@@ -46,15 +47,19 @@ class LogisticClassifier(Model, SavedStage):
         return scored.withColumn("predicted_failure", (F.col("probability") > 0.5).cast("int"))
 
 
-def _principal_axes(features: DataFrame, rows: int) -> np.ndarray:
-    """The orthonormal directions in which the features vary independently, one per line."""
-    upper = np.triu_indices(len(FEATURES))
+def _moments(features: DataFrame) -> Row:
+    """The numbers of rows and failures, and the sums of the features and of their products."""
     sums = ", ".join(f"sum({name})" for name in FEATURES)
-    products = ", ".join(f"sum({FEATURES[first]} * {FEATURES[second]})" for first, second in zip(*upper))
-    found = features.agg(*named(sums=f"array({sums})", products=f"array({products})")).first()
+    products = ", ".join(f"sum({FEATURES[first]} * {FEATURES[second]})" for first, second in zip(*_PAIRS))
+    moments = named(rows="count(*)", failures=f"sum({LABEL})", sums=f"array({sums})", products=f"array({products})")
+    return features.agg(*moments).first()
+
 
-    covariance = -np.outer(found.sums, found.sums) / rows / rows
-    covariance[upper] += np.array(found.products) / rows
+def _principal_axes(moments: Row) -> np.ndarray:
+    """The orthonormal directions in which the features vary independently, one per line."""
+    means = np.array(moments.sums) / moments.rows
+    covariance = -np.outer(means, means)
+    covariance[_PAIRS] += np.array(moments.products) / moments.rows
     variances, axes = np.linalg.eigh(covariance, UPLO="U")
     return axes.T[variances >= min(_MIN_VARIANCE, variances.max())]
 
@@ -65,7 +70,9 @@ def _along_axes(features: DataFrame, axes: np.ndarray) -> DataFrame:
         f"axis_{number}": " + ".join(f"{name} * {share}D" for name, share in zip(FEATURES, axis))
         for number, axis in enumerate(axes)
     }
-    rotated = features.select(LABEL, *named(**positions))
+    # Kept apart from the features and free of null checks, the rotation is short enough for the JVM to compile.
+    filled = computed_once({name: F.coalesce(name, F.lit(0.0)) for name in FEATURES})
+    rotated = features.select(LABEL, filled).select(LABEL, *named(**positions))
     return VectorAssembler(inputCols=list(positions), outputCol="features").transform(rotated)
 
 
@@ -77,12 +84,14 @@ def fit_logistic(rows: DataFrame, scaler: PreprocessorModel, balanced: bool) ->
     The engineered features are nearly collinear with the sensors, which slows L-BFGS down. Fitting along the
     principal axes takes about a quarter of the passes, and a rotation changes neither loss nor penalty.
     """
-    normals, failures = rows.agg(F.count_if(is_normal()), F.count_if(is_failure())).first()
-    if not normals or not failures:
+    features = feature_matrix(rows, scaler, keep=[LABEL])
+    moments = _moments(features)
+    total, failures = moments.rows, moments.failures
+    if not failures or failures == total:
         return None
-    total, features = normals + failures, feature_matrix(rows, scaler, keep=[LABEL])
-    weight = F.when(is_failure(), total / (2 * failures)).otherwise(total / (2 * normals)) if balanced else F.lit(1.0)
-    axes = _principal_axes(features, total)
+    class_rows = F.when(is_failure(), failures).otherwise(total - failures)
+    weight = total / 2 / class_rows if balanced else F.lit(1.0)
+    axes = _principal_axes(moments)
     examples = _along_axes(features, axes).withColumn("weight", weight)
     # MLlib averages the loss over the weights, which add up to the number of rows either way.
     fitted = LogisticRegression(
