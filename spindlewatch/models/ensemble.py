@@ -18,7 +18,7 @@ from spindlewatch.models.shapley import expected_sum, shapley_sums
 from spindlewatch.models.trees import BatchFunction, feature_lines, from_stored, leaf_sums, to_stored
 from spindlewatch.operators.reshape import small_frame
 from spindlewatch.session import run_together
-from spindlewatch.sources.storage import exists, materialize
+from spindlewatch.sources.storage import exists, store
 
 # A model's name also says how its leaf values make a score.
 FAILURE_FOREST = "failure_forest"
@@ -29,6 +29,8 @@ OUTLIER_FOREST = "outlier_forest"
 MAX_BROADCAST_NODES = 1 << 22
 # A tree counts as at least this many nodes, for the lookup tables that tasks build from it.
 _MIN_TREE_NODES = MAX_BROADCAST_NODES // 256
+# Trees travel inside the tasks that save them, and Spark limits the size of a task.
+_TREES_PER_TASK = 16
 
 _CONSTANTS_SCHEMA = (
     "model_name string, intercept double, path_norm double, cutoff double, score_min double, score_max double"
@@ -135,18 +137,12 @@ class TreeEnsemble:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write this model as the two tables that ``load`` reads. They must not exist yet."""
-
-        def write_trees() -> None:
-            first_id, name = 1, F.lit(self.constants.model_name).alias("model_name")
-            for part in self.parts:
-                trees = to_stored(part.value)
-                table = pa.table({"tree_id": np.arange(len(trees)) + first_id, "nodes": trees})
-                rows = spark.createDataFrame(table, TREES_SCHEMA).select("tree_id", name, "nodes")
-                rows.coalesce(1).write.parquet(f"{model_dir}/model_trees.parquet", mode="append")
-                first_id += len(trees)
-
         constants = small_frame(spark, [astuple(self.constants)], _CONSTANTS_SCHEMA)
-        run_together(spark, write_trees, lambda: constants.write.parquet(f"{model_dir}/saved_models.parquet"))
+        run_together(
+            spark,
+            lambda: constants.write.parquet(f"{model_dir}/saved_models.parquet"),
+            lambda: self._write_trees(spark, f"{model_dir}/model_trees.parquet"),
+        )
 
     def with_constants(self, **changes: float | None) -> "TreeEnsemble":
         """The same trees with some constants changed."""
@@ -171,6 +167,15 @@ class TreeEnsemble:
         """The margin expected when no feature is known; adding the contributions gives the row's margin."""
         return self.constants.intercept + sum(expected_sum(part.value) for part in self.parts)
 
+    def _write_trees(self, spark: SparkSession, path: str) -> None:
+        first_id, name = 1, F.lit(self.constants.model_name).alias("model_name")
+        for part in self.parts:
+            trees = to_stored(part.value)
+            table = pa.table({"tree_id": np.arange(len(trees)) + first_id, "nodes": trees})
+            rows = spark.createDataFrame(pa.Table.from_batches(table.to_batches(_TREES_PER_TASK)), TREES_SCHEMA)
+            rows.select("tree_id", name, "nodes").write.parquet(path, mode="append")
+            first_id += len(trees)
+
     def _with_sum(self, rows: DataFrame, name: str, kernel: Kernel, per_feature: bool = False) -> DataFrame:
         """Add a kernel's result, one number or one per feature, summed over all parts; null without trees."""
         if not self.parts:
@@ -178,7 +183,7 @@ class TreeEnsemble:
         first, *others = (_apply_kernel(kernel, part, per_feature) for part in self.parts)
         rows = rows.withColumn(name, first)
         for more in others:
-            rows = rows if rows.isStreaming else materialize(rows)
+            rows = rows if rows.isStreaming else store(rows)
             total = F.zip_with(name, more, lambda a, b: a + b) if per_feature else F.col(name) + more
             rows = rows.withColumn(name, total)
         return rows

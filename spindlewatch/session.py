@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark actions at the same time."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
@@ -16,6 +17,13 @@ _SETTINGS = {
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    # Training makes hundreds of short passes, and TCP adds a delay to each exchange with a Python worker.
+    "spark.python.unix.domain.socket.enabled": os.name == "posix",
+    # Otherwise every stream starts its own set of Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 class Limit(NamedTuple):
@@ -30,7 +38,7 @@ class Limit(NamedTuple):
 
 
 MAX_BROADCAST_BYTES = Limit("spark.spindlewatch.maxBroadcastBytes", 10 << 20)
-MAX_WINDOW_ROWS = Limit("spark.spindlewatch.maxWindowRows", 200_000)
+MAX_WINDOW_ROWS = Limit("spark.spindlewatch.maxWindowRows", 500_000)
 HOT_KEY_ROWS = Limit("spark.spindlewatch.hotKeyRows", 100_000)
 
 
@@ -42,9 +50,8 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """
     builder = SparkSession.builder.appName("spindlewatch").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "8g"}
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings or {}).getOrCreate()
 
 

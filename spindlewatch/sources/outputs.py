@@ -53,9 +53,12 @@ class OutputFolder:
         return self.spark.read.parquet(path) if is_committed(self.spark, path) else None
 
     def read_report(self, name: str) -> DataFrame | None:
-        """A published JSON report, or None if there is none."""
+        """A published JSON report, or None if there is none or it holds no document."""
         path = f"{self.path}/{name}.json"
-        return self.spark.read.json(path) if exists(self.spark, path) else None
+        if not exists(self.spark, path):
+            return None
+        report = self.spark.read.json(path)
+        return report if report.columns else None
 
     def read_csv(self, name: str) -> DataFrame | None:
         """A published CSV summary, or None if there is none."""
