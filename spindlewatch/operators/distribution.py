@@ -123,27 +123,36 @@ class Distribution:
 
 
 def _narrowed_value(brackets: int) -> str:
-    """The value itself inside a bracket, else the edge of a bracket next to it. Order is preserved."""
-    cases = " ".join(
-        f"WHEN value < edges[{low}] THEN edges[{low}] WHEN value <= edges[{low + 1}] THEN value"
-        for low in range(0, 2 * brackets, 2)
-    )
-    return f"CASE WHEN value_count < {_MIN_BRACKETED_ROWS} THEN value {cases} ELSE edges[{2 * brackets - 1}] END"
+    """The value itself inside a bracket, else one stand-in for its whole gap. Order is preserved."""
+    cases = [f"WHEN value_count < {_MIN_BRACKETED_ROWS} THEN value"]
+    for low in range(0, 2 * brackets, 2):
+        stand_in = f"edges[{low - 1}] / 2 + edges[{low}] / 2" if low else "double('-inf')"
+        cases += [f"WHEN value < edges[{low}] THEN {stand_in}", f"WHEN value <= edges[{low + 1}] THEN value"]
+    return f"CASE {' '.join(cases)} ELSE double('inf') END"
+
+
+def _if_bracketed(name: str, bracket: int) -> str:
+    """A quantile inside its bracket is exact. The sketch is random, so a miss is possible in theory."""
+    low = 2 * bracket
+    is_exact = f"value_count < {_MIN_BRACKETED_ROWS} OR {name} BETWEEN edges[{low}] AND edges[{low + 1}]"
+    return f"if({is_exact}, {name}, raise_error('The sketch missed the quantile {name}; run the job again.'))"
 
 
 def continuous_summary(values: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
     """The exact result of ``Distribution.summary`` for values that rarely repeat, without shuffling them.
 
-    A sketch brackets each quantile. A second scan moves the values outside the brackets onto their edges,
-    which leaves every rank inside as it is, so only about 0.2% per quantile remain to be sorted.
+    A sketch brackets each quantile. A second scan makes the values between two brackets equal, which leaves
+    every rank inside the brackets as it is, so only about 0.2% per quantile remain to be sorted.
     """
-    edge_ranks = [min(1.0, max(0.0, rank + side * _BRACKET)) for rank in sorted(quantiles.values()) for side in (-1, 1)]
+    ascending = sorted(quantiles, key=quantiles.get)
+    edge_ranks = [min(1.0, max(0.0, quantiles[name] + side * _BRACKET)) for name in ascending for side in (-1, 1)]
     statistics = named(**_MOMENTS, edges=sketched_quantiles("value", edge_ranks))
     sketches = Lookup(for_sketching(values).groupBy(*keys).agg(*statistics), keys)
     narrowed = with_columns(sketches.attach_to(values), value=_narrowed_value(len(quantiles)))
-    exact = Distribution(narrowed, keys).summary(quantiles).select(*keys, *quantiles)
-    return sketches.attach_to(exact).select(
-        *keys, "value_count", "mean_value", "std_dev", "min_value", *quantiles, "max_value"
+    found = Distribution(narrowed, keys).summary(quantiles).select(*keys, *quantiles)
+    exact = named(**{name: _if_bracketed(name, ascending.index(name)) for name in quantiles})
+    return sketches.attach_to(found).select(
+        *keys, "value_count", "mean_value", "std_dev", "min_value", *exact, "max_value"
     )
 
 

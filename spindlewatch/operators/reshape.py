@@ -10,8 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spindlewatch.functions.numeric import as_column
-
-_SKETCHES_PER_CORE = 2
+from spindlewatch.session import shuffle_partitions
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -85,4 +84,5 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def for_sketching(scan: DataFrame) -> DataFrame:
     """Let each task read many files, so that the sketches to merge grow with the cluster and not the data."""
-    return scan.coalesce(_SKETCHES_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism)
+    spark = scan.sparkSession
+    return scan.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from spindlewatch.operators import distribution
 from spindlewatch.operators.distribution import QUARTILES, Distribution, continuous_summary, density_curves
 from spindlewatch.operators.joins import Lookup, join_skewed
 from spindlewatch.operators.ordered import OrderedGroups
@@ -64,6 +66,13 @@ def test_summaries_are_exact(session, summarise):
         assert found[key].std_dev == pytest.approx(values.std(ddof=1))
 
 
+def test_a_missed_bracket_is_an_error_and_not_a_wrong_quantile(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "sketched_quantiles", lambda *_: F.lit([10.0, 20.0]))
+    summary = continuous_summary(grouped_values(spark, {"even": np.arange(20_000.0)}), ["key"], {"p50": 0.5})
+    with pytest.raises(SparkRuntimeException, match="missed the quantile p50"):
+        summary.collect()
+
+
 @pytest.mark.parametrize("margin", [0, 3])
 def test_density_curves_match_the_exact_kernel_sum(spark, margin):
     rng = np.random.default_rng(2)
