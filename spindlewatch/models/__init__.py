@@ -1 +1,8 @@
-"""Preprocessors, classifiers and the outlier detector, as Spark ML stages."""
+"""Features, classifiers and the outlier detector as Spark ML stages.
+
+Fitting: ``preprocessing`` and ``logistic`` use built-in aggregates and MLlib. ``forest`` and ``boosting`` grow
+trees from the passes in ``histograms`` over the rows of a ``training_set``. ``isolation`` grows a tree per group.
+
+Applying: ``deployed`` finds the saved models, and ``ensemble`` broadcasts their trees to an Arrow UDF, which runs
+the batch kernels of ``trees``, ``boxes`` and ``shapley``.
+"""

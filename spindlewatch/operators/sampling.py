@@ -24,6 +24,9 @@ _DRAW_BITS = 62
 _BITS_PER_SCAN = 13
 _COPIES_PER_TASK = 100_000
 
+# A sample is numbered in one task and broadcast.
+MAX_SAMPLE_ROWS = 100_000
+
 
 def _fingerprint(columns: Sequence[str]) -> Column:
     """A hash of a row's values. The hash skips nulls, so their places are hashed as well."""
@@ -54,6 +57,8 @@ def sample_rows(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
 
     Only the rows' fingerprints are shuffled to find the lowest draws. A second scan fetches those rows.
     """
+    if not 0 <= size <= MAX_SAMPLE_ROWS:
+        raise ValueError(f"A sample holds 0 to {MAX_SAMPLE_ROWS} rows; use stratify for a larger share.")
     marked = rows.withColumn("_fingerprint", _fingerprint(rows.columns))
     lowest = with_draws(marked.select("_fingerprint"), seed).orderBy(DRAW).limit(size)
     drawn = lowest.withColumn("sample_no", F.row_number().over(Window.orderBy(DRAW)))

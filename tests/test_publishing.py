@@ -70,6 +70,12 @@ def test_both_comparison_files_read_back_to_the_result(spark, small_dir, tmp_pat
         assert row.items() <= (document | document["measures"] | document["confusion_matrix"]).items()
 
 
+def test_the_overview_tolerates_an_empty_comparison(spark, odd_dir, empty_dir, tmp_path):
+    JOBS["compare_models"](spark, empty_dir, str(tmp_path))
+    overview = JOBS["fleet_overview"](spark, odd_dir, str(tmp_path))
+    assert_same_rows(overview, run_sql(odd_dir, sql_statements()["fleet_overview"]))
+
+
 def test_preprocessors_are_fitted_on_the_training_set_alone(spark, odd_dir, tmp_path):
     JOBS["prepare_training_data"](spark, odd_dir, str(tmp_path), test_share=0.3, seed=1)
 
@@ -109,6 +115,7 @@ def test_every_export_line_is_loaded_quarantined_or_empty(spark, odd_dir, tmp_pa
 
 def test_deliveries_can_be_merged_one_by_one_and_again(spark, tmp_path):
     stored = [reading(1), reading(1, torque_nm=1.0), reading(2), reading(2)]
+    # The export lines are made up for the test, and cut short on purpose.
     first = [(1, 1, HEADER), (1, 2, "1,old"), (1, 3, "3,early"), (1, 4, "3,late"), (1, 5, ",keyless")]
     second = [(2, 1, HEADER), (2, 2, "1,new")]
 

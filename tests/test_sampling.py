@@ -66,9 +66,11 @@ def test_copies_are_sampled_in_proportion(fleet):
     assert (sample_rows(fleet, 900).toPandas().udi == -1).mean() == pytest.approx(1 / 3, abs=0.05)
 
 
-def test_impossible_shares_are_refused(fleet):
+def test_impossible_shares_and_sizes_are_refused(fleet):
     with pytest.raises(ValueError, match="test_share"):
         stratify(fleet, test_share=1.5)
+    with pytest.raises(ValueError, match="A sample holds"):
+        sample_rows(fleet, 10**9)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
