@@ -1,4 +1,4 @@
 """Column expressions: each works on one row and runs inside the JVM.
 
-Building an expression costs a round trip to the JVM per operator, so the fixed ones are cached.
+Building an expression costs several calls to the JVM per operator, so the fixed ones are built once.
 """

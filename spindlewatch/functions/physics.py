@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import finite, ratio
 from spindlewatch.schema import SENSORS, TYPE_FEATURES
+from spindlewatch.session import built_once
 
 # Limits of the safe operating envelope.
 MIN_TEMP_DIFFERENCE_K = 8.9
@@ -17,13 +17,13 @@ MAX_POWER_W = 9000.0
 MAX_OVERSTRAIN = 9000.0
 
 
-@cache
+@built_once
 def sensor_values() -> Mapping[str, Column]:
     """The five sensors as doubles, null unless finite."""
     return {name: finite(name) for name in SENSORS}
 
 
-@cache
+@built_once
 def engineered_features() -> Mapping[str, Column]:
     """Heat gradient, thermal ratio, spindle power and load on a worn tool.
 
@@ -43,7 +43,7 @@ def numeric_features() -> dict[str, Column]:
     return {**sensor_values(), **engineered_features()}
 
 
-@cache
+@built_once
 def model_features() -> Mapping[str, Column]:
     """An indicator per quality variant, then the numeric features. An unknown variant gives three zeros."""
     indicators = {name: F.expr(f"double(product_type <=> '{letter}')") for name, letter in TYPE_FEATURES.items()}

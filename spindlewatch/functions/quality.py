@@ -5,13 +5,14 @@ These expect NaN to be null already, as ``sources.tables.conform_telemetry`` lea
 
 import operator
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.numeric import Operand, as_column, count_true, is_finite
 from spindlewatch.schema import LABEL, MODES, PHYSICAL_BOUNDS, PRODUCT_TYPES, SENSORS, TELEMETRY_COLUMNS
+from spindlewatch.session import built_once
 
 
 def is_usable(name: str, value: Column | None = None) -> Column:
@@ -30,49 +31,49 @@ def is_bad(name: str, value: Column | None = None) -> Column:
     return ~is_usable(name, value).eqNullSafe(True)
 
 
-@cache
+@built_once
 def is_complete() -> Column:
     """All nine numeric features can be computed, whatever the type."""
     return reduce(operator.and_, (is_usable(name) for name in SENSORS))
 
 
-@cache
+@built_once
 def is_labelled() -> Column:
     """The reading is known to be normal or a failure."""
     return F.col(LABEL).isin(0, 1)
 
 
-@cache
+@built_once
 def is_failure() -> Column:
     """The reading is labelled as a failure."""
     return F.col(LABEL) == 1
 
 
-@cache
+@built_once
 def is_normal() -> Column:
     """The reading is labelled as normal."""
     return F.col(LABEL) == 0
 
 
-@cache
+@built_once
 def out_of_bounds() -> Mapping[str, Column]:
     """Per sensor, whether it lies strictly outside its plausible range."""
     return {name: F.expr(f"{name} < {low}D OR {name} > {high}D") for name, (low, high) in PHYSICAL_BOUNDS.items()}
 
 
-@cache
+@built_once
 def is_inverted() -> Column:
     """A running process is always warmer than the air around it."""
     return F.col("process_temp_k") <= F.col("air_temp_k")
 
 
-@cache
+@built_once
 def modes_set() -> Column:
     """How many failure modes are flagged."""
     return F.expr(" + ".join(f"int({mode} <=> 1)" for mode in MODES))
 
 
-@cache
+@built_once
 def label_discrepancies() -> Mapping[str, Column]:
     """The two ways in which the failure label and the mode flags disagree."""
     modes = modes_set()

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spindlewatch.functions.numeric import round_even
 from spindlewatch.functions.physics import engineered_features
 from spindlewatch.functions.text import names_where
+from spindlewatch.session import built_once
 
 # Failure probabilities from which risk is elevated, a warning is raised, and the tier is High.
 ELEVATED_FROM = 0.2
@@ -58,7 +59,7 @@ def _band_findings(in_band: Column, causes: dict[str, Column], otherwise: str) -
     return {code: in_band & holds for code, holds in (causes | {otherwise: unexplained}).items()}
 
 
-@cache
+@built_once
 def diagnosis() -> Mapping[str, Column]:
     """Explain a reading's shown ``failure_probability`` and ``is_anomaly``: severity, findings, sentences."""
     probability, features = F.col("failure_probability"), engineered_features()

@@ -1,7 +1,6 @@
 """Checking the six inputs of records before they are scored."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from spindlewatch.functions.quality import is_bad, is_complete, is_usable
 from spindlewatch.functions.text import first_name_where, names_where, parse_number
 from spindlewatch.operators.reshape import computed_once, named
 from spindlewatch.schema import INPUTS, PRODUCT_TYPES, SENSORS, require_columns
+from spindlewatch.session import built_once
 
 _QUOTED_TYPES = 10
 
@@ -19,7 +19,7 @@ class InvalidRecordsError(ValueError):
     """Records that had to be valid are not."""
 
 
-@cache
+@built_once
 def _input_value(name: str, kind: str) -> Column:
     """An input as the models take it: sensors are doubles, whether they come as text or as numbers."""
     if name not in SENSORS:

@@ -1,12 +1,16 @@
-"""Session settings, and running independent Spark actions at the same time."""
+"""Session settings and size limits, and running independent Spark actions at the same time."""
 
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, NamedTuple
+from functools import lru_cache, wraps
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import get_active_spark_context
+
+Expression = TypeVar("Expression")
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,6 +64,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def built_once(build: Callable[..., Expression]) -> Callable[..., Expression]:
+    """Cache fixed column expressions. They live in the JVM, so a new Spark context builds them anew."""
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(get_active_spark_context(), *arguments))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently, so that one's short stages fill the other's idle cores."""
     with ThreadPoolExecutor(len(actions)) as pool:
