@@ -23,6 +23,8 @@ _SETTINGS = {
 }
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Training makes hundreds of short passes, and TCP adds a delay to each exchange with a Python worker.
     "spark.python.unix.domain.socket.enabled": os.name == "posix",
     # Otherwise every stream starts its own set of Python workers.
