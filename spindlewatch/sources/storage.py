@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scope_folders", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -32,9 +37,34 @@ def new_run_path(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/spindlewatch-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in shared storage that goes when the enclosing ``scratch_scope``, or else the application, ends."""
+    path = new_run_path(spark)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if (folders := _scope_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        folders.append((spark, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving. Results must by then be published or materialized."""
+    folders = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for spark, path in folders:
+            _remove(spark, path)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize`` for results as long as the input: Parquet is smaller, and readers can skip columns."""
-    path = new_run_path(rows.sparkSession)
+    path = f"{new_scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -44,6 +74,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = _locate(spark, own_path)
+    file_system.delete(location, True)
+
+
 def _checkpoint_path(materialized: DataFrame) -> str:
     return materialized._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
 
@@ -54,6 +89,12 @@ def stored_bytes(materialized: DataFrame) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute address, with its scheme, that Spark would resolve a path to."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
@@ -96,5 +137,4 @@ class OwnFolders:
     def keep_latest(self, count: int) -> None:
         """Remove the folders created here, except for the ``count`` newest."""
         while len(self._created) > count:
-            file_system, location = _locate(self._spark, self._created.pop(0))
-            file_system.delete(location, True)
+            _remove(self._spark, self._created.pop(0))
