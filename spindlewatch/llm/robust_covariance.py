@@ -8,7 +8,6 @@ so no cohort is ever sorted or gathered; only its few hundred shells meet in one
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -22,7 +21,7 @@ from spindlewatch.operators.reshape import named
 _ESTIMATE_SCHEMA = "cohort string, centre array<double>, whitening array<double>, log_det double, gain double"
 _SHELLS_PER_E_FOLD = 32
 # Steps end when no cohort's determinant shrinks by more than this share.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.001
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -42,7 +41,7 @@ def _consistency_factor(dimensions: int) -> float:
     return dimensions / np.average(radius[central] ** 2, weights=density[central])
 
 
-def _concentrate(ridge: np.ndarray, factor: float, shells: pa.Table) -> pa.Table:
+def _concentrate(shells: pa.Table, ridge: np.ndarray, factor: float) -> pa.Table:
     """The estimate from the nearer half of one cohort. The shell in which that half ends counts in proportion."""
     shells, dimensions = shells.sort_by("shell"), len(ridge)
     counts = shells["size"].to_numpy()
@@ -75,7 +74,11 @@ def robust_estimates(members: DataFrame, least_spread: Sequence[float]) -> Looku
     steps, so its estimate does not depend on the other cohorts.
     """
     dimensions = len(least_spread)
-    concentrate = partial(_concentrate, np.diag(np.square(least_spread)), _consistency_factor(dimensions))
+    ridge, factor = np.diag(np.square(least_spread)), _consistency_factor(dimensions)
+
+    def concentrate(shells: pa.Table) -> pa.Table:
+        return _concentrate(shells, ridge, factor)
+
     values = [f"vector[{at}]" for at in range(dimensions)]
     amounts = [*values, *map(" * ".join, combinations_with_replacement(values, 2))]
     moments = named(size="count(*)", moments=F.array(*(F.expr(f"sum({amount})") for amount in amounts)))
@@ -84,6 +87,6 @@ def robust_estimates(members: DataFrame, least_spread: Sequence[float]) -> Looku
     estimates, is_moving = Lookup(_median_start(members, least_spread), ["cohort"]), F.col("gain") > _TOLERANCE
     while not estimates.rows.where(is_moving).isEmpty():
         shells = estimates.attach_to(members).where(is_moving).groupBy("cohort", "log_det", shell).agg(*moments)
-        moved = shells.groupBy("cohort").applyInArrow(lambda table: concentrate(table), _ESTIMATE_SCHEMA)
+        moved = shells.groupBy("cohort").applyInArrow(concentrate, _ESTIMATE_SCHEMA)
         estimates = Lookup(moved.unionByName(estimates.rows.where(~is_moving)).hint("rebalance"), ["cohort"])
     return estimates
