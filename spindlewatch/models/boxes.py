@@ -57,11 +57,11 @@ class BoxIndex:
             np.subtract.at(table.ravel(), ranges[:, 1] * table.shape[1] + word, masks)
             self._tables.append(table.cumsum(axis=0, dtype=word_type))
 
-    def place(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Per chunk of rows: the rows, and by row and word whether one of its boxes holds the row, and which."""
+    def place(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Per chunk of rows: the rows, and by row and word the box that holds the row."""
         step = max(1, _WORDS_PER_CHUNK // len(self.first_box))
         for rows in (slice(start, start + step) for start in range(0, bins.shape[1], step)):
             words = lookup(self._tables[0], bins[0, rows])
             for table, line in zip(self._tables[1:], bins[1:, rows]):
                 words &= lookup(table, line)
-            yield rows, words != 0, self.first_box + np.bitwise_count(words - 1)
+            yield rows, self.first_box + np.bitwise_count(words - 1)

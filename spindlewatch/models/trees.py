@@ -1,6 +1,6 @@
 """Tree ensembles as NumPy arrays, for use on Arrow batches inside tasks.
 
-An ensemble is one array of nodes in level order, so it starts with its roots. A row goes to ``left`` if its
+An ensemble is one array of nodes, its roots first and children after their parents. A row goes to ``left`` if its
 feature is at most the threshold, else to ``left + 1``. A leaf points to itself and has an infinite threshold.
 A batch of rows is a matrix with one line per feature.
 """
@@ -50,6 +50,15 @@ def count_trees(nodes: np.ndarray) -> int:
     return int(np.count_nonzero(nodes["level"] == 0))
 
 
+def select_nodes(nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The ensemble of the nodes at ascending positions. A node whose children are left out becomes a leaf."""
+    chosen, renumbered = nodes.take(positions), np.full(len(nodes), -1, np.int32)
+    renumbered[positions] = np.arange(len(positions))
+    left = renumbered[chosen["left"]]
+    chosen["left"], chosen["threshold"][left < 0] = np.where(left < 0, np.arange(len(positions)), left), np.inf
+    return chosen
+
+
 def arrange(roots: np.ndarray, linked: Mapping[str, np.ndarray]) -> np.ndarray:
     """The ensemble below ``roots``, from the fields of ``STORED_NODE`` for nodes in any order."""
     levels, trees = [roots], [np.arange(len(roots))]
@@ -148,7 +157,7 @@ class LeafFinder:
         """For one chunk of the batch after the other, the leaves by row and tree."""
         bins = np.stack([np.searchsorted(edges, line) for edges, line in zip(self._edges, matrix)])
         cells = matrix.T.ravel()
-        for rows, _, boxes in self._index.place(bins):
+        for rows, boxes in self._index.place(bins):
             reached = lookup(self._exits, boxes.ravel())
             walking = np.flatnonzero(lookup(self._is_inner, reached))
             while len(walking):

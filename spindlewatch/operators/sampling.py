@@ -107,7 +107,7 @@ def _locate_cuts(drawn: DataFrame, cuts: Sequence[_Cut], buckets: dict[int, list
         _locate_cuts(drawn, cuts, _count_draws(drawn.where(near), finer), finer)
 
 
-def holdout_sizes(normals: int, failures: int, test_share: float = TEST_SHARE) -> tuple[int, int]:
+def holdout_sizes(normals: int, failures: int, test_share: float | Fraction = TEST_SHARE) -> tuple[int, int]:
     """Normals and failures of the test set: its size is rounded up, its failures to the nearest row."""
     total = normals + failures
     test_rows = math.ceil(Fraction(str(test_share)) * total)
@@ -143,7 +143,7 @@ class Split:
         return self.rows.where(F.col("split_name") == "test")
 
 
-def stratify(rows: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> Split:
+def stratify(rows: DataFrame, test_share: float | Fraction = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> Split:
     """Hold out a test set with exact class counts and deal the rest into folds of equal class counts.
 
     Each class is lined up by its draws: the test rows come first, then one fold after the other.
