@@ -23,7 +23,6 @@ from spindlewatch.schema import IDENTIFIERS, LABEL, MODES, PHYSICAL_BOUNDS, SENS
 
 # 2^16 sketch registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
-_REPORTED_CATEGORIES = 100
 _PROFILE_STATISTICS = ("mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 
@@ -222,16 +221,12 @@ def distinct_counts(telemetry: DataFrame) -> DataFrame:
 def quality_report(
     counters: DataFrame, distinct: DataFrame, shares: DataFrame, sensors: DataFrame
 ) -> DataFrame:
-    """Nest ``row_counters``, ``distinct_counts``, ``category_shares`` and ``profile`` in one document.
-
-    The document lists a column's hundred largest categories and says how many there are in all.
-    """
+    """Nest ``row_counters``, ``distinct_counts``, ``category_shares`` and ``profile`` in one document."""
 
     def categories(name: str) -> Column:
         of_column = F.col("column_name") == name
-        listed = of_column & (F.col("size_rank") <= _REPORTED_CATEGORIES)
-        entry = F.when(listed, F.struct("size_rank", "category", "row_count", "share_pct"))
-        return record(categories=F.count_if(of_column), largest=F.array_sort(F.collect_list(entry)))
+        entry = F.when(of_column, F.struct("size_rank", "category", "row_count", "share_pct"))
+        return record(categories=F.count_if(of_column), by_size=F.array_sort(F.collect_list(entry)))
 
     parts = side_by_side(
         counters,

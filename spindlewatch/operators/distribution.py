@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spindlewatch.operators.joins import Lookup
 from spindlewatch.operators.ordered import OrderedGroups
 from spindlewatch.operators.reshape import for_sketching, named, with_columns
+from spindlewatch.sources.storage import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -131,18 +132,18 @@ def _narrowed_value(brackets: int) -> str:
     return f"CASE {' '.join(cases)} ELSE double('inf') END"
 
 
-def _if_bracketed(name: str, bracket: int) -> str:
-    """A quantile inside its bracket is exact. The sketch is random, so a miss is possible in theory."""
-    low = 2 * bracket
-    is_exact = f"value_count < {_MIN_BRACKETED_ROWS} OR {name} BETWEEN edges[{low}] AND edges[{low + 1}]"
-    return f"if({is_exact}, {name}, raise_error('The sketch missed the quantile {name}; run the job again.'))"
+def _is_bracketed(ascending: Sequence[str]) -> str:
+    """Quantiles that lie inside their brackets are exact."""
+    inside = (f"{name} BETWEEN edges[{2 * at}] AND edges[{2 * at + 1}]" for at, name in enumerate(ascending))
+    return f"value_count < {_MIN_BRACKETED_ROWS} OR {' AND '.join(inside)}"
 
 
 def continuous_summary(values: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
     """The exact result of ``Distribution.summary`` for values that rarely repeat, without shuffling them.
 
     A sketch brackets each quantile. A second scan makes the values between two brackets equal, which leaves
-    every rank inside the brackets as it is, so only about 0.2% per quantile remain to be sorted.
+    every rank inside the brackets as it is, so only about 0.2% per quantile remain to be sorted. The sketch is
+    random; should it ever miss, all values are ranked instead.
     """
     ascending = sorted(quantiles, key=quantiles.get)
     edge_ranks = [min(1.0, max(0.0, quantiles[name] + side * _BRACKET)) for name in ascending for side in (-1, 1)]
@@ -150,10 +151,10 @@ def continuous_summary(values: DataFrame, keys: Sequence[str], quantiles: dict[s
     sketches = Lookup(for_sketching(values).groupBy(*keys).agg(*statistics), keys)
     narrowed = with_columns(sketches.attach_to(values), value=_narrowed_value(len(quantiles)))
     found = Distribution(narrowed, keys).summary(quantiles).select(*keys, *quantiles)
-    exact = named(**{name: _if_bracketed(name, ascending.index(name)) for name in quantiles})
-    return sketches.attach_to(found).select(
-        *keys, "value_count", "mean_value", "std_dev", "min_value", *exact, "max_value"
-    )
+    summary = materialize(sketches.attach_to(found))
+    if not summary.where(f"NOT ({_is_bracketed(ascending)})").isEmpty():
+        return Distribution(values, keys).summary(quantiles)
+    return summary.select(*keys, "value_count", "mean_value", "std_dev", "min_value", *quantiles, "max_value")
 
 
 def density_curves(values: DataFrame, keys: Sequence[str], margin_bandwidths: int = 0) -> DataFrame:

@@ -83,9 +83,12 @@ def require_valid(records: DataFrame) -> DataFrame:
     found = {name: F.bool_or(bad) for name, bad in _bad_inputs(records).items()}
     first_error = records.agg(first_name_where(found)).first()[0]
     if first_error == "product_type":
-        offenders = records.select(F.col("product_type").cast("string")).where(is_bad("product_type"))
-        examples = [row[0] for row in offenders.distinct().orderBy("product_type").take(_QUOTED_TYPES)]
-        raise InvalidRecordsError(f"product_type must be one of {PRODUCT_TYPES}; found, e.g., {examples}")
+        offenders = records.select(F.col("product_type").cast("string")).where(is_bad("product_type")).distinct()
+        examples = [row[0] for row in offenders.orderBy("product_type").take(_QUOTED_TYPES)]
+        raise InvalidRecordsError(
+            f"product_type must be one of {PRODUCT_TYPES}; found {offenders.count()} other values, e.g., {examples}. "
+            "invalid_records lists every offending record."
+        )
     if first_error:
         raise InvalidRecordsError(f"{first_error} holds values that are not usable numbers")
     return records

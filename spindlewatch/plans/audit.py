@@ -15,7 +15,7 @@ QUALITY_REPORT = "data_quality_report"
 def audit_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum up gaps, repeats, label contradictions and physical plausibility in one row.
 
-    Publishes the detailed ``data_quality_report`` and the complete ``category_shares``.
+    Publishes the detailed ``data_quality_report`` and, as a table too, the ``category_shares``.
     """
     output, telemetry = OutputFolder(spark, output_dir), read_telemetry(spark, data_dir)
     parts = run_together(

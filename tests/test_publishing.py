@@ -44,11 +44,19 @@ def test_a_rerun_replaces_the_quality_report_and_touches_nothing_else(spark, odd
     assert report["total_columns"] == 14
     assert sum(report["missing_by_column"].values()) == summary.missing_cells
     assert sum(report["violations_by_sensor"].values()) == summary.bound_violations
-    assert report["classes"]["largest"][0]["row_count"] == summary.normals
+    assert report["classes"]["by_size"][0]["row_count"] == summary.normals
     assert set(report["sensor_statistics"]) == set(SENSORS)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_the_quality_report_lists_every_type(spark, tmp_path):
+    data_dir = write_tables(tmp_path, telemetry=[reading(udi, product_type=f"T{udi:03}") for udi in range(150)])
+    JOBS["audit_telemetry"](spark, data_dir, data_dir)
+
+    (report,) = read_report(tmp_path, "data_quality_report")
+    assert [entry["category"] for entry in report["product_types"]["by_size"]] == [f"T{udi:03}" for udi in range(150)]
+
+
 def test_exploration_publishes_the_tables_behind_its_charts(spark, odd_dir, tmp_path):
     metrics = JOBS["explore_telemetry"](spark, odd_dir, str(tmp_path)).collect()
 

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spindlewatch.operators import distribution
@@ -66,11 +65,10 @@ def test_summaries_are_exact(session, summarise):
         assert found[key].std_dev == pytest.approx(values.std(ddof=1))
 
 
-def test_a_missed_bracket_is_an_error_and_not_a_wrong_quantile(spark, monkeypatch):
+def test_a_missed_bracket_falls_back_to_ranking_all_values(spark, monkeypatch):
     monkeypatch.setattr(distribution, "sketched_quantiles", lambda *_: F.lit([10.0, 20.0]))
     summary = continuous_summary(grouped_values(spark, {"even": np.arange(20_000.0)}), ["key"], {"p50": 0.5})
-    with pytest.raises(SparkRuntimeException, match="missed the quantile p50"):
-        summary.collect()
+    assert summary.select("value_count", "p50").collect() == [(20_000, 9999.5)]
 
 
 @pytest.mark.parametrize("margin", [0, 3])

@@ -34,6 +34,7 @@ def test_a_record_a_list_and_tables_are_scored_alike(spark, models):
     ("data", "error", "words"),
     [
         ([RECORD, RECORD | {"product_type": "X"}], InvalidRecordsError, "'X'"),
+        ([RECORD | {"product_type": n} for n in range(12)], InvalidRecordsError, "12 other values.*invalid_records"),
         (RECORD | {"torque_nm": "high"}, InvalidRecordsError, "torque_nm"),
         (RECORD | {"air_temp_k": 0}, InvalidRecordsError, "air_temp_k"),
         ({"product_type": "L"}, MissingColumnsError, "air_temp_k, process_temp_k"),
