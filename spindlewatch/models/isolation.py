@@ -19,9 +19,9 @@ from spindlewatch.models.persistence import SavedStage
 from spindlewatch.models.trees import STORED_NODE
 from spindlewatch.operators.anomalies import CONTAMINATION, calibrate, check_contamination, usable_scores, verdict
 from spindlewatch.operators.reshape import record, spread
-from spindlewatch.operators.sampling import SEED
+from spindlewatch.operators.sampling import SEED, sample_rows
 from spindlewatch.schema import ENGINEERED_FEATURES, NUMERIC_FEATURES, SENSORS, TYPE_FEATURES, require_columns
-from spindlewatch.sources.storage import store
+from spindlewatch.sources.storage import scratch_scope, store
 
 _CALIBRATION = ("cutoff", "score_min", "score_max")
 
@@ -56,14 +56,18 @@ def grow_isolation_tree(sample: np.ndarray, random: np.random.Generator) -> list
     return nodes
 
 
-def _offer_to_trees(values: DataFrame, trees: int, chance: float, seed: int) -> DataFrame:
-    """Give every row the same chance to be a candidate of each ``tree_id``, without forming all pairs.
+def _tree_samples(values: DataFrame, rows: int, trees: int, size: int, seed: int) -> DataFrame:
+    """For each ``tree_id`` its ``size`` rows, numbered by ``place``: a stretch of one common sample.
 
-    The trees stand in a circle, and a row goes to those within an arc that starts at a random place.
+    That sample follows from the rows' hashes, so the trees do not depend on the order or layout of the table.
     """
-    first, last = F.floor("arc_start"), F.floor(F.col("arc_start") + trees * chance) - 1
-    offered = values.withColumn("arc_start", F.rand(seed) * trees).where(first <= last)
-    return offered.withColumn("place", F.explode(F.sequence(first, last))).withColumn("tree_id", F.pmod("place", trees))
+    drawn = min(rows, trees * size)
+    places = values.sparkSession.range(trees * size).selectExpr(
+        f"id DIV {size} AS tree_id",
+        f"id % {size} AS place",
+        f"(tree_id * {drawn} DIV {trees} + place) % {drawn} + 1 AS sample_no",
+    )
+    return places.join(sample_rows(values, drawn, seed), "sample_no")
 
 
 def _with_numeric_features(readings: DataFrame) -> DataFrame:
@@ -83,10 +87,6 @@ class OutlierDetector(EnsembleStage):
         """Add only ``raw_score``, which does not depend on the calibration."""
         return self.ensemble.with_score(_with_numeric_features(readings), "raw_score").drop("features")
 
-    def with_verdict(self, scored: DataFrame) -> DataFrame:
-        """Add the remaining columns to the result of ``with_raw_score``."""
-        return scored.withColumns(verdict(**self.calibration()))
-
     def calibration(self) -> dict[str, Column]:
         """The cutoff and the score range, as literals."""
         return {name: F.lit(getattr(self.ensemble.constants, name)).cast("double") for name in _CALIBRATION}
@@ -98,7 +98,7 @@ class OutlierDetector(EnsembleStage):
         return OutlierDetector(self.ensemble.with_constants(**{name: found and found[name] for name in _CALIBRATION}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_verdict(self.with_raw_score(dataset))
+        return self.with_raw_score(dataset).withColumns(verdict(**self.calibration()))
 
 
 class IsolationForest(Estimator, SavedStage):
@@ -115,15 +115,11 @@ class IsolationForest(Estimator, SavedStage):
         super().__init__()
         self._set(numTrees=numTrees, sampleSize=sampleSize, contamination=check_contamination(contamination), seed=seed)
 
-    def fit_and_score(self, readings: DataFrame, keep: list[str]) -> tuple[OutlierDetector, DataFrame]:
-        """The detector, and its results beside the ``keep`` columns: fitting has to score every row anyway."""
-        grown = OutlierDetector(self._grow(readings))
-        scored = store(grown.with_raw_score(spread(readings)).select(*keep, "raw_score"))
-        detector = grown.calibrated(scored, self.getOrDefault("contamination"))
-        return detector, detector.with_verdict(scored)
-
     def _fit(self, dataset: DataFrame) -> OutlierDetector:
-        return self.fit_and_score(dataset, keep=[])[0]
+        grown = OutlierDetector(self._grow(dataset))
+        with scratch_scope():
+            scores = store(grown.with_raw_score(spread(dataset)).select("raw_score"))
+            return grown.calibrated(scores, self.getOrDefault("contamination"))
 
     def _grow(self, readings: DataFrame) -> TreeEnsemble:
         trees, size, seed = (self.getOrDefault(name) for name in ("numTrees", "sampleSize", "seed"))
@@ -131,17 +127,14 @@ class IsolationForest(Estimator, SavedStage):
         rows = max(1, values.count())
         size = min(size, rows)
 
-        def grow(offered: pa.Table) -> pa.Table:
-            tree_id, ordered = offered["tree_id"][0].as_py(), offered.sort_by("arc_start")
-            candidates = np.column_stack([ordered[name].to_numpy() for name in NUMERIC_FEATURES])
-            random = np.random.default_rng([seed, tree_id])
-            nodes = grow_isolation_tree(random.permutation(candidates)[:size], random)
+        def grow(sample: pa.Table) -> pa.Table:
+            tree_id, ordered = sample["tree_id"][0].as_py(), sample.sort_by("place")
+            points = np.column_stack([ordered[name].to_numpy() for name in NUMERIC_FEATURES])
+            nodes = grow_isolation_tree(points, np.random.default_rng([seed, tree_id]))
             return pa.table({"tree_id": [tree_id], "nodes": pa.array([nodes], pa.list_(STORED_NODE))})
 
-        # A tree is offered over twice its sample; the chance that these rows are too few is below 1e-40.
-        offered = _offer_to_trees(values, trees, min(1.0, (2 * size + 200) / rows), seed)
-        spark = readings.sparkSession
-        by_tree = offered.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id").groupBy("tree_id")
+        spark, samples = readings.sparkSession, _tree_samples(values, rows, trees, size, seed)
+        by_tree = samples.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id").groupBy("tree_id")
         grown = by_tree.applyInArrow(grow, TREES_SCHEMA).toArrow().sort_by("tree_id")
         constants = ModelConstants(OUTLIER_FOREST, path_norm=max(expected_path_length(size), 1.0))
         return TreeEnsemble.of(spark, constants, grown["nodes"].combine_chunks())

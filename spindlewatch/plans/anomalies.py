@@ -15,7 +15,7 @@ from spindlewatch.operators.reshape import named, record, spread
 from spindlewatch.schema import LABEL, NUMERIC_FEATURES, SENSORS, TELEMETRY_COLUMNS
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.sources.storage import store
+from spindlewatch.sources.storage import materialize, scratch_scope, store
 from spindlewatch.sources.tables import read_detector_scores, read_predictions, read_telemetry
 
 
@@ -48,7 +48,8 @@ def detect_fleet_anomalies(
     """
     output, forest = OutputFolder(spark, output_dir), IsolationForest(contamination=contamination)
     readings = read_telemetry(spark, data_dir).where(is_complete()).select("udi", *SENSORS, LABEL)
-    detector, scored = forest.fit_and_score(readings, keep=readings.columns)
+    detector = forest.fit(readings)
+    scored = output.write_table("flagged_readings", detector.transform(spread(readings)))
     flagged = scored.withColumn("detector", F.lit(OUTLIER_FOREST))
     odd = F.col("is_anomaly").cast("bigint")
     counted = flagged.withColumns({"inliers": 1 - odd, "anomalies": odd})
@@ -56,7 +57,6 @@ def detect_fleet_anomalies(
         spark,
         lambda: output.write_report("anomaly_summary", _detection_report(flagged, forest, detector)),
         lambda: output.write_model(DETECTOR, detector),
-        lambda: output.write_table("flagged_readings", scored),
         lambda: output.write_table("anomaly_failure_crosstab", anomalies.failure_crosstab(flagged)),
         lambda: output.write_table("anomaly_score_histograms", anomalies.score_histograms(flagged)),
         lambda: output.write_table("anomaly_density_by_class", anomalies.density_by_class(flagged)),
@@ -74,11 +74,12 @@ def fit_anomaly_detector(
     """
     telemetry = read_telemetry(spark, data_dir, required=("udi", *SENSORS)).where(is_complete())
     readings = telemetry.select("udi", *(name for name in NUMERIC_FEATURES if name in telemetry.columns))
-    detector, scored = IsolationForest(contamination=contamination).fit_and_score(readings, keep=["udi"])
+    detector = IsolationForest(contamination=contamination).fit(readings)
     OutputFolder(spark, output_dir).write_model(DETECTOR, detector)
-    return scored.select("udi", "raw_score", "is_anomaly", "anomaly_score")
+    return detector.transform(spread(readings)).select("udi", "raw_score", "is_anomaly", "anomaly_score")
 
 
+@scratch_scope()
 def recalibrate_saved_detector(
     spark: SparkSession,
     data_dir: str,
@@ -97,13 +98,14 @@ def recalibrate_saved_detector(
     OutputFolder(spark, output_dir).write_model(DETECTOR, recalibrated)
 
     old, new = saved.calibration(), recalibrated.calibration()
-    return scores.agg(
+    summary = scores.agg(
         F.count("*").alias("scored_rows"),
         old["cutoff"].alias("old_cutoff"),
         *named(**{f"new_{name}": value for name, value in new.items()}),
         F.count_if(F.col("raw_score") > old["cutoff"]).alias("old_anomalies"),
         F.count_if(F.col("raw_score") > new["cutoff"]).alias("new_anomalies"),
     )
+    return materialize(summary)
 
 
 def _gateway_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +153,12 @@ def anomaly_score_histograms(spark: SparkSession, data_dir: str, contamination:
     return anomalies.score_histograms(_gateway_flags(spark, data_dir, contamination))
 
 
+@scratch_scope()
 def anomaly_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each gateway detector's scores into one curve for normal and one for failed cycles."""
     normalised = anomalies.with_normalised_scores(_gateway_scores(spark, data_dir))
     labelled = anomalies.with_outcomes(normalised, read_telemetry(spark, data_dir))
-    return anomalies.density_by_class(store(labelled.select("detector", LABEL, "anomaly_score")))
+    return materialize(anomalies.density_by_class(store(labelled.select("detector", LABEL, "anomaly_score"))))
 
 
 def anomaly_operating_grids(spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION) -> DataFrame:

@@ -53,6 +53,15 @@ def test_scores_agree_with_an_independent_forest_and_the_saved_copy(spark, small
     assert_same_rows(reloaded.transform(complete).select(*result.columns), result)
 
 
+def test_scores_do_not_depend_on_the_order_or_layout_of_the_rows(spark, small_dir):
+    readings = read_telemetry(spark, small_dir).where(is_complete())
+    in_one, in_seven = (
+        IsolationForest(numTrees=10).fit(readings.orderBy(F.rand(parts)).repartition(parts)).transform(readings)
+        for parts in (1, 7)
+    )
+    assert_same_rows(in_one, in_seven)
+
+
 def test_the_detection_job_reports_what_it_flagged(spark, odd_dir, tmp_path):
     summary = detect_fleet_anomalies(spark, odd_dir, str(tmp_path), contamination=0.1).first()
 
