@@ -1,7 +1,7 @@
 """Parsing delivered CSV files, each by its own header, and merging them into stored telemetry.
 
-Files arrive as rows of ``file_id, line_no, line_text``. Only their headers are shuffled or broadcast;
-lines are parsed where they lie, so one huge file is no harder than many small ones.
+Files arrive as rows of ``file_id, line_no, line_text``; a ``file_name`` is carried along if there is one. Only their
+headers are shuffled or broadcast; lines are parsed where they lie, so one huge file is no harder than many small ones.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,10 @@ REFUSED_FILE = "refused_file"
 TOO_MANY_FIELDS = "too_many_fields"
 
 
+def _file_columns(lines: DataFrame) -> list[str]:
+    return [name for name in ("file_name", "file_id") if name in lines.columns]
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
     """The first line of each file that has one."""
     return lines.where(F.col("line_no") == 1).select("file_id", "line_text")
@@ -54,15 +58,15 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 def check_files(lines: DataFrame) -> DataFrame:
     """One verdict per file, including files whose header is absent."""
     is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
-    files = lines.groupBy("file_id").agg(F.count_if(is_data).alias("data_lines"))
+    files = lines.groupBy(*_file_columns(lines)).agg(F.count_if(is_data).alias("data_lines"))
     return describe_headers(files.join(header_lines(lines), "file_id", "left")).select(
-        "file_id", "header_columns", "missing_names", "extra_names", "accepted", "data_lines"
+        *_file_columns(lines), "header_columns", "missing_names", "extra_names", "accepted", "data_lines"
     )
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
     """The files that lack mandatory columns, with the names of those."""
-    return check_files(lines).where(~F.col("accepted")).select("file_id", "missing_names", "data_lines")
+    return check_files(lines).where(~F.col("accepted")).select(*_file_columns(lines), "missing_names", "data_lines")
 
 
 def file_layouts(headers: DataFrame) -> Lookup:
@@ -97,36 +101,40 @@ def _typed_columns(classified: DataFrame, keep: Sequence[str], names: Sequence[s
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """The loaded lines as telemetry rows. Columns that a short line does not reach are null."""
-    return _typed_columns(classified, ("file_id", "line_no"), TELEMETRY_COLUMNS)
+    return _typed_columns(classified, (*_file_columns(classified), "line_no"), TELEMETRY_COLUMNS)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """The lines that hold something but were not loaded, with their text and the reason."""
     return classified.where(~F.col("outcome").isin(LOADED, EMPTY)).select(
-        "file_id", "line_no", "line_text", F.col("outcome").alias("reason")
+        *_file_columns(classified), "line_no", "line_text", F.col("outcome").alias("reason")
     )
 
 
 def lines_without_udi(classified: DataFrame) -> DataFrame:
     """The loaded lines that cannot be merged for want of a key, shaped like ``quarantined_lines``."""
-    keep = ("file_id", "line_no", "line_text")
+    keep = (*_file_columns(classified), "line_no", "line_text")
     keyless = _typed_columns(classified, keep, ["udi"]).where(F.col("udi").isNull())
     return keyless.select(*keep, F.lit("no_udi").alias("reason"))
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Let each udi's last change replace all its stored rows, or insert it if there are none.
-
-    ``stored`` remembers in ``source_file_id`` which delivery last set a row, and an older delivery never
-    undoes a newer one. So files can be applied together, one by one, or again.
-    """
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Of the typed rows of each udi, the one that was delivered last."""
     values = [name for name in TELEMETRY_COLUMNS if name != "udi"]
-    latest = (
+    return (
         changes.where(F.col("udi").isNotNull())
         .groupBy("udi")
         .agg(F.max(F.struct("file_id", "line_no", *values)).alias("change"))
         .select("udi", "change.*")
     )
+
+
+def merge_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Let each of the ``last_changes`` replace all stored rows of its udi, or insert it if there are none.
+
+    ``stored`` remembers in ``source_file_id`` which delivery last set a row, and an older delivery never
+    undoes a newer one. So files can be applied together, one by one, or again.
+    """
     applied = (
         stored.where(F.col("source_file_id").isNotNull())
         .groupBy("udi")

@@ -1,15 +1,15 @@
-"""Jobs that load delivered CSV exports."""
+"""Jobs that load delivered CSV exports: real files, or the table ``export_lines`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spindlewatch.operators import audit, exports
 from spindlewatch.operators.reshape import spread
-from spindlewatch.schema import STREAM_SCHEMAS, TELEMETRY_COLUMNS
+from spindlewatch.schema import TELEMETRY_COLUMNS
 from spindlewatch.session import run_together
+from spindlewatch.sources.csv_files import read_csv_lines
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.sources.snapshots import SnapshotTable
-from spindlewatch.sources.tables import read_export_lines, read_telemetry
+from spindlewatch.sources.storage import exists, scratch_scope, store
+from spindlewatch.sources.tables import has_telemetry, read_export_lines, read_telemetry, stored_telemetry
 
 
 def _classified_lines(lines: DataFrame) -> DataFrame:
@@ -21,15 +21,10 @@ def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.check_files(read_export_lines(spark, data_dir))
 
 
-def ingest_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the accepted exports into one typed table that remembers each row's file and line.
-
-    Publishes ``telemetry``, ``refused_files`` and ``quarantined_lines``.
-    """
-    output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
+def _publish_typed(lines: DataFrame, output: OutputFolder) -> DataFrame:
     classified = _classified_lines(lines)
     telemetry, *_ = run_together(
-        spark,
+        output.spark,
         lambda: output.write_table("telemetry", exports.typed_rows(classified)),
         lambda: output.write_table("refused_files", exports.refused_files(lines)),
         lambda: output.write_table("quarantined_lines", exports.quarantined_lines(classified)),
@@ -37,6 +32,27 @@ def ingest_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str
     return telemetry
 
 
+@scratch_scope()
+def ingest_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the accepted exports into one typed table that remembers each row's file and line.
+
+    Publishes ``telemetry``, ``refused_files`` and ``quarantined_lines``.
+    """
+    return _publish_typed(read_export_lines(spark, data_dir), OutputFolder(spark, output_dir))
+
+
+@scratch_scope()
+def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a CSV file, or a folder of them, each by its own header; rows remember their file's name and their line.
+
+    Line endings, a byte order mark, column order and quoting make no difference. Publishes ``telemetry``,
+    ``refused_files`` and ``quarantined_lines``.
+    """
+    if not exists(spark, data_dir):
+        raise FileNotFoundError(f"No CSV files at {data_dir}: it does not exist")
+    return _publish_typed(read_csv_lines(spark, data_dir), OutputFolder(spark, output_dir)).drop("file_id")
+
+
 def audit_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit each accepted file by itself, to trace gaps, repeats and implausible values to a delivery.
 
@@ -52,26 +68,29 @@ def audit_export_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return audit.audit_files(typed, layouts.rows.where("accepted").select("file_id"))
 
 
+@scratch_scope()
 def upsert_telemetry_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new and corrected readings into ``stored_telemetry``, which starts as a copy of the telemetry.
+    """Merge new and corrected readings into ``stored_telemetry``, rewriting only the ranges of udis that they touch.
 
-    Also publishes ``refused_files`` and ``quarantined_lines``. Running it again changes nothing.
+    The table starts as a copy of the data folder's telemetry, or empty if that holds only deliveries. Also publishes
+    ``refused_files`` and ``quarantined_lines``. Running it again changes nothing.
     """
     output, lines = OutputFolder(spark, output_dir), read_export_lines(spark, data_dir)
-    classified = _classified_lines(lines)
+    classified, table = _classified_lines(lines), stored_telemetry(spark, output.path)
     quarantined = exports.quarantined_lines(classified).unionByName(exports.lines_without_udi(classified))
 
-    schema = f"{STREAM_SCHEMAS['telemetry']}, source_file_id bigint"
-    table = SnapshotTable(spark, f"{output.path}/stored_telemetry", schema)
-    version = table.latest_version()
-    if version is None:
-        unchanged = F.lit(None).cast("bigint").alias("source_file_id")
-        stored = read_telemetry(spark, data_dir).select(*TELEMETRY_COLUMNS, unchanged)
-    else:
-        stored = table.read()
+    def merge() -> None:
+        latest, version = exports.last_changes(exports.typed_rows(classified)), table.latest_version()
+        if version is None and has_telemetry(spark, data_dir):
+            history = read_telemetry(spark, data_dir).selectExpr(*TELEMETRY_COLUMNS, "bigint(null) AS source_file_id")
+            table.commit(1, exports.merge_changes(history, latest))
+        else:
+            latest = store(latest)
+            table.merge((version or 0) + 1, latest, lambda stored: exports.merge_changes(stored, latest))
+
     run_together(
         spark,
-        lambda: table.commit((version or 0) + 1, exports.merge_changes(stored, exports.typed_rows(classified))),
+        merge,
         lambda: output.write_table("refused_files", exports.refused_files(lines)),
         lambda: output.write_table("quarantined_lines", quarantined),
     )

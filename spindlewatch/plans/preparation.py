@@ -11,6 +11,7 @@ from spindlewatch.plans.steps import publish_preparation, split_telemetry
 from spindlewatch.schema import INPUTS, LABEL, TELEMETRY_COLUMNS
 from spindlewatch.session import run_together
 from spindlewatch.sources.outputs import OutputFolder
+from spindlewatch.sources.storage import scratch_scope
 from spindlewatch.sources.tables import read_feed, read_telemetry
 
 
@@ -27,6 +28,7 @@ def build_feature_table(
     return OutputFolder(spark, output_dir).write_table("features", features) if output_dir else features
 
 
+@scratch_scope()
 def prepare_training_data(
     spark: SparkSession,
     data_dir: str,

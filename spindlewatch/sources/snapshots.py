@@ -1,52 +1,120 @@
-"""A Parquet table that is updated by writing its next version beside the current one."""
+"""A Parquet table that is updated by rewriting only the partitions that change.
 
-from pyspark.sql import DataFrame, SparkSession
+``data/N/key_range=K`` holds partition K as version N wrote it, and ``manifests/N`` names the version that holds each
+partition from then on. The manifest is written last, so a stopped update changes nothing for readers.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spindlewatch.operators.reshape import small_frame
 from spindlewatch.sources.storage import OwnFolders, child_names, is_committed
 
-_PREFIX = "version="
-_KEPT_VERSIONS = 3
+KEPT_VERSIONS = 3
+MAX_PARTITIONS = 65_536
+
+_PARTITION = "key_range"
+_MANIFEST_SCHEMA = f"{_PARTITION} bigint, version bigint"
+
+
+def key_ranges(key: str, width: int) -> Column:
+    """Partition by ranges of an integer key. Ranges wrap around, so that no key makes the manifest grow without end."""
+    return F.expr(f"pmod(coalesce({key}, 0) DIV {width}, {MAX_PARTITIONS})")
 
 
 class SnapshotTable:
-    """Readers see the newest version whose write finished, so a stopped update changes nothing.
+    """Readers see the newest version whose manifest is complete. Without a ``partitioning`` there is one partition.
 
-    A writer retires only versions that it wrote itself; those of earlier runs stay in place.
+    A writer removes what it wrote itself once none of the last three versions uses it. It leaves the files of
+    earlier runs alone; ``superseded`` lists those that may go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Column | None = None):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._partition = (F.lit(0) if partitioning is None else partitioning).alias(_PARTITION)
         self._written = OwnFolders(spark)
+        self._manifests: dict[int | None, dict[int, int]] = {None: {}}
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The number of the newest finished version, if there is one."""
-        names = child_names(self._spark, self._path)
-        versions = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        for version in sorted(versions, reverse=True):
-            if (before is None or version < before) and is_committed(self._spark, self._folder(version)):
+        for version in sorted(self._numbers("manifests"), reverse=True):
+            if (before is None or version < before) and is_committed(self._spark, self._manifest_folder(version)):
                 return version
         return None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or its rows before a given version was written."""
-        version = self.latest_version(before)
-        folders = [] if version is None else [self._folder(version)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def read(self, before: int | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows, or its rows before a given version was written; all of them or those of some partitions."""
+        holders = self._manifest(self.latest_version(before))
+        wanted = holders.keys() if partitions is None else holders.keys() & partitions
+        return self._spark.read.schema(self._schema).parquet(*(self._folder(holders[key], key) for key in wanted))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions into which some rows fall."""
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+
+    def commit(self, version: int, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
+        """Make ``rows`` the content of some partitions, or of the whole table."""
+        data, before = f"{self._path}/data/{version}", self._manifest(self.latest_version(before=version))
+        self._written.write(rows.select("*", self._partition).hint("rebalance", _PARTITION), data, _PARTITION)
+        filled = (name.partition("=")[2] for name in child_names(self._spark, data) if name.startswith(_PARTITION))
+        untouched = {} if partitions is None else {key: before[key] for key in before.keys() - partitions}
+        holders = untouched | dict.fromkeys(map(int, filled), version)
+        manifest = small_frame(self._spark, holders.items(), _MANIFEST_SCHEMA).coalesce(1)
+        self._written.write(manifest, self._manifest_folder(version))
+        self._manifests[version] = holders
+        self._retire()
+
+    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall into by what ``combine`` makes of their stored rows.
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the table."""
-        self._written.write(rows, self._folder(version))
-        self._written.keep_latest(_KEPT_VERSIONS)
+        The stored rows are those before this version, so repeating a version gives the same table.
+        """
+        touched = None if self.latest_version(before=version) is None else self.partitions_of(changes)
+        self.commit(version, combine(self.read(version, touched)), touched)
 
     def upsert(self, version: int, changes: DataFrame, key: str) -> None:
-        """Replace or insert one row per key. Repeating a version gives the same table."""
-        if self.latest_version(before=version) is not None:
-            untouched = self.read(before=version).join(changes.select(key), key, "left_anti")
-            changes = changes.unionByName(untouched).hint("rebalance")
-        self.commit(version, changes)
-
-    def _folder(self, version: int) -> str:
-        return f"{self._path}/{_PREFIX}{version}"
+        """Replace or insert one row per key."""
+        self.merge(version, changes, lambda stored: changes.unionByName(stored.join(changes, key, "left_anti")))
+
+    def superseded(self) -> list[str]:
+        """The data folders of any run that none of the last three versions uses, for a retention job to remove."""
+        return self._unused(self._numbers("data"), self._kept_versions())
+
+    def _kept_versions(self) -> list[int]:
+        kept = []
+        while len(kept) < KEPT_VERSIONS and (version := self.latest_version(min(kept, default=None))) is not None:
+            kept.append(version)
+        return kept
+
+    def _unused(self, versions: Iterable[int], kept: list[int]) -> list[str]:
+        in_use, unused = {self._folder(held, key) for v in kept for key, held in self._manifest(v).items()}, []
+        for data in (f"{self._path}/data/{version}" for version in versions if version < min(kept, default=0)):
+            folders = {f"{data}/{name}" for name in child_names(self._spark, data) if name.startswith(_PARTITION)}
+            unused += sorted(folders - in_use) if folders & in_use else [data]
+        return unused
+
+    def _retire(self) -> None:
+        """Only partitions that an expired manifest names, and the oldest kept one does not, can have become unused."""
+        kept = self._kept_versions()
+        for expired in [version for version in self._manifests if version is not None and version < min(kept)]:
+            replaced = self._manifests.pop(expired).items() - self._manifest(min(kept)).items()
+            for folder in (self._manifest_folder(expired), *self._unused({held for _, held in replaced}, kept)):
+                self._written.discard(folder)
+
+    def _manifest(self, version: int | None) -> dict[int, int]:
+        if version not in self._manifests:
+            listed = self._spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_folder(version))
+            self._manifests[version] = dict(listed.collect())
+        return self._manifests[version]
+
+    def _numbers(self, folder: str) -> list[int]:
+        return [int(name) for name in child_names(self._spark, f"{self._path}/{folder}") if name.isdecimal()]
+
+    def _manifest_folder(self, version: int) -> str:
+        return f"{self._path}/manifests/{version}"
+
+    def _folder(self, version: int, partition: int) -> str:
+        return f"{self._path}/data/{version}/{_PARTITION}={partition}"

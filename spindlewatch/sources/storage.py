@@ -1,5 +1,6 @@
 """Shared storage: where intermediate results outlive the executor that computed them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -101,6 +102,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just this path. A stream takes a single file only through a pattern."""
+    folder, slash, name = re.sub(r"([{}\[\]*?,\\])", r"\\\1", path.rstrip("/")).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -121,10 +128,10 @@ class OwnFolders:
         self._spark = spark
         self._created: list[str] = []
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
         """Write ``rows`` as Parquet. A folder that was there before does not become one of ours."""
         is_new = not exists(self._spark, path)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         if is_new:
             self._created.append(path)
 
@@ -134,6 +141,14 @@ class OwnFolders:
         self._created.append(_checkpoint_path(stored))
         return stored
 
+    def discard(self, path: str) -> None:
+        """Remove a folder if it was created here or lies in one that was; leave any other alone."""
+        if path in self._created:
+            self._created.remove(path)
+            _remove(self._spark, path)
+        elif path.rpartition("/")[0] in self._created:
+            _remove(self._spark, path)
+
     def keep_latest(self, count: int) -> None:
         """Remove the folders created here, except for the ``count`` newest."""
         while len(self._created) > count:

@@ -6,9 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.text import parse_integer, parse_number, parse_text
-from spindlewatch.schema import INPUTS, SOURCE_NAMES, TELEMETRY_COLUMNS, TELEMETRY_TYPES, require_columns
+from spindlewatch.schema import (
+    INPUTS,
+    SOURCE_NAMES,
+    STREAM_SCHEMAS,
+    TELEMETRY_COLUMNS,
+    TELEMETRY_TYPES,
+    require_columns,
+)
+from spindlewatch.sources.appends import AppendTable
+from spindlewatch.sources.csv_files import read_csv_lines
+from spindlewatch.sources.snapshots import SnapshotTable, key_ranges
 from spindlewatch.sources.storage import exists
 
+# The tables in which the merge and the streamed load keep their readings.
+STORED_TELEMETRY = "stored_telemetry"
+LIVE_TELEMETRY = "live_telemetry"
+UDIS_PER_PARTITION = 100_000
+
 _TELEMETRY_FORMATS = ("parquet", "csv", "json")
 
 
@@ -42,36 +57,70 @@ def parse_telemetry(text: DataFrame) -> DataFrame:
     return text.withColumns(typed).drop("_integers")
 
 
-def _telemetry_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def stored_telemetry(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The merged readings of a folder, each with the delivery that last set it, in partitions of neighbouring udis."""
+    schema = f"{STREAM_SCHEMAS['telemetry']}, source_file_id bigint"
+    return SnapshotTable(spark, f"{folder}/{STORED_TELEMETRY}", schema, key_ranges("udi", UDIS_PER_PARTITION))
+
+
+def _find_telemetry(spark: SparkSession, data_dir: str) -> tuple[str, str] | None:
+    """The kind and the path of the readings at a location."""
+    if stored_telemetry(spark, data_dir).latest_version() is not None:
+        return STORED_TELEMETRY, data_dir
     for file_format in _TELEMETRY_FORMATS:
         if exists(spark, f"{data_dir}/telemetry.{file_format}"):
-            return f"{data_dir}/telemetry.{file_format}", file_format
-    file_format = data_dir.rpartition(".")[2]
-    if file_format in _TELEMETRY_FORMATS and exists(spark, data_dir):
-        return data_dir, file_format
-    raise FileNotFoundError(f"No telemetry table ({', '.join(_TELEMETRY_FORMATS)}) at {data_dir}")
+            return file_format, f"{data_dir}/telemetry.{file_format}"
+    if AppendTable(spark, data_dir, LIVE_TELEMETRY).last_batch() is not None:
+        return LIVE_TELEMETRY, data_dir
+    return None
 
 
-def read_telemetry(
-    spark: SparkSession, data_dir: str, required: Iterable[str] = TELEMETRY_COLUMNS
-) -> DataFrame:
+def has_telemetry(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds readings."""
+    return _find_telemetry(spark, data_dir) is not None
+
+
+def read_telemetry(spark: SparkSession, data_dir: str, required: Iterable[str] = TELEMETRY_COLUMNS) -> DataFrame:
     """The readings in ``telemetry.parquet``, ``.csv`` or ``.json``; ``data_dir`` may also be that file.
 
-    Text formats are read as text and then typed like exports, so junk in a field becomes null.
+    Text formats are read as text and then typed like exports, so junk in a field becomes null. In the output
+    folder of a merge or a streamed load, the readings are those that it has finished storing.
+    """
+    found, suffix = _find_telemetry(spark, data_dir), data_dir.rpartition(".")[2]
+    if not found and not (suffix in _TELEMETRY_FORMATS and exists(spark, data_dir)):
+        kinds = ", ".join((*_TELEMETRY_FORMATS, STORED_TELEMETRY, LIVE_TELEMETRY))
+        raise FileNotFoundError(f"No telemetry table ({kinds}) at {data_dir}")
+    kind, path = found or (suffix, data_dir)
+    readers = {
+        "parquet": lambda: spark.read.parquet(path),
+        "csv": lambda: spark.read.csv(path, header=True, enforceSchema=False, escape='"'),
+        "json": lambda: spark.read.json(path, primitivesAsString=True),
+        STORED_TELEMETRY: lambda: stored_telemetry(spark, path).read().select(*TELEMETRY_COLUMNS),
+        LIVE_TELEMETRY: lambda: AppendTable(spark, path, LIVE_TELEMETRY).read(STREAM_SCHEMAS["telemetry"]),
+    }
+    rows = conform_telemetry(readers[kind](), required)
+    return parse_telemetry(rows) if kind in ("csv", "json") else rows
+
+
+def csv_exports(spark: SparkSession, data_dir: str) -> str | None:
+    """Where deliveries lie as CSV files: in the folder ``exports``, or at ``data_dir`` itself, which may be one file.
+
+    None if they come as the table ``export_lines``.
     """
-    path, file_format = _telemetry_location(spark, data_dir)
-    if file_format == "parquet":
-        return conform_telemetry(spark.read.parquet(path), required)
-    if file_format == "csv":
-        text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    else:
-        text = spark.read.json(path, primitivesAsString=True)
-    return parse_telemetry(conform_telemetry(text, required))
+    if exists(spark, f"{data_dir}/export_lines.parquet"):
+        return None
+    for location in (f"{data_dir}/exports", data_dir):
+        if exists(spark, location):
+            return location
+    raise FileNotFoundError(f"No exports at {data_dir}: it does not exist")
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV files, one row per line."""
-    return read_table(spark, data_dir, "export_lines", ("file_id", "line_no", "line_text"))
+    """The deliveries, one row per line. Lines of real CSV files also have their ``file_name``."""
+    if location := csv_exports(spark, data_dir):
+        return read_csv_lines(spark, location)
+    columns = ("file_id", "line_no", "line_text")
+    return read_table(spark, data_dir, "export_lines", columns).select(*columns)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,70 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators import exports
-from spindlewatch.operators.joins import Lookup
-from spindlewatch.operators.reshape import spread
+from spindlewatch.operators.reshape import named, spread
 from spindlewatch.schema import STREAM_SCHEMAS
 from spindlewatch.session import run_together
+from spindlewatch.sources.appends import AppendTable
+from spindlewatch.sources.csv_files import CSV_PATTERN, read_csv_lines
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.streaming.runner import AppendTable, read_stream, run_stream
+from spindlewatch.sources.snapshots import SnapshotTable, key_ranges
+from spindlewatch.sources.tables import LIVE_TELEMETRY, csv_exports
+from spindlewatch.streaming.runner import arriving_files, read_stream, run_stream
 
-_LINES_SCHEMA = STREAM_SCHEMAS["export_lines"]
-_HEADERS_SCHEMA = "file_id bigint, line_text string"
+_LINE_COLUMNS = ("file_id", "line_no", "line_text")
 _LEDGER_COUNTS = ("loaded_lines", "quarantined_lines", "empty_lines")
-_LEDGER_SCHEMA = "file_id bigint, accepted boolean, " + ", ".join(f"{name} bigint" for name in _LEDGER_COUNTS)
+_LEDGER_SCHEMA = "file_id bigint, accepted boolean, header string, " + ", ".join(f"{n} bigint" for n in _LEDGER_COUNTS)
+_FILES_PER_PARTITION = 10_000
+# The part of the quarantine that holds the lines still waiting. Unlike those of the batches it is replaced.
+_WAITING_PART = -1
 
 
-def _ledger_entries(classified: DataFrame, layouts: Lookup) -> DataFrame:
-    """What one micro-batch changes per file. A waiting line counts as quarantined until it is loaded."""
+def _updated_ledger(stored: DataFrame, headers: DataFrame, classified: DataFrame) -> DataFrame:
+    """Add what one micro-batch changes per file. A waiting line counts as quarantined until it is loaded."""
     loaded, empty = (F.count_if(F.col("outcome") == outcome) for outcome in (exports.LOADED, exports.EMPTY))
     counts = classified.groupBy("file_id").agg(
-        loaded.alias("loaded_lines"),
-        (F.count_if("is_new") - loaded - empty).alias("quarantined_lines"),
-        empty.alias("empty_lines"),
+        *named(loaded_lines=loaded, quarantined_lines=F.count_if("is_new") - loaded - empty, empty_lines=empty)
     )
-    verdicts = layouts.rows.select("file_id", "accepted")
-    return verdicts.unionByName(counts, allowMissingColumns=True).fillna(0).fillna(False)
+    verdicts = exports.describe_headers(headers.withColumn("header", F.col("line_text")))
+    entries = stored.unionByName(counts, True).unionByName(verdicts.select("file_id", "accepted", "header"), True)
+    totals = {name: f"coalesce(sum({name}), 0)" for name in _LEDGER_COUNTS}
+    return entries.groupBy("file_id").agg(*named(accepted="count_if(accepted) > 0", header="max(header)", **totals))
 
 
 class _ExportLoader:
-    """Loads one micro-batch of lines after the other. Lines that come before their header wait for it."""
+    """Loads one micro-batch of lines after the other. Lines that come before their header wait for it.
+
+    A batch reads only the ledger partitions of its own files and the lines that still wait, so its work does not
+    grow with the batches before it.
+    """
 
     def __init__(self, output: OutputFolder):
-        self._telemetry = AppendTable(output, "live_telemetry")
-        self._quarantine = AppendTable(output, "live_quarantined_lines")
-        self._early_lines = AppendTable(output, "lines_before_header")
-        self._headers = AppendTable(output, "export_headers")
-        self._ledger = AppendTable(output, "export_ledger_entries")
+        spark, folder, by_file = output.spark, output.path, key_ranges("file_id", _FILES_PER_PARTITION)
+        self._telemetry = AppendTable(spark, folder, LIVE_TELEMETRY)
+        self._quarantine = AppendTable(spark, folder, "live_quarantined_lines")
+        self._waiting = SnapshotTable(spark, f"{folder}/lines_before_header", STREAM_SCHEMAS["export_lines"])
+        self._ledger = SnapshotTable(spark, f"{folder}/export_ledger", _LEDGER_SCHEMA, by_file)
 
     def store(self, lines: DataFrame, number: int) -> None:
         """Parse the new lines, and the waiting ones whose header is among them."""
         new_headers = exports.header_lines(lines)
-        headers, pending = new_headers, lines.withColumn("is_new", F.lit(True))
-        if number > 0:
-            known = self._headers.read(_HEADERS_SCHEMA, before=number)
-            headers = headers.unionByName(known.join(lines.select("file_id").distinct(), "file_id", "left_semi"))
-            early = self._early_lines.read(_LINES_SCHEMA, before=number)
-            released = Lookup(new_headers.select("file_id"), ["file_id"]).attach_to(early)
-            pending = pending.unionByName(released.withColumn("is_new", F.lit(False)))
+        headers, pending = new_headers, lines.select(*_LINE_COLUMNS, F.lit(True).alias("is_new"))
+        touched = self._ledger.partitions_of(lines) if number else None
+        known = self._ledger.read(number, touched)
+        if number:
+            headers = headers.union(known.where("header IS NOT NULL").select("file_id", "header"))
+            pending = pending.union(self._waiting.read(before=number).withColumn("is_new", F.lit(False)))
 
         layouts = exports.file_layouts(headers)
         classified = exports.classify_lines(pending, layouts)
         typed = exports.typed_rows(exports.classify_lines(spread(pending), layouts))
-        set_aside, is_early = exports.quarantined_lines(classified), F.col("reason") == exports.NO_HEADER
+        set_aside, waits = exports.quarantined_lines(classified), F.col("reason") == exports.NO_HEADER
         run_together(
             lines.sparkSession,
             lambda: self._telemetry.append(number, typed),
-            lambda: self._quarantine.append(number, set_aside.where(~is_early)),
-            lambda: self._early_lines.append(number, set_aside.where(is_early)),
-            lambda: self._headers.append(number, new_headers),
-            lambda: self._ledger.append(number, _ledger_entries(classified, layouts)),
+            lambda: self._quarantine.append(number, set_aside.where(~waits)),
+            lambda: self._quarantine.append(_WAITING_PART, set_aside.where(waits)),
+            lambda: self._waiting.commit(number, set_aside.where(waits).select(*_LINE_COLUMNS)),
+            lambda: self._ledger.commit(number, _updated_ledger(known, new_headers, classified), touched),
         )
 
     def ledger(self) -> DataFrame:
-        """Each file's entries, summed."""
-        totals = (F.sum(name).alias(name) for name in _LEDGER_COUNTS)
-        files = self._ledger.read(_LEDGER_SCHEMA).groupBy("file_id")
-        return files.agg(F.bool_or("accepted").alias("accepted"), *totals)
+        """One row per file."""
+        return self._ledger.read().drop("header")
 
 
 def stream_ingest_exports(
@@ -77,12 +83,21 @@ def stream_ingest_exports(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Load export lines in whatever order they arrive, and give a ledger of what each file contributed.
+    """Load CSV files, or export lines in whatever order they arrive, and give a ledger of what each file contributed.
 
-    Appends to ``live_telemetry`` and ``live_quarantined_lines``. Lines whose header has not come yet are
-    set aside in ``lines_before_header`` and loaded when it does.
+    Appends to ``live_telemetry``, which the analysis jobs read from the output folder. ``live_quarantined_lines``
+    holds exactly the lines that the ledger counts as quarantined; those that only lack their header leave it
+    when that comes.
     """
-    output = OutputFolder(spark, output_dir)
+    output, location = OutputFolder(spark, output_dir), csv_exports(spark, data_dir)
     loader = _ExportLoader(output)
-    run_stream(read_stream(spark, data_dir, "export_lines", files_per_batch), "exports", output, loader.store, interval)
+
+    def store_files(files: DataFrame, number: int) -> None:
+        loader.store(read_csv_lines(spark, *(file.path for file in files.distinct().collect())), number)
+
+    if location is None:
+        arrivals, store = read_stream(spark, data_dir, "export_lines", files_per_batch), loader.store
+    else:
+        arrivals, store = arriving_files(spark, location, CSV_PATTERN, files_per_batch), store_files
+    run_stream(arrivals, "exports", output, store, interval)
     return loader.ledger()

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from spindlewatch.models.deployed import DeployedModels
 from spindlewatch.operators import scoring, validation
 from spindlewatch.session import run_together
+from spindlewatch.sources.appends import AppendTable
 from spindlewatch.sources.outputs import OutputFolder
-from spindlewatch.streaming.runner import AppendTable, keep_table_current, read_stream, run_stream
+from spindlewatch.sources.snapshots import key_ranges
+from spindlewatch.streaming.runner import keep_table_current, read_stream, run_stream
+
+MACHINES_PER_PARTITION = 50_000
 
 
 def _first_arrivals(records: DataFrame) -> DataFrame:
@@ -42,7 +46,8 @@ def stream_machine_state(
     Appends to ``live_machine_state`` and ``live_quarantined_records``.
     """
     output, models = OutputFolder(spark, output_dir), DeployedModels.load(spark, model_dir or data_dir)
-    states, quarantine = AppendTable(output, "live_machine_state"), AppendTable(output, "live_quarantined_records")
+    states = AppendTable(spark, output.path, "live_machine_state")
+    quarantine = AppendTable(spark, output.path, "live_quarantined_records")
 
     def score(records: DataFrame) -> DataFrame:
         keys = ["record_id", "machine_id"]
@@ -69,11 +74,16 @@ def stream_latest_machine_state(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``latest_machine_state`` at each machine's last measured record; late arrivals never roll it back."""
+    """Keep ``latest_machine_state`` at each machine's last measured record; late arrivals never roll it back.
+
+    A micro-batch rewrites only the ranges of machines that it has news of.
+    """
     output, models = OutputFolder(spark, output_dir), DeployedModels.load(spark, model_dir or data_dir)
     latest = validation.latest_per_machine(read_stream(spark, data_dir, "scoring_feed", files_per_batch))
-    states = scoring.current_states(latest, models)
-    return keep_table_current(states, "latest_machine_state", "machine_id", output, interval, large_state=True)
+    states, by_machine = scoring.current_states(latest, models), key_ranges("machine_id", MACHINES_PER_PARTITION)
+    return keep_table_current(
+        states, "latest_machine_state", "machine_id", output, interval, large_state=True, partitioning=by_machine
+    )
 
 
 def stream_daily_alert_rates(

@@ -1,19 +1,17 @@
-"""What all streaming jobs share: the file source, the checkpointed query, and repeatable appends."""
+"""What all streaming jobs share: the file source, the checkpointed query, and repeatable upserts."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spindlewatch.schema import STREAM_SCHEMAS
 from spindlewatch.sources.outputs import OutputFolder
 from spindlewatch.sources.snapshots import SnapshotTable
-from spindlewatch.sources.storage import exists
+from spindlewatch.sources.storage import as_pattern, exists, scratch_scope
 
-_MICRO_BATCH = "micro_batch"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # State that grows with the data is kept on disk, and only its changes are uploaded with each batch.
 _LARGE_STATE = {
@@ -24,17 +22,24 @@ _LARGE_STATE = {
 }
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def arriving_files(spark: SparkSession, location: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each matching file as it arrives; their content is not read."""
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.load(as_pattern(location), pathGlobFilter=pattern).select("path")
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream with its declared schema, whether it is a folder of files or a single file."""
     path = f"{data_dir}/{table}.parquet"
     if not exists(spark, path):
         raise FileNotFoundError(f"Cannot stream {table}: {path} does not exist")
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only through a pattern.
-    folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", data_dir)
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    # Spark reads a batch's files once for each of them whose path looks like a pattern.
+    files_per_batch = 1 if set(path) & set("{}[]*?\\") else files_per_batch
+    return _reader(spark, files_per_batch).schema(STREAM_SCHEMAS[table]).parquet(as_pattern(path))
 
 
 @contextmanager
@@ -66,7 +71,8 @@ def run_stream(
     def store_once(batch: DataFrame, number: int) -> None:
         batch.persist().count()
         try:
-            store(batch, number)
+            with scratch_scope():
+                store(batch, number)
         finally:
             batch.unpersist()
 
@@ -87,30 +93,9 @@ def keep_table_current(
     output: OutputFolder,
     interval: str | None = None,
     large_state: bool = False,
+    partitioning: Column | None = None,
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the table ``name``, and return that table."""
-    table = SnapshotTable(output.spark, f"{output.path}/{name}", stream.schema)
+    table = SnapshotTable(output.spark, f"{output.path}/{name}", stream.schema, partitioning)
     run_stream(stream, name, output, lambda rows, number: table.upsert(number, rows, key), interval, large_state)
     return table.read()
-
-
-class AppendTable:
-    """A table with a partition per micro-batch, so that a repeated batch replaces its own rows."""
-
-    def __init__(self, output: OutputFolder, name: str):
-        self._spark = output.spark
-        self._path = f"{output.path}/{name}.parquet"
-
-    def append(self, number: int, rows: DataFrame) -> None:
-        """Store the rows of one micro-batch."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/{_MICRO_BATCH}={number}")
-
-    def read(self, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """All rows, or those of the micro-batches before a given one."""
-        reader = self._spark.read.schema(schema)
-        if not exists(self._spark, self._path):
-            return reader.parquet()
-        rows = reader.parquet(self._path)
-        if before is not None and _MICRO_BATCH in rows.columns:
-            rows = rows.where(F.col(_MICRO_BATCH) < before)
-        return rows.drop(_MICRO_BATCH)

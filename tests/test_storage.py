@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from spindlewatch.sources.snapshots import SnapshotTable
-from spindlewatch.sources.storage import CHECKPOINT_SETTING, OwnFolders, checkpoint_root
+from spindlewatch.cli import JOBS
+from spindlewatch.sources.snapshots import SnapshotTable, key_ranges
+from spindlewatch.sources.storage import CHECKPOINT_SETTING, OwnFolders, checkpoint_root, scratch_scope, store
 from tests.support import published
 
 
@@ -37,5 +39,43 @@ def test_readers_ignore_a_version_whose_writing_was_cut_short(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     table.commit(1, spark.range(3))
     table.commit(2, spark.range(5))
-    Path(tmp_path, "version=3").mkdir()
+    spark.range(9).write.parquet(f"{tmp_path}/data/3/key_range=0")
+    Path(tmp_path, "manifests/3").mkdir()
     assert (table.latest_version(), table.read().count(), table.read(before=2).count()) == (2, 5, 3)
+
+
+def test_an_upsert_rewrites_only_its_partition_and_three_versions_stay(spark, tmp_path):
+    def open_table():
+        return SnapshotTable(spark, str(tmp_path), "id bigint, version bigint", key_ranges("id", 10))
+
+    def stored():
+        return {str(path.relative_to(tmp_path / "data")) for path in tmp_path.glob("data/*/key_range=*")}
+
+    def change(table, version):
+        table.upsert(version, spark.sql(f"SELECT 15L AS id, {version}L AS version"), "id")
+
+    table = open_table()
+    table.upsert(0, spark.range(30).selectExpr("id", "0L AS version"), "id")
+    for version in range(1, 6):
+        change(table, version)
+
+    assert dict(open_table().read().collect()) == dict.fromkeys(range(30), 0) | {15: 5}
+    assert published(tmp_path / "manifests") == {"3", "4", "5"}
+    assert stored() == {"0/key_range=0", "0/key_range=2", "3/key_range=1", "4/key_range=1", "5/key_range=1"}
+    later_run = open_table()
+    change(later_run, 6)
+    assert "3/key_range=1" in stored() and later_run.superseded() == [f"{tmp_path}/data/3"]
+
+
+def test_a_scope_and_a_finished_job_leave_no_scratch_copies(spark, odd_dir, tmp_path):
+    def scratch():
+        return set(Path(urlparse(checkpoint_root(spark)).path).glob("spindlewatch-*"))
+
+    outside = store(spark.range(3))
+    before = scratch()
+    with scratch_scope():
+        store(spark.range(3))
+        assert len(scratch() - before) == 1
+    for job in ("prepare_training_data", "detect_fleet_anomalies", "upsert_telemetry_exports", "score_json_requests"):
+        assert JOBS[job](spark, odd_dir, str(tmp_path)).count() > 0
+    assert scratch() == before and outside.count() == 3

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spindlewatch.cli import JOBS
+from spindlewatch.sources.appends import AppendTable
 from spindlewatch.sources.snapshots import SnapshotTable
 from spindlewatch.statements import sql_statements
-from spindlewatch.streaming.runner import AppendTable
 from tests.odd_tables import HEADER
 from tests.support import arrow_table, assert_same_rows, copy_models, run_sql
 
@@ -32,8 +32,8 @@ def crash_after_writing(monkeypatch, batch):
     """Let the sinks store a micro-batch and then fail before Spark can record it as done."""
 
     def crashing(write):
-        def write_then_crash(table, number, rows):
-            write(table, number, rows)
+        def write_then_crash(table, number, *content):
+            write(table, number, *content)
             if number == batch:
                 raise RuntimeError("simulated crash")
 
@@ -78,7 +78,9 @@ def test_lines_wait_for_their_header(spark, tmp_path):
 
     def ledger_after(number, lines):
         deliver(data_dir, "export_lines", number, arrow_table("export_lines", lines))
-        return [tuple(row) for row in JOBS["stream_ingest_exports"](spark, str(data_dir), str(output)).collect()]
+        ledger = JOBS["stream_ingest_exports"](spark, str(data_dir), str(output)).collect()
+        assert len(pd.read_parquet(output / "live_quarantined_lines.parquet")) == ledger[0].quarantined_lines
+        return list(map(tuple, ledger))
 
     assert ledger_after(0, [(1, 2, "5,L5"), (1, 3, "," * 14), (1, 4, "")]) == [(1, False, 0, 2, 1)]
     assert ledger_after(1, [(1, 1, HEADER)]) == [(1, True, 1, 1, 1)]
