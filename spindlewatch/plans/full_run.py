@@ -1,5 +1,6 @@
 """The job that runs the whole analysis, from CSV exports to scored records."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -7,9 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.models.boosting import BOOST_GRID, BoostSettings
-from spindlewatch.models.forest import FOREST_GRID, ForestSettings
+from spindlewatch.models.forest import FOREST_GRID, MAX_FOREST_ROWS, ForestSettings
+from spindlewatch.operators.reshape import small_frame
 from spindlewatch.plans import anomalies, audit, exploration, ingest, overview, scoring, training
 from spindlewatch.sources.outputs import OutputFolder
+from spindlewatch.sources.storage import scratch_scope
+from spindlewatch.sources.tables import read_export_lines, read_feed
+
+_MARKER_SCHEMA = "metric string, metric_value double, fingerprint string"
+
+
+def _content_hash(rows: DataFrame) -> str:
+    """A digest of a table that does not depend on the order or layout of its rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return str(rows.agg(F.count("*"), F.sum(row_hash)).first()[:])
 
 
 def _figures(summary: DataFrame) -> DataFrame:
@@ -39,17 +51,20 @@ def _scoring_figures(states: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def full_analysis_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     forest_grid: Sequence[ForestSettings] = FOREST_GRID,
     boost_grid: Sequence[BoostSettings] = BOOST_GRID,
+    max_forest_rows: int = MAX_FOREST_ROWS,
 ) -> DataFrame:
     """Load the exports, audit and explore them, train both kinds of model, and score the feed with these.
 
-    Returns each stage's headline figures. They are published last in each stage and mark it as done, so a
-    run with the same ``output_dir`` resumes at the first unfinished stage. New data needs a new folder.
+    Returns each stage's headline figures. They are published last in each stage, with a fingerprint of the
+    input and settings that went into it. A run with the same ``output_dir`` resumes at the first stage that is
+    unfinished or whose fingerprint has changed.
     """
     output = OutputFolder(spark, output_dir)
     folder, models = output.path, output.model_dir
@@ -60,20 +75,29 @@ def full_analysis_run(
         "audit": lambda: _figures(audit.audit_telemetry(spark, folder, folder)),
         "explore": lambda: _exploration_figures(exploration.explore_telemetry(spark, folder, folder)),
         "train": lambda: _training_figures(
-            training.train_failure_models(spark, folder, folder, forest_grid, boost_grid)
+            training.train_failure_models(spark, folder, folder, forest_grid, boost_grid, max_forest_rows)
         ),
         "detect": lambda: _figures(anomalies.detect_fleet_anomalies(spark, folder, folder)),
         "score": lambda: _scoring_figures(scoring.score_machine_state(spark, data_dir, folder, models)),
         "overview": lambda: _figures(overview.fleet_overview(spark, folder, folder, models)),
     }
 
-    ledger, resuming = [], True
+    # What each stage takes in besides the results of the stages before it.
+    inputs = {
+        "load": _content_hash(read_export_lines(spark, data_dir)),
+        "train": repr((tuple(forest_grid), tuple(boost_grid), max_forest_rows)),
+        "score": _content_hash(read_feed(spark, data_dir)),
+    }
+
+    ledger, resuming, digest = [], True, hashlib.sha256()
     for number, (stage, run) in enumerate(stages.items(), 1):
-        marker = f"progress/{stage}"
+        digest.update(inputs.get(stage, "").encode())
+        marker, fingerprint = f"progress/{stage}", F.lit(digest.hexdigest())
         figures = output.read_table(marker) if resuming else None
-        resuming = figures is not None
+        resuming = figures is not None and not figures.where(F.col("fingerprint") == fingerprint).isEmpty()
         if not resuming:
-            figures = output.write_table(marker, run())
+            output.write_table(marker, small_frame(spark, [], _MARKER_SCHEMA))
+            figures = output.write_table(marker, run().withColumn("fingerprint", fingerprint))
         context = F.lit(number).alias("stage_no"), F.lit(stage).alias("stage"), F.lit(resuming).alias("resumed")
-        ledger.append(figures.select(*context, "*"))
+        ledger.append(figures.select(*context, "metric", "metric_value"))
     return reduce(DataFrame.unionByName, ledger)
