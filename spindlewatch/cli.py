@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from spindlewatch.plans import (
     anomalies,
     audit,
+    deliveries,
     evaluation,
     explanation,
     exploration,
@@ -23,6 +24,7 @@ from spindlewatch.plans import (
 )
 from spindlewatch.session import build_session
 from spindlewatch.sources.outputs import OutputFolder
+from spindlewatch.sources.storage import scratch_scope
 from spindlewatch.streaming import exports, feed, monitors
 
 _JOB_MODULES = (
@@ -38,6 +40,7 @@ _JOB_MODULES = (
     explanation,
     overview,
     full_run,
+    deliveries,
     exports,
     feed,
     monitors,
@@ -85,5 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output = OutputFolder(spark, options["output_dir"])
     accepted = inspect.signature(job).parameters
     given = {key: value for key, value in (options | {"output_dir": output.path}).items() if key in accepted}
-    output.write_table(f"results/{name}", job(spark, **given)).show(truncate=60)
+    with scratch_scope():
+        result = output.write_table(f"results/{name}", job(spark, **given))
+    result.show(truncate=60)
     print(f"Written to {output.path}")
