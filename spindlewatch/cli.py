@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,12 +47,20 @@ _JOB_MODULES = (
     monitors,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -64,11 +73,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="spindlewatch", description="Predictive maintenance on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -80,10 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, store its result as ``results/JOB.parquet`` in the output folder, and show some rows."""
-    options = vars(build_parser().parse_args(arguments))
-    name, job = options["job"], JOBS[options["job"]]
+    options = vars(build_parser(jobs).parse_args(arguments))
+    name, job = options["job"], jobs[options["job"]]
     spark = build_session(options["local_cores"])
     output = OutputFolder(spark, options["output_dir"])
     accepted = inspect.signature(job).parameters
