@@ -1,16 +1,32 @@
-"""Column expressions shared by the corpus operators, and carrying their verdicts back to the rows."""
+"""The corpus tables, expressions that several operators share, and carrying verdicts back to the rows."""
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.operators.joins import Lookup
+from spindlewatch.sources.tables import read_table
 
 # Ids may be null or used twice, so a verdict finds its document by id and content together.
 ROW_KEY = ["id_hash", "content_hash"]
 
 
+def read_documents(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The texts of a data folder; ``also`` names further columns that they must have."""
+    return read_table(spark, data_dir, "documents", ("doc_id", "text", *also))
+
+
+def read_pages(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The crawled pages of a data folder; ``also`` names further columns that they must have."""
+    return read_table(spark, data_dir, "pages", ("page_id", "url", *also))
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items that must not be trained on."""
+    return read_table(spark, data_dir, "benchmark", ("item_id", "text"))
+
+
 def or_empty(name: str) -> Column:
     """A string column under its own name, with null read as the empty string."""
     return F.coalesce(F.col(name), F.lit("")).alias(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.corpus import read_benchmark, read_documents, read_pages
 from spindlewatch.llm.decontamination import flag_contaminated
 from spindlewatch.llm.encoding import read_vocabulary
 from spindlewatch.llm.jaccard_join import similarity_classes
@@ -18,7 +19,6 @@ from spindlewatch.llm.warc_reader import archive_files, capture_inventory, read_
 from spindlewatch.llm.warc_writer import write_archives
 from spindlewatch.operators.reshape import small_frame
 from spindlewatch.sources.storage import new_scratch_folder
-from spindlewatch.sources.tables import read_table
 
 # The crawl policy: rules of host, path and verdict, and the spam sites that are blocked where no rule fits.
 URL_RULES = (
@@ -36,38 +36,26 @@ RECORD_END_ID = 1
 PACKING_END_ID = 0
 
 
-def _documents(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", ("doc_id", "text", *also))
-
-
-def _pages(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return read_table(spark, data_dir, "pages", ("page_id", "url", *also))
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items that must not be trained on."""
-    return read_table(spark, data_dir, "benchmark", ("item_id", "text"))
-
-
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the crawl policy."""
     rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(_pages(spark, data_dir), rules, small_frame(spark, zip(SPAM_SITES), "host string"))
+    return judge_urls(read_pages(spark, data_dir), rules, small_frame(spark, zip(SPAM_SITES), "host string"))
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the lines that ten or more sources have."""
-    return remove_boilerplate(_documents(spark, data_dir, "source")).select("row.doc_id", "text", "n_removed_lines")
+    cleaned = remove_boilerplate(read_documents(spark, data_dir, "source"))
+    return cleaned.select("row.doc_id", "text", "n_removed_lines")
 
 
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which benchmark items it gives away."""
-    return flag_contaminated(_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that exceed the context."""
-    counts = count_tokens(_documents(spark, data_dir), read_vocabulary(COUNTING_MODEL, tokenizer_dir))
+    counts = count_tokens(read_documents(spark, data_dir), read_vocabulary(COUNTING_MODEL, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -77,34 +65,34 @@ def export_token_records(
     """Write all documents' token ids to ``token_records``, and give each record's place and checksum as read back."""
     folder = f"{output_dir or new_scratch_folder(spark)}/token_records"
     vocabulary = read_vocabulary(TRAINING_VOCABULARY, tokenizer_dir)
-    write_token_records(_documents(spark, data_dir), folder, vocabulary, RECORD_END_ID)
+    write_token_records(read_documents(spark, data_dir), folder, vocabulary, RECORD_END_ID)
     return read_token_records(read_index(spark, folder), with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and tell whether it is usual enough for its language and source to be kept."""
-    return judge_quality(_documents(spark, data_dir, "lang", "source"))
+    return judge_quality(read_documents(spark, data_dir, "lang", "source"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place the tokens of all documents in as few sequences of 2,048 as minimum bin slack finds."""
     vocabulary = read_vocabulary(TRAINING_VOCABULARY, tokenizer_dir)
-    return pack_pieces(cut_pieces(_documents(spark, data_dir), vocabulary, PACKING_END_ID, with_ids=False))
+    return pack_pieces(cut_pieces(read_documents(spark, data_dir), vocabulary, PACKING_END_ID, with_ids=False))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates and its number of links."""
-    return similarity_classes(_documents(spark, data_dir))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC files in ``archives``, and list the captures as read back."""
     folder = f"{output_dir or new_scratch_folder(spark)}/archives"
-    write_archives(_pages(spark, data_dir, "html"), folder)
+    write_archives(read_pages(spark, data_dir, "html"), folder)
     return capture_inventory(read_captures(archive_files(spark, folder)))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each page's language with a text model that is fitted to the labelled documents."""
-    model = LanguageModel.fit(_documents(spark, data_dir, "lang"))
-    return identify_languages(_pages(spark, data_dir, "html"), model)
+    model = LanguageModel.fit(read_documents(spark, data_dir, "lang"))
+    return identify_languages(read_pages(spark, data_dir, "html"), model)
