@@ -8,15 +8,15 @@ An empty table passes through every stage and gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch.llm.corpus import read_benchmark, read_documents
 from spindlewatch.llm.decontamination import drop_contaminated
 from spindlewatch.llm.encoding import read_vocabulary
 from spindlewatch.llm.jaccard_join import drop_near_duplicates
-from spindlewatch.llm.jobs import PACKING_END_ID, TRAINING_VOCABULARY, read_benchmark
+from spindlewatch.llm.jobs import PACKING_END_ID, TRAINING_VOCABULARY
 from spindlewatch.llm.line_dedup import remove_boilerplate
 from spindlewatch.llm.packing import cut_pieces, pack_pieces
 from spindlewatch.llm.quality import drop_low_quality
 from spindlewatch.sources.storage import OwnFolders, new_scratch_folder, scratch_scope
-from spindlewatch.sources.tables import read_table
 
 
 def keep_usual(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +60,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents", ("doc_id", "text", "lang", "source"))
-    folder, results = new_scratch_folder(spark), OwnFolders(spark)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return what the last one wrote to ``packing``.
+
+    Each result is written as Parquet, read back by the next stage, and removed when that has finished.
+    """
+    docs = read_documents(spark, sf_dir, "lang", "source")
+    folder, results = output_dir or new_scratch_folder(spark), OwnFolders(spark)
     for name, stage in STAGES:
         with scratch_scope():
             results.write(stage(spark, docs, sf_dir), f"{folder}/{name}")
