@@ -87,7 +87,7 @@ def _neighbourhoods(sets: DataFrame, suspects: DataFrame, percent: int) -> DataF
     and are handled as one.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(*named(holders="count(*)", company="bit_xor(hash(set_id))"))
+    holders = held.groupBy("shingle").agg(*named(holders="count(*)", company="bit_xor(xxhash64(set_id))"))
     runs = held.join(store(holders.where("holders > 1")), "shingle").groupBy("set_id", "holders", "company").count()
     to_the_end = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("company")))
     placed = runs.withColumn("to_the_end", to_the_end).join(suspects.select("set_id", "n_shingles"), "set_id")
@@ -109,7 +109,7 @@ def _classes(documents: DataFrame, width: int, percent: int, count_links: bool,
     with scratch_scope():
         suspects = sets.where("may_link")
         whole = store(_whole_sets(texts, suspects, width))
-        roles = {"inner": F.lit(True), "is_home": F.lit(True), "parent_load": F.lit(None).cast("long")}
+        roles = {"inner": F.lit(True), "is_home": F.lit(True), "parent_work": F.lit(None).cast("double")}
         regions = store(whole.join(_neighbourhoods(whole, suspects, percent), "set_id").withColumns(roles))
         links = materialize(join_regions(regions, percent, count_links, region_load))
 

@@ -1,7 +1,7 @@
 """The Voronoi join of regions of any size: Spark rounds divide the large ones, and a task finishes each small one.
 
 A table of regions has a row per member: ``region``, ``inner``, ``is_home`` (see ``voronoi``), ``set_id``, the number
-of ``copies`` of that set, its ``shingles``, and the ``parent_load`` of the region that it was cut from.
+of ``copies`` of that set, its ``shingles``, and the ``parent_work`` of the region that it was cut from.
 """
 
 from collections.abc import Callable
@@ -20,13 +20,13 @@ from spindlewatch.sources.storage import store
 # A member weighs its shingles and a fixed amount, which holds a task to two thousand sets or a million shingles.
 REGION_LOAD = 1_000_000
 _LOAD = "size(shingles) + 500"
-# A cell that keeps more of its parent's load than this is too dense, or too scattered, for further pivots.
+# A cell that keeps more of its parent's work than this is too dense, or too scattered, for further pivots.
 _STALLED_SHARE = 0.8
 
 _MEMBER_COLUMNS = ("region", "inner", "is_home", "set_id", "copies", "shingles")
 _CELL_SCHEMA = (
     "region string, inner boolean, is_home boolean, set_id long, copies long, shingles array<long>, "
-    "parent_load long, core_pivot long"
+    "parent_work double, core_pivot long"
 )
 
 
@@ -80,7 +80,7 @@ def _cell_rows(parent: pa.Table, number: int, cell: Region, core_pivot: int | No
             "inner": pa.repeat(cell.inner, len(rows)),
             "is_home": np.arange(len(rows)) < len(cell.homes),
             **{name: rows[name] for name in ("set_id", "copies", "shingles")},
-            "parent_load": rows["load"],
+            "parent_work": rows["work"],
             "core_pivot": pa.repeat(pa.scalar(core_pivot, pa.int64()), len(rows)),
         }
     )
@@ -128,6 +128,23 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return summed.selectExpr("set_id", "core_pivot AS reaches", n_links)
 
 
+def _large_regions(regions: DataFrame, max_load: int) -> DataFrame:
+    """The regions that exceed a task, with their ``work``, which grows with their pairs, and their next ``step``.
+
+    If one side fits into a block, tiling just deals out the other side, and no pivot could do better.
+    """
+    sizes = named(load=f"sum({_LOAD})", home_load=f"sum(if(is_home, {_LOAD}, 0))")
+    step = f"""CASE
+        WHEN work = 0 THEN 'skip'
+        WHEN 2 * if(inner, home_load, least(home_load, load - home_load)) <= {max_load} THEN 'tile'
+        WHEN work > {_STALLED_SHARE} * parent_work THEN 'tile'
+        ELSE 'divide'
+    END"""
+    work = "home_load * (load - home_load / if(inner, 2, 1))"
+    large = regions.groupBy("region", "inner", "parent_work").agg(*sizes).where(F.col("load") > max_load)
+    return large.select("region", "load", "home_load", *named(work=work, step=step))
+
+
 def join_regions(regions: DataFrame, percent: int, count_links: bool, max_load: int = REGION_LOAD) -> DataFrame:
     """Rows of a ``set_id``, another that it ``reaches`` by links, and a part of its ``n_links`` to other sets' copies.
 
@@ -136,15 +153,9 @@ def join_regions(regions: DataFrame, percent: int, count_links: bool, max_load:
     holds all that link to the pivot, and ``n_links`` means nothing.
     """
     core_percent = (100 + percent) / 2 if count_links else percent
-    sizes = named(load=f"sum({_LOAD})", home_load=f"sum(if(is_home, {_LOAD}, 0))")
-    has_pairs = F.expr("home_load > 0 AND (inner OR load > home_load)")
-    is_stalled = F.coalesce(F.col("load") > _STALLED_SHARE * F.col("parent_load"), F.lit(False))
-
     ready, found = [], []
     while True:
-        measured = regions.groupBy("region", "inner", "parent_load").agg(*sizes).where(F.col("load") > max_load)
-        step = F.when(~has_pairs, "skip").when(is_stalled, "tile").otherwise("divide").alias("step")
-        large = Lookup(measured.select("region", "load", "home_load", step), ["region"])
+        large = Lookup(_large_regions(regions, max_load), ["region"])
         steps = {row.step for row in large.rows.select("step").distinct().collect()}
         ready.append(large.attach_to(regions, "anti").select(*_MEMBER_COLUMNS))
         if "tile" in steps:
