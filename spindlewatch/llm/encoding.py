@@ -1,18 +1,25 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
 import os
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spindlewatch.llm.words import bounds_of, split_words
+from spindlewatch.llm.words import bounds_of, split_words, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+# Rows, and their ids as a ragged array with its bounds.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+_SLICE_BYTES = 6 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  a\tprobe,\n\nwith 12\r\nkinds \x0b of\x0cspace. "
 
@@ -33,8 +40,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._drops_space = self._encode_text(_SPACING_PROBE) == b"".join(self._encode_words(_SPACING_PROBE.split()))
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+        self._drops_space = self._ids(_SPACING_PROBE) == by_word
+        self._forget()
 
     @property
     def largest_id(self) -> int:
@@ -45,32 +53,55 @@ class Encoder:
         """The ids of non-null texts, each followed by ``end_id``, as a ragged array and its bounds."""
         if self._drops_space:
             words = split_words(texts)
-            word_ids, word_bounds = _ragged(self._recall(words.vocabulary.to_pylist()))
-            ids = pa.LargeListArray.from_arrays(word_bounds, word_ids).take(words.codes).flatten().to_numpy()
-            bounds = bounds_of(words.total(np.diff(word_bounds)))
+            lists, first_list = self._recall(words.vocabulary).take(words.codes), words.bounds
         else:
-            ids, bounds = _ragged([self._encode_text(text) for text in texts.to_pylist()])
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words(some)))
-        return list(map(self._known.__getitem__, words))
-
-
-def _ragged(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(lengths)
+            lists = pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+            first_list = np.arange(len(texts) + 1)
+        bounds = lists.offsets.to_numpy()[first_list]
+        return np.insert(lists.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words; each token's offset tells which word it belongs to."""
+        encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        bounds = np.searchsorted(token_starts, bounds_of(pc.utf8_length(words).to_numpy() + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(encoded.ids, pa.uint32()))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        words = words.cast(pa.large_string())
+        # Probing the smaller of the two sets is faster; known words that are not asked for land in a spare place.
+        asked, places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy(), np.full(len(words) + 1, -1)
+        places[asked] = np.arange(len(asked))
+        is_new = places[:-1] < 0
+        new, places[:-1][is_new] = words.filter(is_new), len(asked) + np.arange(is_new.sum())
+        learnt = (self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *learnt])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        return self._known_ids.take(places[:-1])
+
+
+def task_encoder(
+    spark: SparkSession, vocabulary: bytes, end_id: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+    """A function that encodes the column ``text`` of a task's batches, slice by slice.
+
+    A Python worker keeps its copy of a broadcast from task to task, so the encoder that it puts there goes on
+    remembering words until the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        for rows in text_slices(batches, _SLICE_BYTES):
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["vocabulary"])
+            yield rows, *shared.value["encoder"].encode(rows["text"], end_id)
+
+    return encode

@@ -8,7 +8,7 @@ All numbers are little-endian.
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.corpus import or_empty
-from spindlewatch.llm.encoding import ID_TYPE, Encoder
+from spindlewatch.llm.encoding import ID_TYPE, Encoded, Encoder, task_encoder
 from spindlewatch.llm.files import attempt_name, create_file, open_file, read_manifest, write_files
 from spindlewatch.llm.framing import Crc32c, frame, unframe
-from spindlewatch.llm.words import bounds_of, slices_by_size, text_slices
+from spindlewatch.llm.words import bounds_of, slices_by_size
 from spindlewatch.session import shuffle_partitions
 from spindlewatch.sources.storage import qualified
 
@@ -37,17 +37,16 @@ class CorruptRecordError(ValueError):
 
 
 def _write_shard(
-    vocabulary: bytes, end_id: int, id_bytes: int, folder: str, batches: Iterator[pa.RecordBatch]
+    encode: Callable[..., Iterator[Encoded]], id_bytes: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slices = text_slices(batches)
+    slices = encode(batches)
     if (first := next(slices, None)) is None:
         return
-    encoder, crc, shard = Encoder(vocabulary), Crc32c(), attempt_name()
+    crc, shard = Crc32c(), attempt_name()
     n_records = n_tokens = 0
     with create_file(f"{folder}/{shard}.tfrecord") as data, create_file(f"{folder}/{shard}.index") as index:
-        for rows in chain([first], slices):
-            ids, bounds = encoder.encode(rows["text"], end_id)
-            ids = ids.astype(f"<u{id_bytes}")
+        for rows, wide_ids, bounds in chain([first], slices):
+            ids = wide_ids.astype(f"<u{id_bytes}")
             payloads = [
                 struct.pack(_HEAD, doc_id or 0, doc_id is not None, id_bytes) + ids[start:stop].tobytes()
                 for doc_id, (start, stop) in zip(rows["doc_id"].to_pylist(), pairwise(bounds))
@@ -75,7 +74,8 @@ def write_token_records(documents: DataFrame, folder: str, vocabulary: bytes, en
     ranked = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = ["doc_id", "text_hash", "origin"]
     ordered = ranked.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    write_files(ordered, folder, partial(_write_shard, vocabulary, end_id, id_bytes), _MANIFEST_SCHEMA)
+    encode = task_encoder(documents.sparkSession, vocabulary, end_id)
+    write_files(ordered, folder, partial(_write_shard, encode, id_bytes), _MANIFEST_SCHEMA)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,16 +15,16 @@ import pyarrow.compute as pc
 _SLICE_BYTES = 2 << 20
 
 
-def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a batch, whose rows stand for so many bytes each, into runs of whole rows of about two megabytes."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
+def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch, whose rows stand for so many bytes each, into runs of whole rows of about ``size`` bytes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
     return (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]) if stop > start)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's rows in slices that are bounded by the size of their non-null column ``text``."""
     for batch in batches:
-        yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy())
+        yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), size)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
