@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.corpus import or_empty
-from spindlewatch.llm.encoding import Encoder
-from spindlewatch.llm.words import bounds_of, owners, text_slices
+from spindlewatch.llm.encoding import task_encoder
+from spindlewatch.llm.words import bounds_of, owners
 from spindlewatch.operators.reshape import small_frame
 from spindlewatch.session import shuffle_partitions
 from spindlewatch.sources.storage import store
@@ -37,11 +37,10 @@ def cut_pieces(
     (of the ids as little-endian uint32) and, if ``with_ids``, ``token_ids``. A null or empty text is a piece of
     just the end id. Every row is cut by itself, whether its id is null or repeated; other columns are ignored.
     """
+    encode = task_encoder(documents.sparkSession, vocabulary, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for rows in text_slices(batches):
-            ids, bounds = encoder.encode(rows["text"], end_id)
+        for rows, ids, bounds in encode(batches):
             first_piece = bounds_of(-(-np.diff(bounds) // capacity))
             document = owners(first_piece)
             piece = np.arange(len(document)) - first_piece[document]
