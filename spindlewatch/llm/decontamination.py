@@ -19,8 +19,8 @@ MIN_MATCHED_TOKENS = 13
 MIN_ITEM_SHARE = 0.5
 MIN_SLOT_CONSISTENCY = 0.8
 
-# A token is a word, a number with its separators, or a currency, percent or degree sign.
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]"
+# A token is a word, a number with its separators, a currency, percent or degree sign, or one kana or ideograph.
+_TOKEN = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°\u3040-\u9fff]"
 _NAME = r"^\p{Lu}\p{M}*\p{Ll}"
 # Signs that are units wherever they stand, and words that are units when they follow a number.
 _UNIT_SIGNS = "$ € £ ¥ ₹ % °".split()
@@ -36,7 +36,7 @@ _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
 """.split()
-# A window with fewer plain words, such as a row of figures, would match anything of its shape.
+# The template of a window with fewer plain words, such as a row of figures, would match anything of its shape.
 _MIN_PLAIN_WORDS = 4
 # The screen is a Bloom filter of at most so many 64-bit words, 16 MB as a table, for a benchmark of any size.
 _SCREEN_WORDS = 1 << 20
@@ -58,46 +58,55 @@ def _canonical(word: Column, position: Column) -> Column:
 
 
 def with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of equal length: its tokens in lower case, ``words``, and their ``template``.
+    """Replace ``text`` by three parallel arrays: its tokens in lower case as ``words``, ``template`` and ``is_slot``.
 
     Every capitalised word is taken for a name, since a name may open a sentence.
     """
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return words.withColumn("template", F.transform("words", _canonical)).drop("text", "tokens")
+    template = words.withColumn("template", F.transform("words", _canonical)).drop("text", "tokens")
+    return template.withColumn("is_slot", F.transform("template", lambda kind: kind.startswith("<")))
 
 
-def _window_starts(width: Column) -> Column:
-    last = F.size("template") - width
+def _window_starts() -> Column:
+    last = F.size("template") - F.col("width")
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
+def _window_hash(start: str) -> str:
+    """The hash of a window's template, or of its very words if it is mostly slots."""
+    plain_words = f"size(array_remove(slice(is_slot, {start} + 1, width), true))"
+    hashes = (f"xxhash64(slice({name}, {start} + 1, width))" for name in ("template", "words"))
+    return f"if({plain_words} >= {_MIN_PLAIN_WORDS}, {', '.join(hashes)}) AS window_hash"
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as it is written, in lower case and in capitals, where names look like words."""
     spellings = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), F.explode(spellings).alias("text"))
-    sized = with_template(items).withColumns({"width": F.least(F.size("template"), F.lit(window))})
-    windows = sized.withColumn("item_start", _window_starts(F.col("width"))).selectExpr(
+    sized = with_template(items).withColumn("width", F.least(F.size("template"), F.lit(window)))
+    long_enough = sized.where(F.col("width") >= _MIN_PLAIN_WORDS)
+    windows = long_enough.withColumn("item_start", _window_starts()).selectExpr(
         "item_id",
         "item_hash",
         "size(template) AS item_tokens",
         "item_start",
         "slice(words, item_start + 1, width) AS item_words",
         "slice(template, item_start + 1, width) AS kinds",
+        _window_hash("item_start"),
     )
-    telling = windows.where(f"size(filter(kinds, kind -> NOT startswith(kind, '<'))) >= {_MIN_PLAIN_WORDS}")
-    return telling.distinct().withColumn("window_hash", F.xxhash64("kinds"))
+    return windows.distinct()
 
 
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     templates = with_template(documents.select(*row_key(), "doc_id", "text"))
     sized = templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    return sized.withColumn("doc_start", _window_starts(F.col("width"))).selectExpr(
+    return sized.withColumn("doc_start", _window_starts()).selectExpr(
         *ROW_KEY,
         "doc_id",
         "doc_start",
         "slice(words, doc_start + 1, width) AS doc_words",
-        "xxhash64(slice(template, doc_start + 1, width)) AS window_hash",
+        _window_hash("doc_start"),
     )
 
 
@@ -155,9 +164,9 @@ def find_leaks(
     Returns the ``ROW_KEY``, ``doc_id``, ``item_id``, ``item_tokens``, ``matched_tokens``, ``first_token`` (its place
     in the document), ``changed_slots`` (0 for a verbatim copy) and ``slot_consistency``.
 
-    An item shorter than ``window`` must match whole. Null and empty texts, and items with fewer than four plain
-    words, match nothing. Repeated rows count once, null ids are carried along, other columns are ignored, and if
-    either table is empty so is the result.
+    An item shorter than ``window`` must match whole. Null and empty texts, and items of fewer than four tokens,
+    match nothing. Repeated rows count once, null ids are carried along, other columns are ignored, and if either
+    table is empty so is the result.
     """
     items = Lookup(_item_windows(benchmark, window), ["window_hash"])
     widths = [row.width for row in items.rows.selectExpr("size(kinds) AS width").distinct().collect()]

@@ -14,6 +14,7 @@ MUDDLED = TRIP.format("Mei", "Mei", 3, 4, "feet").replace("than Mei", "than Ida"
 PASSAGE = prose("passage", 60, line_words=60)
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, PASSAGE), (3, "why is the straße wet"), (4, "1 2 3 4 5 6 7 8 9"), (5, "")]
 ITEMS += [(6, None), (7, "too short"), (None, "an item that lost its number somewhere along the way")]
+ITEMS += [(8, "Which Of These Rivers Flows Through The Old Town"), (9, "小猫为什么每天都在桥下睡觉")]
 
 # Each text, the items that it leaks, and whether with other values.
 CASES = [
@@ -27,7 +28,9 @@ CASES = [
     (" ".join([*PASSAGE.split()[:9], "inserted", *PASSAGE.split()[9:18]]), [2], False),
     ("WHY IS THE STRASSE WET", [3], False),
     (" ".join(PASSAGE.split()[20:32]), [], False),
-    ("9 8 7 6 5 4 3 2 1 too short", [], False),
+    ("1 2 3 4 5 6 7 8 9: Which Of These Rivers Flows Through The Old Town?", [4, 8], False),
+    ("请问小猫为什么每天都在桥下睡觉呢", [9], False),
+    ("9 8 7 6 5 4 3 2 1 too short. Another Headline With Just As Many Words In It", [], False),
     (MUDDLED, [], False),
 ]
 
@@ -42,7 +45,7 @@ def test_numbers_names_and_units_become_placeholders(spark):
 def test_leaks_are_caught_and_look_alikes_left_alone(request, session):
     spark = request.getfixturevalue(session)
     rows = [document(n, f"{prose(n, 40)} {text} {prose(-n, 40)}") for n, (text, *_) in enumerate(CASES)]
-    rows += [rows[0], document(0, "same id, other text"), document(None, ITEMS[-1][1]), *odd_documents()]
+    rows += [rows[0], document(0, "same id, other text"), document(None, dict(ITEMS)[None]), *odd_documents()]
     flags = flag_contaminated(frame(spark, rows), frame(spark, ITEMS, BENCHMARK))
 
     expected = [(n, bool(items), items, changed) for n, (_, items, changed) in enumerate(CASES)]
