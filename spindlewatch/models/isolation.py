@@ -19,7 +19,7 @@ from spindlewatch.models.persistence import SavedStage
 from spindlewatch.models.trees import STORED_NODE
 from spindlewatch.operators.anomalies import CONTAMINATION, calibrate, check_contamination, usable_scores, verdict
 from spindlewatch.operators.reshape import record, spread
-from spindlewatch.operators.sampling import SEED, sample_rows
+from spindlewatch.operators.sampling import MAX_SAMPLE_ROWS, SEED, sample_rows
 from spindlewatch.schema import ENGINEERED_FEATURES, NUMERIC_FEATURES, SENSORS, TYPE_FEATURES, require_columns
 from spindlewatch.sources.storage import scratch_scope, store
 
@@ -56,18 +56,21 @@ def grow_isolation_tree(sample: np.ndarray, random: np.random.Generator) -> list
     return nodes
 
 
-def _tree_samples(values: DataFrame, rows: int, trees: int, size: int, seed: int) -> DataFrame:
-    """For each ``tree_id`` its ``size`` rows, numbered by ``place``: a stretch of one common sample.
+def _tree_samples(values: DataFrame, rows: int, trees: range, size: int, seed: int) -> DataFrame:
+    """For each ``tree_id`` its ``size`` rows, numbered by ``place``: its stretch of a sample drawn for many trees.
 
     That sample follows from the rows' hashes, so the trees do not depend on the order or layout of the table.
     """
-    drawn = min(rows, trees * size)
-    places = values.sparkSession.range(trees * size).selectExpr(
-        f"id DIV {size} AS tree_id",
+    if len(trees) > 1 and len(trees) * size > MAX_SAMPLE_ROWS:
+        halves = trees[: len(trees) // 2], trees[len(trees) // 2 :]
+        return DataFrame.union(*(_tree_samples(values, rows, half, size, seed) for half in halves))
+    drawn = min(rows, len(trees) * size)
+    places = values.sparkSession.range(len(trees) * size).selectExpr(
+        f"{trees.start} + id DIV {size} AS tree_id",
         f"id % {size} AS place",
-        f"(tree_id * {drawn} DIV {trees} + place) % {drawn} + 1 AS sample_no",
+        f"(id DIV {size} * {drawn} DIV {len(trees)} + id % {size}) % {drawn} + 1 AS sample_no",
     )
-    return places.join(sample_rows(values, drawn, seed), "sample_no")
+    return places.join(sample_rows(values, drawn, seed + trees.start), "sample_no")
 
 
 def _with_numeric_features(readings: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ class IsolationForest(Estimator, SavedStage):
             nodes = grow_isolation_tree(points, np.random.default_rng([seed, tree_id]))
             return pa.table({"tree_id": [tree_id], "nodes": pa.array([nodes], pa.list_(STORED_NODE))})
 
-        spark, samples = readings.sparkSession, _tree_samples(values, rows, trees, size, seed)
+        spark, samples = readings.sparkSession, _tree_samples(values, rows, range(trees), size, seed)
         by_tree = samples.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id").groupBy("tree_id")
         grown = by_tree.applyInArrow(grow, TREES_SCHEMA).toArrow().sort_by("tree_id")
         constants = ModelConstants(OUTLIER_FOREST, path_norm=max(expected_path_length(size), 1.0))

@@ -94,8 +94,8 @@ def with_outcomes(scores: DataFrame, telemetry: DataFrame) -> DataFrame:
     return join_skewed(scores, outcomes, ["udi"], "left")
 
 
-def failure_crosstab(flagged: DataFrame) -> DataFrame:
-    """Flags against labels per detector, with a line of totals. Unlabelled rows are in no cell."""
+def crosstab_lines() -> list[Column]:
+    """Aggregates of flags against labels, with a line of totals. Unlabelled rows are in no cell."""
 
     def line(label: str, included: Column) -> Column:
         return record(
@@ -106,8 +106,12 @@ def failure_crosstab(flagged: DataFrame) -> DataFrame:
         )
 
     is_anomaly = F.col("is_anomaly")
-    lines = [line("Anomaly", is_anomaly), line("Normal", ~is_anomaly), line("All", F.lit(True))]
-    return aggregate_to_rows(flagged, lines, ["detector"])
+    return [line("Anomaly", is_anomaly), line("Normal", ~is_anomaly), line("All", F.lit(True))]
+
+
+def failure_crosstab(flagged: DataFrame) -> DataFrame:
+    """The ``crosstab_lines`` of each detector."""
+    return aggregate_to_rows(flagged, crosstab_lines(), ["detector"])
 
 
 def failure_overlap(is_anomaly: Column) -> dict[str, Column]:

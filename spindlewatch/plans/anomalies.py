@@ -32,6 +32,7 @@ def _detection_report(flagged: DataFrame, forest: IsolationForest, detector: Out
     )
     return flagged.agg(
         summary.alias("summary"),
+        F.array(*anomalies.crosstab_lines()).alias("failure_crosstab"),
         record(**{param.name: value for param, value in forest.extractParamMap().items()}).alias("parameters"),
         F.lit(list(NUMERIC_FEATURES)).alias("features"),
         F.lit([name for name in TELEMETRY_COLUMNS if name not in SENSORS]).alias("excluded_columns"),
@@ -53,11 +54,16 @@ def detect_fleet_anomalies(
     flagged = scored.withColumn("detector", F.lit(OUTLIER_FOREST))
     odd = F.col("is_anomaly").cast("bigint")
     counted = flagged.withColumns({"inliers": 1 - odd, "anomalies": odd})
+
+    def publish_counts() -> DataFrame:
+        summary = output.write_report("anomaly_summary", _detection_report(flagged, forest, detector))
+        output.write_table("anomaly_failure_crosstab", summary.select(F.inline("failure_crosstab")))
+        return summary
+
     report, *_ = run_together(
         spark,
-        lambda: output.write_report("anomaly_summary", _detection_report(flagged, forest, detector)),
+        publish_counts,
         lambda: output.write_model(DETECTOR, detector),
-        lambda: output.write_table("anomaly_failure_crosstab", anomalies.failure_crosstab(flagged)),
         lambda: output.write_table("anomaly_score_histograms", anomalies.score_histograms(flagged)),
         lambda: output.write_table("anomaly_density_by_class", anomalies.density_by_class(flagged)),
         lambda: output.write_table("anomaly_operating_grids", anomalies.operating_grids(counted)),
