@@ -37,7 +37,8 @@ _SUFFIX_LANGUAGES = {
     "uk": "en",
     "us": "en",
 }
-_UNREAD = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+# Markup, and the parts of a page that come from its template and may be in the language of the site.
+_UNREAD = r"(?is)<(script|style|nav|footer|aside)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -86,9 +87,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, strength: float =
     """Per row of ``pages``: ``page_id``, ``lang``, its ``confidence``, and what each kind of evidence says alone:
     ``text_lang``, ``declared_lang`` and ``host_lang``.
 
-    The whole visible text is read. Without html the address decides, without a url the markup and the corpus, and
-    ties go to the first language in the alphabet. A model without languages gives ``und``. Null and repeated ids pass
-    through, repeated rows each cast a vote, other columns are ignored, and no pages give no rows.
+    All visible text but menus and footers is read. Without html the address decides, without a url the markup and
+    the corpus, and ties go to the first language in the alphabet. A model without languages gives ``und``. Null and
+    repeated ids pass through, repeated rows each cast a vote, other columns are ignored, and no pages give no rows.
     """
     if not model.languages:
         unknown = (f"string(null) AS {name}_lang" for name in ("text", "declared", "host"))

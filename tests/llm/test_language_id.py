@@ -32,6 +32,7 @@ def test_text_outweighs_markup_and_the_address_decides_without_text(strained_spa
     cases = [
         ("http://news.hull.org/", f'<html lang="en"><p>{GERMAN}</p>', "de"),
         (None, f"<script>{ENGLISH * 9}</script><!-- {ENGLISH * 9} --><a title='{ENGLISH * 9}'>{GERMAN}", "de"),
+        (None, f"<nav>{ENGLISH * 9}</nav>{GERMAN}<footer class=a>{ENGLISH * 9}", "de"),
         ("http://user@WIKI.kiel.org:80/", "<p>404</p>", "de"),
         ("http://shop.kiel.org/", None, "de"),
         ("http://unseen.org/", "", "en"),
