@@ -17,7 +17,8 @@ import pandas as pd
 MAX_PIVOTS = 16
 
 _LEAF_PAIRS = 64
-_MATRIX_CELLS = 4_000_000
+# No matrix of a task has more cells than this.
+_MATRIX_CELLS = 500_000
 # Windows are widened by this much, so that rounding can only add a guest.
 _ROUNDING = 1e-9
 
@@ -122,14 +123,17 @@ class SetSpace:
             if _LEAF_PAIRS < cell.pairs <= region.pairs * 3 / 4:
                 yield from self.links(cell)
             elif cell.pairs:
-                yield self._compare(cell)
-
-    def _compare(self, region: Region) -> tuple[np.ndarray, np.ndarray]:
-        partners = region.members if region.inner else region.guests
-        common, union = self.overlaps(region.homes, partners)
-        is_linked = 100 * common >= self._percent * union
-        left, right = np.nonzero(np.triu(is_linked, 1) if region.inner else is_linked)
-        return region.homes[left], partners[right]
+                yield from self._compare(cell)
+
+    def _compare(self, region: Region) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        step = max(1, _MATRIX_CELLS // len(region.members))
+        for start in range(0, len(region.homes), step):
+            homes = region.homes[start : start + step]
+            partners = region.members[start:] if region.inner else region.guests
+            common, union = self.overlaps(homes, partners)
+            is_linked = 100 * common >= self._percent * union
+            left, right = np.nonzero(np.triu(is_linked, 1) if region.inner else is_linked)
+            yield homes[left], partners[right]
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -22,9 +22,14 @@ def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, size: int = _SLICE_
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """A task's rows in slices that are bounded by the size of their non-null column ``text``."""
+    """A task's rows in slices that are bounded by the size of their non-null column ``text``.
+
+    Arrow keeps freed memory for itself, which would add to what NumPy and later tasks of the worker need.
+    """
     for batch in batches:
-        yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+        for rows in slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), size):
+            yield rows
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
