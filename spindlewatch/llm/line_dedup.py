@@ -77,7 +77,8 @@ def remove_boilerplate(
     found = Lookup(spread, ["line_hash"]).attach_to(_lines(documents, site))
     if keep_first:
         found = found.where("doc_id IS DISTINCT FROM first_doc_id")
-    removals = found.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("removed"))
+    # Against a stored table, adaptive execution can split the partition of a row that is repeated very often.
+    removals = materialize(found.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("removed")))
 
     marked = keyed_rows(documents).join(removals.hint("shuffle_hash"), ROW_KEY, "left")
     split = marked.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
