@@ -28,6 +28,8 @@ _LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Training makes hundreds of short passes, and TCP adds a delay to each exchange with a Python worker.
     "spark.python.unix.domain.socket.enabled": os.name == "posix",
+    # Spark describes each plan for its listeners, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Otherwise every stream starts its own set of Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
 }
