@@ -56,7 +56,9 @@ class SnapshotTable:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def commit(self, version: int, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
-        """Make ``rows`` the content of some partitions, or of the whole table."""
+        """Make ``rows`` the content of some partitions, or of the whole table. A finished version is left as it is."""
+        if is_committed(self._spark, self._manifest_folder(version)):
+            return
         data, before = f"{self._path}/data/{version}", self._manifest(self.latest_version(before=version))
         self._written.write(rows.select("*", self._partition).hint("rebalance", _PARTITION), data, _PARTITION)
         filled = (name.partition("=")[2] for name in child_names(self._spark, data) if name.startswith(_PARTITION))
