@@ -5,13 +5,15 @@ results independently of the Spark code, and the tests compare the two.
 """
 
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
 
-def _read_folders(pattern: str) -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(_PACKAGE.glob(pattern))}
+def _read_folders(packages: Sequence[str], pattern: str) -> dict[str, str]:
+    paths = (path for package in packages for path in sorted((_PACKAGE / package).glob(pattern)))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def _relations_used(sql: str, shared: dict[str, str]) -> list[str]:
@@ -20,10 +22,10 @@ def _relations_used(sql: str, shared: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(used for name in direct for used in (*_relations_used(shared[name], shared), name)))
 
 
-def sql_statements() -> dict[str, str]:
-    """Each job's statement, with the relations of ``sql/shared`` that it needs put in front."""
-    shared, statements = _read_folders("*/sql/shared/*.sql"), {}
-    for job, sql in _read_folders("*/sql/*.sql").items():
+def sql_statements(packages: Sequence[str] = ("plans", "streaming")) -> dict[str, str]:
+    """The statement of each job in some subpackages, with the relations of ``sql/shared`` that it needs in front."""
+    shared, statements = _read_folders(packages, "sql/shared/*.sql"), {}
+    for job, sql in _read_folders(packages, "sql/*.sql").items():
         relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _relations_used(sql, shared))
         statements[job] = f"WITH {relations}\nSELECT * FROM (\n{sql})" if relations else sql
     return statements
