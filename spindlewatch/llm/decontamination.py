@@ -4,6 +4,10 @@ Both sides become templates, in which those three kinds of token are typed place
 templates are joined on their hashes, and windows with the same shift between document and item form an alignment.
 An alignment counts if it fills the slots consistently: what is one value in the item is one value in the document,
 and different people stay different.
+
+A stock phrase, such as "which of the following is the best", may open thousands of items and occur in millions of
+documents. Where such phrases are too short to be a leak by themselves, they are looked up only for the pairs of
+document and item that another window has brought together, which loses no leak.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from spindlewatch.llm.corpus import ROW_KEY, row_key, without
 from spindlewatch.operators.joins import Lookup
 from spindlewatch.operators.reshape import named
-from spindlewatch.sources.storage import materialize
+from spindlewatch.sources.storage import materialize, store
 
 WINDOW_TOKENS = 8
 MIN_MATCHED_TOKENS = 13
@@ -40,6 +44,9 @@ _NUMBER_WORDS = """
 _MIN_PLAIN_WORDS = 4
 # The screen is a Bloom filter of at most so many 64-bit words, 16 MB as a table, for a benchmark of any size.
 _SCREEN_WORDS = 1 << 20
+# A window that more items than this have is a stock phrase. It affects only the plan, never the result.
+_STOCK_PHRASE_ITEMS = 8
+_ITEM_KEY = ["item_hash", "item_tokens"]
 
 
 def _is_number(word: Column) -> Column:
@@ -83,7 +90,7 @@ def _window_hash(start: str) -> str:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as it is written, in lower case and in capitals, where names look like words."""
     spellings = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), F.explode(spellings).alias("text"))
+    items = benchmark.select("item_id", *named(item_hash="xxhash64(item_id, text)", text=F.explode(spellings)))
     sized = with_template(items).withColumn("width", F.least(F.size("template"), F.lit(window)))
     long_enough = sized.where(F.col("width") >= _MIN_PLAIN_WORDS)
     windows = long_enough.withColumn("item_start", _window_starts()).selectExpr(
@@ -111,12 +118,39 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _screened(document_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Discard most windows that no item has, and none that one has, before they would have to be shuffled."""
+    """Discard most windows that no item has, and none that one has, before they are stored or shuffled."""
     word = F.pmod("window_hash", F.lit(_SCREEN_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window_hash, {shift}) & 63))" for shift in (32, 40, 48)))
     screen = item_windows.groupBy(word.alias("screen_word")).agg(F.bit_or(bits).alias("screen_bits"))
     passes = (word == F.col("screen_word")) & (bits.bitwiseAND(F.col("screen_bits")) == bits)
-    return document_windows.join(F.broadcast(screen), passes, "semi")
+    # A semi join would be pushed beneath the window's hash and compute it anew for each of its uses.
+    return document_windows.join(F.broadcast(screen), passes).drop(*screen.columns)
+
+
+def _stock_phrases(item_windows: DataFrame, leak_tokens: Column) -> DataFrame:
+    """The windows that many items have, of the items in which they cover fewer than ``leak_tokens`` together."""
+    holders = item_windows.groupBy("window_hash").agg(F.countDistinct("item_hash").alias("items"))
+    frequent = holders.where(F.col("items") > _STOCK_PHRASE_ITEMS).select("window_hash")
+    shared = Lookup(frequent, ["window_hash"]).attach_to(item_windows)
+    tokens = shared.selectExpr(*_ITEM_KEY, "explode(sequence(item_start, item_start + size(kinds) - 1)) AS position")
+    coverage = tokens.groupBy(*_ITEM_KEY).agg(F.countDistinct("position").alias("covered"))
+    return shared.join(coverage.where(F.col("covered") < leak_tokens), _ITEM_KEY, "semi")
+
+
+def matching_windows(documents: DataFrame, benchmark: DataFrame, window: int, leak_tokens: Column) -> DataFrame:
+    """Equal windows of documents and items; all of them for each pair in which they can cover ``leak_tokens``.
+
+    The documents are read once, whatever the size of the benchmark.
+    """
+    items = materialize(_item_windows(benchmark, window))
+    widths = [row.width for row in items.selectExpr("size(kinds) AS width").distinct().collect()]
+    windows = store(_screened(_document_windows(documents, widths), items))
+
+    stock = Lookup(_stock_phrases(items, leak_tokens), _ITEM_KEY)
+    telling = Lookup(items.join(stock.rows, [*_ITEM_KEY, "window_hash"], "anti"), ["window_hash"])
+    hits = telling.attach_to(windows)
+    completions = stock.attach_to(hits.select(*ROW_KEY, *_ITEM_KEY).distinct())
+    return hits.unionByName(completions.join(windows, [*ROW_KEY, "window_hash"]))
 
 
 def _alignments(hits: DataFrame, pair: list[str]) -> DataFrame:
@@ -168,12 +202,10 @@ def find_leaks(
     match nothing. Repeated rows count once, null ids are carried along, other columns are ignored, and if either
     table is empty so is the result.
     """
-    items = Lookup(_item_windows(benchmark, window), ["window_hash"])
-    widths = [row.width for row in items.rows.selectExpr("size(kinds) AS width").distinct().collect()]
-    windows = _document_windows(documents, widths)
-    hits = items.attach_to(windows if items.is_small else _screened(windows, items.rows))
+    leak_tokens = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
+    hits = matching_windows(documents, benchmark, window, leak_tokens)
 
-    pair = [*ROW_KEY, "doc_id", "item_id", "item_hash", "item_tokens"]
+    pair = [*ROW_KEY, "doc_id", "item_id", *_ITEM_KEY]
     consistent = _alignments(hits, pair).where(F.col("slot_consistency") >= min_consistency)
     covered = consistent.withColumn("position", F.explode("positions")).groupBy(*pair)
     matches = covered.agg(
@@ -184,8 +216,7 @@ def find_leaks(
             slot_consistency="min(slot_consistency)",
         )
     )
-    needed = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
-    return matches.where(F.col("matched_tokens") >= needed).drop("item_hash")
+    return matches.where(F.col("matched_tokens") >= leak_tokens).drop("item_hash")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:

@@ -1,8 +1,15 @@
 """Which rewritings of a benchmark item count as leaks. The questions are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from spindlewatch.llm.decontamination import drop_contaminated, flag_contaminated, with_template
+from spindlewatch.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    matching_windows,
+    with_template,
+)
 from tests.llm.support import BENCHMARK, document, frame, odd_documents, prose, tuples
 
 TRIP = (
@@ -54,6 +61,20 @@ def test_leaks_are_caught_and_look_alikes_left_alone(request, session):
     assert tuples(flags, "doc_id", "contaminated", "item_ids", "reparameterised") == tuples(expected)
 
 
+def test_a_stock_phrase_completes_leaks_but_pairs_nothing_by_itself(spark):
+    opening = "which of the following is the best way to say"
+    items = [(number, f"{opening} {prose(number, 30)}") for number in range(40)]
+    items += [(100 + number, TRIP.format("Mei", "Omar", number, 99, "km")) for number in range(12)]
+    benchmark = frame(spark, items, BENCHMARK)
+    innocent = [document(number, f"{opening} hello {prose(500 + number, 20)}") for number in range(50)]
+    assert matching_windows(frame(spark, innocent), benchmark, 8, F.lit(13)).count() == 0
+
+    excerpts = [document(1000 + length, " ".join(items[7][1].split()[:length])) for length in (12, 13)]
+    leaks = find_leaks(frame(spark, [*innocent, *excerpts, document(2000, QUESTION)]), benchmark)
+    variants = [(2000, 100 + number, len(QUESTION.split())) for number in range(12)]
+    assert tuples(leaks, "doc_id", "item_id", "matched_tokens") == [(1013, 7, 13), *variants]
+
+
 def test_dropping_keeps_all_columns_and_tolerates_empty_tables(spark):
     documents = frame(spark, [document(1, QUESTION), document(1, "clean"), document(2, None)])
     benchmark = frame(spark, ITEMS, BENCHMARK)
