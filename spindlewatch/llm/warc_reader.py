@@ -4,7 +4,9 @@ Each file is streamed by one task. Only segments are shuffled, by the id of the
 records go straight on to decoding.
 """
 
+import gzip
 import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +41,8 @@ _HEAD_COLUMNS = ("record_type", "page_id", "url", "declared_digest", "refers_to_
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 10_000
+# Faults of the bytes themselves. Any other error of reading fails the task, so that Spark tries it again.
+_DAMAGE = (MalformedArchiveError, gzip.BadGzipFile, zlib.error, EOFError)
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +53,11 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_records(address: str) -> Iterator[dict]:
-    with open_file(address) as file:
-        stream = pa.input_stream(file, compression="gzip" if address.endswith(".gz") else None)
+    with io.BufferedReader(open_file(address), _BATCH_BYTES) as file:
         try:
-            for fields, block in parse_records(io.BufferedReader(stream, _BATCH_BYTES)):
+            for fields, block in parse_records(gzip.open(file) if address.endswith(".gz") else file):
                 yield {name: fields.get(field) for name, field in _FIELDS.items()} | {"block": block}
-        except MalformedArchiveError as error:
+        except _DAMAGE as error:
             yield {"block": b"", "problem": f"{address}: {error}"}
 
 
@@ -72,7 +75,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(files: DataFrame) -> DataFrame:
     """The records, as they are stored, of each ``file``: a ``.warc`` or ``.warc.gz`` from any writer.
 
-    Where a file stops being WARC, a row with a ``problem`` ends it. Damaged compression fails the read.
+    Where a file is cut off or stops being gzip or WARC, a row with a ``problem`` follows its sound records.
     """
     dealt = files.select("file").repartition(shuffle_partitions(files.sparkSession))
     records = dealt.mapInArrow(_scan, from_arrow_schema(_RECORD_SCHEMA))

@@ -86,6 +86,19 @@ def test_segments_in_any_order_and_file_and_what_is_wrong_with_them(spark, tmp_p
     }
 
 
+def test_damaged_compression_is_reported_after_the_sound_records(spark, tmp_path):
+    # The damage is made up for the test.
+    lost = gzip.compress(segment("<lost>", 1, MESSAGE, len(MESSAGE)))
+    endings = {"cut": lost[:60], "garbled": lost[:10] + b"\xff" * 50, "foreign": b"no gzip at all"}
+    for name, ending in endings.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(segment(name, 1, MESSAGE, len(MESSAGE))) + ending)
+    found = read_captures(small_frame(spark, [(f"file:{p}",) for p in tmp_path.iterdir()], "file string")).collect()
+
+    assert {row.record_id: row.payload for row in found if not row.problem} == dict.fromkeys(endings, PAYLOAD)
+    blamed = sorted(row.problem.partition(": ")[0] for row in found if row.problem)
+    assert blamed == sorted(f"file:{path}" for path in tmp_path.iterdir())
+
+
 def test_http_framing():
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n5\r\nplain") == b"5\r\nplain"
     for broken in (MESSAGE[:20], MESSAGE[:60], MESSAGE.replace(b"5;", b"4;"), MESSAGE.replace(b"A\r", b"Z\r")):
