@@ -108,15 +108,18 @@ def shuffle_index(index: DataFrame, seed: int) -> DataFrame:
 
 
 def _fetch(places: pa.RecordBatch) -> list[bytes]:
-    """The records at some index rows. Those that follow one another in a file are taken in one read."""
-    files, offsets, sizes = (places[name].to_numpy(zero_copy_only=False) for name in ("file", "offset", "size"))
-    jumps = np.flatnonzero((files[1:] != files[:-1]) | (offsets[1:] != (offsets + sizes)[:-1])) + 1
-    records = []
-    for first, stop in pairwise([0, *jumps, len(places)]):
-        bounds = bounds_of(sizes[first:stop])
-        with open_file(files[first]) as data:
-            run = data.read_at(bounds[-1], offsets[first])
-        records += [run[start:end] for start, end in pairwise(bounds)]
+    """The records at some index rows. Each file is opened once, and neighbours in it are taken in one read."""
+    files, offsets, sizes = places["file"].dictionary_encode(), places["offset"].to_numpy(), places["size"].to_numpy()
+    file_numbers, records = files.indices.to_numpy(), [b""] * len(places)
+    by_file = np.split(np.lexsort((offsets, file_numbers)), np.bincount(file_numbers).cumsum()[:-1])
+    for file, rows in zip(files.dictionary.to_pylist(), by_file):
+        jumps = np.flatnonzero(np.diff(offsets[rows]) != sizes[rows[:-1]]) + 1
+        with open_file(file) as data:
+            for neighbours in np.split(rows, jumps):
+                bounds = bounds_of(sizes[neighbours])
+                run = data.read_at(bounds[-1], offsets[neighbours[0]])
+                for row, (start, end) in zip(neighbours, pairwise(bounds)):
+                    records[row] = run[start:end]
     return records
 
 
