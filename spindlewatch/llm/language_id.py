@@ -5,8 +5,11 @@
 The prior of a host is smoothed towards that of its domain, the domain's towards that of its suffix, and the
 suffix's towards the corpus. These priors, and how far each declaration can be trusted, are learnt by summing the
 text-only posteriors of all other pages in the group; so a template's careless ``lang="en"`` loses its weight.
+A page in a language that the model has never seen is told apart first, and teaches its groups nothing.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ PRIOR_STRENGTH = 5.0
 
 # The share of that belief which goes to the language that a declaration or a suffix names.
 _NAMED_SHARE = 0.9
+# The odds, before its text is read, that a page is in none of the model's languages.
+_UNKNOWN_ODDS = 1e-3
+# Registries below a country suffix, as in example.co.uk, where a domain has three labels.
+_REGISTRY = r"\.(?:ac|co|com|edu|gov|net|or|org)\.[a-z]{2}$"
 # Country suffixes whose usual language has another code than the suffix itself.
 _SUFFIX_LANGUAGES = {
     "ar": "es",
@@ -49,10 +56,11 @@ def _evidence(pages: DataFrame) -> DataFrame:
     """Each page's visible ``text``, ``declared`` language, ``host``, ``domain`` and ``suffix``; empty if absent."""
     host = F.regexp_replace(url_host(), r"^.*@|\.?(?::\d*)?$", "").alias("host")
     declarations = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
+    in_registry = F.when(F.col("host").rlike(_REGISTRY), F.substring_index("host", ".", -3))
     return pages.select("page_id", host, or_empty("html")).select(
         "page_id",
         "host",
-        F.substring_index("host", ".", -2).alias("domain"),
+        F.coalesce(in_registry, F.substring_index("host", ".", -2)).alias("domain"),
         F.substring_index("host", ".", -1).alias("suffix"),
         F.lower(F.coalesce(*declarations, F.lit(""))).alias("declared"),
         F.regexp_replace("html", _UNREAD, " ").alias("text"),
@@ -67,6 +75,14 @@ def _with_posterior(rows: DataFrame, name: str, log_weights: Column) -> DataFram
     return summed.withColumn(name, F.expr(f"transform({name}, weight -> weight / total)")).drop("peak", "total")
 
 
+def _with_votes(scored: DataFrame) -> DataFrame:
+    """Add whether a page ``is_known`` to the model, the log odds against that, and its ``vote`` by text alone."""
+    log_odds = F.col("log_background") - F.array_max("log_likelihoods") + math.log(_UNKNOWN_ODDS)
+    judged = scored.withColumns({"unknown_log_odds": log_odds, "is_known": log_odds <= 0})
+    voting = _with_posterior(judged, "vote", F.col("log_likelihoods"))
+    return voting.withColumn("vote", F.expr("transform(vote, share -> if(is_known, share, 0))"))
+
+
 def _leaning(belief: Column, code: Column, languages: Column) -> Column:
     """A belief that is shifted to the language ``code``, if the model knows it."""
     shifted = F.zip_with(
@@ -77,8 +93,8 @@ def _leaning(belief: Column, code: Column, languages: Column) -> Column:
 
 def _smoothed(group: str, wider: Column, strength: float) -> Column:
     """The Dirichlet mean of a group's languages without the page itself. An absent group adds nothing."""
-    others = F.zip_with(f"{group}_votes", "text_posterior", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
-    weight = F.col(f"{group}_pages") - 1 + strength
+    others = F.zip_with(f"{group}_votes", "vote", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
+    weight = F.col(f"{group}_pages") - F.col("is_known").cast("int") + strength
     mean = F.zip_with(others, wider, lambda votes, share: (votes + strength * share) / weight)
     return F.when(F.col(group) == "", wider).otherwise(mean)
 
@@ -88,22 +104,23 @@ def identify_languages(pages: DataFrame, model: LanguageModel, strength: float =
     ``text_lang``, ``declared_lang`` and ``host_lang``.
 
     All visible text but menus and footers is read. Without html the address decides, without a url the markup and
-    the corpus, and ties go to the first language in the alphabet. A model without languages gives ``und``. Null and
-    repeated ids pass through, repeated rows each cast a vote, other columns are ignored, and no pages give no rows.
+    the corpus, and ties go to the first language in the alphabet. A text that fits none of the model's languages, as
+    in another script, gives ``und``, and so does a model without languages. Null and repeated ids pass through,
+    repeated rows each cast a vote, other columns are ignored, and no pages give no rows.
     """
     if not model.languages:
         unknown = (f"string(null) AS {name}_lang" for name in ("text", "declared", "host"))
         return pages.selectExpr("page_id", f"'{UNDETERMINED}' AS lang", "double(null) AS confidence", *unknown)
 
     languages, numbers = F.lit(list(model.languages)), range(len(model.languages))
-    scored = store(_with_posterior(model.score(_evidence(pages)), "text_posterior", F.col("log_likelihoods")))
-    votes = F.array(*(F.coalesce(F.sum(F.col("text_posterior")[number]), F.lit(0.0)) for number in numbers))
+    scored = store(_with_votes(model.score(_evidence(pages))))
+    votes = F.array(*(F.coalesce(F.sum(F.col("vote")[number]), F.lit(0.0)) for number in numbers))
     corpus_votes = [count + 1 for count in scored.agg(votes).first()[0]]
     corpus = F.lit([count / sum(corpus_votes) for count in corpus_votes])
 
     rows = scored
     for group in ("declared", "suffix", "domain", "host"):
-        sums = scored.groupBy(group).agg(votes.alias(f"{group}_votes"), F.count("*").alias(f"{group}_pages"))
+        sums = scored.groupBy(group).agg(votes.alias(f"{group}_votes"), F.count_if("is_known").alias(f"{group}_pages"))
         rows = Lookup(sums, [group]).attach_to(rows)
 
     usual = F.create_map(*(F.lit(code) for pair in _SUFFIX_LANGUAGES.items() for code in pair))
@@ -118,11 +135,14 @@ def identify_languages(pages: DataFrame, model: LanguageModel, strength: float =
     def likeliest(name: str) -> Column:
         return F.element_at(languages, F.array_position(name, F.array_max(name)).cast("int"))
 
+    def if_known(lang: Column) -> Column:
+        return F.when(F.col("is_known"), lang).otherwise(UNDETERMINED)
+
     return fused.select(
         "page_id",
-        likeliest("posterior").alias("lang"),
-        F.array_max("posterior").alias("confidence"),
-        F.when(F.array_min("log_likelihoods") < 0, likeliest("log_likelihoods")).alias("text_lang"),
+        if_known(likeliest("posterior")).alias("lang"),
+        F.expr("if(is_known, array_max(posterior), 1 / (1 + exp(-unknown_log_odds))) AS confidence"),
+        F.when(F.array_min("log_likelihoods") < 0, if_known(likeliest("log_likelihoods"))).alias("text_lang"),
         F.nullif("declared", F.lit("")).alias("declared_lang"),
         likeliest("prior").alias("host_lang"),
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from spindlewatch.llm.corpus import or_empty
 from spindlewatch.llm.words import owners, text_slices, utf8_bytes
@@ -70,7 +70,10 @@ class LanguageModel:
         return cls(tuple(languages), np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Replace the non-null column ``text`` by ``log_likelihoods``, one per language; zeros without letters."""
+        """Replace the non-null column ``text`` by ``log_likelihoods``, one per language; zeros without letters.
+
+        ``log_background`` is the likelihood in a language of which nothing is known, so that all trigrams are alike.
+        """
         shared = texts.sparkSession.sparkContext.broadcast(self.log_probabilities)
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +82,9 @@ class LanguageModel:
                 sums = np.column_stack([np.bincount(text, line[buckets], len(rows)) for line in shared.value])
                 bounds = np.arange(len(rows) + 1) * sums.shape[1]
                 lists = pa.ListArray.from_arrays(bounds, sums.ravel() * _TRIGRAM_WEIGHT)
-                yield rows.drop_columns("text").append_column("log_likelihoods", lists)
+                background = -np.log(_BUCKETS) * _TRIGRAM_WEIGHT * np.bincount(text, minlength=len(rows))
+                scored = rows.drop_columns("text").append_column("log_likelihoods", lists)
+                yield scored.append_column("log_background", pa.array(background))
 
-        added = StructField("log_likelihoods", ArrayType(DoubleType()))
-        return texts.mapInArrow(score_all, StructType([*texts.drop("text").schema, added]))
+        added = StructType.fromDDL("log_likelihoods array<double>, log_background double")
+        return texts.mapInArrow(score_all, StructType([*texts.drop("text").schema, *added]))

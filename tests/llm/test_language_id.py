@@ -56,6 +56,16 @@ def test_the_prior_is_smoothed_level_by_level_without_the_page_itself(spark, mod
     assert (blank.lang, blank.text_lang, blank.confidence) == ("de", None, pytest.approx((2 + 2 * domain) / (2 + 2)))
 
 
+def test_a_foreign_script_is_undetermined_and_only_a_domains_own_pages_vote_for_it(spark, model):
+    russian = "погода была довольно тёплой и никто не ждал дождя " * 50
+    pages = [(1, "http://a.co.nz/", ""), (2, "http://b.co.nz/", GERMAN), *[(3, "http://a.co.nz/", russian)] * 20]
+    found = {row.page_id: row for row in identify_languages(frame(spark, pages, PAGES), model, strength=2).collect()}
+
+    assert (found[3].lang, found[3].text_lang, found[3].confidence) == ("und", "und", pytest.approx(1))
+    corpus = (1.5 + 1) / (2 + 2)
+    assert (found[1].lang, found[1].confidence) == ("de", pytest.approx((1 + 2 * corpus) / (1 + 2)))
+
+
 def test_odd_pages_a_tie_and_empty_tables(spark, model):
     bodies = [*ODD_TEXTS, "<" * 50_000, "<script>" * 10_000, "<html " * 10_000, prose(1, 100_000)]
     found = identify_languages(frame(spark, [(1, html, html) for html in bodies], PAGES), model).collect()
