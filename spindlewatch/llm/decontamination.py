@@ -150,7 +150,8 @@ def matching_windows(documents: DataFrame, benchmark: DataFrame, window: int, le
     telling = Lookup(items.join(stock.rows, [*_ITEM_KEY, "window_hash"], "anti"), ["window_hash"])
     hits = telling.attach_to(windows)
     completions = stock.attach_to(hits.select(*ROW_KEY, *_ITEM_KEY).distinct())
-    return hits.unionByName(completions.join(windows, [*ROW_KEY, "window_hash"]))
+    # Overlapping windows compress so well that their size as stored would invite a broadcast.
+    return hits.unionByName(completions.join(windows.hint("merge"), [*ROW_KEY, "window_hash"]))
 
 
 def _alignments(hits: DataFrame, pair: list[str]) -> DataFrame:
