@@ -5,12 +5,15 @@ templates are joined on their hashes, and windows with the same shift between do
 An alignment counts if it fills the slots consistently: what is one value in the item is one value in the document,
 and different people stay different.
 
+A window that is mostly slots is joined on its very words. Its template is joined too, but widened to either side
+until it holds four plain words, or to the whole item if that has fewer.
+
 A stock phrase, such as "which of the following is the best", may open thousands of items and occur in millions of
 documents. Where such phrases are too short to be a leak by themselves, they are looked up only for the pairs of
 document and item that another window has brought together, which loses no leak.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spindlewatch.llm.corpus import ROW_KEY, row_key, without
@@ -75,25 +78,71 @@ def with_template(texts: DataFrame) -> DataFrame:
     return template.withColumn("is_slot", F.transform("template", lambda kind: kind.startswith("<")))
 
 
-def _window_starts() -> Column:
-    last = F.size("template") - F.col("width")
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+def _with_plain_positions(templates: DataFrame) -> DataFrame:
+    """Add ``plain``: the positions of the plain words, enclosed by -1 and the number of tokens."""
+    positions = "array_remove(transform(is_slot, (slot, place) -> if(slot, -1, place)), -1)"
+    return templates.withColumn("plain", F.expr(f"concat(array(-1), {positions}, array(size(template)))"))
+
+
+def _span(start: str, end: str) -> str:
+    """The one widened window from ``start`` up to but not including ``end``."""
+    return f"struct({end} - ({start}) AS width, {start} AS first_start, {start} AS last_start, true AS is_widened)"
+
+
+def _widened_spans(window: int, widest: int | str) -> str:
+    """The spans longer than ``window`` that hold just enough plain words, and begin or end with one of them."""
+    before, first, last, after = (f"get(plain, n + {step})" for step in (-1, 0, _MIN_PLAIN_WORDS - 1, _MIN_PLAIN_WORDS))
+    sparse = f"filter(sequence(1, size(plain) - 1), n -> {after} - {before} - 1 > {window})"
+    starts, ends = f"sequence({before} + 1, {first})", f"array_remove(sequence({last} + 1, {after}), {last} + 1)"
+    rightwards = f"transform({starts}, place -> {_span('place', f'{last} + 1')})"
+    leftwards = f"transform({ends}, place -> {_span(first, 'place')})"
+    spans = f"flatten(transform({sparse}, n -> concat({rightwards}, {leftwards})))"
+    return f"filter({spans}, span -> span.width > {window} AND span.width <= {widest})"
+
+
+def _whole_item_spans(shapes: list[Row]) -> str:
+    """The spans that have the ``width``, ``plain_words`` and ``leading_slots`` of one of the shapes."""
+    listed = ", ".join(f"struct({width} AS width, {held} AS held, {lead} AS lead)" for width, held, lead in shapes)
+    start, end = "plain[n] - shape.lead", "plain[n] - shape.lead + shape.width"
+    room = f"plain[least(n + {_MIN_PLAIN_WORDS}, size(plain)) - 1] - plain[n - 1] - 1"
+    sparse = f"filter(sequence(1, size(plain) - 1), n -> {room} >= {min(shape.width for shape in shapes)})"
+    ends_in_place = f"{end} > get(plain, n + shape.held - 1) AND {end} <= get(plain, n + shape.held)"
+    fitting = f"filter(array({listed}), shape -> {start} > plain[n - 1] AND {ends_in_place})"
+    return f"flatten(transform({sparse}, n -> transform({fitting}, shape -> {_span(start, end)})))"
+
+
+def _windows(templates: DataFrame, start: str, widths: list[int | str], spans: list[str]) -> DataFrame:
+    """A row with ``start``, ``width`` and ``is_widened`` per window of the ``widths`` and of the ``spans``."""
+    sliding = ", ".join(
+        f"struct({width} AS width, 0 AS first_start, size(template) - {width} AS last_start, false AS is_widened)"
+        for width in widths
+    )
+    # The spans are a column of their own: a lambda inside a generator would have the text copied for every window.
+    spanned = _with_plain_positions(templates).withColumn("spans", F.concat(*map(F.expr, spans)))
+    sized = spanned.selectExpr("*", f"inline(concat(array({sliding}), spans))")
+    return sized.withColumn(start, F.explode(F.when(F.col("last_start") >= 0, F.sequence("first_start", "last_start"))))
+
+
+def _plain_words(start: str) -> str:
+    return f"size(array_remove(slice(is_slot, {start} + 1, width), true))"
 
 
 def _window_hash(start: str) -> str:
-    """The hash of a window's template, or of its very words if it is mostly slots."""
-    plain_words = f"size(array_remove(slice(is_slot, {start} + 1, width), true))"
+    """The hash of a window's template, or of its very words if it is mostly slots and has not been widened."""
     hashes = (f"xxhash64(slice({name}, {start} + 1, width))" for name in ("template", "words"))
-    return f"if({plain_words} >= {_MIN_PLAIN_WORDS}, {', '.join(hashes)}) AS window_hash"
+    return f"if(is_widened OR {_plain_words(start)} >= {_MIN_PLAIN_WORDS}, {', '.join(hashes)}) AS window_hash"
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as it is written, in lower case and in capitals, where names look like words."""
     spellings = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
     items = benchmark.select("item_id", *named(item_hash="xxhash64(item_id, text)", text=F.explode(spellings)))
-    sized = with_template(items).withColumn("width", F.least(F.size("template"), F.lit(window)))
-    long_enough = sized.where(F.col("width") >= _MIN_PLAIN_WORDS)
-    windows = long_enough.withColumn("item_start", _window_starts()).selectExpr(
+    width = f"least(size(template), {window})"
+    long_enough = with_template(items).where(f"{width} >= {_MIN_PLAIN_WORDS}")
+    has_few_words = f"size(plain) - 2 BETWEEN 1 AND {_MIN_PLAIN_WORDS - 1}"
+    whole = f"if({has_few_words}, array({_span('0', 'size(template)')}), array())"
+    spans = [_widened_spans(window, "size(template)"), whole]
+    windows = _windows(long_enough, "item_start", [width], spans).selectExpr(
         "item_id",
         "item_hash",
         "size(template) AS item_tokens",
@@ -101,14 +150,27 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         "slice(words, item_start + 1, width) AS item_words",
         "slice(template, item_start + 1, width) AS kinds",
         _window_hash("item_start"),
+        "width",
+        "is_widened",
+        f"{_plain_words('item_start')} AS plain_words",
+        "plain[1] AS leading_slots",
     )
     return windows.distinct()
 
 
-def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
+def _document_windows(documents: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
+    """The windows of each document, in all sizes and shapes that can equal a window of an item."""
+    is_whole = f"is_widened AND plain_words < {_MIN_PLAIN_WORDS}"
+    widths, widest, shapes = item_windows.selectExpr(
+        "collect_set(width) FILTER (WHERE NOT is_widened)",
+        "coalesce(max(width), 0)",
+        f"collect_set(struct(width, plain_words, leading_slots)) FILTER (WHERE {is_whole})",
+    ).first()
+    spans = [_widened_spans(window, widest)]
+    if shapes:
+        spans.append(_whole_item_spans(shapes))
     templates = with_template(documents.select(*row_key(), "doc_id", "text"))
-    sized = templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    return sized.withColumn("doc_start", _window_starts()).selectExpr(
+    return _windows(templates, "doc_start", widths, spans).selectExpr(
         *ROW_KEY,
         "doc_id",
         "doc_start",
@@ -143,8 +205,7 @@ def matching_windows(documents: DataFrame, benchmark: DataFrame, window: int, le
     The documents are read once, whatever the size of the benchmark.
     """
     items = materialize(_item_windows(benchmark, window))
-    widths = [row.width for row in items.selectExpr("size(kinds) AS width").distinct().collect()]
-    windows = store(_screened(_document_windows(documents, widths), items))
+    windows = store(_screened(_document_windows(documents, items, window), items))
 
     stock = Lookup(_stock_phrases(items, leak_tokens), _ITEM_KEY)
     telling = Lookup(items.join(stock.rows, [*_ITEM_KEY, "window_hash"], "anti"), ["window_hash"])
@@ -157,7 +218,8 @@ def matching_windows(documents: DataFrame, benchmark: DataFrame, window: int, le
 def _alignments(hits: DataFrame, pair: list[str]) -> DataFrame:
     """Per document, item and shift: the item positions covered and how the slots are filled.
 
-    What is gathered for an alignment is no longer than its item.
+    What is gathered for an alignment is no longer than its item. One that has few plain words and consists mostly
+    of changed names is left out: "This is New York" is no copy of "Who is Ada Lovelace".
     """
     tokens = hits.selectExpr(
         *pair,
@@ -176,7 +238,9 @@ def _alignments(hits: DataFrame, pair: list[str]) -> DataFrame:
     names = "filter(slots, s -> s.kind = '<name>')"
     split_values = f"{distinct('slots', 's.old', 's.new')} - {distinct('slots', 's.old')}"
     merged_names = f"{distinct(names, 's.old', 's.new')} - {distinct(names, 's.new')}"
-    return aligned.selectExpr(
+    has_enough_words = f"size(positions) - size(slots) >= {_MIN_PLAIN_WORDS}"
+    changed_names = f"size(filter({names}, s -> s.old != s.new))"
+    return aligned.where(f"{has_enough_words} OR 2 * {changed_names} <= size(positions)").selectExpr(
         *pair,
         "positions",
         "shift + array_min(positions) AS first_token",
@@ -199,9 +263,10 @@ def find_leaks(
     Returns the ``ROW_KEY``, ``doc_id``, ``item_id``, ``item_tokens``, ``matched_tokens``, ``first_token`` (its place
     in the document), ``changed_slots`` (0 for a verbatim copy) and ``slot_consistency``.
 
-    An item shorter than ``window`` must match whole. Null and empty texts, and items of fewer than four tokens,
-    match nothing. Repeated rows count once, null ids are carried along, other columns are ignored, and if either
-    table is empty so is the result.
+    An item shorter than ``window`` must match whole, and so must one of under four plain words if its values are
+    changed. An item of nothing but slots matches only verbatim. Null and empty texts, and items of fewer than four
+    tokens, match nothing. Repeated rows count once, null ids are carried along, other columns are ignored, and if
+    either table is empty so is the result.
     """
     leak_tokens = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
     hits = matching_windows(documents, benchmark, window, leak_tokens)

@@ -61,6 +61,31 @@ def test_leaks_are_caught_and_look_alikes_left_alone(request, session):
     assert tuples(flags, "doc_id", "contaminated", "item_ids", "reparameterised") == tuples(expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_items_that_are_mostly_slots_are_caught_with_other_values(request, session):
+    spark = request.getfixturevalue(session)
+    # The questions and their copies are made up for the test.
+    race = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
+    figures, others = (" ".join(map(str, range(first, first + 40))) for first in (100, 500))
+    copies = [
+        (race.format("Alice", "60 km", 2, "Bob", "90 km", 4), race.format("Mei", "50 miles", 3, "Omar", "70 miles", 5)),
+        (f"find the median of {figures}", f"find the median of {others}"),
+        (f"{figures} add up to what", f"{others} add up to what"),
+        ("Alice has 3 kg, Bob 5 kg, Eve 9 kg. Who wins?", "Mei has 4 lb, Omar 6 lb, Ida 2 lb. Who wins?"),
+        ("What is 12 times 7?", "What is 3 times 9?"),
+        ("Who is Ada Lovelace?", "Who is Mei Omar?"),
+        ("Ann pays Ben 5, Ben pays Ann 5, Ann pays Ben 5", "Mei pays Ida 7, Ida pays Mei 7, Mei pays Ida 7"),
+    ]
+    look_alikes = [others, "This is New York", "Mei pays Ida 7, Omar pays Eve 8, Zoë pays Bob 9"]
+    texts = [copy for _, copy in copies] + look_alikes
+    rows = [document(n, form) for n, text in enumerate(texts) for form in (text, f"{prose(n, 20)} 1 {text} 2 so")]
+    benchmark = frame(spark, [(n, item) for n, (item, _) in enumerate(copies)], BENCHMARK)
+
+    leaks = find_leaks(frame(spark, rows), benchmark)
+    expected = [(n, n, tokens, first) for n, tokens in enumerate([18, 44, 44, 12, 5, 4, 12]) for first in (0, 21)]
+    assert tuples(leaks, "doc_id", "item_id", "matched_tokens", "first_token") == tuples(expected)
+
+
 def test_a_stock_phrase_completes_leaks_but_pairs_nothing_by_itself(spark):
     opening = "which of the following is the best way to say"
     items = [(number, f"{opening} {prose(number, 30)}") for number in range(40)]
