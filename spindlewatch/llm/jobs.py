@@ -43,8 +43,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text without the lines that ten or more sources have."""
-    cleaned = remove_boilerplate(read_documents(spark, data_dir, "source"))
+    """Give each document's text without the lines that three or more sources have, unless it is their first."""
+    cleaned = remove_boilerplate(read_documents(spark, data_dir, "source"), keep_first=True)
     return cleaned.select("row.doc_id", "text", "n_removed_lines")
 
 

@@ -14,7 +14,7 @@ from spindlewatch.llm.corpus import ROW_KEY, keyed_rows, row_key
 from spindlewatch.operators.joins import Lookup
 from spindlewatch.sources.storage import materialize
 
-MIN_SITES = 10
+MIN_SITES = 3
 SKETCH_BITS = 12
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -62,7 +62,7 @@ def remove_boilerplate(
     documents: DataFrame,
     min_sites: int = MIN_SITES,
     site: str = "source",
-    keep_first: bool = False,
+    keep_first: bool = True,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Per input row: the struct ``row`` as it came, its ``text`` without boilerplate, and ``n_removed_lines``.

@@ -21,6 +21,7 @@ def corpus_dir(tmp_path_factory, small_dir):
     """The small tables with odd rows added, and with lines on just enough and just too few sites."""
     folder = tmp_path_factory.mktemp("corpus")
     footers = [document(2000 + n, " on ten sites\r" + "\non nine sites" * (n > 0), source=str(n)) for n in range(10)]
+    footers += [document(2100 + n, "on three sites" + "\non two sites" * (n > 0), source=str(n)) for n in range(3)]
     pages = [(9000 + number, *page) for number, page in enumerate(zip(ODD_URLS, ODD_TEXTS, strict=True))]
     added = {"documents": as_table(odd_documents() + footers, DOCUMENTS), "pages": as_table([*pages, pages[5]], PAGES)}
     for name, rows in added.items():

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from spindlewatch.llm.jobs import dedup_lines
 from spindlewatch.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from tests.llm.support import document, frame, odd_documents, prose, tuples
 
@@ -52,5 +53,17 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert exact == list(range(300, 300 + len(exact))) and 50 < len(exact) < 200
 
 
+def test_a_line_on_three_sites_stays_only_in_its_first_document(spark, tmp_path):
+    # The notice and the articles are made up for the test.
+    notice, article = "All rights reserved.", prose("mirrored", 24)
+    rows = [document(n, f"{text}\n{notice}", source=str(n)) for n, text in enumerate(["own", "on two", "on two"])]
+    rows += [document(10 + n, article, source=str(n)) for n in range(10)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = [(0, f"own\n{notice}", 0), (1, "on two", 1), (2, "on two", 1), (10, article, 0)]
+    expected += [(10 + n, "", 2) for n in range(1, 10)]
+    assert tuples(dedup_lines(spark, str(tmp_path))) == tuples(expected)
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(frame(spark, [])).count() == 0
