@@ -24,10 +24,13 @@ _FEATURES = {
     "ln(word_chars / n_words)": 0.07,
     "sqrt(n_symbols / n_words)": 0.05,
     "sqrt(n_capital_words / n_words)": 0.1,
-    "sqrt(n_digits / word_chars)": 0.12,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    "sqrt(n_digits / word_chars)": 0.1,
+    "sqrt(n_dup_lines / n_lines)": 0.14,
+    "sqrt(n_repeat_words / n_words)": 0.12,
 }
+# A duplicate line also repeats its words. The last two spreads are correlated so that it is not held against a text
+# twice, while either kind of repetition can reject by itself.
+_SPREAD_CORRELATIONS = {(4, 5): 0.6}
 _GROUPING = ("lang", "source")
 
 
@@ -56,7 +59,7 @@ def _verdicts(documents: DataFrame, max_distance: float, min_cohort: int) -> Dat
     chosen = Lookup(_narrowest_cohorts(distinct, min_cohort), ["group"])
     in_use = Lookup(chosen.rows.select("cohort").distinct(), ["cohort"])
     members = in_use.attach_to(distinct.select(F.explode("cohorts").alias("cohort"), "vector"))
-    estimates = robust_estimates(members, list(_FEATURES.values()))
+    estimates = robust_estimates(members, list(_FEATURES.values()), _SPREAD_CORRELATIONS)
 
     placed = chosen.attach_to(measured.withColumn("group", F.col("cohorts")[0]), "left")
     scored = estimates.attach_to(placed, "left").withColumn("distance", F.sqrt(squared_distance(len(_FEATURES))))

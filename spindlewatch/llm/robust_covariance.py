@@ -7,7 +7,7 @@ so no cohort is ever sorted or gathered; only its few hundred shells meet in one
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -66,15 +66,20 @@ def _median_start(members: DataFrame, least_spread: Sequence[float]) -> DataFram
     return centres.withColumns({"whitening": F.lit(whitening), "log_det": F.lit(math.inf), "gain": F.lit(math.inf)})
 
 
-def robust_estimates(members: DataFrame, least_spread: Sequence[float]) -> Lookup:
+def robust_estimates(
+    members: DataFrame, least_spread: Sequence[float], correlations: Mapping[tuple[int, int], float] | None = None
+) -> Lookup:
     """Per ``cohort`` of the rows (``cohort``, ``vector``): its ``centre``, ``log_det`` and ``whitening`` matrix.
 
     The square of ``least_spread`` is added to each variance, since a statistic that is constant in the central
-    half would otherwise make every other value infinitely distant. A cohort that has settled takes no further
-    steps, so its estimate does not depend on the other cohorts.
+    half would otherwise make every other value infinitely distant. These spreads are independent except for the
+    pairs of positions in ``correlations``. A cohort that has settled takes no further steps, so its estimate does
+    not depend on the other cohorts.
     """
     dimensions = len(least_spread)
     ridge, factor = np.diag(np.square(least_spread)), _consistency_factor(dimensions)
+    for (one, other), correlation in (correlations or {}).items():
+        ridge[one, other] = ridge[other, one] = correlation * least_spread[one] * least_spread[other]
 
     def concentrate(shells: pa.Table) -> pa.Table:
         return _concentrate(shells, ridge, factor)

@@ -68,6 +68,22 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
     assert tuples(kept, "doc_id", "text", "lang", "source", "n_chars") == tuples(rows)
 
 
+def test_duplicate_lines_repeats_and_digits_each_reject_alone_but_one_repeated_line_does_not(spark):
+    rows = [document(n, prose(n, 200)) for n in range(60)]
+    refrain = prose("refrain", 12)
+    rows += [document(60, f"{refrain}\n{prose('verse', 44, line_words=22)}\n{refrain}")]
+    # The junk is made up for the test: 90% duplicate lines, 45% repeated words, half digits, and the first two at once.
+    passage, figures = prose("passage", 45, line_words=45), " ".join(map(str, range(10_000, 10_100)))
+    junk = [
+        "\n".join(["kalo"] * 19 + [prose("lines", 1500, line_words=1500)]),
+        f"{passage} {prose('repeats', 110)} {passage}",
+        f"{prose('digits', 100)} {figures}",
+        "\n".join(["kalo minetu"] * 19 + [prose("both", 76, line_words=76)]),
+    ]
+    judged = judge_quality(frame(spark, rows + [document(100 + n, text) for n, text in enumerate(junk)]))
+    assert tuples(judged.where("NOT kept"), "doc_id", "base_failed") == [(100 + n, False) for n in range(len(junk))]
+
+
 def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     judged = quality_verdicts(spark, medium_dir).toPandas().merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
