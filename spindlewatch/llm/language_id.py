@@ -44,8 +44,15 @@ _SUFFIX_LANGUAGES = {
     "uk": "en",
     "us": "en",
 }
-# Markup, and the parts of a page that come from its template and may be in the language of the site.
-_UNREAD = r"(?is)<(script|style|nav|footer|aside)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+# Everything up to the next start or end tag of the element in hand.
+_CONTENT = r"(?:[^<]++|<(?!/?\k<part>[\s>]))*+"
+# Markup, and the parts of a page that come from its template and may be in the language of the site. Such a part
+# without an end tag of its own loses only its tag, unless it is a footer in whose text the page breaks off.
+_UNREAD = (
+    r"(?is)<(script|style)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    rf"|<(?<part>nav|footer|aside)[\s>]{_CONTENT}(?:<\k<part>[\s>]{_CONTENT}</\k<part>\s*>{_CONTENT})*+</\k<part>\s*>"
+    r"|<footer(?:\s[^<>]*+)?>[^<]*+\z|<[^<>]*+>|&#?\w++;"
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",

@@ -46,6 +46,22 @@ def test_text_outweighs_markup_and_the_address_decides_without_text(strained_spa
     assert tuples(found, "page_id", "lang") == [(n, case[2]) for n, case in enumerate(cases)]
 
 
+def test_an_unclosed_menu_or_footer_does_not_hide_the_article(spark, model):
+    # The broken markup is made up for the test.
+    forms = [
+        "<div><{tag}>menu</div><article>{text}",
+        "<{tag} class=a>menu<p>{text}</p>",
+        "<div><{tag}>menu</div><article>{text}</article><{tag}>{menu}</{tag}>",
+        "<{tag}>{menu}<{tag}>{menu}</{tag}>{menu}</{tag}>{text}",
+    ]
+    menu = f"<a>{ENGLISH}</a>" * 3000
+    bodies = [form.format(tag=tag, text=GERMAN, menu=menu) for form in forms for tag in ("nav", "ASIDE", "footer")]
+    bodies += ["<nav>" * 10_000 + GERMAN]
+    pages = [(n, None, f'<html lang="en"><title>the weather</title>{body}') for n, body in enumerate(bodies)]
+    found = identify_languages(frame(spark, pages, PAGES), model)
+    assert tuples(found, "page_id", "lang", "text_lang") == tuples((n, "de", "de") for n in range(len(bodies)))
+
+
 def test_the_prior_is_smoothed_level_by_level_without_the_page_itself(spark, model):
     pages = [(1, "http://a.x.org/", ""), *[(2, "http://a.x.org/", GERMAN)] * 2, (3, "http://b.x.org/", ENGLISH)]
     blank = identify_languages(frame(spark, pages, PAGES), model, strength=2).where("page_id = 1").first()
