@@ -70,7 +70,7 @@ def promote_retrained_classifier(
         return output.write_report(PROMOTION_REPORT, small_frame(spark, [], _PROMOTION_SCHEMA))
 
     models = {"deployed": deployed, "retrained": fit_forest(TrainingSet.of(split), max_rows=max_forest_rows).classifier}
-    measured = evaluation.Ranking(prediction_log(split.test, models)).metrics()
+    measured = evaluation.Ranking(prediction_log(split.test, models), len(models) * split.test.count()).metrics()
     compared = measured.select(
         *named(
             candidate="model_name",

@@ -69,5 +69,5 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, model_dir: str | N
     forest, booster = run_together(spark, lambda: load_forest(spark, folder), lambda: load_booster(spark, folder))
     saved = {FAILURE_FOREST: TreeClassifier(forest), FAILURE_BOOSTER: TreeClassifier(booster)}
     history = spread(trainable_rows(read_telemetry(spark, data_dir)))
-    metrics = evaluation.Ranking(prediction_log(history, saved)).metrics()
+    metrics = evaluation.Ranking(prediction_log(history, saved), len(saved) * history.count()).metrics()
     return with_every_key(metrics, "model_name", saved).fillna({"roc_auc": 0.5}).fillna(0)
