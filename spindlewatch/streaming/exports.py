@@ -7,6 +7,7 @@ from spindlewatch.operators import exports
 from spindlewatch.operators.reshape import named, spread
 from spindlewatch.schema import STREAM_SCHEMAS
 from spindlewatch.session import run_together
+from spindlewatch.sources import storage
 from spindlewatch.sources.appends import AppendTable
 from spindlewatch.sources.csv_files import CSV_PATTERN, read_csv_lines
 from spindlewatch.sources.outputs import OutputFolder
@@ -61,7 +62,7 @@ class _ExportLoader:
         layouts = exports.file_layouts(headers)
         classified = exports.classify_lines(pending, layouts)
         typed = exports.typed_rows(exports.classify_lines(spread(pending), layouts))
-        set_aside, waits = exports.quarantined_lines(classified), F.col("reason") == exports.NO_HEADER
+        set_aside, waits = storage.store(exports.quarantined_lines(classified)), F.col("reason") == exports.NO_HEADER
         run_together(
             lines.sparkSession,
             lambda: self._telemetry.append(number, typed),
