product_quality_summary: shuffle the readings once, by product

Symptom: Summing up 4.0 million readings (0.05 GB) per product wrote and read 219 MB of shuffle.
Evidence: Distinct udis took two shuffles that carried every other measure along (82 and 30 MB) and the median took three (50, 13 and 45 MB); udis and torques rarely repeat within a product, so counting them first saved little.
Fix: Send narrow rows to their product's task once and compute all measures there; only mass products are cut into parts, whose sums and torque counts are combined afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 595 -> 406 s, shuffle 2.27 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 2798 -> 1231 s, shuffle 16.51 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 638 -> 482 s, shuffle 2.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spindlewatch.functions import quality
 from spindlewatch.functions.numeric import Operand, as_column, finite, percent, ratio, round_even
 from spindlewatch.functions.text import first_name_where, names_where, ratio_text
-from spindlewatch.operators.distribution import QUARTILES, Distribution
+from spindlewatch.operators.distribution import QUARTILES, RANKED_MEDIAN, Distribution
+from spindlewatch.operators.key_sample import KeySample
 from spindlewatch.operators.ordered import OrderedGroups
 from spindlewatch.operators.reshape import (
     aggregate_to_rows,
@@ -16,11 +17,14 @@ from spindlewatch.operators.reshape import (
     deal,
     for_sketching,
     long_values,
+    named,
     record,
     side_by_side,
+    with_columns,
     with_every_key,
 )
 from spindlewatch.schema import IDENTIFIERS, LABEL, MODES, PHYSICAL_BOUNDS, SENSORS, TELEMETRY_COLUMNS
+from spindlewatch.sources.storage import materialize
 
 # 2^16 sketch registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
@@ -147,23 +151,63 @@ def profile(rows: DataFrame, columns: Sequence[str], decimals: int = 4) -> DataF
     return with_every_key(rounded, "column_name", columns).fillna({"value_count": 0})
 
 
-def product_summary(telemetry: DataFrame) -> DataFrame:
-    """Quality, failures and load of every product code, however unequal their sizes."""
-    products = telemetry.where(F.col("product_id").isNotNull())
-    failures = F.count_if(quality.is_failure())
-    measures = products.groupBy("product_id").agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct("udi").alias("distinct_udis"),
-        (F.count("*") - F.count_if(quality.is_complete())).alias("incomplete_rows"),
-        failures.alias("failures"),
-        ratio(failures, F.count_if(quality.is_labelled())).alias("failure_rate"),
-        F.max(finite("torque_nm") * finite("tool_wear_min")).alias("max_overstrain"),
+def _dealt_by_product(readings: DataFrame) -> DataFrame:
+    """Give each task whole products, or ``part``s of those that are too large for that.
+
+    Parts are cut by udi, so their distinct udis add up. A udi that would fill a task alone is shared among the parts
+    and moves to ``shared_udi``.
+    """
+    sample = KeySample(readings, IDENTIFIERS)
+    is_hot = sample.is_hot()
+    # A scan numbers its rows in the same way when a lost task is run again.
+    by_udi = F.when(is_hot, F.monotonically_increasing_id()).otherwise(F.xxhash64("udi"))
+    parts = sample.with_part_no(readings, "part", "product_id", by_udi)
+    # A task holds its rows three times: sorted by udi, sorted by torque, and summed up.
+    dealt = deal(parts, 3 * sample.size(), ["product_id", "part"])
+    udi, is_shared = F.col("udi"), is_hot & F.col("part").isNotNull()
+    return with_columns(dealt, udi=F.when(~is_shared, udi), shared_udi=F.when(is_shared, udi))
+
+
+def _part_measures(dealt: DataFrame) -> DataFrame:
+    """One row per whole product. A part has no median of its own, so it keeps a row for each torque."""
+    keys = ["product_id", "part"]
+    previous_udi = F.lag("udi").over(Window.partitionBy(*keys).orderBy("udi"))
+    marked = dealt.withColumn("udi", F.nullif("udi", previous_udi))
+    ranked = OrderedGroups(marked, keys, ["value"]).with_running_sums(rank="int(value IS NOT NULL)").rows
+    measures = named(
+        total_rows="count(*)",
+        distinct_udis="count(udi)",
+        incomplete_rows="count(*) - count_if(is_complete)",
+        failures=F.count_if(quality.is_failure()),
+        labelled=F.count_if(quality.is_labelled()),
+        median_torque_nm=RANKED_MEDIAN,
+        max_overstrain="max(value * wear)",
     )
-    torques = products.select("product_id", finite("torque_nm").alias("value")).dropna()
-    medians = Distribution(torques, ["product_id"]).summary({"median_torque_nm": 0.5})
-    return measures.join(medians.select("product_id", "median_torque_nm"), "product_id", "left").select(
-        *measures.columns[:-1], "median_torque_nm", "max_overstrain"
+    return ranked.groupBy(*keys, "shared_udi", F.expr("if(part IS NULL, null, value) AS torque")).agg(*measures)
+
+
+def _combined_parts(parts: DataFrame) -> DataFrame:
+    """From the ``_part_measures`` of products that were cut, one row per product."""
+    measures = parts.groupBy("product_id").agg(
+        *(F.sum(name).alias(name) for name in ("total_rows", "incomplete_rows", "failures", "labelled")),
+        (F.sum("distinct_udis") + F.count_distinct("shared_udi")).alias("distinct_udis"),
+        F.max("max_overstrain").alias("max_overstrain"),
     )
+    torques = parts.selectExpr("product_id", "torque AS value", "total_rows AS copies").dropna()
+    medians = Distribution(torques, ["product_id"]).summary({"median_torque_nm": 0.5})
+    return measures.join(medians.select("product_id", "median_torque_nm"), "product_id", "left")
+
+
+def product_summary(telemetry: DataFrame) -> DataFrame:
+    """Quality, failures and load of every product code, however unequal their sizes, from one shuffle of the rows."""
+    needed = named(value=finite("torque_nm"), wear=finite("tool_wear_min"), is_complete=quality.is_complete())
+    readings = telemetry.where(F.col("product_id").isNotNull()).select(*IDENTIFIERS, LABEL, *needed)
+    parts = materialize(_part_measures(_dealt_by_product(readings)))
+    combined = _combined_parts(parts.where("part IS NOT NULL"))
+    products = parts.where("part IS NULL").select(*combined.columns).union(combined)
+    counts = ("total_rows", "distinct_udis", "incomplete_rows", "failures")
+    failure_rate = ratio("failures", "labelled").alias("failure_rate")
+    return products.select("product_id", *counts, failure_rate, "median_torque_nm", "max_overstrain")
 
 
 def approximate_distinct_counts(telemetry: DataFrame) -> DataFrame:

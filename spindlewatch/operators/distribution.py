@@ -59,6 +59,9 @@ def _quantile(probability: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
+RANKED_MEDIAN = _quantile(0.5)
+
+
 class Distribution:
     """How often each value occurs in each group. One scan serves every statistic."""
 

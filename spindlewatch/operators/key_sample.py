@@ -12,6 +12,8 @@ from spindlewatch.sources.storage import materialize
 _MAX_HOT_KEYS = 10_000
 # Enough to tell the size of a hot key or of a task within about a tenth.
 _SAMPLED_ROWS_OF_HOT_KEY = 100
+# Parts are much smaller than a task, since a hash may send several to the same one.
+_SAMPLED_ROWS_OF_PART = _SAMPLED_ROWS_OF_HOT_KEY // 10
 
 
 class KeySample:
@@ -23,6 +25,10 @@ class KeySample:
         self._fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / self._hot_key_rows)
         self._sampled = materialize(rows.select(*keys).sample(self._fraction, seed=0))
 
+    def size(self) -> int:
+        """About how many rows there are."""
+        return round(self._sampled.count() / self._fraction)
+
     def is_hot(self) -> Column:
         """Whether a row's key is too frequent to be sent to a single task; never null."""
         key_hash = F.xxhash64(*self._keys)
@@ -30,6 +36,12 @@ class KeySample:
         hot_keys = counts.where(F.col("count") >= self._hot_key_rows * self._fraction).orderBy(F.desc("count"))
         return key_hash.isin([row.key_hash for row in hot_keys.take(_MAX_HOT_KEYS)])
 
+    def with_part_no(self, rows: DataFrame, name: str, key: str, by: Column) -> DataFrame:
+        """Cut the rows of each frequent value of one ``key`` into parts ``by`` a number; other rows get a null part."""
+        sizes = self._sampled.groupBy(key).agg(F.expr(f"count(*) DIV {_SAMPLED_ROWS_OF_PART} AS _parts"))
+        largest = sizes.where("_parts > 1").orderBy(F.desc("_parts"), key).limit(_MAX_HOT_KEYS)
+        return rows.join(F.broadcast(largest), key, "left").withColumn(name, F.pmod(by, "_parts")).drop("_parts")
+
     def with_range_no(self, rows: DataFrame, name: str, ranges: int) -> DataFrame:
         """Cut the ordered keys into ``ranges`` of about equal rows, and add the number of each row's range, from 0.
 
